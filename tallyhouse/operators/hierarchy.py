@@ -4,12 +4,13 @@ All functions take ``edges`` with a unique, non-null ``node`` and its ``parent``
 
 They climb by pointer doubling: in each pass a node adopts what its furthest known ancestor has
 found out, which doubles its reach. A depth of a million therefore takes twenty joins, and each
-join has one row per node, however many descendants a node has.
+join has one row per node, however many descendants a node has. Only nodes with children climb;
+the others, usually most, ask their parent once at the end.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup
@@ -24,105 +25,134 @@ _HOPEFUL_PASSES = 7
 
 @dataclass(frozen=True)
 class _Climb:
-    """What is known after some passes.
+    """What the nodes with children know after some passes.
 
-    ``nodes`` has each node's furthest known ancestor ``above``, the ``least`` node on the way
-    there, and the chain's ``end`` once known. ``jumps[k]`` has the nodes with an ancestor exactly
+    ``parents`` has each one's furthest known ancestor ``above``, the ``least`` node on the way
+    there, and the chain's ``end`` once known. ``jumps[k]`` has those with an ancestor exactly
     ``2 ** k`` levels up, as ``above``.
     """
 
-    nodes: DataFrame
+    parents: DataFrame
     jumps: list[DataFrame]
     finished: bool
 
 
 def paths_from_root(edges: DataFrame) -> DataFrame:
     """``node``, ``root`` and the ``path`` from one down to the other, for nodes that reach a root."""
-    climb = _climb(edges, with_paths=True, max_passes=_HOPEFUL_PASSES)
+    parents = _parents(edges)
+    climb = _climb(_first_step(parents, with_path=True), _HOPEFUL_PASSES)
     if not climb.finished:
         # Paths around a long loop would grow with the square of its length, so rule those out.
-        rooted = _climb(edges).nodes.where(F.col("end") == ROOT)
-        climb = _climb(edges.join(rooted, "node", "semi"), with_paths=True)
-    return climb.nodes.where(F.col("end") == ROOT).select("node", F.col("above").alias("root"), "path")
+        rooted = _climb(_first_step(parents)).parents.where(F.col("end") == ROOT)
+        climb = _climb(_first_step(parents.join(rooted, "node", "semi"), with_path=True))
+
+    rooted = climb.parents.where(F.col("end") == ROOT).select("node", "above", "path")
+    return (
+        lookup(edges, rooted, "parent", "node")
+        .where(F.col("parent").isNull() | F.col("path").isNotNull())
+        .select(
+            "node",
+            F.coalesce("above", "node").alias("root"),
+            F.concat(F.coalesce("path", F.array()), F.array("node")).alias("path"),
+        )
+    )
 
 
-def chain_ends(edges: DataFrame) -> DataFrame:
-    """Each ``node`` with the ``end`` of its chain, where it ``ends_at``, and whether it is ``in_loop``.
+def broken_chains(edges: DataFrame) -> DataFrame:
+    """The edges of the nodes that reach no root, with their chain's ``end``, its ``cause`` and ``in_loop``.
 
-    ``ends_at`` is the root, the parent that is no node, or the least node of the loop.
+    The cause is the parent that is no node, or the least node of the loop.
     """
-    return _ends(_climb(edges))
+    climb = _climb(_first_step(_parents(edges)))
+    cause = F.when(F.col("end") == LOOP, F.col("least")).otherwise(F.col("above"))
+    ends = climb.parents.select("node", "end", cause.alias("cause"))
+    members = _loop_members(climb).select("node", F.lit(True).alias("in_loop"))
+    broken = (
+        lookup(edges.where(F.col("parent").isNotNull()), ends, "parent", "node")
+        .withColumns({"end": F.coalesce("end", F.lit(MISSING)), "cause": F.coalesce("cause", "parent")})
+        .where(F.col("end") != ROOT)
+    )
+    return lookup(broken, members, "node").fillna({"in_loop": False})
 
 
 def count_descendants(edges: DataFrame) -> DataFrame:
     """Each ``node`` with its ``children`` and its distinct ``descendants``, never counting itself."""
-    climb = _climb(edges)
+    parents = _parents(edges)
+    climb = _climb(_first_step(parents))
+    children = parents.select("node", "children")
 
-    # After the jump of 2 ** k levels, a size covers the node and 2 ** (k + 1) - 1 levels below it.
-    sizes = edges.select("node", F.lit(1).cast("long").alias("size"))
+    # After the jump of 2 ** k levels, a count covers the 2 ** (k + 1) levels below its node.
+    below = children.withColumnRenamed("children", "below")
     for jump in climb.jumps:
-        receivers = F.explode(F.array_compact(F.array("node", "above"))).alias("node")
-        passed_up = sizes.join(jump, "node", "left").select(receivers, "size")
-        sizes = passed_up.groupBy("node").agg(F.sum("size").alias("size"))
-
-    # Sizes go round and round a loop, so its members take the number of nodes that end in it.
-    looping = _ends(climb).where(F.col("end") == LOOP)
-    loop_sizes = looping.groupBy("ends_at").agg(F.count("*").alias("loop_size"))
-    in_loops = lookup(looping.where("in_loop"), loop_sizes, "ends_at").select("node", "loop_size")
-
-    children = edges.where(F.col("parent") != F.col("node")).groupBy("parent").count()
-    nodes = lookup(lookup(edges.select("node"), sizes, "node"), in_loops, "node")
-    return lookup(nodes, children, "node", "parent").select(
+        receivers = F.explode(F.array("node", "above")).alias("node")
+        passed_up = below.join(jump, "node", "left").select(receivers, "below").dropna()
+        below = passed_up.groupBy("node").agg(F.sum("below").alias("below"))
+
+    # Counts go round and round a loop, so its members take the number of nodes that end in it.
+    looping = climb.parents.where(F.col("end") == LOOP).join(children, "node")
+    loops = looping.groupBy("least").agg((F.sum("children") - 1).alias("others"))
+    in_loops = _loop_members(climb).join(loops, "least").select("node", "others")
+
+    counts = lookup(lookup(children, below, "node"), in_loops, "node")
+    own_child = F.col("parent").eqNullSafe(F.col("node")).cast("int")
+    return lookup(edges, counts, "node").select(
         "node",
-        F.zeroifnull("count").alias("children"),
-        (F.coalesce("loop_size", "size") - 1).alias("descendants"),
+        (F.zeroifnull("children") - own_child).alias("children"),
+        F.coalesce("others", "below", F.lit(0)).alias("descendants"),
     )
 
 
-def _ends(climb: _Climb) -> DataFrame:
-    # Nodes that end in a loop have all climbed equally far, so together they point at its every member.
-    looping = F.col("end") == LOOP
-    members = climb.nodes.where(looping).select("above", F.lit(True).alias("in_loop")).distinct()
-    return lookup(climb.nodes, members, "node", "above").select(
-        "node",
-        "end",
-        F.when(looping, F.col("least")).otherwise(F.col("above")).alias("ends_at"),
-        F.col("in_loop").isNotNull().alias("in_loop"),
-    )
+def _parents(edges: DataFrame) -> DataFrame:
+    """The edges of the nodes that have ``children``, with their number."""
+    children = edges.groupBy(F.col("parent").alias("node")).agg(F.count("*").alias("children"))
+    return write_out(edges.join(children, "node"), "hierarchy")
+
 
+def _loop_members(climb: _Climb) -> DataFrame:
+    """Nodes that end in a loop have all climbed equally far, so together they point at its every member."""
+    return climb.parents.where(F.col("end") == LOOP).select(F.col("above").alias("node"), "least").distinct()
 
-def _climb(edges: DataFrame, with_paths: bool = False, max_passes: int | None = None) -> _Climb:
-    latest = edges.select(
+
+def _first_step(edges: DataFrame, with_path: bool = False) -> DataFrame:
+    return edges.select(
         "node",
         F.coalesce("parent", "node").alias("above"),
         F.col("parent").alias("least"),
         F.when(F.col("parent").isNull(), ROOT).alias("end"),
-        *([F.array("node").alias("path")] if with_paths else []),
+        *([F.array("node").alias("path")] if with_path else []),
     )
-    has_stopped = F.coalesce(F.col("end") != LOOP, F.lit(False))
-    nodes, stopped, jumps = latest, latest.limit(0), []
+
+
+def _climb(latest: DataFrame, max_passes: int | None = None) -> _Climb:
+    """Each pass writes only the nodes that were still climbing."""
+    keeps_climbing = F.col("end").isNull() | (F.col("end") == LOOP)
+    everyone, stopped, jumps = latest, latest.limit(0), []
     while not latest.where(F.col("end").isNull()).isEmpty():
         if len(jumps) == max_passes:
-            return _Climb(nodes, jumps, finished=False)
-        climbing = latest.where(~has_stopped)
-        stopped = stopped.union(latest.where(has_stopped))
+            return _Climb(everyone, jumps, finished=False)
+        climbing = latest.where(keeps_climbing)
+        stopped = stopped.union(latest.where(~keeps_climbing))
         jumps.append(climbing.select("node", "above"))
-        latest = write_out(_double_reach(climbing, nodes), "hierarchy")
-        nodes = stopped.union(latest)
-    return _Climb(nodes, jumps, finished=True)
+        latest = write_out(_double_reach(climbing, everyone), "hierarchy")
+        everyone = stopped.union(latest)
+    return _Climb(everyone, jumps, finished=True)
+
+
+def _double_reach(climbing: DataFrame, everyone: DataFrame) -> DataFrame:
+    def own(name: str) -> Column:
+        return F.col(f"own.{name}")
 
+    def theirs(name: str) -> Column:
+        return F.col(f"theirs.{name}")
 
-def _double_reach(climbing: DataFrame, nodes: DataFrame) -> DataFrame:
-    own_end, their_end = F.col("own.end"), F.col("theirs.end")
     # Two successive stretches of a chain share a node only if they go round a loop.
-    came_round = F.col("own.least") == F.col("theirs.least")
-    end = F.coalesce(own_end, their_end, F.when(F.col("theirs.node").isNull(), MISSING).when(came_round, LOOP))
-    least = F.when(their_end == LOOP, F.col("theirs.least")).otherwise(F.least("own.least", "theirs.least"))
-    joined = climbing.alias("own").join(nodes.alias("theirs"), F.col("own.above") == F.col("theirs.node"), "left")
+    found = F.when(theirs("node").isNull(), MISSING).when(own("least") == theirs("least"), LOOP)
+    least = F.when(theirs("end") == LOOP, theirs("least")).otherwise(F.least(own("least"), theirs("least")))
+    joined = climbing.alias("own").join(everyone.alias("theirs"), own("above") == theirs("node"), "left")
     return joined.select(
-        "own.node",
-        F.coalesce("theirs.above", "own.above").alias("above"),
+        own("node"),
+        F.coalesce(theirs("above"), own("above")).alias("above"),
         least.alias("least"),
-        end.alias("end"),
-        *([F.concat("theirs.path", "own.path").alias("path")] if "path" in nodes.columns else []),
+        F.coalesce(own("end"), theirs("end"), found).alias("end"),
+        *([F.concat(theirs("path"), own("path")).alias("path")] if "path" in climbing.columns else []),
     )

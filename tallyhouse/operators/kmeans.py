@@ -26,9 +26,8 @@ def nearest_centre(columns: Sequence[str], centres: Centres) -> Column:
     """A struct with the squared ``distance`` to the row's nearest centre and its number, ``cluster``."""
     candidates = []
     for number, centre in enumerate(centres):
-        offsets = [F.col(name) - value for name, value in zip(columns, centre, strict=True)]
-        distance = reduce(add, (offset * offset for offset in offsets))
-        candidates.append(F.struct(distance.alias("distance"), F.lit(number).alias("cluster")))
+        squares = [(F.col(name) - value) ** 2 for name, value in zip(columns, centre, strict=True)]
+        candidates.append(F.struct(reduce(add, squares).alias("distance"), F.lit(number).alias("cluster")))
     return F.array_min(F.array(*candidates))
 
 

@@ -47,7 +47,9 @@ class Segments:
         """Keep the rows that have all features, and add ``pca0``, ``pca1`` and ``cluster``."""
         scores = self.axes.scores()
         scored = complete_rows(table, self.axes.features).withColumns(scores)
-        return scored.withColumn("cluster", nearest_centre(list(scores), self.centres)["cluster"])
+        # Never null anyway; saying so keeps a join on it from repeating the whole formula in a null filter.
+        cluster = F.zeroifnull(nearest_centre(list(scores), self.centres)["cluster"])
+        return scored.withColumn("cluster", cluster)
 
     def with_centres(self, table: DataFrame) -> DataFrame:
         """Add ``centre0`` and ``centre1``, the coordinates of each row's ``cluster``."""

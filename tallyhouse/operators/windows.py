@@ -40,7 +40,8 @@ def with_running_total(
         .where(F.col("_carried").isNotNull())
     )
     so_far = Window.partitionBy(*piece).orderBy(ROW_IN_BLOCK).rowsBetween(Window.unboundedPreceding, 0)
-    within = blocks.withColumn(into, F.zeroifnull(F.sum(value).over(so_far)))
+    one_task_each = blocks.repartitionById(max(1, blocks.rdd.getNumPartitions()), BLOCK)
+    within = one_task_each.withColumn(into, F.zeroifnull(F.sum(value).over(so_far)))
     # Only the first key of a block can continue from earlier ones: at most one row per block.
     return (
         within.alias("within")

@@ -90,13 +90,17 @@ def status_model(flights: DataFrame, codes: DataFrame) -> DataFrame:
 def count_flights(
     flights: DataFrame, codes: DataFrame, by: Sequence[str], chosen: FlightFilter = ALL_FLIGHTS
 ) -> DataFrame:
-    """The `COUNTS` of the ``chosen`` flights, grouped by columns of the status model.
+    """The `COUNTS` of the ``chosen`` flights, grouped by their own columns or looked-up ones.
 
-    Only the code lists that the grouping or the filter needs are joined.
+    Flights are counted by code first, so the joins see one row per hub instead of its flights. Only
+    the code lists that the grouping or the filter needs are joined.
     """
     choices = chosen.choices()
-    named = with_names(with_status(flights), codes, wanted=[*by, *choices])
-    return keep_chosen(named, choices).groupBy(*by).agg(*status_counts())
+    wanted = [*by, *choices]
+    code_columns = [code_list.flight_column for code_list in _CODE_LISTS if code_list.supplies(wanted)]
+    keys = [name for name in flights.columns if name in (*wanted, *code_columns)]
+    by_code = with_status(flights).groupBy(*keys).agg(*status_counts())
+    return recount(keep_chosen(with_names(by_code, codes, wanted), choices), *by)
 
 
 def recount(counts: DataFrame, *by: str) -> DataFrame:

@@ -9,7 +9,14 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.filters import cross_filter, keep_chosen
 from tallyhouse.operators.ordering import top_k
 from tallyhouse.plans.flights import panels
-from tallyhouse.plans.flights.model import ALL_FLIGHTS, COUNTS, SUMMARY_KEYS, FlightFilter, count_flights
+from tallyhouse.plans.flights.model import (
+    ALL_FLIGHTS,
+    COUNTS,
+    SUMMARY_KEYS,
+    FlightFilter,
+    count_flights,
+    recount,
+)
 from tallyhouse.plans.report import Report
 from tallyhouse.sources import schemas
 from tallyhouse.sources.scratch import checkpoint
@@ -105,7 +112,7 @@ class FlightReport(Report):
             "weekday": (self.weekdays, F.col("day_of_week")),
             "month": (self.months, F.col("flight_month")),
             "reason": (self.reasons, F.col("cancellation_description")),
-            "all": (self.headline, F.lit(None)),
+            "all": (recount(self._selected), F.lit(None)),
         }
         parts = [
             panel.select(F.lit(name).alias("panel"), label.cast("string").alias("label"), *COUNTS)

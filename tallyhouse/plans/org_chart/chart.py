@@ -31,19 +31,14 @@ def report_counts(chart: DataFrame) -> DataFrame:
 
 def faults(chart: DataFrame) -> DataFrame:
     """Everyone who never reaches the top, with the unknown manager or the loop's first name as cause."""
-    edges = _edges(chart)
     fault = (
         F.when(F.col("in_loop"), "in_loop")
         .when(F.col("end") == hierarchy.LOOP, "below_loop")
-        .when(F.col("parent") == F.col("ends_at"), "missing_manager")
+        .when(F.col("parent") == F.col("cause"), "missing_manager")
         .otherwise("below_missing")
     )
-    return (
-        hierarchy.chain_ends(edges)
-        .where(F.col("end") != hierarchy.ROOT)
-        .join(edges, "node")
-        .select(F.col("node").alias("employee_name"), fault.alias("fault"), F.col("ends_at").alias("cause_name"))
-    )
+    broken = hierarchy.broken_chains(_edges(chart))
+    return broken.select("node", fault, "cause").toDF("employee_name", "fault", "cause_name")
 
 
 def _edges(chart: DataFrame) -> DataFrame:

@@ -8,6 +8,8 @@ _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Split the hot key of a join even when the next step needs one more shuffle because of it.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Keep a sketch per airport in memory; beyond this many groups a task sorts its input instead.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     # Let Spark free a checkpoint as soon as no DataFrame refers to it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression slows down plan building.

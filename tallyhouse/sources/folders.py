@@ -1,5 +1,7 @@
 """The few file operations that DataFrames lack, on any file system that Spark can reach."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -20,6 +22,11 @@ class Folder:
         matches = self._files.globStatus(self._child(pattern))
         return matches[len(matches) - 1].getPath().getName() if matches else None
 
+    def sizes(self, pattern: str) -> dict[str, int]:
+        """The bytes in each file matching the glob ``pattern``, by name."""
+        matches = self._files.globStatus(self._child(pattern)) or []
+        return {match.getPath().getName(): match.getLen() for match in matches}
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._files.open(self._child(name))
@@ -39,11 +46,21 @@ class Folder:
         if self._files.exists(final) or not self._files.rename(draft, final):
             raise FileExistsError(final.toString())
 
-    def create_for_this_run(self) -> None:
-        """Create the folder, which must be new, and have it removed when the application exits."""
+    def _child(self, name: str):
+        return self._jvm.org.apache.hadoop.fs.Path(self._path, name)
+
+
+class OwnFolder(Folder):
+    """A new folder with a unique name under ``parent``. It goes when the application exits, if not before."""
+
+    def __init__(self, spark: SparkSession, parent: str, purpose: str):
+        self.path = f"{parent.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+        super().__init__(spark, self.path)
         if self._files.exists(self._path) or not self._files.mkdirs(self._path):
-            raise FileExistsError(self._path.toString())
+            raise OSError(f"cannot create the new folder {self.path}")
         self._files.deleteOnExit(self._path)
 
-    def _child(self, name: str):
-        return self._jvm.org.apache.hadoop.fs.Path(self._path, name)
+    def remove(self) -> None:
+        """Remove the folder now."""
+        self._files.delete(self._path, True)
+        self._files.cancelDeleteOnExit(self._path)

@@ -1,11 +1,12 @@
 """Intermediate results that outlive any executor, in the folder named by ``spark.checkpoint.dir``."""
 
 import tempfile
-import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.sources.folders import Folder
+from tallyhouse.sources.folders import OwnFolder
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -23,9 +24,7 @@ def shared_root(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, empty shared folder that lasts as long as the application."""
-    path = f"{shared_root(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
-    Folder(spark, path).create_for_this_run()
-    return path
+    return OwnFolder(spark, shared_root(spark), purpose).path
 
 
 def checkpoint(table: DataFrame) -> DataFrame:
@@ -40,7 +39,19 @@ def write_out(table: DataFrame, purpose: str) -> DataFrame:
     A checkpoint inherits the size estimate of its plan, which a loop of self-joins squares on
     every pass.
     """
-    spark = table.sparkSession
-    path = f"{scratch_folder(spark, purpose)}/rows"
-    table.write.parquet(path)
-    return spark.read.schema(table.schema).parquet(path)
+    return _written(table, scratch_folder(table.sparkSession, purpose))
+
+
+@contextmanager
+def staged(table: DataFrame) -> Iterator[DataFrame]:
+    """Like `write_out`, but only for the ``with`` block, so that an endless stream leaves nothing behind."""
+    folder = OwnFolder(table.sparkSession, shared_root(table.sparkSession), "staged")
+    try:
+        yield _written(table, folder.path)
+    finally:
+        folder.remove()
+
+
+def _written(table: DataFrame, folder: str) -> DataFrame:
+    table.write.parquet(f"{folder}/rows")
+    return table.sparkSession.read.schema(table.schema).parquet(f"{folder}/rows")

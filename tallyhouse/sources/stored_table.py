@@ -2,7 +2,7 @@
 
 import json
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import NamedTuple
 
@@ -12,12 +12,10 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.functions.columns import same_keys
 from tallyhouse.sources.folders import Folder
+from tallyhouse.sources.scratch import staged
 
 IS_CHANGE = "_is_change"
 
-# Rewriting this many files takes less time than searching them for the changed keys.
-_FEW_FILES = 8
-
 
 class Batch(NamedTuple):
     """Identifies a change, so that a restarted job can tell that it has been applied."""
@@ -30,7 +28,7 @@ class Batch(NamedTuple):
 class _Version:
     number: int = 0
     schema: dict = field(default_factory=dict)
-    files: list[str] = field(default_factory=list)
+    file_sizes: dict[str, int] = field(default_factory=dict)
     marks: dict[str, int] = field(default_factory=dict)
 
 
@@ -40,48 +38,47 @@ class StoredTable:
     A change writes new files first and the next list last, so a job that stops half way leaves
     the previous version readable. Nothing is ever overwritten or deleted: DataFrames keep reading
     the version they were made from. One job at a time may write.
+
+    Args:
+        small_bytes: A merge rewrites a table up to this size whole, which is quicker than
+            searching it for the changed keys.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, small_bytes: int = 16 * 2**20):
         self.spark = spark
         self.path = path.rstrip("/")
+        self._small_bytes = small_bytes
         self._versions = Folder(spark, f"{self.path}/versions")
 
-    def exists(self) -> bool:
-        """Whether anything has been stored yet."""
-        return self._versions.has("*.json")
-
     def version(self) -> int:
-        """The number of changes made so far."""
-        return self._version().number
+        """The number of changes made so far; 0 if nothing has been stored."""
+        return self._current().number
 
     def mark(self, source: str) -> int | None:
         """The mark of the last batch applied from ``source``, if any."""
-        return self._version().marks.get(source)
-
-    def files(self) -> list[str]:
-        """The current files. Any others under ``path/data`` only serve earlier versions."""
-        return self._paths(self._version().files)
+        return self._current().marks.get(source)
 
     def read(self) -> DataFrame:
-        """The current rows."""
-        current = self._version()
+        """The current rows. Files that are not among its ``inputFiles()`` only serve earlier versions."""
+        current = self._current()
         if current.number == 0:
             raise FileNotFoundError(f"no table has been stored at {self.path}")
-        return self._read(current, current.files)
+        return self._read(current, current.file_sizes)
 
     def rewritten_since(self, version: int) -> tuple[DataFrame, DataFrame]:
         """The rows of the files dropped and of the files added after ``version``.
 
         A row that was only carried over into a new file is on both sides.
         """
-        then, now = self._version(version), self._version()
-        dropped, added = set(then.files) - set(now.files), set(now.files) - set(then.files)
-        return self._read(now, sorted(dropped)), self._read(now, sorted(added))
+        current = self._current()
+        then = self._load(_list_name(version)).file_sizes.keys() if version else set()
+        now = current.file_sizes.keys()
+        return self._read(current, then - now), self._read(current, now - then)
 
-    def replace(self, rows: DataFrame, batch: Batch | None = None) -> None:
+    def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the table."""
-        self._commit(self._version(), [], rows, batch)
+        current = self._current()
+        self._commit(current, current.file_sizes, rows, marks={})
 
     def merge(
         self,
@@ -97,15 +94,16 @@ class StoredTable:
         further shuffle, and later changes to recent keys leave the files of old keys alone. Since one
         task takes all rows of a key, reduce ``changes`` per key beforehand.
         """
-        current = self._version()
+        current = self._current()
         if batch and current.marks.get(batch.source) == batch.mark:
             return
-        touched = self._files_holding(current, changes.select(*keys))
-        rows = changes.withColumn(IS_CHANGE, F.lit(True))
-        if touched:
-            rows = rows.unionByName(self._read(current, touched).withColumn(IS_CHANGE, F.lit(False)))
-        combined = combine(rows.repartitionByRange(*keys)).drop(IS_CHANGE)
-        self._commit(current, sorted(set(current.files) - set(touched)), combined, batch)
+        with staged(changes) as arrived:
+            touched = self._files_holding(current, arrived.select(*keys))
+            rows = arrived.withColumn(IS_CHANGE, F.lit(True))
+            if touched:
+                rows = rows.unionByName(self._read(current, touched).withColumn(IS_CHANGE, F.lit(False)))
+            combined = combine(rows.repartitionByRange(*keys)).drop(IS_CHANGE)
+            self._commit(current, touched, combined, current.marks | dict([batch] if batch else []))
 
     def upsert(self, changes: DataFrame, keys: Sequence[str], batch: Batch | None = None) -> None:
         """Insert each row of ``changes``, in place of the stored row with the same keys if there is one."""
@@ -116,44 +114,38 @@ class StoredTable:
 
         self.merge(changes, keys, keep_newer, batch)
 
-    def _files_holding(self, current: _Version, keys: DataFrame) -> list[str]:
-        if len(current.files) <= _FEW_FILES:
-            return current.files
-        stored = self._read(current, current.files).select(*keys.columns, "_metadata.file_name")
+    def _files_holding(self, current: _Version, keys: DataFrame) -> set[str]:
+        if sum(current.file_sizes.values()) <= self._small_bytes:
+            return set(current.file_sizes)
+        stored = self._read(current, current.file_sizes).select(*keys.columns, "_metadata.file_name")
         hits = stored.alias("old").join(keys.alias("new"), same_keys("old", "new", keys.columns), "semi")
         names = {row.file_name for row in hits.select("file_name").distinct().collect()}
-        return [file for file in current.files if _base_name(file) in names]
-
-    def _commit(self, current: _Version, kept: list[str], rows: DataFrame, batch: Batch | None) -> None:
-        folder = f"{current.number + 1:08d}-{uuid.uuid4().hex}"
-        (path,) = self._paths([folder])
-        rows.write.parquet(path)
-        written = self.spark.read.schema(rows.schema).parquet(path)
-        version = _Version(
-            number=current.number + 1,
-            schema=written.schema.jsonValue(),
-            files=kept + [f"{folder}/{_base_name(file)}" for file in written.inputFiles()],
-            marks=current.marks | ({batch.source: batch.mark} if batch else {}),
-        )
-        self._versions.publish_text(_list_name(version.number), json.dumps(asdict(version)), f"_{folder}")
-
-    def _version(self, number: int | None = None) -> _Version:
-        name = self._versions.last("*.json") if number is None else number and _list_name(number)
-        return _Version(**json.loads(self._versions.read_text(name))) if name else _Version()
-
-    def _read(self, version: _Version, files: Sequence[str]) -> DataFrame:
-        schema = StructType.fromJson(version.schema)
-        if not files:
-            return self.spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema))
-        return self.spark.read.schema(schema).parquet(*self._paths(files))
-
-    def _paths(self, files: Sequence[str]) -> list[str]:
-        return [f"{self.path}/data/{file}" for file in files]
+        return {file for file in current.file_sizes if file.rpartition("/")[2] in names}
 
+    def _commit(self, current: _Version, dropped: Collection[str], rows: DataFrame, marks: dict) -> None:
+        number = current.number + 1
+        folder = f"{number:08d}-{uuid.uuid4().hex}"
+        rows.write.parquet(self._data_path(folder))
+        written = Folder(self.spark, self._data_path(folder)).sizes("*.parquet")
+        files = {file: size for file, size in current.file_sizes.items() if file not in dropped}
+        files |= {f"{folder}/{name}": size for name, size in written.items()}
+        version = _Version(number, rows.schema.jsonValue(), files, marks)
+        self._versions.publish_text(_list_name(number), json.dumps(asdict(version)), draft_name=f"_{folder}")
 
-def _list_name(version: int) -> str:
-    return f"{version:08d}.json"
+    def _current(self) -> _Version:
+        name = self._versions.last("*.json")
+        return self._load(name) if name else _Version()
 
+    def _load(self, name: str) -> _Version:
+        return _Version(**json.loads(self._versions.read_text(name)))
 
-def _base_name(path: str) -> str:
-    return path.rpartition("/")[2]
+    def _read(self, version: _Version, files: Collection[str]) -> DataFrame:
+        reader = self.spark.read.schema(StructType.fromJson(version.schema))
+        return reader.parquet(*map(self._data_path, sorted(files)))
+
+    def _data_path(self, name: str) -> str:
+        return f"{self.path}/data/{name}"
+
+
+def _list_name(version: int) -> str:
+    return f"{version:08d}.json"

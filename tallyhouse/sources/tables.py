@@ -28,7 +28,7 @@ def load(spark: SparkSession, source: Source, schema: str | None = None, null_to
         table = source
     elif source.endswith((".csv", ".csv.gz")) or Folder(spark, source).has("*.{csv,csv.gz}"):
         return read_csv(spark, source, schema, null_token=null_token)
-    elif (stored := StoredTable(spark, source)).exists():
+    elif (stored := StoredTable(spark, source)).version():
         table = stored.read()
     else:
         table = spark.read.parquet(source)

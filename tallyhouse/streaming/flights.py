@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.measures import ratio
-from tallyhouse.plans.flights.model import count_flights, with_status
+from tallyhouse.plans.flights.model import status_counts, with_names, with_status
 from tallyhouse.sources.stored_table import StoredTable
 from tallyhouse.streaming.jobs import StreamJob, appending, upserting
 
@@ -25,6 +25,11 @@ def land_flights(reports: DataFrame, path: str) -> StreamJob:
 def track_daily_status(reports: DataFrame, codes: DataFrame, path: str) -> StreamJob:
     """Keep the status counts per day and airline, which are also all the state there is."""
     keys = ["flight_date", "airline_name"]
-    counts = count_flights(reports, codes, keys).withColumn("pct_delayed", ratio(F.col("delayed"), F.col("total")))
+    counts = (
+        with_names(with_status(reports), codes, keys)
+        .groupBy(*keys)
+        .agg(*status_counts())
+        .withColumn("pct_delayed", ratio(F.col("delayed"), F.col("total")))
+    )
     table = StoredTable(reports.sparkSession, path)
     return StreamJob(table.spark, [upserting(counts, table, keys)], table.read)

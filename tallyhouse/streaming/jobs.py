@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallyhouse.sources import schemas
-from tallyhouse.sources.scratch import checkpoint
 from tallyhouse.sources.stored_table import Batch, StoredTable
 
 _STATE_ON_DISK = {
@@ -16,6 +15,8 @@ _STATE_ON_DISK = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the state's rows, which only serves monitoring, costs a read for every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -76,12 +77,7 @@ def merging(rows: DataFrame, table: StoredTable, merge: Callable[[DataFrame, Bat
 
 def upserting(rows: DataFrame, table: StoredTable, keys: Sequence[str]) -> DataStreamWriter:
     """Keep a streaming aggregate in ``table``, writing the groups that each batch changes."""
-
-    def upsert(changes: DataFrame, batch: Batch) -> None:
-        # A merge reads its changes more than once, and each read would update the stream's state again.
-        table.upsert(checkpoint(changes), keys, batch)
-
-    return merging(rows, table, upsert)
+    return merging(rows, table, lambda changes, batch: table.upsert(changes, keys, batch))
 
 
 @contextmanager
