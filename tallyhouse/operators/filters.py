@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import column
+from tallyhouse.sources.scratch import checkpoint
 
 
 def keep_chosen(table: DataFrame, choices: Mapping[str, Collection | None]) -> DataFrame:
@@ -23,13 +24,11 @@ def keep_chosen(table: DataFrame, choices: Mapping[str, Collection | None]) -> D
 
 
 def cross_filter(table: DataFrame, selection: DataFrame, key: str) -> DataFrame:
-    """Keep the rows whose ``key`` occurs in ``selection``, or all rows if it is empty."""
-    selected = selection.select(column(key).alias("_selected"), F.lit(True).alias("_is_selected")).distinct()
-    return (
-        table.join(selected, column(key).eqNullSafe(F.col("_selected")), "left")
-        .where(F.col("_is_selected") | ~selected.exists())
-        .drop("_selected", "_is_selected")
-    )
+    """Keep the rows whose ``key`` occurs in ``selection``, which is computed now, or all if it is empty."""
+    selected = checkpoint(selection.select(column(key).alias("_selected")))
+    if selected.isEmpty():
+        return table
+    return table.join(selected, column(key).eqNullSafe(F.col("_selected")), "semi")
 
 
 def keep_extremes(table: DataFrame, value: str) -> DataFrame:

@@ -3,7 +3,8 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import DataType, IntegerType, LongType, StringType, StructField, StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, IntegerType, LongType, StringType, StructField, StructType
 
 from tallyhouse.functions.columns import column
 
@@ -66,8 +67,10 @@ def read_csv(
 
 
 def write_csv(table: DataFrame, path: str, null_token: str = "") -> None:
-    """Write ``table`` to a new folder of CSV files that `read_csv` reads back."""
-    table.write.options(**_DIALECT, nullValue=null_token).csv(path)
+    """Write ``table`` to a new folder of CSV files that `read_csv` reads back. Lists become JSON text."""
+    lists = [field.name for field in table.schema if isinstance(field.dataType, ArrayType)]
+    flat = table.withColumns({name: F.to_json(column(name)) for name in lists})
+    flat.write.options(**_DIALECT, nullValue=null_token).csv(path)
 
 
 def _widened(field: StructField) -> DataType:
