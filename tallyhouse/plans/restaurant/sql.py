@@ -8,7 +8,7 @@ ORDER_DATE = """
     )::date end
 """
 
-_MENU = f"""
+MENU = f"""
     select product_id, product_name as item_name, product_category as category, product_price as price
     from ({PRICED_PRODUCTS})
 """
@@ -16,7 +16,7 @@ _MENU = f"""
 _DISHES = f"""
     select
         order_details_id, order_id, {ORDER_DATE} as order_date, order_time, item_id, item_name, category, price
-    from order_details left join ({_MENU}) on item_id = product_id
+    from order_details left join ({MENU}) on item_id = product_id
 """
 
 _SIZES = "select order_id, count(*) as num_items from order_details group by order_id"
@@ -35,12 +35,12 @@ _LISTS = """
     list(category order by order_details_id) as category_ordered
 """
 
-CATEGORY_SUMMARY = f"select category, count(*) as num_dish, avg(price) as avg_price from ({_MENU}) group by all"
+CATEGORY_SUMMARY = f"select category, count(*) as num_dish, avg(price) as avg_price from ({MENU}) group by all"
 
 PRICE_EXTREMES = f"""
     with scoped as (
-        select 'all' as scope, * from ({_MENU})
-        union all select 'Italian', * from ({_MENU}) where category = 'Italian'
+        select 'all' as scope, * from ({MENU})
+        union all select 'Italian', * from ({MENU}) where category = 'Italian'
     )
     select scope, extreme, product_id, item_name, category, price::double as price
     from scoped join (

@@ -16,6 +16,13 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# Left to itself, Spark takes a bare time of day for today's timestamp, and writes only milliseconds.
+_DETECTED_TIMES = {"timestampFormat": "yyyy-MM-dd['T'][ ]HH:mm:ss[.SSSSSS][XXX]"}
+_WRITTEN_TIMES = {
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
+
 
 def read_csv(
     spark: SparkSession,
@@ -42,6 +49,7 @@ def read_csv(
     """
     options = {
         **_DIALECT,
+        **({} if schema else _DETECTED_TIMES),
         "multiLine": multiline,
         "nullValue": null_token,
         "emptyValue": null_token,
@@ -70,7 +78,7 @@ def write_csv(table: DataFrame, path: str, null_token: str = "") -> None:
     """Write ``table`` to a new folder of CSV files that `read_csv` reads back. Lists become JSON text."""
     lists = [field.name for field in table.schema if isinstance(field.dataType, ArrayType)]
     flat = table.withColumns({name: F.to_json(column(name)) for name in lists})
-    flat.write.options(**_DIALECT, nullValue=null_token).csv(path)
+    flat.write.options(**_DIALECT, **_WRITTEN_TIMES, nullValue=null_token).csv(path)
 
 
 def _widened(field: StructField) -> DataType:

@@ -105,14 +105,14 @@ class StoredTable:
             combined = combine(rows.repartitionByRange(*keys)).drop(IS_CHANGE)
             self._commit(current, touched, combined, current.marks | dict([batch] if batch else []))
 
-    def upsert(self, changes: DataFrame, keys: Sequence[str], batch: Batch | None = None) -> None:
+    def upsert(self, changes: DataFrame, keys: Sequence[str]) -> None:
         """Insert each row of ``changes``, in place of the stored row with the same keys if there is one."""
 
         def keep_newer(rows: DataFrame) -> DataFrame:
             age = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc(IS_CHANGE)))
             return rows.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
 
-        self.merge(changes, keys, keep_newer, batch)
+        self.merge(changes, keys, keep_newer)
 
     def _files_holding(self, current: _Version, keys: DataFrame) -> set[str]:
         if sum(current.file_sizes.values()) <= self._small_bytes:

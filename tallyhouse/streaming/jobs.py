@@ -10,6 +10,9 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from tallyhouse.sources import schemas
 from tallyhouse.sources.stored_table import Batch, StoredTable
 
+# Bounds the work that a failure can undo while a job catches up with a backlog.
+FILES_PER_BATCH = 1000
+
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -52,7 +55,7 @@ class StreamJob:
         return self.read()
 
 
-def read_feed(spark: SparkSession, path: str, table: str, files_per_batch: int = 1000) -> DataFrame:
+def read_feed(spark: SparkSession, path: str, table: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """The Parquet files that arrive in a folder, as a stream with the declared schema of ``table``."""
     reader = spark.readStream.schema(schemas.BY_TABLE[table]).option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(path)
@@ -76,8 +79,12 @@ def merging(rows: DataFrame, table: StoredTable, merge: Callable[[DataFrame, Bat
 
 
 def upserting(rows: DataFrame, table: StoredTable, keys: Sequence[str]) -> DataStreamWriter:
-    """Keep a streaming aggregate in ``table``, writing the groups that each batch changes."""
-    return merging(rows, table, lambda changes, batch: table.upsert(changes, keys, batch))
+    """Keep a streaming aggregate in ``table``, writing the groups that each batch changes.
+
+    A replayed batch is not skipped: Spark needs it to run to rebuild its state, and writing the
+    same groups again changes nothing.
+    """
+    return merging(rows, table, lambda changes, _: table.upsert(changes, keys))
 
 
 @contextmanager
