@@ -1,6 +1,6 @@
 """The command line: one command per job, which shows or writes the tables that the job delivers."""
 
-from argparse import ArgumentParser, Namespace
+from argparse import Action, ArgumentParser, Namespace
 from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 
@@ -10,7 +10,7 @@ from tallyhouse.operators.crossovers import Averages
 from tallyhouse.operators.profile import describe
 from tallyhouse.plans.candy.report import RATED, CandyReport
 from tallyhouse.plans.catalog import QUERIES
-from tallyhouse.plans.flights.model import FlightFilter
+from tallyhouse.plans.flights.model import FlightFilter, stack_code_lists
 from tallyhouse.plans.flights.report import flight_report
 from tallyhouse.plans.listings.report import ListingReport
 from tallyhouse.plans.org_chart import chart
@@ -26,7 +26,7 @@ from tallyhouse.plans.web_orders.promotions import tag_orders
 from tallyhouse.session import build_session
 from tallyhouse.sources import schemas
 from tallyhouse.sources.csv_files import write_csv
-from tallyhouse.sources.tables import load
+from tallyhouse.sources.tables import Files, load
 from tallyhouse.streaming.flights import land_flights, track_daily_status
 from tallyhouse.streaming.jobs import FILES_PER_BATCH, read_feed
 from tallyhouse.streaming.prices import track_signals
@@ -38,7 +38,24 @@ Command = Callable[[SparkSession, Namespace], Tables]
 
 _COMMANDS: dict[str, tuple[Command, dict[str, dict]]] = {}
 
-_INPUT = {"required": True, "metavar": "PATH", "help": "Parquet files, CSV files or a stored table"}
+
+class _AsFiles(Action):
+    """Reads an input given as ``PATH [OLD=NEW ...]``."""
+
+    def __call__(self, parser: ArgumentParser, args: Namespace, words: Sequence[str], flag: str | None = None):
+        path, *pairs = words
+        if not all("=" in pair for pair in pairs):
+            parser.error(f"{flag} takes one path, followed by any renames like Date=sale_date")
+        setattr(args, self.dest, Files(path, dict(pair.rsplit("=", 1) for pair in pairs)))
+
+
+_OPTIONAL_INPUT = {
+    "action": _AsFiles,
+    "nargs": "+",
+    "metavar": ("PATH", "OLD=NEW"),
+    "help": "Parquet files, CSV files or a stored table, and any columns to rename",
+}
+_INPUT = {**_OPTIONAL_INPUT, "required": True}
 _NAMES = {"nargs": "+", "metavar": "NAME"}
 _DAYS = {"nargs": "+", "type": int, "choices": range(1, 8), "metavar": "DAY", "help": "1 is Monday"}
 _DATE = {"required": True, "type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
@@ -96,7 +113,8 @@ def _command(name: str, /, **options: dict) -> Callable[[Command], Command]:
 @_command(
     "flight-report",
     flights=_INPUT,
-    flight_codes=_INPUT,
+    flight_codes=_OPTIONAL_INPUT,
+    code_lists={"nargs": 3, "metavar": ("AIRLINES", "AIRPORTS", "REASONS"), "help": "in place of --flight-codes"},
     cities=_NAMES,
     airlines=_NAMES,
     days=_DAYS,
@@ -106,9 +124,12 @@ def _command(name: str, /, **options: dict) -> Callable[[Command], Command]:
 )
 def _flight_report(spark: SparkSession, args: Namespace) -> Tables:
     """Flight punctuality. Selections leave the city, airline and weekday panels as they are."""
+    if bool(args.flight_codes) == bool(args.code_lists):
+        raise SystemExit("give either --flight-codes or --code-lists")
+    codes = args.flight_codes or stack_code_lists(*(load(spark, path) for path in args.code_lists))
     chosen = FlightFilter(args.cities, args.airlines, args.days)
     selected = FlightFilter(args.select_cities, args.select_airlines, args.select_days)
-    return flight_report(spark, args.flights, args.flight_codes, chosen, selected).tables()
+    return flight_report(spark, args.flights, codes, chosen, selected).tables()
 
 
 @_command("retail-report", sales=_INPUT, products=_INPUT, stores=_INPUT, location={}, categories=_NAMES)
@@ -225,7 +246,7 @@ def _describe(spark: SparkSession, args: Namespace) -> Tables:
     into={"required": True, "metavar": "FOLDER", "help": "where the result and the progress are kept"},
     every={"metavar": "INTERVAL", "help": "keep running, like '1 minute'; otherwise stop when caught up"},
     files_per_batch={"type": int, "default": FILES_PER_BATCH},
-    **{name: {"metavar": "PATH"} for _, _, fixed in _STREAMS.values() for name in fixed},
+    **{name: _OPTIONAL_INPUT for _, _, fixed in _STREAMS.values() for name in fixed},
 )
 def _stream(spark: SparkSession, args: Namespace) -> Tables:
     """Keep a stored result current as files arrive."""

@@ -88,7 +88,7 @@ def count_descendants(edges: DataFrame) -> DataFrame:
         passed_up = below.join(jump, "node", "left").select(receivers, "below").dropna()
         below = passed_up.groupBy("node").agg(F.sum("below").alias("below"))
 
-    # Counts go round and round a loop, so its members take the number of nodes that end in it.
+    # Counts keep circling in a loop, so its members take the number of nodes that end in it.
     looping = climb.parents.where(F.col("end") == LOOP).join(children, "node")
     loops = looping.groupBy("least").agg((F.sum("children") - 1).alias("others"))
     in_loops = _loop_members(climb).join(loops, "least").select("node", "others")
@@ -145,7 +145,7 @@ def _double_reach(climbing: DataFrame, everyone: DataFrame) -> DataFrame:
     def theirs(name: str) -> Column:
         return F.col(f"theirs.{name}")
 
-    # Two successive stretches of a chain share a node only if they go round a loop.
+    # Two successive stretches of a chain share a node only if they circle a loop.
     found = F.when(theirs("node").isNull(), MISSING).when(own("least") == theirs("least"), LOOP)
     least = F.when(theirs("end") == LOOP, theirs("least")).otherwise(F.least(own("least"), theirs("least")))
     joined = climbing.alias("own").join(everyone.alias("theirs"), own("above") == theirs("node"), "left")

@@ -2,6 +2,7 @@
 
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -55,6 +56,18 @@ class FlightFilter:
 ALL_FLIGHTS = FlightFilter()
 
 
+def stack_code_lists(airlines: DataFrame, airports: DataFrame, reasons: DataFrame) -> DataFrame:
+    """Make one table of codes from three separate lists, whose columns are taken by position.
+
+    Each has a code and its description. Airports go on with city, state, country, latitude and longitude.
+    """
+    parts = [
+        entries.toDF("code", "description", *kind.details).withColumn("code_type", F.lit(kind.code_type))
+        for kind, entries in zip(_CODE_LISTS, (airlines, airports, reasons), strict=True)
+    ]
+    return reduce(lambda stacked, part: stacked.unionByName(part, allowMissingColumns=True), parts)
+
+
 def with_status(flights: DataFrame) -> DataFrame:
     """Add ``status``. Cancellation outranks a delay, and an unknown delay counts as on time."""
     status = (

@@ -11,7 +11,7 @@ from tallyhouse.sources.tables import Source, load
 # Ticks may repeat, so the price itself is the last resort for ordering them.
 SERIES_ORDER = ("ts", "event_id", "close")
 
-_TICK_COLUMNS = "event_id bigint, ts timestamp_ntz, value double"
+_TICK_COLUMNS = "ts timestamp_ntz, value double"
 
 
 def closing_prices(ticks: DataFrame) -> DataFrame:
@@ -20,13 +20,18 @@ def closing_prices(ticks: DataFrame) -> DataFrame:
 
 
 def averaged_series(spark: SparkSession, ticks: Source, averages: Averages) -> DataFrame:
-    """All ticks as one series, with both moving averages and ``golden_cross``."""
+    """All ticks as one series, with both moving averages and ``golden_cross``.
+
+    Ticks have a date or time ``ts`` and a ``value``. A series of daily prices needs no ``event_id``.
+    """
 
     def calculate(rows: DataFrame, window: WindowSpec) -> DataFrame:
         return with_crossovers(rows, window, "close", averages)
 
-    series = closing_prices(load(spark, ticks, _TICK_COLUMNS))
-    return over_long_series(series, calculate, averages.slow, SERIES_ORDER)
+    prices = closing_prices(load(spark, ticks, _TICK_COLUMNS, keep_others=True))
+    series = prices.select([name for name in prices.columns if name in SERIES_ORDER])
+    order = [name for name in SERIES_ORDER if name in series.columns]
+    return over_long_series(series, calculate, averages.slow, order)
 
 
 def find_golden_crosses(spark: SparkSession, ticks: Source, averages: Averages) -> DataFrame:

@@ -23,7 +23,7 @@ def load_lines(spark: SparkSession, lines: Source) -> DataFrame:
     """Read order lines and type their dates. ``bad_date`` marks date text that could not be read."""
     text = F.col("order_date")
     day = parse_us_date(text, year_digits=2)
-    raw = load(spark, lines, schemas.ORDER_DETAILS, NULL_TOKEN)
+    raw = load(spark, lines, schemas.ORDER_DETAILS, null_token=NULL_TOKEN)
     return raw.withColumns({"order_date": day, "bad_date": text.isNotNull() & day.isNull()})
 
 

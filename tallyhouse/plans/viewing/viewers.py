@@ -11,13 +11,13 @@ from tallyhouse.sources.csv_files import read_csv
 from tallyhouse.sources.tables import Source, load
 
 _EXPORTED_USERS = "user_id bigint, created_at date, country_code string"
-_EXPORTED_ACTIVITY = "user_id bigint, date date, movie_name string, finished bigint"
+_EXPORTED_ACTIVITY = "user_id bigint, view_date date, movie_name string, finished bigint"
 
 
 def load_activity_export(spark: SparkSession, users_path: str, activity_path: str) -> DataFrame:
     """Each viewing of a known user with that user's columns, from CSV exports that both start with ``id``."""
-    users = read_csv(spark, users_path, _EXPORTED_USERS, leading_names=["user_id"])
-    activity = read_csv(spark, activity_path, _EXPORTED_ACTIVITY).withColumnRenamed("date", "view_date")
+    users = read_csv(spark, users_path, _EXPORTED_USERS, renames={0: "user_id"})
+    activity = read_csv(spark, activity_path, _EXPORTED_ACTIVITY, renames={"date": "view_date"})
     return users.join(activity, "user_id")
 
 

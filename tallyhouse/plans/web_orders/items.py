@@ -9,7 +9,6 @@ from tallyhouse.functions.measures import total
 from tallyhouse.functions.money import MONEY
 from tallyhouse.operators.nested import explode_json, malformed_json, unnest
 from tallyhouse.operators.windows import with_change
-from tallyhouse.sources import schemas
 from tallyhouse.sources.stored_table import StoredTable
 from tallyhouse.sources.tables import Source, load
 
@@ -25,7 +24,7 @@ def flatten_orders(
     """
     if strict == bool(quarantine):
         raise ValueError("either name a quarantine folder or ask for strict mode")
-    orders = load(spark, orders, schemas.SALES_ORDERS)
+    orders = load(spark, orders, "line_items string", keep_others=True)
     if quarantine:
         StoredTable(spark, quarantine).replace(malformed_orders(orders))
     return flat_items(orders, strict)

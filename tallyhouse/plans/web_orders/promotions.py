@@ -7,7 +7,6 @@ from tallyhouse.functions.measures import ratio
 from tallyhouse.operators.aggregates import roll_up
 from tallyhouse.operators.intervals import join_intervals, list_intervals
 from tallyhouse.plans.web_orders.items import daily_sales
-from tallyhouse.sources import schemas
 from tallyhouse.sources.scratch import checkpoint
 from tallyhouse.sources.tables import Source, load
 
@@ -16,8 +15,8 @@ _DATES = {"day": "order_date", "start": "start_date", "end": "end_date"}
 
 def tag_orders(spark: SparkSession, orders: Source, promotions: Source) -> DataFrame:
     """Each order once per promotion that it falls into, or once with a null ``promo_id``."""
-    orders = load(spark, orders, schemas.SALES_ORDERS)
-    promotions = load(spark, promotions, schemas.PROMOTIONS)
+    orders = load(spark, orders, "order_date date", keep_others=True)
+    promotions = load(spark, promotions, "promo_id string, start_date date, end_date date")
     return join_intervals(orders, promotions, **_DATES, how="left").select(*orders.columns, "promo_id")
 
 

@@ -1,12 +1,13 @@
 """CSV files with a header, in the common dialect: UTF-8, commas, and quotes escaped by doubling."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, IntegerType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, IntegerType, LongType, StructField, StructType
 
 from tallyhouse.functions.columns import column
+from tallyhouse.sources.layout import conform, declared_fields, renamed
 
 # Spark's defaults would treat backslashes as escapes and trim spaces when writing.
 _DIALECT = {
@@ -29,7 +30,8 @@ def read_csv(
     path: str,
     schema: str | None = None,
     *,
-    leading_names: Sequence[str] = (),
+    keep_others: bool = False,
+    renames: Mapping[str | int, str] | None = None,
     null_token: str = "",
     multiline: bool = True,
 ) -> DataFrame:
@@ -39,39 +41,32 @@ def read_csv(
     the job instead of loading as null.
 
     Args:
-        schema: DDL of the columns to read, which are found by name; the others are skipped.
-            Without it all columns are read, and an extra pass detects whole numbers (as
-            ``bigint``), decimals, ISO dates and timestamps.
-        leading_names: New names for the first columns, applied before ``schema`` is matched.
+        schema: DDL of the columns to read, which are found by name, ignoring case. Without it all
+            columns are read, and an extra pass detects whole numbers (as ``bigint``), decimals, ISO
+            dates and timestamps.
+        keep_others: Also read the columns that ``schema`` leaves out, detecting their types.
+        renames: New column names by header or by zero-based position, applied before ``schema``.
         null_token: Text that also stands for null.
         multiline: Whether quoted fields may hold line breaks. Each file is then read by one
             task, so turn this off for very large files that have none.
     """
+    detect = keep_others or not schema
     options = {
         **_DIALECT,
-        **({} if schema else _DETECTED_TIMES),
         "multiLine": multiline,
         "nullValue": null_token,
         "emptyValue": null_token,
         "enforceSchema": False,
         "mode": "FAILFAST",
     }
-    found = spark.read.options(**options, inferSchema=schema is None).csv(path).schema
-    if len(leading_names) > len(found):
-        raise ValueError(f"{path} has fewer than {len(leading_names)} columns")
-    names = [*leading_names, *found.names[len(leading_names) :]]
+    found = spark.read.options(**options, **_DETECTED_TIMES, inferSchema=detect).csv(path).schema
+    names = renamed(found.names, renames or {})
+    declared = declared_fields(schema)
 
-    if schema is None:
-        types = {name: _widened(field) for name, field in zip(names, found, strict=True)}
-    else:
-        types = {field.name: field.dataType for field in StructType.fromDDL(schema)}
-    if missing := [name for name in types if name not in names]:
-        raise ValueError(f"{path} lacks the columns {missing}; it has {names}")
-
-    stored = StructType(
-        [StructField(old, types.get(new, StringType())) for old, new in zip(found.names, names, strict=True)]
-    )
-    return spark.read.options(**options).csv(path, stored).toDF(*names).select(*map(column, types))
+    stored = StructType()
+    for name, field in zip(names, found, strict=True):
+        stored.add(field.name, declared[name.lower()].dataType if name.lower() in declared else _widened(field))
+    return conform(spark.read.options(**options).csv(path, stored).toDF(*names), schema, keep_others)
 
 
 def write_csv(table: DataFrame, path: str, null_token: str = "") -> None:

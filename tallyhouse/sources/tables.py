@@ -1,16 +1,34 @@
 """Binding the inputs of a job."""
 
+from collections.abc import Mapping
+from dataclasses import dataclass, field
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
-from tallyhouse.functions.columns import column
 from tallyhouse.sources import schemas
 from tallyhouse.sources.csv_files import read_csv
 from tallyhouse.sources.folders import Folder
+from tallyhouse.sources.layout import conform, renamed
 from tallyhouse.sources.stored_table import StoredTable
 
-# An input of a job: a DataFrame, or the path of Parquet files, CSV files or a stored table.
-Source = DataFrame | str
+
+@dataclass(frozen=True)
+class Files:
+    """Parquet files, CSV files or a stored table.
+
+    Attributes:
+        path: Taken for CSV if it ends in ``.csv`` or ``.csv.gz``, or is a folder of such files.
+        renames: The job's names for columns that are called otherwise, by name or position.
+        multiline: Turn off to let several tasks share a CSV file whose fields hold no line breaks.
+    """
+
+    path: str
+    renames: Mapping[str | int, str] = field(default_factory=dict)
+    multiline: bool = True
+
+
+# An input of a job. Plain text is the path of `Files`.
+Source = DataFrame | Files | str
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -18,20 +36,26 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.BY_TABLE[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def load(spark: SparkSession, source: Source, schema: str | None = None, null_token: str = "") -> DataFrame:
+def load(
+    spark: SparkSession,
+    source: Source,
+    schema: str | None = None,
+    *,
+    keep_others: bool = False,
+    null_token: str = "",
+) -> DataFrame:
     """Return the columns that ``schema`` declares, in its types, or all columns without one.
 
-    A path is CSV if it ends in ``.csv`` or ``.csv.gz``, or is a folder of such files; ``null_token``
-    applies to those only. A missing column is an error.
+    A missing column is an error. See `read_csv` for the options; ``null_token`` applies to CSV only.
     """
     if isinstance(source, DataFrame):
-        table = source
-    elif source.endswith((".csv", ".csv.gz")) or Folder(spark, source).has("*.{csv,csv.gz}"):
-        return read_csv(spark, source, schema, null_token=null_token)
-    elif (stored := StoredTable(spark, source)).version():
-        table = stored.read()
-    else:
-        table = spark.read.parquet(source)
-    if schema is None:
-        return table
-    return table.select(*(column(f.name).cast(f.dataType).alias(f.name) for f in StructType.fromDDL(schema)))
+        return conform(source, schema, keep_others)
+
+    files = Files(source) if isinstance(source, str) else source
+    if files.path.endswith((".csv", ".csv.gz")) or Folder(spark, files.path).has("*.{csv,csv.gz}"):
+        options = {"renames": files.renames, "multiline": files.multiline, "null_token": null_token}
+        return read_csv(spark, files.path, schema, keep_others=keep_others, **options)
+
+    stored = StoredTable(spark, files.path)
+    table = stored.read() if stored.version() else spark.read.parquet(files.path)
+    return conform(table.toDF(*renamed(table.columns, files.renames)), schema, keep_others)

@@ -13,7 +13,7 @@ from tallyhouse.sources import schemas
 from tests.helpers import arrow_table
 
 # The last two sort differently by code point than by UTF-16 unit.
-NAMES = [None, "", " ", "a", "A", "a ", 'say "hi", \\n', "two\nlines", "#1", "Zoë", "～", "\U0001f600"]
+NAMES = [None, "", " ", "a", "A", "a ", 'say "hi", \\n', "two\nlines", "#1", "Zoë", "\uff5e", "\U0001f600"]
 
 MONEY_TEXT = [None, "", "$12.45 ", "12.45", "$ 0.10", "$0.20", "-3", "0", "$4,20 ", "1e3", "5.", ".5", "7.125"]
 

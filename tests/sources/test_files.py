@@ -3,11 +3,10 @@ from datetime import date
 
 import pytest
 from py4j.protocol import Py4JJavaError
-from pyspark.errors import AnalysisException
 
 from tallyhouse.sources.csv_files import read_csv, write_csv
 from tallyhouse.sources.stored_table import StoredTable
-from tallyhouse.sources.tables import load
+from tallyhouse.sources.tables import Files, load
 from tests.helpers import frame, rows
 from tests.made_up_tables import NAMES
 
@@ -24,7 +23,7 @@ def csv_folder(tmp_path):
 
 @pytest.mark.parametrize("multiline", [True, False])
 def test_marks_line_endings_and_null_tokens(spark, csv_folder, multiline):
-    folder = csv_folder("﻿id,a b\r\n1,NULL\r\nNULL,\r\n3,null", '﻿id,a b\n4,""\n', "id,a b\n")
+    folder = csv_folder("\ufeffid,a b\r\n1,NULL\r\nNULL,\r\n3,null", '\ufeffid,a b\n4,""\n', "id,a b\n")
     table = read_csv(spark, folder, null_token="NULL", multiline=multiline)
     assert table.dtypes == [("id", "bigint"), ("a b", "string")]
     assert rows(table) == [(None, None), (1, None), (3, "null"), (4, None)]
@@ -37,8 +36,8 @@ def test_types_are_detected(spark, csv_folder):
 
 @pytest.mark.parametrize("multiline", [True, False])
 def test_columns_are_renamed_by_position_and_chosen_by_name(spark, csv_folder, multiline):
-    folder = csv_folder("id,skipped,day\n7,x,2025-03-07\n")
-    table = read_csv(spark, folder, "day date, user_id int", leading_names=["user_id"], multiline=multiline)
+    folder = csv_folder("id,skipped,DAY\n7,x,2025-03-07\n")
+    table = read_csv(spark, folder, "day date, user_id int", renames={0: "user_id"}, multiline=multiline)
     assert table.first().asDict() == {"day": date(2025, 3, 7), "user_id": 7}
 
 
@@ -63,9 +62,16 @@ def test_every_kind_of_source_loads_alike(spark, tmp_path):
     write_csv(table, f"{tmp_path}/export")
     (tmp_path / "one.csv.gz").write_bytes(gzip.compress(b"extra,n\nx,1\n"))
     StoredTable(spark, f"{tmp_path}/stored").replace(table)
+    paths = [f"{tmp_path}/{name}" for name in ("parquet", "export", "one.csv.gz", "stored")]
 
-    for source in [table, *(f"{tmp_path}/{name}" for name in ("parquet", "export", "one.csv.gz", "stored"))]:
+    for path in paths:
+        loaded = load(spark, Files(path, {"n": "amount"}), "amount double", keep_others=True)
+        assert loaded.dtypes == [("extra", "string"), ("amount", "double")]
+        with pytest.raises(ValueError, match="cannot rename"):
+            load(spark, Files(path, {2: "third"}))
+
+    for source in [table, *paths]:
         loaded = load(spark, source, "n bigint")
         assert (loaded.dtypes, rows(loaded)) == ([("n", "bigint")], [(1,)])
-        with pytest.raises((AnalysisException, ValueError), match="absent"):
+        with pytest.raises(ValueError, match="absent"):
             load(spark, source, "absent int")

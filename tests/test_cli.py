@@ -2,6 +2,7 @@
 
 import json
 import shlex
+from datetime import datetime
 
 import pytest
 
@@ -18,7 +19,7 @@ from tallyhouse.plans.web_orders import sql as web_orders
 from tallyhouse.sources import schemas
 from tallyhouse.sources.csv_files import write_csv
 from tallyhouse.sources.tables import load, read_table
-from tests.helpers import assert_matches_sql
+from tests.helpers import assert_matches_sql, rows
 
 STAR = "--sales {csv}/store_sales --products {csv}/products --stores {csv}/stores"
 
@@ -53,7 +54,7 @@ CASES = {
 def exports(spark, small_dir, tmp_path_factory):
     folder = tmp_path_factory.mktemp("exports")
     tables = {name: read_table(spark, small_dir, name) for name in schemas.BY_TABLE}
-    tables["prices"] = tables["events"].withColumnRenamed("event_id", "﻿event_id")
+    tables["prices"] = tables["events"].withColumnRenamed("event_id", "\ufeffevent_id")
     tables["chart"] = tables["members"].select("user_name", "manager_name").toDF("Employee Name", "Manager Name")
     for name, table in tables.items():
         write_csv(table, f"{folder}/{name}", "NULL" if name == "order_details" else "")
@@ -97,3 +98,29 @@ def test_streaming(spark, run, small_dir, tmp_path):
 def test_tables_are_shown_without_an_output_folder(spark, small_dir, capsys):
     main(["query", "--name", "order_count", "--data-dir", small_dir])
     assert "|orders|" in capsys.readouterr().out
+
+
+def test_daily_prices_under_other_headers(run, tmp_path):
+    lines = [f"2025-01-0{number},{price}" for number, price in enumerate([3, 2, 1, 2, 3], 1)]
+    (tmp_path / "daily.csv").write_text("\n".join(["\ufeffDay,Price", *reversed(lines)]), encoding="utf-8")
+    command = f"golden-crosses --prices {tmp_path}/daily.csv Day=ts Price=value --fast 2 --slow 3"
+    assert rows(run(command, "golden_crosses")) == [(datetime(2025, 1, 5), 3, 2.5, 2, 2.5)]
+
+
+def test_separate_code_lists_and_a_selection(run, tmp_path):
+    files = {
+        "flights": [
+            "MONTH,DAY_OF_WEEK,AIRLINE,ORIGIN_AIRPORT,DEPARTURE_DELAY,CANCELLED,CANCELLATION_REASON",
+            "1,1,X,NOR,,1,X",
+            "1,2,X,SOU,,1,X",
+        ],
+        "airlines": ["id,name", "X,Crosswind"],
+        "airports": ["id,name,town,state,land,lat,lon", "NOR,Field,North,,,1,2", "SOU,Strip,South,,,,"],
+        "reasons": ["id,name", "X,Fog"],
+    }
+    for name, lines in files.items():
+        (tmp_path / f"{name}.csv").write_text("\n".join(lines))
+    flown, *lists = (f"{tmp_path}/{name}.csv" for name in files)
+    inputs = f"--flights {flown} MONTH=flight_month --code-lists {' '.join(lists)}"
+    reasons = run(f"flight-report {inputs} --airlines Crosswind --select-cities South", "reasons")
+    assert rows(reasons.select("cancellation_description", "total", "pct_label")) == [("Fog", 1, "100.0%")]
