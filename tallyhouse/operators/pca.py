@@ -8,7 +8,6 @@ from operator import add
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import column, quoted
 

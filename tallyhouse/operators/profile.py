@@ -4,7 +4,6 @@ An exact quartile of ``n`` sorted values is the one at zero-based position ``(n
 half up. Spark's exact percentiles hold every distinct value in one task, so they are not used.
 """
 
-from collections.abc import Sequence
 from functools import reduce
 from operator import add, or_
 

@@ -4,7 +4,6 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.operators.aggregates import roll_up
 from tallyhouse.operators.filters import keep_chosen
 from tallyhouse.plans.report import Report
 from tallyhouse.plans.retail import kpis

@@ -9,10 +9,11 @@ from pyspark.sql.types import ArrayType, DataType, IntegerType, LongType, Struct
 from tallyhouse.functions.columns import column
 from tallyhouse.sources.layout import conform, declared_fields, renamed
 
-# Spark's defaults would treat backslashes as escapes and trim spaces when writing.
+# Spark's defaults would treat backslashes and NUL characters as escapes, and trim spaces when writing.
 _DIALECT = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }

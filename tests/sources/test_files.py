@@ -1,4 +1,5 @@
 import gzip
+import itertools
 from datetime import date
 
 import pytest
@@ -43,6 +44,7 @@ def test_columns_are_renamed_by_position_and_chosen_by_name(spark, csv_folder, m
 
 def test_awkward_text_survives_a_round_trip(spark, tmp_path):
     texts = [*NAMES, "ends in \\", '\\"', '"', "a\r\nb", "a\rb", "\ttab", " x ", '""', "long" * 50_000]
+    texts += map("".join, itertools.product('",\\\n\r\0 a', repeat=3))
     write_csv(frame(spark, "text string, id int", [(t, n) for n, t in enumerate(texts)]), f"{tmp_path}/out")
     assert rows(read_csv(spark, f"{tmp_path}/out").select("id", "text")) == [
         (number, text or None) for number, text in enumerate(texts)
