@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.measures import ratio
 from tallyhouse.plans.flights.model import status_counts, with_names, with_status
 from tallyhouse.sources.stored_table import StoredTable
-from tallyhouse.streaming.jobs import StreamJob, appending, upserting
+from tallyhouse.streaming.jobs import StreamJob, appending, replacing
 
 
 def land_flights(reports: DataFrame, path: str) -> StreamJob:
@@ -32,4 +32,4 @@ def track_daily_status(reports: DataFrame, codes: DataFrame, path: str) -> Strea
         .withColumn("pct_delayed", ratio(F.col("delayed"), F.col("total")))
     )
     table = StoredTable(reports.sparkSession, path)
-    return StreamJob(table.spark, [upserting(counts, table, keys)], table.read)
+    return StreamJob(table.spark, [replacing(counts, table)], table.read)

@@ -1,4 +1,4 @@
-"""Reading a feed, and the two ways of storing what comes of it: appending and merging."""
+"""Reading a feed, and storing what comes of it so that a restart neither loses nor repeats a row."""
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -37,15 +37,26 @@ class StreamJob:
     read: Callable[[], DataFrame]
     large_state: bool = False
 
-    def start(self, every: str | None = None) -> list[StreamingQuery]:
-        """Look for new files ``every`` interval, such as ``1 minute``, or else stop after those present."""
+    def start(self, every: str | None = None, partitions: int | None = None) -> list[StreamingQuery]:
+        """Start the job's queries.
+
+        Args:
+            every: Look for new files at this interval, such as ``1 minute``. By default the job
+                ends after the files that are there now.
+            partitions: How many parts to split the state into, by default the session's shuffle
+                partitions. The first start fixes this, and every part costs time in every batch.
+        """
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        with _settings(self.spark, _STATE_ON_DISK if self.large_state else {}):
+        settings = {
+            **(_STATE_ON_DISK if self.large_state else {}),
+            **({"spark.sql.shuffle.partitions": str(partitions)} if partitions else {}),
+        }
+        with _settings(self.spark, settings):
             return [writer.trigger(**trigger).start() for writer in self.writers]
 
-    def run(self, every: str | None = None) -> DataFrame:
+    def run(self, every: str | None = None, partitions: int | None = None) -> DataFrame:
         """`start`, wait until the job ends or any part of it fails, and return the stored result."""
-        queries = self.start(every)
+        queries = self.start(every, partitions)
         try:
             while not all([query.awaitTermination(1) for query in queries]):
                 continue
@@ -66,25 +77,28 @@ def appending(rows: DataFrame, path: str) -> DataStreamWriter:
     return rows.writeStream.format("parquet").options(path=path, checkpointLocation=f"{path}/_progress")
 
 
-def merging(rows: DataFrame, table: StoredTable, merge: Callable[[DataFrame, Batch], None]) -> DataStreamWriter:
-    """Call ``merge`` with each batch's new or changed rows and the identity that makes a replay harmless.
+def replacing(aggregate: DataFrame, table: StoredTable) -> DataStreamWriter:
+    """Store all of a streaming aggregate after each batch. For aggregates with a bounded number of groups."""
+    return _into(aggregate, table, "complete").foreachBatch(lambda groups, _: table.replace(groups))
 
-    The stream's progress is kept inside the table's folder, so neither can be reset without the other.
-    """
-    return (
-        rows.writeStream.outputMode("update")
-        .option("checkpointLocation", f"{table.path}/_progress")
-        .foreachBatch(lambda changes, number: merge(changes, Batch("stream", number)))
-    )
 
-
-def upserting(rows: DataFrame, table: StoredTable, keys: Sequence[str]) -> DataStreamWriter:
-    """Keep a streaming aggregate in ``table``, writing the groups that each batch changes.
+def upserting(aggregate: DataFrame, table: StoredTable, keys: Sequence[str]) -> DataStreamWriter:
+    """Store the groups of a streaming aggregate that each batch changes.
 
     A replayed batch is not skipped: Spark needs it to run to rebuild its state, and writing the
     same groups again changes nothing.
     """
-    return merging(rows, table, lambda changes, _: table.upsert(changes, keys))
+    return _into(aggregate, table, "update").foreachBatch(lambda groups, _: table.upsert(groups, keys))
+
+
+def merging(rows: DataFrame, table: StoredTable, merge: Callable[[DataFrame, Batch], None]) -> DataStreamWriter:
+    """Call ``merge`` with each batch of a stateless stream and the identity that lets it skip a replay."""
+    return _into(rows, table, "append").foreachBatch(lambda arrived, number: merge(arrived, Batch("stream", number)))
+
+
+def _into(rows: DataFrame, table: StoredTable, mode: str) -> DataStreamWriter:
+    """The stream's progress is kept inside the table's folder, so that the two are only reset together."""
+    return rows.writeStream.outputMode(mode).option("checkpointLocation", f"{table.path}/_progress")
 
 
 @contextmanager

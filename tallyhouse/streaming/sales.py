@@ -10,20 +10,19 @@ from tallyhouse.plans.retail.model import with_amounts, with_periods
 from tallyhouse.plans.web_orders.items import flat_items, malformed_orders
 from tallyhouse.plans.web_orders.promotions import with_promo_ids
 from tallyhouse.sources.stored_table import StoredTable
-from tallyhouse.streaming.jobs import StreamJob, appending, upserting
+from tallyhouse.streaming.jobs import StreamJob, appending, replacing
 
 
 def track_weekly_revenue(sales: DataFrame, products: DataFrame, stores: DataFrame, path: str) -> StreamJob:
     """Keep orders, revenue and profit per week, location and category. The state is their exact sums."""
-    keys = ["start_week", "store_location", "product_category"]
     dated = with_periods(sales.where(F.col("sale_date").isNotNull()))
     weeks = (
         lookup(with_amounts(dated, products), stores, "store_id")
-        .groupBy(*keys)
+        .groupBy("start_week", "store_location", "product_category")
         .agg(F.count("*").alias("orders"), total("revenue").alias("revenue"), total("profit").alias("profit"))
     )
     table = StoredTable(sales.sparkSession, path)
-    return StreamJob(table.spark, [upserting(decimals_to_floats(weeks), table, keys)], table.read)
+    return StreamJob(table.spark, [replacing(decimals_to_floats(weeks), table)], table.read)
 
 
 def land_order_items(orders: DataFrame, promotions: DataFrame, path: str) -> StreamJob:
