@@ -14,47 +14,45 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup
-from tallyhouse.sources.scratch import write_out
+from tallyhouse.sources.scratch import checkpoint, write_out
 
 # How a node's chain of parents ends.
 ROOT, MISSING, LOOP = "root", "missing", "loop"
 
-# Paths are built before the loops are known for this many passes, that is, up to 128 levels.
-_HOPEFUL_PASSES = 7
-
 
 @dataclass(frozen=True)
 class _Climb:
-    """What the nodes with children know after some passes.
+    """What the nodes with children have found out.
 
     ``parents`` has each one's furthest known ancestor ``above``, the ``least`` node on the way
-    there, and the chain's ``end`` once known. ``jumps[k]`` has those with an ancestor exactly
-    ``2 ** k`` levels up, as ``above``.
+    there, and the ``end`` of its chain. ``jumps[k]`` has those with an ancestor exactly ``2 ** k``
+    levels up, as ``above``.
     """
 
     parents: DataFrame
     jumps: list[DataFrame]
-    finished: bool
 
 
 def paths_from_root(edges: DataFrame) -> DataFrame:
     """``node``, ``root`` and the ``path`` from one down to the other, for nodes that reach a root."""
-    parents = _parents(edges)
-    climb = _climb(_first_step(parents, with_path=True), _HOPEFUL_PASSES)
-    if not climb.finished:
-        # Paths around a long loop would grow with the square of its length, so rule those out.
-        rooted = _climb(_first_step(parents)).parents.where(F.col("end") == ROOT)
-        climb = _climb(_first_step(parents.join(rooted, "node", "semi"), with_path=True))
-
-    rooted = climb.parents.where(F.col("end") == ROOT).select("node", "above", "path")
+    climb = _climb(_parents(edges))
+
+    # Every distance is a sum of distinct powers of two, so each step of a path is reached exactly once.
+    rooted = climb.parents.where(F.col("end") == ROOT)
+    steps = rooted.select(F.col("node").alias("parent"), "node", F.lit(0).alias("distance"))
+    for power, jump in enumerate(climb.jumps):
+        further = F.struct(F.col("above").alias("node"), (F.col("distance") + 2**power).alias("distance"))
+        reached = F.inline(F.array(F.struct("node", "distance"), further))
+        steps = steps.join(jump, "node", "left").select("parent", reached).where(F.col("node").isNotNull())
+
+    downwards = F.sort_array(F.collect_list(F.struct("distance", "node")), asc=False)["node"]
+    # Finishing the paths first lets Spark split the join for a parent with very many children.
+    paths = checkpoint(steps.groupBy("parent").agg(downwards.alias("path")))
+    path = F.concat(F.coalesce("path", F.array()), F.array("node"))
     return (
-        lookup(edges, rooted, "parent", "node")
+        lookup(edges, paths, "parent")
         .where(F.col("parent").isNull() | F.col("path").isNotNull())
-        .select(
-            "node",
-            F.coalesce("above", "node").alias("root"),
-            F.concat(F.coalesce("path", F.array()), F.array("node")).alias("path"),
-        )
+        .select("node", path[0].alias("root"), path.alias("path"))
     )
 
 
@@ -63,7 +61,7 @@ def broken_chains(edges: DataFrame) -> DataFrame:
 
     The cause is the parent that is no node, or the least node of the loop.
     """
-    climb = _climb(_first_step(_parents(edges)))
+    climb = _climb(_parents(edges))
     cause = F.when(F.col("end") == LOOP, F.col("least")).otherwise(F.col("above"))
     ends = climb.parents.select("node", "end", cause.alias("cause"))
     members = _loop_members(climb).select("node", F.lit(True).alias("in_loop"))
@@ -78,7 +76,7 @@ def broken_chains(edges: DataFrame) -> DataFrame:
 def count_descendants(edges: DataFrame) -> DataFrame:
     """Each ``node`` with its ``children`` and its distinct ``descendants``, never counting itself."""
     parents = _parents(edges)
-    climb = _climb(_first_step(parents))
+    climb = _climb(parents)
     children = parents.select("node", "children")
 
     # After the jump of 2 ** k levels, a count covers the 2 ** (k + 1) levels below its node.
@@ -113,29 +111,23 @@ def _loop_members(climb: _Climb) -> DataFrame:
     return climb.parents.where(F.col("end") == LOOP).select(F.col("above").alias("node"), "least").distinct()
 
 
-def _first_step(edges: DataFrame, with_path: bool = False) -> DataFrame:
-    return edges.select(
+def _climb(parents: DataFrame) -> _Climb:
+    """Each pass writes only the nodes that were still climbing."""
+    latest = parents.select(
         "node",
         F.coalesce("parent", "node").alias("above"),
         F.col("parent").alias("least"),
         F.when(F.col("parent").isNull(), ROOT).alias("end"),
-        *([F.array("node").alias("path")] if with_path else []),
     )
-
-
-def _climb(latest: DataFrame, max_passes: int | None = None) -> _Climb:
-    """Each pass writes only the nodes that were still climbing."""
     keeps_climbing = F.col("end").isNull() | (F.col("end") == LOOP)
     everyone, stopped, jumps = latest, latest.limit(0), []
     while not latest.where(F.col("end").isNull()).isEmpty():
-        if len(jumps) == max_passes:
-            return _Climb(everyone, jumps, finished=False)
         climbing = latest.where(keeps_climbing)
         stopped = stopped.union(latest.where(~keeps_climbing))
         jumps.append(climbing.select("node", "above"))
         latest = write_out(_double_reach(climbing, everyone), "hierarchy")
         everyone = stopped.union(latest)
-    return _Climb(everyone, jumps, finished=True)
+    return _Climb(everyone, jumps)
 
 
 def _double_reach(climbing: DataFrame, everyone: DataFrame) -> DataFrame:
@@ -154,5 +146,4 @@ def _double_reach(climbing: DataFrame, everyone: DataFrame) -> DataFrame:
         F.coalesce(theirs("above"), own("above")).alias("above"),
         least.alias("least"),
         F.coalesce(own("end"), theirs("end"), found).alias("end"),
-        *([F.concat(theirs("path"), own("path")).alias("path")] if "path" in climbing.columns else []),
     )

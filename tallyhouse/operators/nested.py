@@ -27,7 +27,11 @@ def explode_json(table: DataFrame, name: str, element_type: str, strict: bool =
 
 def malformed_json(table: DataFrame, name: str, element_type: str) -> DataFrame:
     """The rows whose column ``name`` holds text that is not a JSON array of ``element_type``."""
-    return table.where(column(name).isNotNull() & decode_array(column(name), element_type).isNull())
+    text = column(name)
+    # Spark would move a filter below a repartitioning that is there to share out this very parse.
+    return table.where(text.isNotNull()).withColumn(
+        name, F.explode(F.when(decode_array(text, element_type).isNull(), F.array(text)))
+    )
 
 
 def unnest(table: DataFrame, name: str) -> DataFrame:

@@ -4,8 +4,7 @@ An exact quartile of ``n`` sorted values is the one at zero-based position ``(n
 half up. Spark's exact percentiles hold every distinct value in one task, so they are not used.
 """
 
-from functools import reduce
-from operator import add, or_
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,19 +12,14 @@ from pyspark.sql.types import DateType, NumericType
 
 from tallyhouse.functions.columns import quoted
 from tallyhouse.functions.measures import ratio, total
+from tallyhouse.functions.sketches import QUARTILES, distinct_sketch, estimated_quartiles
 from tallyhouse.operators.windows import with_running_total
 from tallyhouse.sources.scratch import checkpoint
 
-QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
-
-# A quantile sketch misses a rank by at most the number of values divided by its accuracy.
-_SKETCH_ACCURACY = 1000
-# How far a bracket reaches to either side of its quartile, as a fraction of all values.
-_BRACKET_REACH = 3 / _SKETCH_ACCURACY
-# Up to this many values, the brackets of a column hold few enough for one task to sort.
-_ONE_TASK_VALUES = 20_000_000
-# 2**14 registers estimate a distinct count with a standard error below 1%.
-_DISTINCT_SKETCH_BITS = 14
+# Buckets per unit of the natural logarithm, which gives each whole number up to about 2,000 its own.
+_BUCKET_DENSITY = 2048
+# The most values of one bucket that a single task is given to sort.
+_ONE_TASK_VALUES = 500_000
 
 
 def describe(table: DataFrame, one_task_values: int = _ONE_TASK_VALUES) -> DataFrame:
@@ -35,41 +29,51 @@ def describe(table: DataFrame, one_task_values: int = _ONE_TASK_VALUES) -> DataF
     same as days since 1970-01-01, but no ``stddev``. Everything else gets ``min_text`` and
     ``max_text``.
 
-    It takes two scans and never sorts the table. The first, which runs at once, also sketches a
-    narrow bracket around each quartile. The second counts each value inside the brackets, and
-    the values between them only in bulk.
+    The table is never sorted. A first scan, which runs at once, counts the values in narrow
+    buckets and so finds the bucket of each quartile. Where that holds several different values, a
+    second scan counts just those.
     """
-    cells = _cells(table)
-    edges = [q + side * _BRACKET_REACH for q in QUARTILES.values() for side in (-1, 1)]
+    value = F.col("value")
+    bucket = F.rint(F.signum(value) * F.log1p(F.abs(value)) * _BUCKET_DENSITY)
+    buckets = _cells(table).groupBy("index", bucket).agg(F.count("*").alias("cells"), *_bucket_statistics(value))
+    summary = checkpoint(_combine_buckets(buckets, ["index"], F.sum("cells").alias("cells")))
+
+    exact = summary.join(_quartiles_within_buckets(table, summary, one_task_values), "index", "left")
     dates = [field.name for field in table.schema if isinstance(field.dataType, DateType)]
-    summary = checkpoint(
-        _summarise(
-            table,
-            F.stddev_samp("number").alias("stddev"),
-            F.min("text").alias("min_text"),
-            F.max("text").alias("max_text"),
-            F.percentile_approx("number", edges, _SKETCH_ACCURACY).alias("edges"),
-        )
-    )
-    return summary.join(_exact_quartiles(cells, summary, one_task_values), "index", "left").select(
+    numbers = _by_column_name(table, exact).select(
         "column_name",
         "non_null",
         "nulls",
         "mean",
         F.when(~F.col("column_name").isin(dates), F.col("stddev")).alias("stddev"),
         "min_value",
-        *QUARTILES,
+        *(F.coalesce(f"{name}_within", f"{name}.least").alias(name) for name in QUARTILES),
         "max_value",
-        "min_text",
-        "max_text",
+        *(F.lit(None).cast("string").alias(name) for name in ("min_text", "max_text")),
     )
+    texts = [name for index, name in enumerate(table.columns) if index not in _numbers(table)]
+    return numbers.unionByName(_describe_text(table, texts), allowMissingColumns=True) if texts else numbers
 
 
 def describe_roughly(table: DataFrame) -> DataFrame:
-    """One row per column of a numeric table in one scan, with estimated quartiles and distinct counts."""
-    fingerprint = F.when(F.col("number").isNotNull(), F.xxhash64("number"))
-    distinct = F.hll_sketch_estimate(distinct_sketch(fingerprint)).alias("distinct_estimate")
-    return _summarise(table, distinct, *estimated_quartiles("number")).select(
+    """One row per number or date column in one scan, with estimated quartiles and distinct counts."""
+    value = F.col("value")
+    distinct = F.hll_sketch_estimate(distinct_sketch(F.when(value.isNotNull(), F.xxhash64(value))))
+    summary = (
+        _cells(table)
+        .groupBy("index")
+        .agg(
+            F.count("*").alias("cells"),
+            F.count(value).alias("non_null"),
+            distinct.alias("distinct_estimate"),
+            F.avg(value).alias("mean"),
+            F.min(value).alias("min_value"),
+            *estimated_quartiles(value),
+            F.max(value).alias("max_value"),
+        )
+    )
+    named = _by_column_name(table, summary).fillna({"distinct_estimate": 0})
+    return named.select(
         "column_name", "non_null", "nulls", "distinct_estimate", "mean", "min_value", *QUARTILES, "max_value"
     )
 
@@ -77,107 +81,120 @@ def describe_roughly(table: DataFrame) -> DataFrame:
 def describe_counts(table: DataFrame, count: str) -> DataFrame:
     """One row of exact statistics for a column of group sizes, in one scan.
 
-    Sizes that add up to ``n`` take fewer than ``sqrt(2 * n)`` distinct values, so their histogram
-    always fits in one task.
+    Sizes that add up to ``n`` take fewer than ``sqrt(2 * n)`` distinct values, so each can have a
+    bucket of its own.
     """
-    value, rows, everything = F.col("value"), F.col("rows"), Window.partitionBy()
-    histogram = table.groupBy(F.col(count).alias("value")).agg(F.count("*").alias("rows"))
-    histogram = histogram.withColumns(
-        {
-            "rows_through": F.sum(rows).over(Window.orderBy(value)),
-            "non_null": F.sum(rows).over(everything),
-            "mean": F.sum(value * rows).over(everything) / F.sum(rows).over(everything),
-        }
-    )
-    return histogram.agg(
-        total(rows).alias("groups"),
-        total(value * rows).alias("members"),
-        F.first("mean").alias("mean"),
-        F.sqrt(ratio(F.sum(rows * (value - F.col("mean")) ** 2), F.sum(rows) - 1)).alias("stddev"),
-        F.min(value).alias("min_value"),
-        *_pick_quartiles(value),
-        F.max(value).alias("max_value"),
+    buckets = table.groupBy(F.col(count).alias("_size")).agg(*_bucket_statistics(F.col(count)))
+    return _combine_buckets(buckets, [], total(F.col("_size") * F.col("rows")).alias("members")).select(
+        F.col("non_null").alias("groups"),
+        "members",
+        "mean",
+        "stddev",
+        "min_value",
+        *(F.col(name)["least"].alias(name) for name in QUARTILES),
+        "max_value",
     )
 
 
-def estimated_quartiles(value: Column | str) -> list[Column]:
-    """Aggregates ``q25``, ``q50`` and ``q75``: actual values, within 0.1% of the right rank."""
-    estimates = F.percentile_approx(value, list(QUARTILES.values()), _SKETCH_ACCURACY)
-    return [estimates[index].alias(name) for index, name in enumerate(QUARTILES)]
-
-
-def distinct_sketch(value: Column | str) -> Column:
-    """A mergeable aggregate from which ``hll_sketch_estimate`` gives the number of distinct values."""
-    return F.hll_sketch_agg(value, _DISTINCT_SKETCH_BITS)
-
-
-def _cells(table: DataFrame) -> DataFrame:
-    """One row per cell: the ``index`` of its column, and its value as ``number`` or as ``text``."""
-    cells = []
+def _numbers(table: DataFrame) -> dict[int, str]:
+    """The SQL that gives each number or date column as a float, by the column's index."""
+    numbers = {}
     for index, field in enumerate(table.schema):
-        name = quoted(field.name)
         if isinstance(field.dataType, NumericType):
-            number, text = name, "null"
+            numbers[index] = f"double({quoted(field.name)})"
         elif isinstance(field.dataType, DateType):
-            number, text = f"unix_date({name})", "null"
-        else:
-            number, text = "null", name
-        cells.append(f"{index}, double({number}), string({text})")
-    return table.selectExpr(f"stack({len(cells)}, {', '.join(cells)}) as (index, number, text)")
+            numbers[index] = f"double(unix_date({quoted(field.name)}))"
+    return numbers
+
+
+def _cells(table: DataFrame, only: Collection[int] | None = None) -> DataFrame:
+    """One row per cell of the number and date columns, with the column's ``index`` and the ``value``."""
+    cells = [f"{index}, {number}" for index, number in _numbers(table).items() if only is None or index in only]
+    if not cells:
+        return table.limit(0).selectExpr("0 as index", "0d as value")
+    return table.selectExpr(f"stack({len(cells)}, {', '.join(cells)}) as (index, value)")
 
 
-def _summarise(table: DataFrame, *statistics: Column) -> DataFrame:
-    """The basic and the given statistics of the cells of each column, even if there are no rows."""
-    names = table.sparkSession.range(1, numPartitions=1).select(
+def _by_column_name(table: DataFrame, summary: DataFrame) -> DataFrame:
+    """Add ``column_name`` and ``nulls`` to a summary of `_cells`, listing the columns even without rows."""
+    columns = table.sparkSession.range(1, numPartitions=1).select(
         F.posexplode(F.lit(table.columns)).alias("index", "column_name")
     )
-    non_null = F.count("number") + F.count("text")
     return (
-        _cells(table)
-        .unionByName(names, allowMissingColumns=True)
-        .groupBy("index")
-        .agg(
-            F.max("column_name").alias("column_name"),
-            non_null.alias("non_null"),
-            (F.count("*") - F.count("column_name") - non_null).alias("nulls"),
-            F.avg("number").alias("mean"),
-            F.min("number").alias("min_value"),
-            F.max("number").alias("max_value"),
-            *statistics,
-        )
+        columns.where(F.col("index").isin(list(_numbers(table))))
+        .join(summary, "index", "left")
+        .fillna({"cells": 0, "non_null": 0})
+        .withColumn("nulls", F.col("cells") - F.col("non_null"))
     )
 
 
-def _exact_quartiles(cells: DataFrame, summary: DataFrame, one_task_values: int) -> DataFrame:
-    number, edges = F.col("number"), F.col("edges")
-    brackets = [(edges[2 * index], edges[2 * index + 1]) for index in range(len(QUARTILES))]
-    bracketed = reduce(or_, (number.between(low, high) for low, high in brackets))
-    # With so few values, rounding to a whole rank could step outside the bracket.
-    too_few = F.col("non_null") < 2 * _SKETCH_ACCURACY
-    histogram = (
-        cells.where(number.isNotNull())
-        .join(F.broadcast(summary.select("index", "non_null", "edges")), "index")  # one row per column
-        .groupBy(
-            "index",
-            "non_null",
-            reduce(add, ((number > high).cast("int") for _, high in brackets)).alias("brackets_below"),
-            F.when(bracketed | too_few, number).alias("value"),
-        )
-        .agg(F.count("*").alias("rows"), F.min(number).alias("least"))
+def _describe_text(table: DataFrame, names: Sequence[str]) -> DataFrame:
+    texts = [f"string({quoted(name)})" for name in names]
+    statistics = [f"struct(count({text}) non_null, min({text}) min_text, max({text}) max_text)" for text in texts]
+    return (
+        table.selectExpr("count(*) as cells", f"array({', '.join(statistics)}) as columns")
+        .select("cells", F.explode(F.map_from_arrays(F.lit(list(names)), "columns")).alias("column_name", "found"))
+        .select("column_name", "found.*", (F.col("cells") - F.col("found.non_null")).alias("nulls"))
     )
-    if summary.where(F.col("non_null") > one_task_values).isEmpty():
-        so_far = Window.partitionBy("index").orderBy("least")
-        histogram = histogram.withColumn("rows_through", F.sum("rows").over(so_far))
-    else:
-        histogram = with_running_total(histogram, "rows", "rows_through", ["least"], ["index"])
-    value = F.coalesce("value", F.raise_error("a quartile lies outside its bracket; did the input change?"))
-    return histogram.groupBy("index").agg(*_pick_quartiles(value))
 
 
-def _pick_quartiles(value: Column) -> list[Column]:
-    """Aggregates over a sorted histogram with the columns ``rows``, ``rows_through`` and ``non_null``."""
-    first, last = F.col("rows_through") - F.col("rows"), F.col("rows_through") - 1
+def _bucket_statistics(value: Column) -> list[Column]:
     return [
-        F.max(F.when(F.floor((F.col("non_null") - 1) * q + 0.5).between(first, last), value)).alias(name)
-        for name, q in QUARTILES.items()
+        F.count(value).alias("rows"),
+        F.min(value).alias("least"),
+        F.max(value).alias("greatest"),
+        F.avg(value).alias("centre"),
+        F.var_pop(value).alias("variance"),
     ]
+
+
+def _combine_buckets(buckets: DataFrame, keys: Sequence[str], *measures: Column) -> DataFrame:
+    """The statistics of each key's buckets together. A quartile is given as its bucket and its ``offset`` there."""
+    rows, centre, whole = F.col("rows"), F.col("centre"), Window.partitionBy(*keys)
+    placed = buckets.withColumns(
+        {
+            "rows_before": F.sum(rows).over(whole.orderBy("least")) - rows,
+            "all_rows": F.sum(rows).over(whole),
+            "mean": ratio(F.sum(rows * centre).over(whole), F.sum(rows).over(whole)),
+        }
+    )
+
+    def bucket_of(q: float) -> Column:
+        offset = F.floor((F.col("all_rows") - 1) * q + 0.5) - F.col("rows_before")
+        return F.max(F.when(offset.between(0, rows - 1), F.struct("least", "greatest", rows, offset.alias("offset"))))
+
+    squares = F.sum(rows * (F.col("variance") + (centre - F.col("mean")) ** 2))
+    return placed.groupBy(*keys).agg(
+        total(rows).alias("non_null"),
+        F.first("mean").alias("mean"),
+        F.sqrt(ratio(squares, F.sum(rows) - 1)).alias("stddev"),
+        F.min("least").alias("min_value"),
+        F.max("greatest").alias("max_value"),
+        *(bucket_of(q).alias(name) for name, q in QUARTILES.items()),
+        *measures,
+    )
+
+
+def _quartiles_within_buckets(table: DataFrame, summary: DataFrame, one_task_values: int) -> DataFrame:
+    """By column ``index``, ``<quartile>_within`` for each quartile whose bucket holds different values."""
+    value, count, target = F.col("value"), F.col("count"), ["index", "quartile", "offset"]
+    undecided = (
+        summary.unpivot("index", list(QUARTILES), "quartile", "bucket")
+        .select("index", "quartile", "bucket.*")
+        .where(F.col("least") < F.col("greatest"))
+    )
+    # There are at most three rows per column to collect and to broadcast.
+    sizes = undecided.select("index", "rows").collect()
+    counts = (
+        _cells(table, only={row["index"] for row in sizes})
+        .join(F.broadcast(undecided), "index")
+        .where(value.between(F.col("least"), F.col("greatest")))
+        .groupBy(*target, value)
+        .count()
+    )
+    if all(row["rows"] <= one_task_values for row in sizes):
+        counts = counts.withColumn("through", F.sum(count).over(Window.partitionBy(*target).orderBy(value)))
+    else:
+        counts = with_running_total(counts, "count", "through", ["value"], target)
+    picks = [F.min(F.when(F.col("quartile") == name, value)).alias(f"{name}_within") for name in QUARTILES]
+    return counts.where(F.col("through") > F.col("offset")).groupBy("index").agg(*picks)

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.sketches import estimated_quartiles
 from tallyhouse.operators.filters import keep_extremes
-from tallyhouse.operators.profile import estimated_quartiles
 from tallyhouse.operators.streaks import summarise_streaks
 from tallyhouse.plans.flights.model import status_counts, with_status
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.json_arrays import decode_array
 from tallyhouse.functions.measures import ratio
+from tallyhouse.operators.partitioning import spread
 
 
 def prices_by(listings: DataFrame, *keys: Column | str) -> DataFrame:
@@ -45,7 +46,7 @@ def prices_by_amenity(listings: DataFrame) -> DataFrame:
     """Per city and amenity: the listings that offer it, their mean price and their share of the city."""
     listings = listings.where(F.col("city").isNotNull())
     offered = F.array_distinct(decode_array(F.col("amenities"), "string"))
-    offers = listings.withColumn("amenity", F.explode(offered)).where(F.col("amenity").isNotNull())
+    offers = spread(listings).withColumn("amenity", F.explode(offered)).where(F.col("amenity").isNotNull())
     return (
         prices_by(offers, "city", "amenity")
         .join(listings.groupBy("city").count(), "city")

@@ -1,12 +1,14 @@
 """Validating the retail star before anything is reported from it."""
 
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup
 from tallyhouse.plans.retail.model import Star, priced_products
+from tallyhouse.sources.scratch import write_out
 
 
 def check_summary(star: Star) -> DataFrame:
@@ -30,10 +32,11 @@ def failing_sales(star: Star) -> DataFrame:
     repeated = star.sales.groupBy("sale_id").agg(F.count("*").alias("_versions")).where("_versions > 1")
     checks = {"repeated_sale_id": F.col("_versions").isNotNull(), **_row_checks()}
     failed = F.array_compact(F.array(*(F.when(fails, name) for name, fails in checks.items())))
+    # Spark cannot split the hot key of a join while the other side is still being grouped by that key.
     return (
-        lookup(_with_references(star), repeated, "sale_id")
+        lookup(_with_references(star), write_out(repeated, "repeated-sales"), "sale_id")
+        .where(reduce(or_, checks.values()))
         .select(*star.sales.columns, failed.alias("failed_checks"))
-        .where(F.size("failed_checks") > 0)
     )
 
 

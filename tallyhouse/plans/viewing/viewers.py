@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import month_start
+from tallyhouse.functions.sketches import distinct_sketch
 from tallyhouse.operators.aggregates import first_per_group
-from tallyhouse.operators.profile import distinct_sketch
 from tallyhouse.sources import schemas
 from tallyhouse.sources.csv_files import read_csv
 from tallyhouse.sources.tables import Source, load

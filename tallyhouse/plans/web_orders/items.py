@@ -8,6 +8,7 @@ from tallyhouse.functions.json_arrays import decode_array
 from tallyhouse.functions.measures import total
 from tallyhouse.functions.money import MONEY
 from tallyhouse.operators.nested import explode_json, malformed_json, unnest
+from tallyhouse.operators.partitioning import spread
 from tallyhouse.operators.windows import with_change
 from tallyhouse.sources.stored_table import StoredTable
 from tallyhouse.sources.tables import Source, load
@@ -35,13 +36,13 @@ def flat_items(orders: DataFrame, strict: bool = False) -> DataFrame:
 
     Malformed orders give no rows, or fail the job if ``strict``.
     """
-    items = unnest(unnest(explode_json(orders, "line_items", LINE_ITEM, strict), "line_items"), "product")
+    items = unnest(unnest(explode_json(spread(orders), "line_items", LINE_ITEM, strict), "line_items"), "product")
     return items.withColumn("sales", F.col("product_price") * F.col("quantity"))
 
 
 def malformed_orders(orders: DataFrame) -> DataFrame:
     """The orders, unchanged, whose ``line_items`` text is not an array of line items."""
-    return malformed_json(orders, "line_items", LINE_ITEM)
+    return malformed_json(spread(orders), "line_items", LINE_ITEM)
 
 
 def channel_total(orders: DataFrame, channel: str) -> DataFrame:
@@ -64,7 +65,8 @@ def daily_sales(orders: DataFrame) -> DataFrame:
     """The ``orders``, malformed ones too, and the ``sales`` of each ``order_date``."""
     items = F.posexplode_outer(decode_array(F.col("line_items"), LINE_ITEM)).alias("place", "item")
     return (
-        orders.select("order_date", items)
+        spread(orders)
+        .select("order_date", items)
         .select("order_date", "place", "item.product.product_price", "item.quantity")
         .groupBy("order_date")
         .agg(F.count_if(F.zeroifnull("place") == 0).alias("orders"), _exact_sales())

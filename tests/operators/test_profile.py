@@ -4,7 +4,8 @@ import statistics
 
 import pytest
 
-from tallyhouse.operators.profile import QUARTILES, describe, describe_counts
+from tallyhouse.functions.sketches import QUARTILES
+from tallyhouse.operators.profile import describe, describe_counts
 from tests.helpers import day, frame
 
 
@@ -26,14 +27,23 @@ def test_each_kind_of_column_gets_its_own_statistics(spark):
     }
 
 
+def test_a_table_of_text_alone(spark):
+    profile = describe(frame(spark, "flag boolean", [(True,)])).first()
+    assert tuple(profile) == ("flag", 1, 0, *[None] * 7, "true", "true")
+
+
 @pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize("one_task_values", [10**9, 0])
-def test_bracketed_quartiles_equal_sorting(spark, one_task_values):
+def test_bucketed_quartiles_equal_sorting(spark, one_task_values):
     rng, size = random.Random(4), 30_011
     columns = {
         "ascending": [float(n) for n in range(size)],
         "long_tail": [rng.paretovariate(0.5) for _ in range(size)],
         "hot_value": [rng.choice([0.0, rng.gauss(), rng.gauss()]) for _ in range(size)],
+        "one_bucket": [1e12 + rng.random() for _ in range(size)],
+        "around_zero": [rng.choice([0.0, -0.0, 1e-9, -1e-9]) * rng.random() for _ in range(size)],
+        "negative": [-rng.paretovariate(0.05) for _ in range(size)],
+        "infinite": [rng.choice([-math.inf, math.inf, rng.random()]) for _ in range(size)],
         "two_values": [float(n % 2) for n in range(size)],
         **{
             f"only_{count}": [rng.random() if n % 14 == 0 and n < 14 * count else None for n in range(size)]

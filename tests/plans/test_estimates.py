@@ -7,7 +7,7 @@ from datetime import date
 
 import pytest
 
-from tallyhouse.operators.profile import QUARTILES
+from tallyhouse.functions.sketches import QUARTILES
 from tallyhouse.plans.flights.queries import approx_delay_quartiles
 from tallyhouse.plans.listings.queries import approx_table_profile, regulation_impact
 from tallyhouse.plans.listings.regulation import estimate_impact
