@@ -2,6 +2,7 @@
 
 from argparse import Action, ArgumentParser, Namespace
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -56,6 +57,7 @@ _OPTIONAL_INPUT = {
     "help": "Parquet files, CSV files or a stored table, and any columns to rename",
 }
 _INPUT = {**_OPTIONAL_INPUT, "required": True}
+_SPLIT_CSV_HELP = "let several tasks share a CSV file; no field may then hold a line break"
 _NAMES = {"nargs": "+", "metavar": "NAME"}
 _DAYS = {"nargs": "+", "type": int, "choices": range(1, 8), "metavar": "DAY", "help": "1 is Monday"}
 _DATE = {"required": True, "type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
@@ -75,6 +77,10 @@ _STREAMS = {
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the command that ``argv`` names."""
     args = _parser().parse_args(argv)
+    for name, value in vars(args).items():
+        if isinstance(value, Files):
+            setattr(args, name, replace(value, multiline=not args.split_csv))
+
     for name, table in args.command(build_session(), args).items():
         if not args.out:
             print(name)
@@ -95,6 +101,7 @@ def _parser() -> ArgumentParser:
             subparser.add_argument(_flag(option), **settings)
         subparser.add_argument("--out", metavar="FOLDER", help="write each table to a new folder in here")
         subparser.add_argument("--format", choices=("parquet", "csv"), default="parquet")
+        subparser.add_argument("--split-csv", action="store_true", help=_SPLIT_CSV_HELP)
     return parser
 
 

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import lookup, require_unique
 from tallyhouse.sources.scratch import checkpoint, write_out
 
 # How a node's chain of parents ends.
@@ -103,7 +103,9 @@ def count_descendants(edges: DataFrame) -> DataFrame:
 def _parents(edges: DataFrame) -> DataFrame:
     """The edges of the nodes that have ``children``, with their number."""
     children = edges.groupBy(F.col("parent").alias("node")).agg(F.count("*").alias("children"))
-    return write_out(edges.join(children, "node"), "hierarchy")
+    parents = write_out(edges.join(children, "node"), "hierarchy")
+    require_unique(parents, "node")
+    return parents
 
 
 def _loop_members(climb: _Climb) -> DataFrame:

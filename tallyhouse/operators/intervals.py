@@ -10,8 +10,10 @@ An interval with a null bound, or one that ends before it starts, contains nothi
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Suits intervals that last from a day to a few years.
+# Best near the length of a typical interval.
 BIN_DAYS = 32
+# Bin numbers repeat after this many, so an interval that is open until 9999 is not listed endlessly.
+_BINS = 128
 
 
 def join_intervals(
@@ -58,9 +60,15 @@ def list_intervals(
 
 
 def _by_bin(intervals: DataFrame, start: str, end: str, bin_days: int) -> DataFrame:
-    bins = F.sequence(_bin(start, bin_days), _bin(end, bin_days))
-    return intervals.where(F.col(start) <= F.col(end)).withColumn("_bin", F.explode(bins))
+    first = _period(start, bin_days)
+    periods = F.sequence(first, F.least(_period(end, bin_days), first + _BINS - 1))
+    listed = intervals.where(F.col(start) <= F.col(end)).withColumn("_bin", F.explode(periods))
+    return listed.withColumn("_bin", F.pmod("_bin", F.lit(_BINS)))
 
 
 def _bin(day: str, bin_days: int) -> Column:
+    return F.pmod(_period(day, bin_days), F.lit(_BINS))
+
+
+def _period(day: str, bin_days: int) -> Column:
     return F.floor(F.unix_date(day) / bin_days)

@@ -44,9 +44,9 @@ def monthly_status(counts: DataFrame) -> DataFrame:
 
 
 def top_cities(counts: DataFrame, k: int = PANEL_LENGTH) -> DataFrame:
-    """The ``k`` city names with the most departures."""
+    """The ``k`` city names with the most departures, and their share of those from known cities."""
     cities = recount(counts.where(F.col("city").isNotNull()), "city")
-    return top_k(cities, k, [F.desc("total"), "city"])
+    return top_k(with_share(cities, "total"), k, [F.desc("total"), "city"])
 
 
 def airline_delay_rates(counts: DataFrame, k: int = PANEL_LENGTH) -> DataFrame:

@@ -86,11 +86,11 @@ class FlightReport(Report):
 
     @cached_property
     def weekdays(self) -> DataFrame:
-        return panels.cancellations_by_weekday(self._chosen)
+        return panels.cancellations_by_weekday(self._chosen).orderBy("day_of_week")
 
     @cached_property
     def months(self) -> DataFrame:
-        return panels.monthly_status(self._selected)
+        return panels.monthly_status(self._selected).orderBy("flight_month")
 
     @cached_property
     def reasons(self) -> DataFrame:
@@ -110,7 +110,7 @@ class FlightReport(Report):
             "city": (self.cities, F.col("city")),
             "airline": (self.airlines, F.col("airline_name")),
             "weekday": (self.weekdays, F.col("day_of_week")),
-            "month": (self.months, F.col("flight_month")),
+            "month": (recount(self._selected, "flight_month"), F.col("flight_month")),
             "reason": (self.reasons, F.col("cancellation_description")),
             "all": (recount(self._selected), F.lit(None)),
         }

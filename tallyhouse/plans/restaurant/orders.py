@@ -98,8 +98,8 @@ def top_baskets(top_lines: DataFrame) -> DataFrame:
 
 
 def category_spend(dishes: DataFrame, *keys: str) -> DataFrame:
-    """The spend and the number of lines per category, within any further ``keys``."""
-    return dishes.groupBy(*keys, "category").agg(*_spend())
+    """The spend and the number of lines per category, within any further ``keys``, highest first."""
+    return dishes.groupBy(*keys, "category").agg(*_spend()).orderBy(F.desc("spend"), *keys, "category")
 
 
 def category_spend_with_totals(top_lines: DataFrame) -> DataFrame:

@@ -54,7 +54,7 @@ class RestaurantReport(Report):
         large_above: int = LARGE_ORDER_LINES,
         top: int = TOP_ORDERS,
     ):
-        self._menu = menu.menu_items(load(spark, products, _MENU_COLUMNS))
+        self._menu = menu.menu_items(load(spark, products, _MENU_COLUMNS, null_token=orders.NULL_TOKEN))
         self._lines = orders.load_lines(spark, lines).drop("bad_date")
         self._category = category
         self._large_above = large_above

@@ -1,4 +1,4 @@
-"""A Parquet table that jobs can replace or merge into without readers seeing half a change."""
+"""A Parquet table that jobs can replace, extend or merge into without readers seeing half a change."""
 
 import json
 import uuid
@@ -78,7 +78,11 @@ class StoredTable:
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the table."""
         current = self._current()
-        self._commit(current, current.file_sizes, rows, marks={})
+        self._commit(current, rows, dropped=current.file_sizes)
+
+    def append(self, rows: DataFrame) -> None:
+        """Add ``rows`` to the table."""
+        self._commit(self._current(), rows)
 
     def merge(
         self,
@@ -103,7 +107,7 @@ class StoredTable:
             if touched:
                 rows = rows.unionByName(self._read(current, touched).withColumn(IS_CHANGE, F.lit(False)))
             combined = combine(rows.repartitionByRange(*keys)).drop(IS_CHANGE)
-            self._commit(current, touched, combined, current.marks | dict([batch] if batch else []))
+            self._commit(current, combined, touched, batch)
 
     def upsert(self, changes: DataFrame, keys: Sequence[str]) -> None:
         """Insert each row of ``changes``, in place of the stored row with the same keys if there is one."""
@@ -122,13 +126,16 @@ class StoredTable:
         names = {row.file_name for row in hits.select("file_name").distinct().collect()}
         return {file for file in current.file_sizes if file.rpartition("/")[2] in names}
 
-    def _commit(self, current: _Version, dropped: Collection[str], rows: DataFrame, marks: dict) -> None:
+    def _commit(
+        self, current: _Version, rows: DataFrame, dropped: Collection[str] = (), batch: Batch | None = None
+    ) -> None:
         number = current.number + 1
         folder = f"{number:08d}-{uuid.uuid4().hex}"
         rows.write.parquet(self._data_path(folder))
         written = Folder(self.spark, self._data_path(folder)).sizes("*.parquet")
         files = {file: size for file, size in current.file_sizes.items() if file not in dropped}
         files |= {f"{folder}/{name}": size for name, size in written.items()}
+        marks = current.marks | ({batch.source: batch.mark} if batch else {})
         version = _Version(number, rows.schema.jsonValue(), files, marks)
         self._versions.publish_text(_list_name(number), json.dumps(asdict(version)), draft_name=f"_{folder}")
 

@@ -5,21 +5,34 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.measures import ratio
 from tallyhouse.plans.flights.model import status_counts, with_names, with_status
-from tallyhouse.sources.stored_table import StoredTable
-from tallyhouse.streaming.jobs import StreamJob, appending, replacing
+from tallyhouse.sources.scratch import staged
+from tallyhouse.sources.stored_table import Batch, StoredTable
+from tallyhouse.streaming.jobs import StreamJob, merging, replacing
 
 
 def land_flights(reports: DataFrame, path: str) -> StreamJob:
     """Append each flight once, with its status, however much later a copy is sent.
 
-    The state is the set of ids seen, which is spread over the cluster and kept on disk.
+    The stored ids are the only state. A copy equals its original in every column, so only the stored
+    flights within the batch's dates need looking at. Unlike Spark's streaming deduplication, this
+    also collapses a flood of copies before the shuffle.
     """
-    spark = reports.sparkSession
-    flights = with_status(reports).select(
-        "flight_id", "flight_date", "airline", "origin_airport", "departure_delay", "status"
-    )
-    writer = appending(flights.dropDuplicates(["flight_id"]), path)
-    return StreamJob(spark, [writer], lambda: spark.read.schema(flights.schema).parquet(path), large_state=True)
+    table = StoredTable(reports.sparkSession, path)
+
+    def unseen(flights: DataFrame) -> DataFrame:
+        day = F.col("flight_date")
+        nearby = table.read().where(day.between(*flights.agg(F.min(day), F.max(day)).first()) | day.isNull())
+        # Asking which stored flights are in the batch lets Spark broadcast a small batch.
+        seen = nearby.join(flights, "flight_id", "semi")
+        return flights.join(seen, "flight_id", "anti")
+
+    def land(arrived: DataFrame, _: Batch) -> None:
+        with staged(arrived.distinct()) as flights:
+            new = unseen(flights) if table.version() else flights
+            table.append(new.sortWithinPartitions("flight_date"))
+
+    columns = ["flight_id", "flight_date", "airline", "origin_airport", "departure_delay", "status"]
+    return StreamJob(table.spark, [merging(with_status(reports).select(columns), table, land)], table.read)
 
 
 def track_daily_status(reports: DataFrame, codes: DataFrame, path: str) -> StreamJob:

@@ -61,3 +61,9 @@ def test_against_walking(spark, build):
     assert_same_rows(paths_from_root(edges).collect(), paths)
     assert_same_rows(broken_chains(edges).collect(), broken)
     assert_same_rows(count_descendants(edges).collect(), counts)
+
+
+def test_a_parent_listed_twice_is_refused(spark):
+    edges = frame(spark, "node string, parent string", [("a", None), ("a", "b"), ("b", "a")])
+    with pytest.raises(ValueError, match="'a' occurs 2 times"):
+        paths_from_root(edges)

@@ -1,6 +1,7 @@
 """Filters, joins, aggregates and nested data."""
 
 import random
+from datetime import date
 
 import pytest
 from pyspark.errors import SparkRuntimeException
@@ -71,6 +72,7 @@ def test_binned_intervals_equal_testing_every_pair(spark, bin_days):
     around_1970 = [None, *(day(number) for number in range(-20_110, -20_070))]
     points = [(number, rng.choice(around_1970)) for number in range(80)]
     spans = [(f"s{number}", rng.choice(around_1970), rng.choice(around_1970)) for number in range(12)]
+    spans += [("always", date(1600, 1, 1), date.max), ("same bins, later", day(-19_982), day(-19_942))]
     hits = {
         number: sorted(name for name, start, end in spans if when and start and end and start <= when <= end)
         for number, when in points

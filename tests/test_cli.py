@@ -43,7 +43,7 @@ CASES = {
         "leaderboard",
         viewing.LEADERBOARD,
     ),
-    "golden-crosses --prices {csv}/prices": ("golden_crosses", prices.GOLDEN_CROSSES),
+    "golden-crosses --prices {csv}/prices --split-csv": ("golden_crosses", prices.GOLDEN_CROSSES),
     "org-chart --chart {csv}/chart": ("report_counts", org_chart.REPORT_COUNTS),
     "describe --table {parquet}/listings.parquet": ("profile", listings.WHOLE_PROFILE),
     "query --name sales_totals --data-dir {parquet}": ("sales_totals", retail.TOTALS),
