@@ -123,7 +123,10 @@ REPORT_COUNTS = f"""
         from (select airline_name, {STATUS_COUNTS} from chosen group by airline_name)
         order by delayed / total desc, airline_name nulls first limit 10
     ),
-    selected as (from chosen where city in (select city from cities order by total desc, city limit 3))
+    selected as (
+        from chosen
+        where city in (select city from cities order by total desc, city limit 3) or not exists (from cities)
+    )
     select 'city' as panel, city as label, total, ontime, delayed, canceled from cities
     union all select 'airline', * from airlines
     union all select 'weekday', day_of_week::varchar, {STATUS_COUNTS} from chosen
