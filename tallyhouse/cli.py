@@ -1,6 +1,6 @@
 """The command line: one command per job, which shows or writes the tables that the job delivers."""
 
-from argparse import Action, ArgumentParser, Namespace
+from argparse import Action, ArgumentParser, Namespace, RawTextHelpFormatter
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import replace
 from datetime import date
@@ -58,6 +58,7 @@ _OPTIONAL_INPUT = {
 }
 _INPUT = {**_OPTIONAL_INPUT, "required": True}
 _SPLIT_CSV_HELP = "let several tasks share a CSV file; no field may then hold a line break"
+_QUERY_HELP = "\n".join(f"{name}: {query.__doc__}" for name, query in QUERIES.items())
 _NAMES = {"nargs": "+", "metavar": "NAME"}
 _DAYS = {"nargs": "+", "type": int, "choices": range(1, 8), "metavar": "DAY", "help": "1 is Monday"}
 _DATE = {"required": True, "type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
@@ -95,7 +96,9 @@ def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="tallyhouse", description="Run a report, a batch job or a streaming job.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for name, (command, options) in _COMMANDS.items():
-        subparser = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
+        subparser = commands.add_parser(
+            name, help=command.__doc__, description=command.__doc__, formatter_class=RawTextHelpFormatter
+        )
         subparser.set_defaults(command=command)
         for option, settings in options.items():
             subparser.add_argument(_flag(option), **settings)
@@ -153,9 +156,9 @@ def _retail_checks(spark: SparkSession, args: Namespace) -> Tables:
     return {"checks": checks.check_summary(star), "failing_sales": checks.failing_sales(star)}
 
 
-@_command("monthly-sales", sales=_INPUT, products=_INPUT, store_id={"type": int})
+@_command("monthly-sales", sales=_INPUT, products=_OPTIONAL_INPUT, store_id={})
 def _monthly_sales(spark: SparkSession, args: Namespace) -> Tables:
-    """Sales per store and month, with the change from the month before."""
+    """Sales per store and month, with the change. Without products, each sale states its revenue."""
     return {"monthly_sales": trends.monthly_change(spark, args.sales, args.products, args.store_id)}
 
 
@@ -173,10 +176,11 @@ def _merge_sales(spark: SparkSession, args: Namespace) -> Tables:
     category={"default": restaurant.FEATURED_CATEGORY},
     large_above={"type": int, "default": restaurant.LARGE_ORDER_LINES},
     top={"type": int, "default": restaurant.TOP_ORDERS},
+    order_ids={"nargs": "+", "type": int, "default": (), "help": "look into these in place of the top orders"},
 )
 def _restaurant_report(spark: SparkSession, args: Namespace) -> Tables:
     """The menu, order sizes, popular dishes and the highest-spending orders."""
-    options = args.category, args.large_above, args.top
+    options = args.category, args.large_above, args.top, args.order_ids
     return restaurant.RestaurantReport(spark, args.products, args.lines, *options).tables()
 
 
@@ -209,10 +213,10 @@ def _tag_orders(spark: SparkSession, args: Namespace) -> Tables:
     return {"tagged_orders": tag_orders(spark, args.orders, args.promotions)}
 
 
-@_command("viewer-summary", users=_INPUT, viewings=_INPUT)
+@_command("viewer-summary", users=_INPUT, viewings=_INPUT, last_title={})
 def _viewer_summary(spark: SparkSession, args: Namespace) -> Tables:
     """Each user's first and last finished film, and their viewing counts."""
-    return {"viewers": summarise_viewers(spark, args.users, args.viewings)}
+    return {"viewers": summarise_viewers(spark, args.users, args.viewings, args.last_title)}
 
 
 @_command("streak-leaderboard", activity=_INPUT, users=_INPUT, day=_DATE, length={"type": int, "default": 10})
@@ -267,7 +271,7 @@ def _stream(spark: SparkSession, args: Namespace) -> Tables:
 
 @_command(
     "query",
-    name={"required": True, "choices": sorted(QUERIES), "metavar": "NAME", "help": "one of: %(choices)s"},
+    name={"required": True, "choices": sorted(QUERIES), "metavar": "NAME", "help": _QUERY_HELP},
     data_dir={"required": True, "metavar": "FOLDER", "help": "holds the tables as NAME.parquet"},
 )
 def _query(spark: SparkSession, args: Namespace) -> Tables:

@@ -1,10 +1,12 @@
 """The restaurant report: what is on the menu, what gets ordered, and what the top customers like."""
 
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.filters import keep_chosen
 from tallyhouse.operators.profile import describe
 from tallyhouse.plans.report import Report
 from tallyhouse.plans.restaurant import menu, orders
@@ -25,6 +27,7 @@ class RestaurantReport(Report):
         category: The part of the menu that gets its own profile and price extremes.
         large_above: Orders with more lines than this count as large.
         top: How many of the highest-spending orders to look into.
+        order_ids: Orders to look into in place of those; they are ranked among themselves.
     """
 
     TABLES = (
@@ -53,12 +56,14 @@ class RestaurantReport(Report):
         category: str = FEATURED_CATEGORY,
         large_above: int = LARGE_ORDER_LINES,
         top: int = TOP_ORDERS,
+        order_ids: Sequence[int] = (),
     ):
         self._menu = menu.menu_items(load(spark, products, _MENU_COLUMNS, null_token=orders.NULL_TOKEN))
         self._lines = orders.load_lines(spark, lines).drop("bad_date")
         self._category = category
         self._large_above = large_above
-        self._top = top
+        self._top = len(order_ids) or top
+        self._order_ids = order_ids
 
     @cached_property
     def dishes(self) -> DataFrame:
@@ -68,7 +73,8 @@ class RestaurantReport(Report):
     @cached_property
     def top_lines(self) -> DataFrame:
         """The `dishes` of the top orders, found once for all tables that need them."""
-        return checkpoint(orders.lines_of_top_orders(self.dishes, self._top))
+        candidates = keep_chosen(self.dishes, {"order_id": self._order_ids})
+        return checkpoint(orders.lines_of_top_orders(candidates, self._top))
 
     @cached_property
     def menu_profile(self) -> DataFrame:

@@ -4,24 +4,35 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.measures import total
+from tallyhouse.functions.money import MONEY
+from tallyhouse.operators.aggregates import roll_up
 from tallyhouse.operators.crossovers import Averages, with_crossovers
 from tallyhouse.operators.windows import with_change, with_running_total
-from tallyhouse.plans.retail.model import MEASURES, summarise_sales, with_amounts
+from tallyhouse.plans.retail.model import MEASURES, summarise_sales, with_amounts, with_periods
 from tallyhouse.sources import schemas
 from tallyhouse.sources.tables import Source, load
 
-_TRANSACTION_COLUMNS = "sale_date date, store_id bigint, product_id bigint, units bigint"
+_UNIT_SALES = "sale_date date, store_id bigint, product_id bigint, units bigint"
+_TAKINGS = f"sale_date date, store_id string, revenue {MONEY.simpleString()}"
 
 
-def monthly_change(spark: SparkSession, sales: Source, products: Source, store_id: int | None = None) -> DataFrame:
+def monthly_change(
+    spark: SparkSession, sales: Source, products: Source | None = None, store_id: int | str | None = None
+) -> DataFrame:
     """Sales per store and month, with the change from the store's previous month that has any.
 
-    With ``store_id``, only that store's rows are read.
+    Without ``products``, each sale carries its own ``revenue`` and stores may go by name. With
+    ``store_id``, only that store's rows are read.
     """
-    sales = _dated(load(spark, sales, _TRANSACTION_COLUMNS))
+    sales = _dated(load(spark, sales, _TAKINGS if products is None else _UNIT_SALES))
     if store_id is not None:
         sales = sales.where(F.col("store_id") == store_id)
-    monthly = summarise_sales(sales, load(spark, products, schemas.PRODUCTS), ["store_id", "start_month"])
+
+    keys = ["store_id", "start_month"]
+    if products is None:
+        monthly = roll_up(with_periods(sales), keys, ["revenue"])
+    else:
+        monthly = summarise_sales(sales, load(spark, products, schemas.PRODUCTS), keys)
     monthly = monthly.select(
         "store_id",
         F.year("start_month").alias("year"),

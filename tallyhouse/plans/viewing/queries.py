@@ -3,7 +3,6 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallyhouse.operators.streaks import label_streaks
 from tallyhouse.plans.viewing import streaks, viewers
@@ -20,7 +19,7 @@ def viewer_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def viewers_by_last_title(spark: SparkSession, data_dir: str, title: str = TITLE) -> DataFrame:
     """The members whose most recently finished film is ``title``."""
-    return viewer_summary(spark, data_dir).where(F.col("last_name") == title)
+    return viewers.summarise_viewers(spark, _members(spark, data_dir), _viewings(spark, data_dir), title)
 
 
 def first_viewing_per_day(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -44,9 +44,14 @@ def progress(viewings: DataFrame) -> DataFrame:
     )
 
 
-def summarise_viewers(spark: SparkSession, users: Source, viewings: Source) -> DataFrame:
-    """The `progress` of each known user who has finished something, with the day they signed up."""
+def summarise_viewers(spark: SparkSession, users: Source, viewings: Source, last_title: str | None = None) -> DataFrame:
+    """The `progress` of each known user who has finished something, with the day they signed up.
+
+    With ``last_title``, only those whose last finished film it is.
+    """
     finishers = progress(load(spark, viewings, schemas.VIEWINGS)).where(F.col("finished") > 0)
+    if last_title is not None:
+        finishers = finishers.where(F.col("last_name") == last_title)
     return finishers.join(load(spark, users, "user_id bigint, created_at date"), "user_id").select(
         "user_id", "created_at", "first_date", "first_name", "last_date", "last_name", "started", "finished"
     )

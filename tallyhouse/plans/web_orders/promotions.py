@@ -20,6 +20,12 @@ def tag_orders(spark: SparkSession, orders: Source, promotions: Source) -> DataF
     return join_intervals(orders, promotions, **_DATES, how="left").select(*orders.columns, "promo_id")
 
 
+def unpromoted_orders(orders: DataFrame, promotions: DataFrame) -> DataFrame:
+    """The rows of `tag_orders` with a null ``promo_id``, found without tagging the others."""
+    outside = join_intervals(orders, promotions, **_DATES, how="anti")
+    return outside.withColumn("promo_id", F.lit(None).cast("string"))
+
+
 def with_promo_ids(orders: DataFrame, promotions: DataFrame) -> DataFrame:
     """Add the sorted list ``promo_ids`` instead of repeating rows."""
     return list_intervals(orders, promotions, **_DATES, label="promo_id", into="promo_ids")

@@ -1,7 +1,6 @@
 """The order jobs on the tables ``sales_orders`` and ``promotions`` of a data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallyhouse.operators.aggregates import count_values, decimals_to_floats
 from tallyhouse.plans.web_orders import items, promotions
@@ -33,8 +32,7 @@ def orders_with_promo(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def orders_without_promo(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts, column by column, of the orders placed outside every promotion."""
-    tagged = promotions.tag_orders(spark, *_orders_and_promotions(spark, data_dir))
-    return count_values(tagged.where(F.col("promo_id").isNull()))
+    return count_values(promotions.unpromoted_orders(*_orders_and_promotions(spark, data_dir)))
 
 
 def promotion_sales(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,12 +9,7 @@ from tallyhouse.session import build_session
 from tests import made_up_tables
 from tests.helpers import settings
 
-SESSION_SETTINGS = {
-    "spark.sql.shuffle.partitions": "8",
-    "spark.driver.memory": "2g",
-    # Thousands of tiny jobs are over before optimising their code would pay.
-    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-}
+SESSION_SETTINGS = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "2g"}
 
 
 @pytest.fixture(scope="session")

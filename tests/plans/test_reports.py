@@ -93,6 +93,14 @@ def test_menu_profiles(spark, table, awkward_dir):
         assert_matches_sql(profile, expected, awkward_dir)
 
 
+def test_chosen_orders_take_the_place_of_the_top_ones(spark, table):
+    lines = table("order_details")
+    report = RestaurantReport(spark, table("products"), lines, order_ids=[3, 4])
+    chosen = lines.where("order_id in (3, 4)")
+    assert rows(report.top_lines.select("order_details_id")) == rows(chosen.select("order_details_id"))
+    assert rows(report.top_orders.select("position")) == [(1,), (2,)]
+
+
 def test_listing_sections_are_sorted_and_the_neighbourhood_can_be_named(spark, table, awkward_dir):
     report = ListingReport(spark, table("listings"), "Oslo", neighbourhood="Zoë")
     for section, key in [(report.by_neighbourhood, "avg_price"), (report.by_host_year, "year")]:

@@ -124,3 +124,16 @@ def test_separate_code_lists_and_a_selection(run, tmp_path):
     inputs = f"--flights {flown} MONTH=flight_month --code-lists {' '.join(lists)}"
     reasons = run(f"flight-report {inputs} --airlines Crosswind --select-cities South", "reasons")
     assert rows(reasons.select("cancellation_description", "total", "pct_label")) == [("Fog", 1, "100.0%")]
+
+
+def test_monthly_takings_of_a_named_shop(run, tmp_path):
+    lines = ["shop,day,paid", "Quay,2025-01-05,0.1", "Quay,2025-01-06,0.2", "Quay,2025-03-01,1", "Hill,2025-02-01,9"]
+    (tmp_path / "till.csv").write_text("\n".join(lines))
+    command = f"monthly-sales --sales {tmp_path}/till.csv shop=store_id day=sale_date paid=revenue --store-id Quay"
+    assert rows(run(command, "monthly_sales")) == [("Quay", 2025, 1, 0.3, None), ("Quay", 2025, 3, 1.0, 0.7)]
+
+
+def test_the_help_says_what_each_query_does(capsys):
+    with pytest.raises(SystemExit):
+        main(["query", "--help"])
+    assert "order_count: The number of distinct orders." in capsys.readouterr().out
