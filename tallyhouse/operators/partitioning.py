@@ -2,14 +2,18 @@
 
 from pyspark.sql import DataFrame
 
+# Below this much input per core, there are usually fewer Parquet row groups than cores.
+_BYTES_PER_CORE = 16 * 2**20
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Deal the rows of a small scan out to all cores, ahead of work that is costly per row.
 
-    A Parquet row group is read by a single task, so a table of a few row groups would leave most
-    cores idle. A table that fills more than one wave of tasks is returned as it is, unshuffled.
+def spread(table: DataFrame) -> DataFrame:
+    """Deal the rows of a small table out to all cores, ahead of work that is costly per row.
+
+    A row group is read by a single task, so a table of a few would leave most cores idle. A table
+    that Spark does not know to be small is returned as it is, unshuffled.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    if scan.isStreaming or scan.rdd.getNumPartitions() > cores:
-        return scan
-    return scan.repartition(cores)
+    if table.isStreaming:
+        return table
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    estimate = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return table.repartition(cores) if int(str(estimate)) < cores * _BYTES_PER_CORE else table

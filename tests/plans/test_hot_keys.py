@@ -7,7 +7,9 @@ from tallyhouse.operators.hierarchy import broken_chains, paths_from_root
 from tallyhouse.operators.partitioning import spread
 from tallyhouse.plans.retail.checks import failing_sales
 from tallyhouse.plans.retail.model import Star
+from tallyhouse.plans.viewing.viewers import load_activity_export
 from tallyhouse.plans.web_orders.promotions import tag_orders
+from tallyhouse.sources.csv_files import write_csv
 from tallyhouse.sources.scratch import checkpoint
 from tallyhouse.sources.tables import read_table
 from tests.helpers import plan_of, settings
@@ -50,13 +52,21 @@ def test_one_very_busy_day(spark, small_dir, numbers):
     assert_split_on("order_date", tag_orders(spark, orders, read_table(spark, small_dir, "promotions")), SIZE)
 
 
+def test_a_shared_account_in_the_activity_export(spark, numbers, tmp_path):
+    users = numbers.selectExpr("id", "date(null) created_at", "'NO' country_code")
+    activity = numbers.selectExpr("id", "key user_id", "date(null) date", "hash(id) movie_name", "1 finished")
+    write_csv(users, f"{tmp_path}/users")
+    write_csv(activity, f"{tmp_path}/activity")
+    assert_split_on("user_id", load_activity_export(spark, f"{tmp_path}/users", f"{tmp_path}/activity"), SIZE)
+
+
 @pytest.mark.parametrize(("job", "top"), [(paths_from_root, "null"), (broken_chains, "-1")])
 def test_one_manager_of_half_the_staff(numbers, job, top):
     edges = numbers.selectExpr("id as node", f"if(id = 0, {top}, greatest(key - 1, 0)) as parent")
     assert_split_on("parent", job(checkpoint(edges)), SIZE)
 
 
-def test_only_scans_that_leave_cores_idle_are_spread(spark):
+def test_only_small_tables_are_spread(spark):
     cores = spark.sparkContext.defaultParallelism
     assert spread(spark.range(99, numPartitions=1)).rdd.getNumPartitions() == cores
-    assert "Exchange" not in plan_of(spread(spark.range(99, numPartitions=cores + 1)))
+    assert "Exchange" not in plan_of(spread(spark.range(10**12)))
