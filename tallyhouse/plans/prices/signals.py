@@ -29,7 +29,7 @@ def averaged_series(spark: SparkSession, ticks: Source, averages: Averages) -> D
         return with_crossovers(rows, window, "close", averages)
 
     prices = closing_prices(load(spark, ticks, _TICK_COLUMNS, keep_others=True))
-    series = prices.select([name for name in prices.columns if name in SERIES_ORDER])
+    series = prices.select([name for name in map(str.lower, prices.columns) if name in SERIES_ORDER])
     order = [name for name in SERIES_ORDER if name in series.columns]
     return over_long_series(series, calculate, averages.slow, order)
 
