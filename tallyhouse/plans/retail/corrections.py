@@ -20,7 +20,6 @@ VERSION_ORDER = ("loaded_at", "units", "sale_date", "store_id", "product_id")
 
 _SUMMARY_KEYS = ("start_month", "store_id")
 _SUMMARY_MEASURES = ("orders", "revenue")
-_SALES_VERSION = "sales version"
 
 
 def load_batches(loads: DataFrame, backfill_before: date) -> Iterator[tuple[Batch, DataFrame]]:
@@ -53,15 +52,9 @@ def refresh_summary(summary: StoredTable, sales: StoredTable, products: DataFram
     """Bring the orders and revenue per store and month into line with the stored sales.
 
     Only the sales files rewritten since the last refresh are read: their old rows are subtracted
-    and their new rows added. That assumes unchanged prices; after repricing, start a new summary.
+    and their new rows added. If any price has changed meanwhile, the summary is built afresh.
     """
-    reflected, version = summary.mark(_SALES_VERSION) or 0, sales.version()
-    if reflected == version:
-        return
-
-    def signed(rows: DataFrame, sign: int) -> DataFrame:
-        dated = with_periods(rows.where(F.col("sale_date").isNotNull()))
-        return dated.withColumns({"orders": F.lit(sign), "units": sign * F.col("units")})
+    version, prices = Batch("sales", sales.version()), Batch("prices", _price_fingerprint(products))
 
     def add_up(rows: DataFrame) -> DataFrame:
         return roll_up(rows, _SUMMARY_KEYS, _SUMMARY_MEASURES)
@@ -69,10 +62,12 @@ def refresh_summary(summary: StoredTable, sales: StoredTable, products: DataFram
     def combine(rows: DataFrame) -> DataFrame:
         return add_up(rows).where(F.col("orders") > 0)
 
-    dropped, added = sales.rewritten_since(reflected)
-    net = roll_up(signed(dropped, -1).union(signed(added, 1)), [*_SUMMARY_KEYS, "product_id"], ["orders", "units"])
-    changed = net.where((F.col("orders") != 0) | (F.col("units") != 0))
-    summary.merge(add_up(with_amounts(changed, products)), _SUMMARY_KEYS, combine, Batch(_SALES_VERSION, version))
+    if summary.mark(prices.source) != prices.mark:
+        summary.replace(add_up(_net_amounts(_signed(sales.read(), 1), products)), version, prices)
+    elif (reflected := summary.mark(version.source)) != version.mark:
+        dropped, added = sales.rewritten_since(reflected)
+        change = _net_amounts(_signed(dropped, -1).union(_signed(added, 1)), products)
+        summary.merge(add_up(change), _SUMMARY_KEYS, combine, version)
 
 
 def maintain_sales(loads: DataFrame, path: str, backfill_before: date) -> DataFrame:
@@ -92,5 +87,20 @@ def maintain_summary(loads: DataFrame, products: DataFrame, path: str, backfill_
     return summary.read().select("store_id", "start_month", *_SUMMARY_MEASURES)
 
 
+def _signed(sales: DataFrame, sign: int) -> DataFrame:
+    dated = with_periods(sales.where(F.col("sale_date").isNotNull()))
+    return dated.withColumns({"orders": F.lit(sign), "units": sign * F.col("units")})
+
+
+def _net_amounts(signed_sales: DataFrame, products: DataFrame) -> DataFrame:
+    """Sales that were only carried over cancel out here, which leaves their store and month untouched."""
+    net = roll_up(signed_sales, [*_SUMMARY_KEYS, "product_id"], ["orders", "units"])
+    return with_amounts(net.where((F.col("orders") != 0) | (F.col("units") != 0)), products)
+
+
+def _price_fingerprint(products: DataFrame) -> int:
+    return products.agg(F.bit_xor(F.xxhash64("product_id", "product_price"))).first()[0] or 0
+
+
 def _midnight(day: Column) -> Column:
     return day.cast("timestamp_ntz")

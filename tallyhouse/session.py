@@ -1,4 +1,4 @@
-"""The Spark session that the command line starts. The library itself works in any session."""
+"""The Spark session that the command line starts. The library's results depend on none of its settings."""
 
 from collections.abc import Mapping
 

@@ -75,10 +75,10 @@ class StoredTable:
         now = current.file_sizes.keys()
         return self._read(current, then - now), self._read(current, now - then)
 
-    def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole content of the table."""
+    def replace(self, rows: DataFrame, *batches: Batch) -> None:
+        """Make ``rows`` the whole content of the table, and note any ``batches`` as applied."""
         current = self._current()
-        self._commit(current, rows, dropped=current.file_sizes)
+        self._commit(current, rows, current.file_sizes, batches)
 
     def append(self, rows: DataFrame) -> None:
         """Add ``rows`` to the table."""
@@ -107,7 +107,7 @@ class StoredTable:
             if touched:
                 rows = rows.unionByName(self._read(current, touched).withColumn(IS_CHANGE, F.lit(False)))
             combined = combine(rows.repartitionByRange(*keys)).drop(IS_CHANGE)
-            self._commit(current, combined, touched, batch)
+            self._commit(current, combined, touched, [batch] if batch else [])
 
     def upsert(self, changes: DataFrame, keys: Sequence[str]) -> None:
         """Insert each row of ``changes``, in place of the stored row with the same keys if there is one."""
@@ -127,7 +127,7 @@ class StoredTable:
         return {file for file in current.file_sizes if file.rpartition("/")[2] in names}
 
     def _commit(
-        self, current: _Version, rows: DataFrame, dropped: Collection[str] = (), batch: Batch | None = None
+        self, current: _Version, rows: DataFrame, dropped: Collection[str] = (), batches: Sequence[Batch] = ()
     ) -> None:
         number = current.number + 1
         folder = f"{number:08d}-{uuid.uuid4().hex}"
@@ -135,8 +135,7 @@ class StoredTable:
         written = Folder(self.spark, self._data_path(folder)).sizes("*.parquet")
         files = {file: size for file, size in current.file_sizes.items() if file not in dropped}
         files |= {f"{folder}/{name}": size for name, size in written.items()}
-        marks = current.marks | ({batch.source: batch.mark} if batch else {})
-        version = _Version(number, rows.schema.jsonValue(), files, marks)
+        version = _Version(number, rows.schema.jsonValue(), files, current.marks | dict(batches))
         self._versions.publish_text(_list_name(number), json.dumps(asdict(version)), draft_name=f"_{folder}")
 
     def _current(self) -> _Version:

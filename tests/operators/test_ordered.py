@@ -74,6 +74,16 @@ def test_running_totals_with_a_hot_key_and_copies(spark, keys):
     assert_same_rows(with_running_total(table, "units", "sum", ["at", "units", "key"], keys).collect(), expected)
 
 
+def test_losing_all_shuffle_output_changes_no_result(spark):
+    ticks = spark.range(3000, numPartitions=6).select((F.col("id") % 5).alias("at"), F.lit(1).alias("units"))
+    result = with_running_total(ticks.repartition(4), "units", "sum", ["at"]).select("sum")
+    for _ in range(2):
+        # This is what the scheduler does when an executor is lost.
+        environment = spark._jvm.org.apache.spark.SparkEnv.get()
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+        assert rows(result) == [(total,) for total in range(1, 3001)]
+
+
 def test_change_skips_missing_periods(spark):
     months = frame(spark, "key int, month int, n int", [(1, 3, 25), (1, 1, 10), (2, 2, 7)])
     assert rows(with_change(months, "n", "change", ["month"], ["key"]).select("n", "change")) == [

@@ -27,9 +27,8 @@ SUMMARY = [(None, JANUARY, 1, 30), (1, FEBRUARY, 2, 30)]
 
 @pytest.fixture
 def maintain(spark, tmp_path):
-    products = frame(spark, schemas.PRODUCTS, [{"product_id": 1, "product_price": "$10"}])
-
-    def maintain(loads):
+    def maintain(loads, price="$10"):
+        products = frame(spark, schemas.PRODUCTS, [{"product_id": 1, "product_price": price}])
         return corrections.maintain_summary(frame(spark, schemas.STORE_SALES, loads), products, str(tmp_path), CUT)
 
     return maintain
@@ -50,6 +49,11 @@ def test_a_month_that_has_grown_is_merged_again_and_nothing_else(spark, tmp_path
     assert [StoredTable(spark, f"{tmp_path}/{name}").version() for name in ("sales", "summary")] == [4, 4]
 
 
+def test_a_new_price_reaches_the_months_that_no_load_touches(maintain):
+    maintain(LOADS[:5], price="$7")
+    assert rows(maintain(LOADS)) == SUMMARY
+
+
 @pytest.mark.parametrize("commits_before_stop", [2, 3], ids=["within a merge", "between merge and refresh"])
 def test_a_restart_goes_on_after_a_stop(spark, tmp_path, maintain, monkeypatch, commits_before_stop):
     publish, commits = Folder.publish_text, []
