@@ -6,7 +6,7 @@ from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -38,16 +38,14 @@ class StoredTable:
     A change writes new files first and the next list last, so a job that stops half way leaves
     the previous version readable. Nothing is ever overwritten or deleted: DataFrames keep reading
     the version they were made from. One job at a time may write.
-
-    Args:
-        small_bytes: A merge rewrites a table up to this size whole, which is quicker than
-            searching it for the changed keys.
     """
 
-    def __init__(self, spark: SparkSession, path: str, small_bytes: int = 16 * 2**20):
+    # A merge rewrites a table up to this size whole, which is quicker than searching it.
+    SMALL_BYTES = 16 * 2**20
+
+    def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
-        self._small_bytes = small_bytes
         self._versions = Folder(spark, f"{self.path}/versions")
 
     def version(self) -> int:
@@ -90,6 +88,9 @@ class StoredTable:
         keys: Sequence[str],
         combine: Callable[[DataFrame], DataFrame],
         batch: Batch | None = None,
+        *,
+        only_where: Column | None = None,
+        cluster_by: Sequence[str] = (),
     ) -> None:
         """Rewrite the files that hold any key of ``changes``, unless ``batch`` was applied before.
 
@@ -97,16 +98,23 @@ class StoredTable:
         the rows to store. Its input is partitioned by key range, so grouping by ``keys`` costs no
         further shuffle, and later changes to recent keys leave the files of old keys alone. Since one
         task takes all rows of a key, reduce ``changes`` per key beforehand.
+
+        Args:
+            only_where: Which rows of its key a change affects, as a condition on ``stored`` and ``change``.
+            cluster_by: Cut the files by these columns instead, if they keep the affected rows closer
+                together than the keys do.
         """
         current = self._current()
         if batch and current.marks.get(batch.source) == batch.mark:
             return
         with staged(changes) as arrived:
-            touched = self._files_holding(current, arrived.select(*keys))
+            touched = self._files_affected(current, arrived, keys, only_where)
             rows = arrived.withColumn(IS_CHANGE, F.lit(True))
             if touched:
                 rows = rows.unionByName(self._read(current, touched).withColumn(IS_CHANGE, F.lit(False)))
             combined = combine(rows.repartitionByRange(*keys)).drop(IS_CHANGE)
+            if cluster_by:
+                combined = combined.repartitionByRange(*cluster_by, *keys)
             self._commit(current, combined, touched, [batch] if batch else [])
 
     def upsert(self, changes: DataFrame, keys: Sequence[str]) -> None:
@@ -118,11 +126,14 @@ class StoredTable:
 
         self.merge(changes, keys, keep_newer)
 
-    def _files_holding(self, current: _Version, keys: DataFrame) -> set[str]:
-        if sum(current.file_sizes.values()) <= self._small_bytes:
+    def _files_affected(
+        self, current: _Version, changes: DataFrame, keys: Sequence[str], only_where: Column | None
+    ) -> set[str]:
+        if sum(current.file_sizes.values()) <= self.SMALL_BYTES:
             return set(current.file_sizes)
-        stored = self._read(current, current.file_sizes).select(*keys.columns, "_metadata.file_name")
-        hits = stored.alias("old").join(keys.alias("new"), same_keys("old", "new", keys.columns), "semi")
+        affects = [same_keys("stored", "change", keys), *([] if only_where is None else [only_where])]
+        stored = self._read(current, current.file_sizes).select("*", "_metadata.file_name")
+        hits = stored.alias("stored").join(changes.alias("change"), affects, "semi")
         names = {row.file_name for row in hits.select("file_name").distinct().collect()}
         return {file for file in current.file_sizes if file.rpartition("/")[2] in names}
 

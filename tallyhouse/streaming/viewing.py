@@ -20,7 +20,8 @@ def track_progress(viewings: DataFrame, path: str) -> StreamJob:
 def track_streaks(viewings: DataFrame, path: str) -> StreamJob:
     """Keep each user's runs of active days; a late day that fills a gap joins the runs on both sides.
 
-    The stored runs say exactly which days were active, so they are the only state.
+    The stored runs say exactly which days were active, so they are the only state. They are filed by
+    their last day, so a batch rewrites the recent runs and leaves the history alone.
     """
     table, keys = StoredTable(viewings.sparkSession, path), ["user_id"]
 
@@ -30,6 +31,7 @@ def track_streaks(viewings: DataFrame, path: str) -> StreamJob:
     def merge(arrived: DataFrame, batch: Batch) -> None:
         day = F.col("view_date")
         single_days = active_days(arrived).withColumns({"start_date": day, "end_date": day})
-        table.merge(combine(single_days), keys, combine, batch)
+        in_reach = F.datediff("change.start_date", "stored.end_date") <= 1
+        table.merge(combine(single_days), keys, combine, batch, only_where=in_reach, cluster_by=["end_date"])
 
     return StreamJob(table.spark, [merging(viewings.select("user_id", "view_date"), table, merge)], table.read)

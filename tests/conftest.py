@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tallyhouse.session import build_session
+from tallyhouse.sources.stored_table import StoredTable
 from tests import made_up_tables
 from tests.helpers import settings
 
@@ -40,8 +41,9 @@ def empty_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) ->
 
 
 @pytest.fixture
-def as_if_large(spark: SparkSession) -> Iterator[None]:
-    """Make small tables take the paths of large ones: many partitions, and no automatic broadcasts."""
+def as_if_large(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
+    """Make small tables take the paths of large ones: many partitions, no broadcasts and partial rewrites."""
+    monkeypatch.setattr(StoredTable, "SMALL_BYTES", 0)
     changes = {
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.autoBroadcastJoinThreshold": -1,

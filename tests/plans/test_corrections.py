@@ -34,10 +34,11 @@ def maintain(spark, tmp_path):
     return maintain
 
 
+@pytest.mark.usefixtures("as_if_large")
 def test_loads_may_be_merged_backwards_and_twice(spark, tmp_path):
     batches = [load for _, load in corrections.load_batches(frame(spark, schemas.STORE_SALES, LOADS), CUT)]
     assert [load.count() for load in batches] == [2, 3, 2]
-    sales = StoredTable(spark, str(tmp_path), small_bytes=0)
+    sales = StoredTable(spark, str(tmp_path))
     for load in [*reversed(batches), batches[1]]:
         corrections.merge_sales(sales, load)
     assert rows(sales.read()) == CURRENT

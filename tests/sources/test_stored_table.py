@@ -11,8 +11,8 @@ from tests.helpers import frame, rows
 
 
 @pytest.fixture
-def table(spark, tmp_path):
-    return StoredTable(spark, f"{tmp_path}/a table", small_bytes=0)
+def table(spark, tmp_path, as_if_large):
+    return StoredTable(spark, f"{tmp_path}/a table")
 
 
 def test_replacing_leaves_earlier_readers_alone(spark, table):
@@ -41,7 +41,6 @@ def test_a_writer_that_was_overtaken_is_refused(spark, table):
     assert rows(table.read()) == [(0,)]
 
 
-@pytest.mark.usefixtures("as_if_large")
 def test_an_upsert_rewrites_only_the_files_with_its_keys(spark, table):
     schema = "key int, value string"
     table.upsert(frame(spark, schema, [(key, "old") for key in [None, *range(400)]]), ["key"])

@@ -15,10 +15,11 @@ from tallyhouse.plans.retail.model import Star
 from tallyhouse.plans.viewing.queries import streak_summary
 from tallyhouse.plans.viewing.sql import PROGRESS
 from tallyhouse.plans.web_orders.items import flat_items, malformed_orders
+from tallyhouse.sources import schemas
 from tallyhouse.sources.tables import read_table
 from tallyhouse.streaming import flights, prices, sales, viewing
 from tallyhouse.streaming.jobs import read_feed
-from tests.helpers import assert_matches_sql, assert_same_rows, settings
+from tests.helpers import assert_matches_sql, assert_same_rows, day, frame, rows, settings
 
 
 @pytest.fixture
@@ -27,7 +28,7 @@ def table(spark, awkward_dir):
 
 
 @pytest.fixture
-def run(spark, awkward_dir, tmp_path):
+def run(spark, awkward_dir, tmp_path, as_if_large):
     """Feed a table in three files. The job is stopped after storing the second, but before noting that."""
 
     def run(name, job, *lookups, **options):
@@ -86,6 +87,18 @@ def test_late_days_join_streaks(spark, run, awkward_dir):
     assert_same(run("viewings", viewing.track_streaks), streak_summary(spark, awkward_dir))
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_new_days_leave_the_files_of_old_streaks_alone(spark, tmp_path):
+    def deliver(*days):
+        activity = [{"user_id": user, "view_date": day(number)} for user in range(20) for number in days]
+        frame(spark, schemas.VIEWINGS, activity).write.mode("append").parquet(f"{tmp_path}/feed")
+        return viewing.track_streaks(read_feed(spark, f"{tmp_path}/feed", "viewings"), f"{tmp_path}/out").run()
+
+    before, after = deliver(*range(1, 80, 2)), deliver(78, 80)
+    assert len(set(before.inputFiles()) & set(after.inputFiles())) == 7
+    assert rows(after.groupBy("streak_len").count()) == [(1, 20 * 38), (4, 20)]
+
+
 def test_viewer_progress(spark, run, awkward_dir):
     provider = spark.conf.get("spark.sql.streaming.stateStore.providerClass")
     assert_matches_sql(run("viewings", viewing.track_progress), PROGRESS, awkward_dir)
