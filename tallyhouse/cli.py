@@ -82,7 +82,12 @@ def main(argv: Sequence[str] | None = None) -> None:
         if isinstance(value, Files):
             setattr(args, name, replace(value, multiline=not args.split_csv))
 
-    for name, table in args.command(build_session(), args).items():
+    try:
+        tables = args.command(build_session(), args)
+    except (ValueError, FileNotFoundError) as problem:
+        raise SystemExit(f"tallyhouse: {problem}") from problem
+
+    for name, table in tables.items():
         if not args.out:
             print(name)
             table.show(truncate=40)
@@ -135,7 +140,7 @@ def _command(name: str, /, **options: dict) -> Callable[[Command], Command]:
 def _flight_report(spark: SparkSession, args: Namespace) -> Tables:
     """Flight punctuality. Selections leave the city, airline and weekday panels as they are."""
     if bool(args.flight_codes) == bool(args.code_lists):
-        raise SystemExit("give either --flight-codes or --code-lists")
+        raise ValueError("give either --flight-codes or --code-lists")
     codes = args.flight_codes or stack_code_lists(*(load(spark, path) for path in args.code_lists))
     chosen = FlightFilter(args.cities, args.airlines, args.days)
     selected = FlightFilter(args.select_cities, args.select_airlines, args.select_days)
@@ -263,7 +268,7 @@ def _stream(spark: SparkSession, args: Namespace) -> Tables:
     """Keep a stored result current as files arrive."""
     job, feed_table, fixed = _STREAMS[args.job]
     if missing := [_flag(name) for name in fixed if not getattr(args, name)]:
-        raise SystemExit(f"the job {args.job} also needs {' and '.join(missing)}")
+        raise ValueError(f"the job {args.job} also needs {' and '.join(missing)}")
     feed = read_feed(spark, args.feed, feed_table, args.files_per_batch)
     lookups = [load(spark, getattr(args, name), schemas.BY_TABLE[name]) for name in fixed]
     return {args.job: job(feed, *lookups, args.into).run(args.every)}

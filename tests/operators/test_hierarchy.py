@@ -39,7 +39,14 @@ def flat_chart():
     return {"boss": None, "loner": None, "orphan": "gone"} | {f"n{n}": "boss" for n in range(50)}
 
 
-@pytest.mark.parametrize("build", [loops_with_tails, long_chains_beside_a_long_loop, random_links, flat_chart])
+def short_loop_with_a_longer_tail():
+    """The loop is known after one pass, well before the tail has reached it."""
+    return chain("zyabcdefg", top="y")
+
+
+@pytest.mark.parametrize(
+    "build", [loops_with_tails, long_chains_beside_a_long_loop, random_links, flat_chart, short_loop_with_a_longer_tail]
+)
 def test_against_walking(spark, build):
     parents = build()
     paths, broken, below = [], [], {node: set() for node in parents}

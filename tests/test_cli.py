@@ -137,3 +137,8 @@ def test_the_help_says_what_each_query_does(capsys):
     with pytest.raises(SystemExit):
         main(["query", "--help"])
     assert "order_count: The number of distinct orders." in capsys.readouterr().out
+
+
+def test_an_input_with_the_wrong_columns_is_named_plainly(run):
+    with pytest.raises(SystemExit, match=r"lacks \['ts', 'value'\]"):
+        run("golden-crosses --prices {csv}/stores", "golden_crosses")
