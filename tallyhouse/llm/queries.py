@@ -6,11 +6,21 @@ Long outputs such as texts and token ids are reduced to digests, so that runs ca
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.llm import bpe, chat_template
+from tallyhouse.llm.chat import chain_turns, format_conversations
 from tallyhouse.llm.documents import text
 from tallyhouse.llm.exact_dedup import mark_exact_copies
 from tallyhouse.llm.jaccard import near_duplicate_classes
+from tallyhouse.llm.licenses import scan_licenses
+from tallyhouse.llm.neighbours import VectorIndex
+from tallyhouse.llm.packing import cut_pieces, place_pieces
+from tallyhouse.llm.quality import fit_quality_model, grade_documents, ratings_from_labels
 from tallyhouse.llm.substring_dedup import remove_repeated_passages
 from tallyhouse.llm.suffix_dedup import remove_repeated_bytes
+from tallyhouse.llm.tokens import tokenizer_path
+
+BYTE_TOKENIZER, WORD_TOKENIZER = "byte_bpe_50k.json", "word_bpe_49k.json"
+END_OF_DOCUMENT = 2
 
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -48,5 +58,69 @@ def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's expected grade and probability of being clean, by a model learnt from ``labels``."""
+    docs = read(spark, data_dir, "documents")
+    model = fit_quality_model(docs, ratings_from_labels(read(spark, data_dir, "labels")))
+    return grade_documents(docs, model).select("doc_id", "keep", "score", "expected_grade", "tail_probability")
+
+
+def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's licences and their openness, and where it names the MIT, Apache or General Public License."""
+    base = F.filter("mentions", lambda mention: mention["kind"] == "base")
+    return scan_licenses(read(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_words",
+        F.size(base).cast("long").alias("n_base"),
+        F.array_min(base["word"]).alias("first_word"),
+        F.array_max(base["word"]).alias("last_word"),
+        F.array_join(F.array_sort(F.array_distinct(F.flatten(base["labels"]))), ",").alias("base_labels"),
+        F.array_join("labels", ",").alias("labels"),
+        "score",
+    )
+
+
+def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document encoded with the word-level vocabulary, and decoded again."""
+    path = tokenizer_path(WORD_TOKENIZER)
+    return bpe.decode(bpe.encode(read(spark, data_dir, "documents"), path), path).select(
+        "doc_id",
+        (F.length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document stands in sequences of 1,024 byte-level tokens."""
+    pieces = cut_pieces(read(spark, data_dir, "documents"), tokenizer_path(BYTE_TOKENIZER), end_id=END_OF_DOCUMENT)
+    return place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids"))).drop("ids")
+
+
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each embedding whose id is divisible by 20, the 20 others with the largest inner product."""
+    vectors = read(spark, data_dir, "embeddings")
+    return VectorIndex.build(vectors).search(vectors.where("vec_id % 20 = 0"), k=20)
+
+
+def conversation_digests(turns: DataFrame) -> DataFrame:
+    """Format a log of turns, and describe each conversation from its formatted text and loss mask alone."""
+    read_back = format_conversations(chain_turns(turns)).select(
+        "conv_id",
+        "formatted",
+        chat_template.parse_turns(F.col("formatted")).alias("turns"),
+        F.array_join(chat_template.masked_texts(F.col("formatted"), F.col("loss_spans")), "").alias("loss"),
+    )
+    lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
+    return read_back.select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+        F.length("loss").cast("long").alias("loss_chars"),
+        F.sha2("loss", 256).alias("loss_sha256"),
+        F.length("formatted").cast("long").alias("formatted_chars"),
+    )
+
+
 def _total_length(spans: str) -> Column:
     return F.aggregate(spans, F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])

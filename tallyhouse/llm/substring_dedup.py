@@ -18,12 +18,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import ragged
 from tallyhouse.llm.block_index import build_index, probe_index
-from tallyhouse.llm.documents import KEY, KEY_SCHEMA, keyed_texts, text, with_findings
+from tallyhouse.llm.documents import KEY, KEY_SCHEMA, free_name, keyed_texts, text, with_findings
 from tallyhouse.llm.staging import keep, workspace
 from tallyhouse.llm.texts import Texts, Words, in_portions, map_portions, mix, window_hashes, windows_within
 
@@ -42,6 +42,28 @@ def remove_repeated_passages(docs: DataFrame, *, min_words: int = 50) -> DataFra
     runs as ``start`` and ``end`` word numbers. A null text becomes empty, a shorter text stays whole,
     and rows without ``doc_id`` are left out.
     """
+    return with_findings(docs, _find_repeats(docs, min_words), _shortened)
+
+
+def drop_repeated_passages(docs: DataFrame, *, min_words: int = 50) -> DataFrame:
+    """Like `remove_repeated_passages`, but no column is added, and a document that loses all its words goes."""
+    name = free_name(docs, "outcome")
+    outcome = F.col(name)
+    shortened = with_findings(docs, _find_repeats(docs, min_words), lambda row: F.struct(_shortened(row).alias(name)))
+    emptied = F.exists(outcome["removed"], lambda span: span["end"] - span["start"] == outcome["n_words"])
+    return shortened.where(~emptied).withColumn("text", outcome["text"]).drop(name)
+
+
+def _shortened(found: Column) -> Column:
+    @F.arrow_udf(f"text string, n_words long, removed {ragged.SPANS_TYPE}")
+    def remove(column: pa.Array, repeats: pa.Array) -> pa.Array:
+        return map_portions(_remove, column, repeats)
+
+    return remove.asNondeterministic()(text(), found["repeats"])
+
+
+def _find_repeats(docs: DataFrame, min_words: int) -> DataFrame:
+    """By `KEY`, the ``repeats`` of each document that has any, as packed runs of words."""
     if min_words < 1:
         raise ValueError("min_words must be positive")
     texts, size = keyed_texts(docs), (min_words + 1) // 2
@@ -56,13 +78,7 @@ def remove_repeated_passages(docs: DataFrame, *, min_words: int = 50) -> DataFra
         holders = still_open.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
         settled = still_open.join(stage(holders.where("first < last")), "digest").where("doc_id > first")
         repeats = runs.where(F.col("digest").isNull()).unionByName(settled.select(*runs.columns))
-        found = keep(repeats.groupBy(*KEY).agg(F.collect_set("run").alias("repeats")), "repeated-passages")
-
-    @F.arrow_udf(f"text string, n_words long, removed {ragged.SPANS_TYPE}")
-    def remove(column: pa.Array, repeated_runs: pa.Array) -> pa.Array:
-        return map_portions(_remove, column, repeated_runs)
-
-    return with_findings(docs, found, lambda row: remove.asNondeterministic()(text(), row["repeats"]))
+        return keep(repeats.groupBy(*KEY).agg(F.collect_set("run").alias("repeats")), "repeated-passages")
 
 
 def _blocks_needed(hits: DataFrame) -> DataFrame:

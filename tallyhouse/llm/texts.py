@@ -16,6 +16,9 @@ PORTION_BYTES = 2**20
 # The odd multiplier of all polynomial hashes, which are taken modulo 2**64.
 BASE = 0x9E3779B97F4A7C15
 
+# A translation table that lower-cases A-Z, and turns all ASCII but letters and digits into spaces.
+FOLD = bytes(byte if byte > 127 or chr(byte).isalnum() else 32 for byte in range(256)).lower()
+
 _SHORT_WORD_BYTES = 32
 
 

@@ -1,8 +1,9 @@
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse.llm import queries, sql
 from tallyhouse.llm.exact_dedup import Chunking, drop_exact_copies, mark_exact_copies
-from tests.helpers import frame, rows
+from tests.helpers import assert_matches_sql, frame, rows
 from tests.llm import brute_force, corpora
 
 COLLIDING = Chunking(64, lambda chunk: F.length(chunk) % 2)
@@ -49,3 +50,7 @@ def test_dropping_leaves_one_unchanged_row_per_text(spark):
 @pytest.mark.parametrize("operator", [mark_exact_copies, drop_exact_copies])
 def test_an_empty_table(spark, operator):
     assert operator(corpora.table(spark, [])).collect() == []
+
+
+def test_the_query_matches_its_sql(spark, data_dir):
+    assert_matches_sql(queries.exact_copies(spark, data_dir), sql.EXACT_COPIES, data_dir)

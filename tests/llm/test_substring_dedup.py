@@ -1,10 +1,9 @@
-import hashlib
-
 import pytest
 
-from tallyhouse.llm import block_index, queries
+from tallyhouse.llm import block_index, queries, sql
 from tallyhouse.llm.documents import keyed_texts
 from tallyhouse.llm.substring_dedup import remove_repeated_passages
+from tests.helpers import assert_matches_sql
 from tests.llm import brute_force, corpora
 
 
@@ -51,9 +50,5 @@ def test_an_empty_table(spark):
     assert remove_repeated_passages(corpora.table(spark, [])).collect() == []
 
 
-def test_the_query_matches_brute_force(spark, data_dir):
-    expected = brute_force.without_repeated_passages(corpora.stored_documents(data_dir), 50)
-    assert sorted(map(tuple, queries.repeated_passages(spark, data_dir).collect())) == [
-        (doc_id, count, count - len(kept), hashlib.sha256(" ".join(kept).encode()).hexdigest())
-        for doc_id, count, kept, _ in expected
-    ]
+def test_the_query_matches_its_sql(spark, data_dir):
+    assert_matches_sql(queries.repeated_passages(spark, data_dir), sql.REPEATED_PASSAGES, data_dir)
