@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import ragged
-from tallyhouse.llm.documents import text
+from tallyhouse.llm.documents import in_small_batches, text
 from tallyhouse.llm.texts import Texts, map_portions
 from tallyhouse.llm.tokens import ENCODING_BYTES, TOKEN, WordCache, id_column, joined, load_tokenizer, read_definition
 
@@ -41,7 +41,7 @@ def encode(docs: DataFrame, tokenizer_file: str) -> DataFrame:
         for column in columns:
             yield map_portions(cache.encode, column, size=ENCODING_BYTES)
 
-    return docs.withColumn("ids", bpe_encode.asNondeterministic()(text()))
+    return in_small_batches(docs).withColumn("ids", bpe_encode.asNondeterministic()(text()))
 
 
 def decode(table: DataFrame, tokenizer_file: str) -> DataFrame:
@@ -58,7 +58,7 @@ def decode(table: DataFrame, tokenizer_file: str) -> DataFrame:
         for column in columns:
             yield map_portions(spell, column.fill_null(b""))
 
-    return table.withColumn("decoded", bpe_decode("ids"))
+    return in_small_batches(table).withColumn("decoded", bpe_decode("ids"))
 
 
 class Encoder:

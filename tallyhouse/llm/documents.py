@@ -16,6 +16,19 @@ from tallyhouse.functions.columns import column
 KEY = ("doc_id", "variant")
 KEY_SCHEMA = "doc_id long, variant int"
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def in_small_batches(docs: DataFrame) -> DataFrame:
+    """The same table, whose session now hands Python 4 MiB at a time, unless it has a limit of its own.
+
+    Spark's default of 64 MiB suits short rows. Texts fill it, and each task then holds several copies
+    of a batch outside the JVM's heap.
+    """
+    if docs.sparkSession.conf.get(_BATCH_BYTES, None) is None:
+        docs.sparkSession.conf.set(_BATCH_BYTES, "4m")
+    return docs
+
 
 def text() -> Column:
     """The text of a document, never null."""
@@ -34,7 +47,8 @@ def identified(docs: DataFrame) -> DataFrame:
 
 def keyed_texts(docs: DataFrame) -> DataFrame:
     """`KEY` and ``text`` of the identified rows."""
-    return identified(docs).select(F.col("doc_id").cast("long"), variant().alias("variant"), text().alias("text"))
+    rows = in_small_batches(identified(docs))
+    return rows.select(F.col("doc_id").cast("long"), variant().alias("variant"), text().alias("text"))
 
 
 def free_name(table: DataFrame, name: str) -> str:

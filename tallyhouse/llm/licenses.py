@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from tallyhouse.llm.documents import text, with_fields
+from tallyhouse.llm.documents import in_small_batches, text, with_fields
 from tallyhouse.llm.license_terms import BASE_NOTICES, NOTICES, OPENNESS, evaluate
 from tallyhouse.llm.texts import FOLD, map_portions
 
@@ -54,7 +54,7 @@ def scan_licenses(docs: DataFrame, *, unstated: float = 0.5) -> DataFrame:
     def least_openness(are_tags: bool) -> Column:
         return F.array_min(F.filter("mentions", lambda mention: (mention["kind"] == "tag") == are_tags)["openness"])
 
-    return with_fields(docs, scan.asNondeterministic()(text())).withColumns(
+    return with_fields(in_small_batches(docs), scan.asNondeterministic()(text())).withColumns(
         {
             "labels": F.array_sort(F.array_distinct(F.flatten(F.col("mentions")["labels"]))),
             "score": F.coalesce(least_openness(True), least_openness(False), F.lit(unstated)),

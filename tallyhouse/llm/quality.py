@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.documents import free_name, text
+from tallyhouse.llm.documents import free_name, in_small_batches, text
 from tallyhouse.llm.ordinal import OrdinalModel, fit_ordinal
 from tallyhouse.llm.staging import workspace
 from tallyhouse.llm.text_features import text_features
@@ -56,7 +56,7 @@ def fit_quality_model(
     lottery = [F.xxhash64("doc_id"), F.col("doc_id")]
     rated = ratings.select("doc_id", "grade").dropna().groupBy("doc_id").agg(F.min("grade").alias("grade"))
     drawn = rated.join(docs.select("doc_id"), "doc_id", "semi").orderBy(*lottery).limit(max_examples)
-    sample = docs.select("doc_id", text().alias("text")).join(F.broadcast(drawn), "doc_id")
+    sample = in_small_batches(docs).select("doc_id", text().alias("text")).join(F.broadcast(drawn), "doc_id")
     with workspace() as stage:
         featured = sample.select("doc_id", "grade", extract_features("text").alias("features"))
         examples = stage(featured.groupBy("doc_id", "grade").agg(F.min("features").alias("features")))
@@ -83,7 +83,7 @@ def grade_documents(
     steps = zip(np.diff(model.grades).tolist(), grades[1:])
     expected = sum((step * _tail(model, score, grade) for step, grade in steps), F.lit(grades[0] if grades else None))
     tail = _tail(model, score, min_grade)
-    return docs.withColumn("score", _score(model)).withColumns(
+    return in_small_batches(docs).withColumn("score", _score(model)).withColumns(
         {"expected_grade": expected.cast("double"), "tail_probability": tail, "keep": _passes(tail, min_probability)}
     )
 
@@ -94,7 +94,7 @@ def keep_good_documents(
     """The rows that `grade_documents` keeps, unchanged."""
     score = free_name(docs, "score")
     keep = _passes(_tail(model, F.col(score), min_grade), min_probability)
-    return docs.withColumn(score, _score(model)).where(keep).drop(score)
+    return in_small_batches(docs).withColumn(score, _score(model)).where(keep).drop(score)
 
 
 def _score(model: OrdinalModel) -> Column:

@@ -134,6 +134,9 @@ def in_portions(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iter
     for batch in batches:
         for rows in portions_of(batch[column]):
             yield batch[rows]
+    # Python workers outlive their tasks, and idle ones should not hold on to their peak.
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
 
 
 def map_portions(function: Callable[..., pa.Array], *columns: pa.Array, size: int = PORTION_BYTES) -> pa.Array:

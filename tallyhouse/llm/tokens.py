@@ -17,7 +17,7 @@ from tallyhouse.llm.texts import Texts
 TOKEN = np.dtype("<u4")
 
 # Larger portions than usual, because each pays once for its distinct words.
-ENCODING_BYTES = 2**22
+ENCODING_BYTES = 2**23
 
 _REMEMBERED_BYTES = 2**25
 
