@@ -1,7 +1,12 @@
 """Strict decoding of JSON arrays held in text columns."""
 
+import secrets
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructField, StructType, VariantType
 
 _STANDARD_JSON = {
     "allowSingleQuotes": "false",
@@ -13,14 +18,41 @@ _STANDARD_JSON = {
 def decode_array(text: Column, element_type: str) -> Column:
     """Decode a JSON array of ``element_type`` (DDL); null unless the whole text is such an array.
 
-    Missing fields are null and extra ones are ignored. On its own, ``from_json`` also takes a
-    lone object for an array, overlooks trailing text and blanks values of the wrong type. Parsing
-    the text as one field of an enclosing object makes Spark report all three.
+    Missing fields are null and extra ones are ignored. On its own, ``from_json`` also takes a lone
+    object for an array, overlooks trailing text, blanks values of the wrong type and reads any value
+    as text. So the text is parsed as the first value of a map that must end up with just two keys.
+    The second is a secret, so no text can close the map itself. Strings are read as variants and checked.
     """
+    declared, secret = ArrayType(DataType.fromDDL(element_type)), f"k{secrets.token_hex(8)}"
     envelope = F.from_json(
-        F.concat(F.lit('{"elements":'), text, F.lit(',"closed":true}')),
-        f"elements array<{element_type}>, closed boolean, fault string",
+        F.concat(F.lit(f'{{"{secret}":{{"":'), text, F.lit(f',"{secret}":null}}}}')),
+        StructType().add(secret, MapType(StringType(), _with_variants(declared))).add("fault", StringType()),
         _STANDARD_JSON,
     )
-    # The lambda gives the parsed value a name, so that three uses of it cost one parse.
-    return F.transform(F.array(envelope), lambda it: F.when(it.fault.isNull() & it.closed, it.elements))[0]
+
+    def checked(parsed: Column) -> Column:
+        elements = F.get(F.map_values(parsed[secret]), 0)
+        is_whole = parsed["fault"].isNull() & (F.map_keys(parsed[secret]) == F.lit(["", secret]))
+        return F.when(is_whole & _has_only_strings(elements, declared), elements.cast(declared))
+
+    # The lambda gives the parsed value a name, so that all uses of it cost one parse.
+    return F.transform(F.array(envelope), checked)[0]
+
+
+def _with_variants(kind: DataType) -> DataType:
+    if isinstance(kind, ArrayType):
+        return ArrayType(_with_variants(kind.elementType))
+    if isinstance(kind, StructType):
+        return StructType([StructField(field.name, _with_variants(field.dataType)) for field in kind])
+    return VariantType() if isinstance(kind, StringType) else kind
+
+
+def _has_only_strings(value: Column, kind: DataType) -> Column:
+    """Whether every part that ``kind`` declares as text is a JSON string or null."""
+    if isinstance(kind, ArrayType):
+        return value.isNull() | F.forall(value, lambda element: _has_only_strings(element, kind.elementType))
+    if isinstance(kind, StructType):
+        return reduce(and_, (_has_only_strings(value[field.name], field.dataType) for field in kind))
+    if isinstance(kind, StringType):
+        return value.isNull() | F.schema_of_variant(value).isin("STRING", "VOID")
+    return F.lit(True)

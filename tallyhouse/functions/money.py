@@ -1,22 +1,81 @@
 """Money as decimals, so that sums and comparisons do not depend on the order of the rows."""
 
-from pyspark.sql import Column
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-# Six places is the scale that Spark keeps through any product or sum of decimals.
-MONEY = DecimalType(24, 6)
-CENTS = DecimalType(26, 2)
+from tallyhouse.functions.measures import total
+
+CENTS = DecimalType(32, 2)
+
+# The two columns in which `float_amounts` adds up.
+AMOUNT_PARTS = ("_decimal_part", "_float_part")
 
 _PLAIN_DECIMAL = r"\A-?[0-9]+(\.[0-9]+)?\z"
+_MAX_DIGITS = 24
+# Spark keeps this many places through any arithmetic. Of more, it gives up a few as results near 38 digits.
+_SAFE_PLACES = 6
+
+
+def is_money(text: Column) -> Column:
+    """Whether a plain decimal remains of text like ``$12.45 `` without ``$`` and spaces; null for null."""
+    return _bare(text).rlike(_PLAIN_DECIMAL)
+
+
+def with_money(prices: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Turn text columns into exact decimals, null unless they are `is_money`.
+
+    The type is made to fit the longest amounts, for which ``prices`` is scanned now.
+
+    Raises:
+        ValueError: If that takes more than 24 digits, which would leave no room for quantities and sums.
+    """
+    amounts = prices.select(F.explode(F.array(*columns)).alias("text")).where(is_money(F.col("text")))
+    significant = (r"\A-?0*([0-9]*)", r"\.([0-9]*[1-9])")
+    lengths = (F.length(F.regexp_extract(_bare(F.col("text")), digits, 1)) for digits in significant)
+    whole, places = amounts.agg(*(F.zeroifnull(F.max(length)) for length in lengths)).collect()[0]
+    if whole + places > _MAX_DIGITS:
+        raise ValueError(f"amounts with {whole} whole digits and {places} decimal places cannot be added up exactly")
+    scale = places if places <= _SAFE_PLACES else places + _SAFE_PLACES
+    exact = DecimalType(max(1, whole + scale), scale)
+    return prices.withColumns({name: F.when(is_money(F.col(name)), _bare(F.col(name)).cast(exact)) for name in columns})
 
 
-def parse_money(text: Column) -> Column:
-    """Read text like ``$12.45 ``: null unless a plain decimal remains without ``$`` and spaces."""
-    bare = F.translate(text, "$ ", "")
-    return F.when(bare.rlike(_PLAIN_DECIMAL), bare.cast(MONEY))
+def times(amount: Column, quantity: Column, money: DecimalType) -> Column:
+    """The exact product of a whole quantity and an amount of `with_money`, or a difference of two."""
+    if money.scale <= _SAFE_PLACES:
+        return amount * quantity
+    return amount * _exactly(quantity, DecimalType(36 - money.precision, 0), "the quantity")
+
+
+def float_amounts(price: Column, quantity: Column) -> list[Column]:
+    """Aggregates for the sum of a float price times a quantity, as `AMOUNT_PARTS`, which `amount_of_parts` joins.
+
+    Ordinary prices are added up as decimals, so returns cancel exactly. Whatever a decimal cannot
+    hold of a very fine or very large price is added up as a float, so nothing is cut off.
+    """
+    decimal = price.try_cast(DecimalType(15, _SAFE_PLACES))
+    parts = decimal * quantity, (price - F.zeroifnull(decimal.cast("double"))) * quantity
+    return [total(part).alias(name) for part, name in zip(parts, AMOUNT_PARTS, strict=True)]
+
+
+def amount_of_parts(table: DataFrame, into: str) -> DataFrame:
+    """Replace `AMOUNT_PARTS` by their sum."""
+    decimal_part, float_part = map(F.col, AMOUNT_PARTS)
+    return table.withColumn(into, decimal_part.cast("double") + float_part).drop(*AMOUNT_PARTS)
 
 
 def round_to_cents(value: Column) -> Column:
-    """Round a float half up to two places; NaN and the infinities give null."""
-    return F.when(~F.isnan(value) & (F.abs(value) != float("inf")), value.cast(CENTS))
+    """Round a float half up to two places. NaN and the infinities give null, and 1e30 or more fails the job."""
+    return F.when(~F.isnan(value) & (F.abs(value) != float("inf")), _exactly(value, CENTS, "the price"))
+
+
+def _bare(text: Column) -> Column:
+    return F.translate(text, "$ ", "")
+
+
+def _exactly(value: Column, kind: DecimalType, what: str) -> Column:
+    too_large = F.concat(F.lit(f"{what} "), value.cast("string"), F.lit(" is too large for exact arithmetic"))
+    return F.coalesce(value.try_cast(kind), F.when(value.isNotNull(), F.raise_error(too_large)))

@@ -1,11 +1,14 @@
 """Filters that depend on a user's choices or on the table's own extremes."""
 
 from collections.abc import Collection, Mapping
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import column
+from tallyhouse.functions.dates import month_start
 from tallyhouse.sources.scratch import checkpoint
 
 
@@ -43,7 +46,19 @@ def keep_extremes(table: DataFrame, value: str) -> DataFrame:
     return labelled.withColumn("extreme", F.explode("extreme"))
 
 
-def keep_latest_month(table: DataFrame, month: str, months_back: int = 0) -> DataFrame:
-    """Keep the rows of the latest ``month`` present, or of the month ``months_back`` before it."""
-    latest = table.agg(F.max(column(month))).scalar()
-    return table.where(column(month) == F.add_months(latest, -months_back))
+def keep_latest_month(table: DataFrame, day: str, *months_back: int) -> DataFrame:
+    """Keep the rows whose ``day`` lies so many ``months_back`` from the latest month present; 0 is that month.
+
+    The latest day is found now, so that the result is one scan with literal date ranges. Adds ``months_back``.
+    """
+    latest = month_start(F.lit(table.agg(F.max(column(day))).first()[0]).cast("date"))
+    firsts = [F.add_months(latest, -months) for months in months_back]
+    kept = table.where(reduce(or_, (column(day).between(first, F.last_day(first)) for first in firsts)))
+    return kept.withColumn("months_back", F.months_between(latest, month_start(column(day))).cast("int"))
+
+
+def within_range_of(table: DataFrame, name: str) -> Column:
+    """A filter of literals, so that scans can skip by it, which all values of this column of ``table`` pass."""
+    value = column(name)
+    least, greatest, has_nulls = table.agg(F.min(value), F.max(value), F.bool_or(value.isNull())).collect()[0]
+    return value.between(least, greatest) | (value.isNull() & F.lit(bool(has_nulls)))

@@ -6,32 +6,38 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.columns import column, quoted
 from tallyhouse.functions.json_arrays import decode_array
 
+_ELEMENTS = "_elements"
 
-def explode_json(table: DataFrame, name: str, element_type: str, strict: bool = False) -> DataFrame:
-    """Give each element of the JSON array in column ``name`` its own row, under the same name.
 
-    Null text and empty arrays give one row with a null element. Malformed text gives no rows (see
-    `malformed_json`), or fails the job if ``strict``.
+def decode_json(table: DataFrame, name: str, element_type: str) -> DataFrame:
+    """Parse the JSON arrays in column ``name`` for `element_rows` and `malformed_rows`.
+
+    Only malformed text is kept. Write the result out to get both tables from one parse.
+    """
+    decoded = table.withColumn(_ELEMENTS, decode_array(column(name), element_type))
+    return decoded.withColumn(name, F.when(F.col(_ELEMENTS).isNull(), column(name)))
+
+
+def element_rows(decoded: DataFrame, name: str, strict: bool = False) -> DataFrame:
+    """Give each element of the JSON array its own row, under the name of its column.
+
+    Null text and empty arrays give one row with a null element. Malformed text gives no rows, or
+    fails the job if ``strict``.
     """
-    text, elements = column(name), F.col("_elements")
-    if_malformed = F.raise_error(F.concat(F.lit(f"malformed JSON in {name}: "), text)) if strict else None
+    malformed, elements = column(name), F.col(_ELEMENTS)
+    if_malformed = F.raise_error(F.concat(F.lit(f"malformed JSON in {name}: "), malformed)) if strict else None
     # Deciding inside the generator, and not in a filter, keeps Spark from parsing the text twice.
     rows = (
         F.when(F.size(elements) > 0, elements)
-        .when(text.isNull() | elements.isNotNull(), F.array(F.lit(None).cast(element_type)))
+        .when(malformed.isNull(), F.array(F.lit(None).cast(decoded.schema[_ELEMENTS].dataType.elementType)))
         .otherwise(if_malformed)
     )
-    decoded = table.withColumn("_elements", decode_array(text, element_type))
-    return decoded.withColumn(name, F.explode(rows)).drop("_elements")
+    return decoded.withColumn(name, F.explode(rows)).drop(_ELEMENTS)
 
 
-def malformed_json(table: DataFrame, name: str, element_type: str) -> DataFrame:
-    """The rows whose column ``name`` holds text that is not a JSON array of ``element_type``."""
-    text = column(name)
-    # Spark would move a filter below a repartitioning that is there to share out this very parse.
-    return table.where(text.isNotNull()).withColumn(
-        name, F.explode(F.when(decode_array(text, element_type).isNull(), F.array(text)))
-    )
+def malformed_rows(decoded: DataFrame, name: str) -> DataFrame:
+    """The rows, unchanged, whose text was not a JSON array of the declared elements."""
+    return decoded.where(column(name).isNotNull()).drop(_ELEMENTS)
 
 
 def unnest(table: DataFrame, name: str) -> DataFrame:

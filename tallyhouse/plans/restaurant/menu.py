@@ -4,17 +4,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.measures import mean
-from tallyhouse.functions.money import parse_money
+from tallyhouse.functions.money import with_money
 from tallyhouse.operators.filters import keep_extremes
+from tallyhouse.operators.profile import describe
 
 
 def menu_items(products: DataFrame) -> DataFrame:
     """The price list as a menu: ``product_id``, ``item_name``, ``category`` and an exact ``price``."""
-    return products.select(
+    return with_money(products, ["product_price"]).select(
         "product_id",
         F.col("product_name").alias("item_name"),
         F.col("product_category").alias("category"),
-        parse_money(F.col("product_price")).alias("price"),
+        F.col("product_price").alias("price"),
     )
 
 
@@ -23,6 +24,14 @@ def dishes_in(menu: DataFrame, category: str) -> DataFrame:
     return menu.where(F.col("category") == category)
 
 
+def profile(menu: DataFrame, category: str | None = None) -> DataFrame:
+    """The profile of every column, in the ``scope`` ``all`` and in ``category`` if there is one."""
+    overall = describe(menu).select(F.lit("all").alias("scope"), "*")
+    if category is None:
+        return overall
+    return overall.union(describe(dishes_in(menu, category)).select(F.lit(category), "*"))
+
+
 def category_summary(menu: DataFrame) -> DataFrame:
     """The number of dishes and their mean price in each category."""
     return menu.groupBy("category").agg(F.count("*").alias("num_dish"), mean("price").alias("avg_price"))

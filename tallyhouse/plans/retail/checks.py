@@ -6,8 +6,9 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.money import is_money
 from tallyhouse.operators.joins import lookup
-from tallyhouse.plans.retail.model import Star, priced_products
+from tallyhouse.plans.retail.model import Star
 from tallyhouse.sources.scratch import write_out
 
 
@@ -53,8 +54,8 @@ def _row_checks() -> dict[str, Column]:
 def _with_references(star: Star) -> DataFrame:
     """The dimensions are reduced to one row per id, as their keys are among the things in doubt."""
     stores = star.stores.select("store_id", F.lit(True).alias("_store_known")).distinct()
-    priced = F.bool_or(F.col("product_price").isNotNull()).alias("_product_priced")
-    products = priced_products(star.products).groupBy("product_id").agg(priced)
+    priced = (F.count_if(is_money(F.col("product_price"))) > 0).alias("_product_priced")
+    products = star.products.groupBy("product_id").agg(priced)
     return lookup(lookup(star.sales, stores, "store_id"), products, "product_id")
 
 

@@ -4,15 +4,17 @@ Every step commits on its own and records what it has applied, so a job can be s
 and started again.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.columns import column
 from tallyhouse.functions.dates import month_start
 from tallyhouse.operators.aggregates import last_per_group, roll_up
 from tallyhouse.plans.retail.model import with_amounts, with_periods
+from tallyhouse.sources.scratch import staged
 from tallyhouse.sources.stored_table import Batch, StoredTable
 
 # The current version of a sale is the greatest by these columns, null being least.
@@ -22,25 +24,36 @@ _SUMMARY_KEYS = ("start_month", "store_id")
 _SUMMARY_MEASURES = ("orders", "revenue")
 
 
-def load_batches(loads: DataFrame, backfill_before: date) -> Iterator[tuple[Batch, DataFrame]]:
-    """Split by ``loaded_at``: everything before ``backfill_before``, then each calendar month.
+def merge_loads(
+    sales: StoredTable, loads: DataFrame, backfill_before: date, after_each: Callable[[], None] = lambda: None
+) -> None:
+    """Merge what was loaded before ``backfill_before``, then each calendar month, unless it was merged before.
 
-    A batch is marked with its row count, so a month that has grown since is merged again.
+    A batch is known by its content, so a month is merged again whenever its rows differ in any way.
+    However many batches there are, ``loads`` is read twice: to identify them, and to stage the pending ones.
     """
-    loaded_at, cut = F.col("loaded_at"), _midnight(F.lit(backfill_before))
-    month = F.when(loaded_at >= cut, month_start(loaded_at))
-    sizes = dict(loads.groupBy(month).count().collect())  # one row per month
-
-    yield Batch(f"before {backfill_before}", sizes.pop(None, 0)), loads.where(loaded_at < cut)
-    for start, size in sorted(sizes.items()):
-        first_day = max(start, backfill_before)
-        since, until = _midnight(F.lit(first_day)), _midnight(F.add_months(F.lit(start), 1))
-        yield Batch(f"from {first_day}", size), loads.where((loaded_at >= since) & (loaded_at < until))
-
-
-def merge_sales(sales: StoredTable, load: DataFrame, batch: Batch | None = None) -> None:
-    """Insert the new sales of a load and replace the superseded ones. The order of loads is free."""
-    sales.merge(current_versions(load), ["sale_id"], current_versions, batch)
+    loaded_at, first_day = F.col("loaded_at"), F.lit(backfill_before)
+    month = F.concat(F.lit("from-"), F.greatest(month_start(loaded_at), first_day).cast("string"))
+    name = F.when(loaded_at >= first_day.cast("timestamp_ntz"), month).otherwise(f"before-{backfill_before}")
+    # One row per month.
+    batches = sorted(Batch(*row) for row in loads.groupBy(name).agg(_fingerprint(loads.columns)).collect())
+    pending = [batch for batch in batches if not sales.has_applied(batch)]
+    if not pending:
+        if not sales.version():
+            sales.replace(loads)
+        return
+
+    named = loads.withColumn("batch", name).where(F.col("batch").isin([batch.source for batch in pending]))
+    with staged(last_per_group(named, ["batch", "sale_id"], VERSION_ORDER), partition_by=["batch"]) as arrived:
+        for batch in pending:
+            merge_sales(sales, arrived.where(F.col("batch") == batch.source).drop("batch"), batch)
+            after_each()
+            sales.tidy()
+
+
+def merge_sales(sales: StoredTable, versions: DataFrame, batch: Batch | None = None) -> None:
+    """Insert the new sales among the `current_versions` of a load and replace the superseded ones, in any order."""
+    sales.merge(versions, ["sale_id"], current_versions, batch)
 
 
 def current_versions(versions: DataFrame) -> DataFrame:
@@ -52,9 +65,11 @@ def refresh_summary(summary: StoredTable, sales: StoredTable, products: DataFram
     """Bring the orders and revenue per store and month into line with the stored sales.
 
     Only the sales files rewritten since the last refresh are read: their old rows are subtracted
-    and their new rows added. If any price has changed meanwhile, the summary is built afresh.
+    and their new rows added. If any price has changed meanwhile, or the old rows are gone, the summary
+    is built afresh.
     """
-    version, prices = Batch("sales", sales.version()), Batch("prices", _price_fingerprint(products))
+    version, reflected = Batch("sales", sales.version()), summary.mark("sales")
+    prices = Batch("prices", products.agg(_fingerprint(["product_id", "product_price"])).first()[0])
 
     def add_up(rows: DataFrame) -> DataFrame:
         return roll_up(rows, _SUMMARY_KEYS, _SUMMARY_MEASURES)
@@ -62,28 +77,28 @@ def refresh_summary(summary: StoredTable, sales: StoredTable, products: DataFram
     def combine(rows: DataFrame) -> DataFrame:
         return add_up(rows).where(F.col("orders") > 0)
 
-    if summary.mark(prices.source) != prices.mark:
+    if not summary.has_applied(prices) or not sales.has_version(reflected):
         summary.replace(add_up(_net_amounts(_signed(sales.read(), 1), products)), version, prices)
-    elif (reflected := summary.mark(version.source)) != version.mark:
+    elif reflected != version.mark:
         dropped, added = sales.rewritten_since(reflected)
-        change = _net_amounts(_signed(dropped, -1).union(_signed(added, 1)), products)
-        summary.merge(add_up(change), _SUMMARY_KEYS, combine, version)
+        with staged(add_up(_net_amounts(_signed(dropped, -1).union(_signed(added, 1)), products))) as change:
+            summary.merge(change, _SUMMARY_KEYS, combine, version)
+    summary.tidy()
 
 
 def maintain_sales(loads: DataFrame, path: str, backfill_before: date) -> DataFrame:
     """Merge the batches not yet merged into the table ``path/sales``, and return it."""
     sales = StoredTable(loads.sparkSession, f"{path}/sales")
-    for batch, load in load_batches(loads, backfill_before):
-        merge_sales(sales, load, batch)
+    merge_loads(sales, loads, backfill_before)
     return sales.read()
 
 
 def maintain_summary(loads: DataFrame, products: DataFrame, path: str, backfill_before: date) -> DataFrame:
     """As `maintain_sales`, refreshing the table ``path/summary`` after each batch, and return that."""
     sales, summary = (StoredTable(loads.sparkSession, f"{path}/{name}") for name in ("sales", "summary"))
-    for batch, load in load_batches(loads, backfill_before):
-        merge_sales(sales, load, batch)
-        refresh_summary(summary, sales, products)
+    merge_loads(sales, loads, backfill_before, lambda: refresh_summary(summary, sales, products))
+    # An earlier run may have stopped between its last merge and the refresh.
+    refresh_summary(summary, sales, products)
     return summary.read().select("store_id", "start_month", *_SUMMARY_MEASURES)
 
 
@@ -98,9 +113,7 @@ def _net_amounts(signed_sales: DataFrame, products: DataFrame) -> DataFrame:
     return with_amounts(net.where((F.col("orders") != 0) | (F.col("units") != 0)), products)
 
 
-def _price_fingerprint(products: DataFrame) -> int:
-    return products.agg(F.bit_xor(F.xxhash64("product_id", "product_price"))).first()[0] or 0
-
-
-def _midnight(day: Column) -> Column:
-    return day.cast("timestamp_ntz")
+def _fingerprint(names: list[str]) -> Column:
+    """The number of rows and the sum of their hashes. Spark's hash skips nulls, so they are hashed as flags."""
+    row = F.xxhash64(*(part for name in names for part in (column(name), column(name).isNull())))
+    return F.concat_ws(":", F.count("*"), F.sum(row.cast("decimal(28, 0)")))

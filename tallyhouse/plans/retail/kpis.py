@@ -62,9 +62,8 @@ def kpis_of_all_slices(summary: DataFrame) -> DataFrame:
 
 def compared_sales(model: DataFrame) -> DataFrame:
     """The sales behind the cards, led by their ``period``: ``current`` or ``past``."""
-    current = keep_latest_month(model, "start_month")
-    past = keep_latest_month(model, "start_month", months_back=_MONTHS_PER_YEAR)
-    return current.select(F.lit("current").alias("period"), "*").union(past.select(F.lit("past"), "*"))
+    period = F.when(F.col("months_back") == 0, "current").otherwise("past")
+    return keep_latest_month(model, "sale_date", 0, _MONTHS_PER_YEAR).select(period.alias("period"), *model.columns)
 
 
 def _latest_and_year_before(monthly: DataFrame, keys: Sequence[str] = ()) -> DataFrame:

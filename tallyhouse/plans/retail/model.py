@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import month_start, parse_us_date, week_start
-from tallyhouse.functions.money import parse_money
+from tallyhouse.functions.money import times, with_money
 from tallyhouse.operators.aggregates import roll_up
 from tallyhouse.operators.filters import keep_chosen
 from tallyhouse.operators.joins import lookup, require_unique
@@ -95,14 +95,16 @@ class Star:
 
 def priced_products(products: DataFrame) -> DataFrame:
     """The products with cost and price as numbers, null where the text is unreadable."""
-    return products.withColumns({name: parse_money(F.col(name)) for name in ("product_cost", "product_price")})
+    texts = [name for name, kind in products.dtypes if name in ("product_cost", "product_price") and kind == "string"]
+    return with_money(products, texts) if texts else products
 
 
 def with_amounts(sales: DataFrame, products: DataFrame) -> DataFrame:
     """Add the product's columns and the ``revenue`` and ``profit`` of each row's ``units``."""
     price, cost, units = F.col("product_price"), F.col("product_cost"), F.col("units")
     priced = lookup(sales, priced_products(products), "product_id")
-    return priced.withColumns({"revenue": price * units, "profit": (price - cost) * units})
+    money = priced.schema["product_price"].dataType
+    return priced.withColumns({"revenue": times(price, units, money), "profit": times(price - cost, units, money)})
 
 
 def with_periods(table: DataFrame, day: str = "sale_date") -> DataFrame:

@@ -28,9 +28,14 @@ def retail_kpi_report(spark: SparkSession, data_dir: str, chosen: SalesFilter =
     return decimals_to_floats(retail_report(spark, star.sales, star.products, star.stores, chosen).cards)
 
 
-def kpi_compared_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sales of the latest month and of that month a year earlier."""
-    return decimals_to_floats(RetailReport(_star(spark, data_dir)).compared_sales)
+def kpi_compared_sales(spark: SparkSession, data_dir: str, chosen: SalesFilter = MALL_CAFES) -> DataFrame:
+    """The sales behind the cards: those of the latest month and of that month a year earlier."""
+    return decimals_to_floats(RetailReport(_star(spark, data_dir), chosen).compared_sales)
+
+
+def store_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The kinds of store location that the report can be filtered by."""
+    return RetailReport(_star(spark, data_dir)).locations
 
 
 def sales_totals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,8 +7,8 @@ PRICED_SALES = f"""
         *,
         date_trunc('month', sale_date)::date as start_month,
         sale_date - dayofweek(sale_date)::int as start_week,
-        product_price::decimal(19, 6) * units as revenue,
-        (product_price - product_cost)::decimal(19, 6) * units as profit
+        product_price * units as revenue,
+        (product_price - product_cost) * units as profit
     from store_sales left join ({PRICED_PRODUCTS}) using (product_id) left join stores using (store_id)
 """
 
@@ -25,12 +25,14 @@ SALES_MODEL = f"""
 """
 
 COMPARED_SALES = f"""
-    with model as ({SALES_MODEL})
+    with model as (from ({SALES_MODEL}) where store_location = 'Mall' and product_category in ('Coffee', 'Bakery'))
     select 'current' as period, * from model where start_month = (select max(start_month) from model)
     union all
     select 'past', * from model where start_month = (select max(start_month) - interval 1 year from model)
 """
 
+LOCATIONS = "select distinct store_location from stores"
+
 TOTALS = f"from (select {MEASURES} from ({PRICED_SALES})) as totals (total_orders, total_revenue, total_profit)"
 
 ORDERS_BY_CATEGORY = f"select product_category, count(*) as orders from ({PRICED_SALES}) group by all"
@@ -52,7 +54,7 @@ KPI_CARDS = f"""
     cards as (
         select
             metric, coalesce(now, 0) as latest, coalesce(earlier, 0) as past,
-            ((latest - past) * 1000000)::hugeint as change, nullif((past * 1000000)::hugeint, 0) as base,
+            ((latest - past) * 10000000000)::hugeint as change, nullif((past * 10000000000)::hugeint, 0) as base,
             sign(change) * sign(base) * ((2000 * abs(change) + abs(base)) // (2 * abs(base))) as per_mille
         from sums
     )
@@ -179,7 +181,7 @@ CURRENT_SALES = """
 CURRENT_MONTHLY_SUMMARY = f"""
     select
         store_id, date_trunc('month', sale_date)::date as start_month, count(*) as orders,
-        coalesce(sum(product_price::decimal(19, 6) * units), 0)::double as revenue
+        coalesce(sum(product_price * units), 0)::double as revenue
     from ({CURRENT_SALES}) left join ({PRICED_PRODUCTS}) using (product_id)
     where sale_date is not null group by all
 """

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.measures import total
-from tallyhouse.functions.money import MONEY
 from tallyhouse.operators.aggregates import roll_up
 from tallyhouse.operators.crossovers import Averages, with_crossovers
 from tallyhouse.operators.windows import with_change, with_running_total
@@ -13,7 +12,7 @@ from tallyhouse.sources import schemas
 from tallyhouse.sources.tables import Source, load
 
 _UNIT_SALES = "sale_date date, store_id bigint, product_id bigint, units bigint"
-_TAKINGS = f"sale_date date, store_id string, revenue {MONEY.simpleString()}"
+_TAKINGS = "sale_date date, store_id string, revenue decimal(38, 18)"
 
 
 def monthly_change(

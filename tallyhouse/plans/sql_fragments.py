@@ -5,7 +5,7 @@ from collections.abc import Sequence
 
 def _money_sql(text: str) -> str:
     bare = f"replace(replace({text}, '$', ''), ' ', '')"
-    return f"case when regexp_full_match({bare}, '-?[0-9]+([.][0-9]+)?') then {bare}::decimal(18, 6) end"
+    return f"case when regexp_full_match({bare}, '-?[0-9]+([.][0-9]+)?') then {bare}::decimal(30, 10) end"
 
 
 PRICED_PRODUCTS = f"""

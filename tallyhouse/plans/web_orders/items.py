@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import month_start
 from tallyhouse.functions.json_arrays import decode_array
 from tallyhouse.functions.measures import total
-from tallyhouse.functions.money import MONEY
-from tallyhouse.operators.nested import explode_json, malformed_json, unnest
+from tallyhouse.functions.money import amount_of_parts, float_amounts
+from tallyhouse.operators.nested import decode_json, element_rows, malformed_rows, unnest
 from tallyhouse.operators.partitioning import spread
 from tallyhouse.operators.windows import with_change
+from tallyhouse.sources.scratch import write_out
 from tallyhouse.sources.stored_table import StoredTable
 from tallyhouse.sources.tables import Source, load
 
@@ -22,56 +23,65 @@ def flatten_orders(
     """Return the `flat_items` of ``orders``, without letting a malformed order vanish unnoticed.
 
     Either those are stored at once as a table at ``quarantine``, or with ``strict`` they fail the job.
+    Each order is parsed once.
     """
     if strict == bool(quarantine):
         raise ValueError("either name a quarantine folder or ask for strict mode")
-    orders = load(spark, orders, "line_items string", keep_others=True)
+    decoded = decode_orders(load(spark, orders, "line_items string", keep_others=True))
     if quarantine:
-        StoredTable(spark, quarantine).replace(malformed_orders(orders))
-    return flat_items(orders, strict)
+        decoded = write_out(decoded, "decoded-orders")
+        StoredTable(spark, quarantine).replace(malformed_orders(decoded))
+    return flat_items(decoded, strict)
 
 
-def flat_items(orders: DataFrame, strict: bool = False) -> DataFrame:
+def decode_orders(orders: DataFrame) -> DataFrame:
+    """Parse ``line_items`` for `flat_items` and `malformed_orders`."""
+    return decode_json(spread(orders), "line_items", LINE_ITEM)
+
+
+def flat_items(decoded: DataFrame, strict: bool = False) -> DataFrame:
     """One row per line item with its ``sales``; an order without items keeps one row of nulls.
 
     Malformed orders give no rows, or fail the job if ``strict``.
     """
-    items = unnest(unnest(explode_json(spread(orders), "line_items", LINE_ITEM, strict), "line_items"), "product")
+    items = unnest(unnest(element_rows(decoded, "line_items", strict), "line_items"), "product")
     return items.withColumn("sales", F.col("product_price") * F.col("quantity"))
 
 
-def malformed_orders(orders: DataFrame) -> DataFrame:
+def malformed_orders(decoded: DataFrame) -> DataFrame:
     """The orders, unchanged, whose ``line_items`` text is not an array of line items."""
-    return malformed_json(spread(orders), "line_items", LINE_ITEM)
+    return malformed_rows(decoded, "line_items")
 
 
 def channel_total(orders: DataFrame, channel: str) -> DataFrame:
     """One row with the ``sales`` of a fulfilment channel. Only its own orders are parsed."""
-    return flat_items(orders.where(F.col("fulfillment") == channel)).agg(_exact_sales())
+    items = flat_items(decode_orders(orders.where(F.col("fulfillment") == channel)))
+    return amount_of_parts(items.agg(*_sales()), "sales")
 
 
 def product_months(orders: DataFrame) -> DataFrame:
     """Quantity and sales per product and month, with the change in quantity from its previous month."""
     monthly = (
-        flat_items(orders.where(F.col("order_date").isNotNull()))
+        flat_items(decode_orders(orders.where(F.col("order_date").isNotNull())))
         .where(F.col("product_name").isNotNull())
         .groupBy("product_name", month_start("order_date").alias("start_month"))
-        .agg(total("quantity").alias("quantity"), _exact_sales())
+        .agg(total("quantity").alias("quantity"), *_sales())
     )
+    monthly = amount_of_parts(monthly, "sales")
     return with_change(monthly, "quantity", "mom_quantity_diff", ["start_month"], ["product_name"])
 
 
-def daily_sales(orders: DataFrame) -> DataFrame:
-    """The ``orders``, malformed ones too, and the ``sales`` of each ``order_date``."""
+def daily_sales(orders: DataFrame, *keys: str) -> DataFrame:
+    """Per ``order_date`` and any further ``keys``: the ``orders``, malformed ones too, and the parts of their amount."""
     items = F.posexplode_outer(decode_array(F.col("line_items"), LINE_ITEM)).alias("place", "item")
     return (
         spread(orders)
-        .select("order_date", items)
-        .select("order_date", "place", "item.product.product_price", "item.quantity")
-        .groupBy("order_date")
-        .agg(F.count_if(F.zeroifnull("place") == 0).alias("orders"), _exact_sales())
+        .select("order_date", *keys, items)
+        .select("order_date", *keys, "place", "item.product.product_price", "item.quantity")
+        .groupBy("order_date", *keys)
+        .agg(F.count_if(F.zeroifnull("place") == 0).alias("orders"), *_sales())
     )
 
 
-def _exact_sales() -> Column:
-    return total(F.col("product_price").cast(MONEY) * F.col("quantity")).alias("sales")
+def _sales() -> list[Column]:
+    return float_amounts(F.col("product_price"), F.col("quantity"))

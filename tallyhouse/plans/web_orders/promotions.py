@@ -4,19 +4,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.measures import ratio
+from tallyhouse.functions.money import AMOUNT_PARTS, amount_of_parts
 from tallyhouse.operators.aggregates import roll_up
 from tallyhouse.operators.intervals import join_intervals, list_intervals
 from tallyhouse.plans.web_orders.items import daily_sales
 from tallyhouse.sources.scratch import checkpoint
 from tallyhouse.sources.tables import Source, load
 
+PROMOTION_COLUMNS = "promo_id string, start_date date, end_date date"
+
 _DATES = {"day": "order_date", "start": "start_date", "end": "end_date"}
 
 
 def tag_orders(spark: SparkSession, orders: Source, promotions: Source) -> DataFrame:
     """Each order once per promotion that it falls into, or once with a null ``promo_id``."""
     orders = load(spark, orders, "order_date date", keep_others=True)
-    promotions = load(spark, promotions, "promo_id string, start_date date, end_date date")
+    promotions = load(spark, promotions, PROMOTION_COLUMNS)
     return join_intervals(orders, promotions, **_DATES, how="left").select(*orders.columns, "promo_id")
 
 
@@ -38,12 +41,13 @@ def promotion_results(orders: DataFrame, promotions: DataFrame) -> DataFrame:
     """
     days = checkpoint(daily_sales(orders))
     promoted = join_intervals(days, promotions, **_DATES)
-    sales = F.col("sales")
-    return roll_up(promoted, ["promo_id", "promo_name", "start_date", "end_date"], ["orders", "sales"]).select(
+    sums = roll_up(promoted, ["promo_id", "promo_name", "start_date", "end_date"], ["orders", *AMOUNT_PARTS])
+    sales, all_sales = F.col("sales"), amount_of_parts(roll_up(days, [], AMOUNT_PARTS), "sales").scalar()
+    return amount_of_parts(sums, "sales").select(
         "promo_id",
         "promo_name",
         "orders",
         sales,
         ratio(sales, F.datediff("end_date", "start_date") + 1).alias("daily_sales"),
-        ratio(sales, days.agg(F.sum(sales)).scalar()).alias("pct_total"),
+        ratio(sales, all_sales).alias("pct_total"),
     )

@@ -2,7 +2,7 @@
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class Folder:
@@ -12,6 +12,8 @@ class Folder:
         self._jvm = spark.sparkContext._jvm
         self._path = self._jvm.org.apache.hadoop.fs.Path(path)
         self._files = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self._location = path.rstrip("/")
+        self._own: set[str] = set()
 
     def has(self, pattern: str) -> bool:
         """Whether any entry matches the glob ``pattern``."""
@@ -45,6 +47,20 @@ class Folder:
             stream.close()
         if self._files.exists(final) or not self._files.rename(draft, final):
             raise FileExistsError(final.toString())
+        self._own.add(name)
+
+    def write_parquet(self, name: str, rows: DataFrame) -> dict[str, int]:
+        """Write a new subfolder; raise if the name is taken. Gives the bytes in each file, by relative path."""
+        rows.write.parquet(f"{self._location}/{name}")
+        self._own.add(name)
+        return {f"{name}/{file}": size for file, size in self.sizes(f"{name}/*.parquet").items()}
+
+    def remove_own(self, name: str) -> None:
+        """Remove an entry that this object has made, or a file in it. Anything else is refused."""
+        if name.partition("/")[0] not in self._own or ".." in name:
+            raise PermissionError(f"{name} was not made by this job")
+        self._files.delete(self._child(name), True)
+        self._own.discard(name)
 
     def _child(self, name: str):
         return self._jvm.org.apache.hadoop.fs.Path(self._path, name)

@@ -1,7 +1,7 @@
 """Intermediate results that outlive any executor, in the folder named by ``spark.checkpoint.dir``."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,15 +43,15 @@ def write_out(table: DataFrame, purpose: str) -> DataFrame:
 
 
 @contextmanager
-def staged(table: DataFrame) -> Iterator[DataFrame]:
+def staged(table: DataFrame, partition_by: Sequence[str] = ()) -> Iterator[DataFrame]:
     """Like `write_out`, but only for the ``with`` block, so that an endless stream leaves nothing behind."""
     folder = OwnFolder(table.sparkSession, shared_root(table.sparkSession), "staged")
     try:
-        yield _written(table, folder.path)
+        yield _written(table, folder.path, partition_by)
     finally:
         folder.remove()
 
 
-def _written(table: DataFrame, folder: str) -> DataFrame:
-    table.write.parquet(f"{folder}/rows")
+def _written(table: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    table.write.partitionBy(*partition_by).parquet(f"{folder}/rows")
     return table.sparkSession.read.schema(table.schema).parquet(f"{folder}/rows")

@@ -1,27 +1,35 @@
 """A Parquet table that jobs can replace, extend or merge into without readers seeing half a change."""
 
 import json
+import math
 import uuid
 from collections.abc import Callable, Collection, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.functions.columns import same_keys
+from tallyhouse.operators.aggregates import last_per_group
+from tallyhouse.operators.filters import within_range_of
 from tallyhouse.sources.folders import Folder
-from tallyhouse.sources.scratch import staged
 
-IS_CHANGE = "_is_change"
+_WRITTEN_IN = "_written_in"
+
+# Once a table has this many files under half the target size, `tidy` joins them.
+_SMALL_FILES = 16
+_TARGET_BYTES = 128 * 2**20
+# How many of its versions `tidy` leaves readable, for those who are still reading.
+_KEPT_VERSIONS = 5
 
 
 class Batch(NamedTuple):
     """Identifies a change, so that a restarted job can tell that it has been applied."""
 
     source: str
-    mark: int
+    mark: int | str
 
 
 @dataclass(frozen=True)
@@ -29,39 +37,48 @@ class _Version:
     number: int = 0
     schema: dict = field(default_factory=dict)
     file_sizes: dict[str, int] = field(default_factory=dict)
-    marks: dict[str, int] = field(default_factory=dict)
+    marks: dict[str, int | str] = field(default_factory=dict)
+    upsert_keys: Sequence[str] = ()
 
 
 class StoredTable:
     """Parquet files under ``path/data``, and under ``path/versions`` the lists of current ones.
 
     A change writes new files first and the next list last, so a job that stops half way leaves
-    the previous version readable. Nothing is ever overwritten or deleted: DataFrames keep reading
-    the version they were made from. One job at a time may write.
+    the previous version readable. Nothing is overwritten, and only `tidy` deletes: DataFrames keep
+    reading the version they were made from. One job at a time may write.
     """
 
-    # A merge rewrites a table up to this size whole, which is quicker than searching it.
-    SMALL_BYTES = 16 * 2**20
-
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
-        self._versions = Folder(spark, f"{self.path}/versions")
+        self._versions, self._data = (Folder(spark, f"{self.path}/{name}") for name in ("versions", "data"))
+        self._own_versions: list[_Version] = []
+        self._own_files: dict[str, set[str]] = {}
 
     def version(self) -> int:
         """The number of changes made so far; 0 if nothing has been stored."""
         return self._current().number
 
-    def mark(self, source: str) -> int | None:
+    def has_version(self, version: int) -> bool:
+        """Whether this version can still be read."""
+        return self._versions.has(_list_name(version))
+
+    def mark(self, source: str) -> int | str | None:
         """The mark of the last batch applied from ``source``, if any."""
         return self._current().marks.get(source)
 
+    def has_applied(self, batch: Batch) -> bool:
+        """Whether this is the last batch applied from its source."""
+        return self.mark(batch.source) == batch.mark
+
     def read(self) -> DataFrame:
         """The current rows. Files that are not among its ``inputFiles()`` only serve earlier versions."""
         current = self._current()
         if current.number == 0:
             raise FileNotFoundError(f"no table has been stored at {self.path}")
-        return self._read(current, current.file_sizes)
+        rows = self._read(current, current.file_sizes)
+        return _latest(rows, current.upsert_keys).drop(_WRITTEN_IN) if current.upsert_keys else rows
 
     def rewritten_since(self, version: int) -> tuple[DataFrame, DataFrame]:
         """The rows of the files dropped and of the files added after ``version``.
@@ -69,18 +86,18 @@ class StoredTable:
         A row that was only carried over into a new file is on both sides.
         """
         current = self._current()
-        then = self._load(_list_name(version)).file_sizes.keys() if version else set()
-        now = current.file_sizes.keys()
+        then, now = self._load(_list_name(version)).file_sizes.keys(), current.file_sizes.keys()
         return self._read(current, then - now), self._read(current, now - then)
 
     def replace(self, rows: DataFrame, *batches: Batch) -> None:
         """Make ``rows`` the whole content of the table, and note any ``batches`` as applied."""
         current = self._current()
-        self._commit(current, rows, current.file_sizes, batches)
+        self._commit(replace(current, upsert_keys=()), rows, current.file_sizes, batches)
 
-    def append(self, rows: DataFrame) -> None:
-        """Add ``rows`` to the table."""
-        self._commit(self._current(), rows)
+    def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
+        """Add ``rows`` to the table, unless ``batch`` was applied before."""
+        if not (batch and self.has_applied(batch)):
+            self._commit(self._current(), rows, (), [batch] if batch else [])
 
     def merge(
         self,
@@ -89,65 +106,77 @@ class StoredTable:
         combine: Callable[[DataFrame], DataFrame],
         batch: Batch | None = None,
         *,
-        only_where: Column | None = None,
+        among: Column | None = None,
         cluster_by: Sequence[str] = (),
     ) -> None:
         """Rewrite the files that hold any key of ``changes``, unless ``batch`` was applied before.
 
-        ``combine`` gets their rows together with the changes, told apart by `IS_CHANGE`, and returns
-        the rows to store. Its input is partitioned by key range, so grouping by ``keys`` costs no
-        further shuffle, and later changes to recent keys leave the files of old keys alone. Since one
-        task takes all rows of a key, reduce ``changes`` per key beforehand.
+        ``combine`` gets their rows together with the changes, and returns the rows to store. Its input
+        is partitioned by key range, so grouping by ``keys`` costs no further shuffle, and later changes
+        to recent keys neither read nor rewrite the files of old keys. ``changes`` is read several times
+        and one task takes all rows of a key, so reduce it per key and stage it beforehand.
 
         Args:
-            only_where: Which rows of its key a change affects, as a condition on ``stored`` and ``change``.
-            cluster_by: Cut the files by these columns instead, if they keep the affected rows closer
-                together than the keys do.
+            among: A filter of literals for the stored rows that can be affected, in place of the range
+                of the first key.
+            cluster_by: Cut the files by these columns instead, to suit ``among``.
         """
-        current = self._current()
-        if batch and current.marks.get(batch.source) == batch.mark:
+        if batch and self.has_applied(batch):
             return
-        with staged(changes) as arrived:
-            touched = self._files_affected(current, arrived, keys, only_where)
-            rows = arrived.withColumn(IS_CHANGE, F.lit(True))
-            if touched:
-                rows = rows.unionByName(self._read(current, touched).withColumn(IS_CHANGE, F.lit(False)))
-            combined = combine(rows.repartitionByRange(*keys)).drop(IS_CHANGE)
-            if cluster_by:
-                combined = combined.repartitionByRange(*cluster_by, *keys)
-            self._commit(current, combined, touched, [batch] if batch else [])
+        current, touched = self._current(), set()
+        if current.file_sizes:
+            nearby = within_range_of(changes, keys[0]) if among is None else among
+            stored = self._read(current, current.file_sizes).where(nearby).select(*keys, "_metadata.file_name")
+            hits = stored.alias("stored").join(changes.alias("change"), same_keys("stored", "change", keys), "semi")
+            names = {row.file_name for row in hits.select("file_name").distinct().collect()}
+            touched = {file for file in current.file_sizes if file.rpartition("/")[2] in names}
+        rows = changes.unionByName(self._read(current, touched)) if touched else changes
+        combined = combine(rows.repartitionByRange(*keys))
+        if cluster_by:
+            combined = combined.repartitionByRange(*cluster_by, *keys)
+        self._commit(current, combined, touched, [batch] if batch else [])
 
     def upsert(self, changes: DataFrame, keys: Sequence[str]) -> None:
-        """Insert each row of ``changes``, in place of the stored row with the same keys if there is one."""
+        """Append rows that take the place of those with their keys, for changes scattered over all keys.
 
-        def keep_newer(rows: DataFrame) -> DataFrame:
-            age = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc(IS_CHANGE)))
-            return rows.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
-
-        self.merge(changes, keys, keep_newer)
-
-    def _files_affected(
-        self, current: _Version, changes: DataFrame, keys: Sequence[str], only_where: Column | None
-    ) -> set[str]:
-        if sum(current.file_sizes.values()) <= self.SMALL_BYTES:
-            return set(current.file_sizes)
-        affects = [same_keys("stored", "change", keys), *([] if only_where is None else [only_where])]
-        stored = self._read(current, current.file_sizes).select("*", "_metadata.file_name")
-        hits = stored.alias("stored").join(changes.alias("change"), affects, "semi")
-        names = {row.file_name for row in hits.select("file_name").distinct().collect()}
-        return {file for file in current.file_sizes if file.rpartition("/")[2] in names}
+        Readers get the latest row of each key. The table is rewritten only when it has doubled since it
+        last was, so on average a change costs in proportion to its own size.
+        """
+        current = replace(self._current(), upsert_keys=list(keys))
+        rows, sizes = changes.withColumn(_WRITTEN_IN, F.lit(current.number + 1)), current.file_sizes
+        oldest = min(sizes, default="").partition("/")[0]
+        if sum(sizes.values()) > 2 * sum(size for file, size in sizes.items() if file.startswith(oldest)):
+            self._commit(current, _latest(rows.unionByName(self._read(current, sizes)), keys), sizes)
+        else:
+            self._commit(current, rows)
+
+    def tidy(self) -> None:
+        """Join small files, and delete the files and old versions that this very object wrote and has superseded."""
+        current = self._current()
+        small = {file: size for file, size in current.file_sizes.items() if size < _TARGET_BYTES // 2}
+        if len(small) >= _SMALL_FILES:
+            files = math.ceil(sum(small.values()) / _TARGET_BYTES)
+            self._commit(current, self._read(current, small).coalesce(files), small)
+
+        while len(self._own_versions) > _KEPT_VERSIONS:
+            self._versions.remove_own(_list_name(self._own_versions.pop(0).number))
+        needed = {file for version in self._own_versions for file in version.file_sizes}
+        for folder, files in self._own_files.items():
+            for name in files - needed if files & needed else [folder]:
+                self._data.remove_own(name)
+        self._own_files = {folder: files & needed for folder, files in self._own_files.items() if files & needed}
 
     def _commit(
         self, current: _Version, rows: DataFrame, dropped: Collection[str] = (), batches: Sequence[Batch] = ()
     ) -> None:
         number = current.number + 1
         folder = f"{number:08d}-{uuid.uuid4().hex}"
-        rows.write.parquet(self._data_path(folder))
-        written = Folder(self.spark, self._data_path(folder)).sizes("*.parquet")
-        files = {file: size for file, size in current.file_sizes.items() if file not in dropped}
-        files |= {f"{folder}/{name}": size for name, size in written.items()}
-        version = _Version(number, rows.schema.jsonValue(), files, current.marks | dict(batches))
+        written = self._data.write_parquet(folder, rows)
+        files = {file: size for file, size in current.file_sizes.items() if file not in dropped} | written
+        version = _Version(number, rows.schema.jsonValue(), files, current.marks | dict(batches), current.upsert_keys)
         self._versions.publish_text(_list_name(number), json.dumps(asdict(version)), draft_name=f"_{folder}")
+        self._own_versions.append(version)
+        self._own_files[folder] = set(written)
 
     def _current(self) -> _Version:
         name = self._versions.last("*.json")
@@ -158,10 +187,11 @@ class StoredTable:
 
     def _read(self, version: _Version, files: Collection[str]) -> DataFrame:
         reader = self.spark.read.schema(StructType.fromJson(version.schema))
-        return reader.parquet(*map(self._data_path, sorted(files)))
+        return reader.parquet(*(f"{self.path}/data/{file}" for file in sorted(files)))
+
 
-    def _data_path(self, name: str) -> str:
-        return f"{self.path}/data/{name}"
+def _latest(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return last_per_group(rows, keys, [_WRITTEN_IN])
 
 
 def _list_name(version: int) -> str:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.measures import ratio
+from tallyhouse.operators.filters import within_range_of
 from tallyhouse.plans.flights.model import status_counts, with_names, with_status
 from tallyhouse.sources.scratch import staged
 from tallyhouse.sources.stored_table import Batch, StoredTable
@@ -20,8 +21,7 @@ def land_flights(reports: DataFrame, path: str) -> StreamJob:
     table = StoredTable(reports.sparkSession, path)
 
     def unseen(flights: DataFrame) -> DataFrame:
-        day = F.col("flight_date")
-        nearby = table.read().where(day.between(*flights.agg(F.min(day), F.max(day)).first()) | day.isNull())
+        nearby = table.read().where(within_range_of(flights, "flight_date"))
         # Asking which stored flights are in the batch lets Spark broadcast a small batch.
         seen = nearby.join(flights, "flight_id", "semi")
         return flights.join(seen, "flight_id", "anti")
@@ -32,7 +32,7 @@ def land_flights(reports: DataFrame, path: str) -> StreamJob:
             table.append(new.sortWithinPartitions("flight_date"))
 
     columns = ["flight_id", "flight_date", "airline", "origin_airport", "departure_delay", "status"]
-    return StreamJob(table.spark, [merging(with_status(reports).select(columns), table, land)], table.read)
+    return StreamJob(table.spark, merging(with_status(reports).select(columns), table, land), table.read)
 
 
 def track_daily_status(reports: DataFrame, codes: DataFrame, path: str) -> StreamJob:
@@ -45,4 +45,4 @@ def track_daily_status(reports: DataFrame, codes: DataFrame, path: str) -> Strea
         .withColumn("pct_delayed", ratio(F.col("delayed"), F.col("total")))
     )
     table = StoredTable(reports.sparkSession, path)
-    return StreamJob(table.spark, [replacing(counts, table)], table.read)
+    return StreamJob(table.spark, replacing(counts, table), table.read)

@@ -33,12 +33,12 @@ class StreamJob:
     """
 
     spark: SparkSession
-    writers: Sequence[DataStreamWriter]
+    writer: DataStreamWriter
     read: Callable[[], DataFrame]
     large_state: bool = False
 
-    def start(self, every: str | None = None, partitions: int | None = None) -> list[StreamingQuery]:
-        """Start the job's queries.
+    def start(self, every: str | None = None, partitions: int | None = None) -> StreamingQuery:
+        """Start the job's query.
 
         Args:
             every: Look for new files at this interval, such as ``1 minute``. By default the job
@@ -52,17 +52,15 @@ class StreamJob:
             **({"spark.sql.shuffle.partitions": str(partitions)} if partitions else {}),
         }
         with _settings(self.spark, settings):
-            return [writer.trigger(**trigger).start() for writer in self.writers]
+            return self.writer.trigger(**trigger).start()
 
     def run(self, every: str | None = None, partitions: int | None = None) -> DataFrame:
-        """`start`, wait until the job ends or any part of it fails, and return the stored result."""
-        queries = self.start(every, partitions)
+        """`start`, wait until the job ends or fails, and return the stored result."""
+        query = self.start(every, partitions)
         try:
-            while not all([query.awaitTermination(1) for query in queries]):
-                continue
+            query.awaitTermination()
         finally:
-            for query in queries:
-                query.stop()
+            query.stop()
         return self.read()
 
 
@@ -72,14 +70,9 @@ def read_feed(spark: SparkSession, path: str, table: str, files_per_batch: int =
     return reader.parquet(path)
 
 
-def appending(rows: DataFrame, path: str) -> DataStreamWriter:
-    """Append to a Parquet folder. Spark's log of the folder hides the files of unfinished batches."""
-    return rows.writeStream.format("parquet").options(path=path, checkpointLocation=f"{path}/_progress")
-
-
 def replacing(aggregate: DataFrame, table: StoredTable) -> DataStreamWriter:
     """Store all of a streaming aggregate after each batch. For aggregates with a bounded number of groups."""
-    return _into(aggregate, table, "complete").foreachBatch(lambda groups, _: table.replace(groups))
+    return _into(aggregate, table, "complete", lambda groups, _: table.replace(groups))
 
 
 def upserting(aggregate: DataFrame, table: StoredTable, keys: Sequence[str]) -> DataStreamWriter:
@@ -88,17 +81,25 @@ def upserting(aggregate: DataFrame, table: StoredTable, keys: Sequence[str]) ->
     A replayed batch is not skipped: Spark needs it to run to rebuild its state, and writing the
     same groups again changes nothing.
     """
-    return _into(aggregate, table, "update").foreachBatch(lambda groups, _: table.upsert(groups, keys))
+    return _into(aggregate, table, "update", lambda groups, _: table.upsert(groups, keys))
 
 
 def merging(rows: DataFrame, table: StoredTable, merge: Callable[[DataFrame, Batch], None]) -> DataStreamWriter:
     """Call ``merge`` with each batch of a stateless stream and the identity that lets it skip a replay."""
-    return _into(rows, table, "append").foreachBatch(lambda arrived, number: merge(arrived, Batch("stream", number)))
+    return _into(rows, table, "append", merge)
 
 
-def _into(rows: DataFrame, table: StoredTable, mode: str) -> DataStreamWriter:
+def _into(
+    rows: DataFrame, table: StoredTable, mode: str, store: Callable[[DataFrame, Batch], None]
+) -> DataStreamWriter:
     """The stream's progress is kept inside the table's folder, so that the two are only reset together."""
-    return rows.writeStream.outputMode(mode).option("checkpointLocation", f"{table.path}/_progress")
+
+    def store_and_tidy(arrived: DataFrame, number: int) -> None:
+        store(arrived, Batch("stream", number))
+        table.tidy()
+
+    writer = rows.writeStream.outputMode(mode).option("checkpointLocation", f"{table.path}/_progress")
+    return writer.foreachBatch(store_and_tidy)
 
 
 @contextmanager

@@ -7,6 +7,7 @@ from pyspark.sql.types import DecimalType
 from tallyhouse.operators.crossovers import Averages
 from tallyhouse.operators.ordering import top_k_per_group
 from tallyhouse.plans.prices.signals import SERIES_ORDER, closing_prices
+from tallyhouse.sources.scratch import staged
 from tallyhouse.sources.stored_table import Batch, StoredTable
 from tallyhouse.streaming.jobs import StreamJob, merging
 
@@ -29,11 +30,11 @@ def track_signals(ticks: DataFrame, path: str, averages: Averages | None = None)
         newest = top_k_per_group(prices, averages.slow, [_SERIES], [F.desc(name) for name in SERIES_ORDER])
         recent = newest.select(_SERIES, F.array(F.struct(*SERIES_ORDER)).alias("recent"))
         counts = prices.groupBy(_SERIES).agg(F.count("*").alias("points"))
-        arrived = combine(counts.unionByName(recent, allowMissingColumns=True))
-        table.merge(arrived, [_SERIES], combine, batch)
+        with staged(combine(counts.unionByName(recent, allowMissingColumns=True))) as arrived:
+            table.merge(arrived, [_SERIES], combine, batch)
 
     writer = merging(closing_prices(ticks), table, merge)
-    return StreamJob(table.spark, [writer], lambda: table.read().drop("recent"))
+    return StreamJob(table.spark, writer, lambda: table.read().drop("recent"))
 
 
 def _signals(parts: DataFrame, averages: Averages) -> DataFrame:

@@ -7,10 +7,11 @@ from tallyhouse.functions.measures import total
 from tallyhouse.operators.aggregates import decimals_to_floats
 from tallyhouse.operators.joins import lookup
 from tallyhouse.plans.retail.model import with_amounts, with_periods
-from tallyhouse.plans.web_orders.items import flat_items, malformed_orders
+from tallyhouse.plans.web_orders.items import decode_orders, flat_items, malformed_orders
 from tallyhouse.plans.web_orders.promotions import with_promo_ids
-from tallyhouse.sources.stored_table import StoredTable
-from tallyhouse.streaming.jobs import StreamJob, appending, replacing
+from tallyhouse.sources.scratch import staged
+from tallyhouse.sources.stored_table import Batch, StoredTable
+from tallyhouse.streaming.jobs import StreamJob, merging, replacing
 
 
 def track_weekly_revenue(sales: DataFrame, products: DataFrame, stores: DataFrame, path: str) -> StreamJob:
@@ -22,17 +23,21 @@ def track_weekly_revenue(sales: DataFrame, products: DataFrame, stores: DataFram
         .agg(F.count("*").alias("orders"), total("revenue").alias("revenue"), total("profit").alias("profit"))
     )
     table = StoredTable(sales.sparkSession, path)
-    return StreamJob(table.spark, [replacing(decimals_to_floats(weeks), table)], table.read)
+    return StreamJob(table.spark, replacing(decimals_to_floats(weeks), table), table.read)
 
 
 def land_order_items(orders: DataFrame, promotions: DataFrame, path: str) -> StreamJob:
     """Append items with their promotions to ``path/items``, and malformed orders to ``path/quarantine``.
 
-    There is no state. Each folder has its own query, which makes each exactly-once on its own.
+    There is no state. A batch is parsed once for both tables, and each table skips a replay by itself.
     """
-    spark, items_path = orders.sparkSession, f"{path}/items"
-    items = flat_items(with_promo_ids(orders, promotions)).select(
-        "order_id", "order_date", "product_name", "quantity", "sales", "promo_ids"
-    )
-    writers = [appending(items, items_path), appending(malformed_orders(orders), f"{path}/quarantine")]
-    return StreamJob(spark, writers, lambda: spark.read.schema(items.schema).parquet(items_path))
+    items, quarantine = (StoredTable(orders.sparkSession, f"{path}/{name}") for name in ("items", "quarantine"))
+    columns = ["order_id", "order_date", "product_name", "quantity", "sales", "promo_ids"]
+
+    def land(arrived: DataFrame, batch: Batch) -> None:
+        with staged(decode_orders(arrived)) as decoded:
+            items.append(flat_items(with_promo_ids(decoded, promotions)).select(columns), batch)
+            quarantine.append(malformed_orders(decoded), batch)
+        quarantine.tidy()
+
+    return StreamJob(items.spark, merging(orders, items, land), items.read)

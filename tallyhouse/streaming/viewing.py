@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.streaks import merge_streaks
 from tallyhouse.plans.viewing.streaks import active_days
 from tallyhouse.plans.viewing.viewers import progress
+from tallyhouse.sources.scratch import staged
 from tallyhouse.sources.stored_table import Batch, StoredTable
 from tallyhouse.streaming.jobs import StreamJob, merging, upserting
 
@@ -14,14 +15,14 @@ def track_progress(viewings: DataFrame, path: str) -> StreamJob:
     """Keep each user's counts and first and last finished film. The state is one row per user."""
     table = StoredTable(viewings.sparkSession, path)
     writer = upserting(progress(viewings), table, ["user_id"])
-    return StreamJob(table.spark, [writer], table.read, large_state=True)
+    return StreamJob(table.spark, writer, table.read, large_state=True)
 
 
 def track_streaks(viewings: DataFrame, path: str) -> StreamJob:
     """Keep each user's runs of active days; a late day that fills a gap joins the runs on both sides.
 
     The stored runs say exactly which days were active, so they are the only state. They are filed by
-    their last day, so a batch rewrites the recent runs and leaves the history alone.
+    their last day, so a batch reads and rewrites the recent runs and leaves the history alone.
     """
     table, keys = StoredTable(viewings.sparkSession, path), ["user_id"]
 
@@ -31,7 +32,9 @@ def track_streaks(viewings: DataFrame, path: str) -> StreamJob:
     def merge(arrived: DataFrame, batch: Batch) -> None:
         day = F.col("view_date")
         single_days = active_days(arrived).withColumns({"start_date": day, "end_date": day})
-        in_reach = F.datediff("change.start_date", "stored.end_date") <= 1
-        table.merge(combine(single_days), keys, combine, batch, only_where=in_reach, cluster_by=["end_date"])
+        with staged(combine(single_days)) as runs:
+            earliest = F.lit(runs.agg(F.min("start_date")).first()[0]).cast("date")
+            in_reach = F.col("end_date") >= F.date_sub(earliest, 1)
+            table.merge(runs, keys, combine, batch, among=in_reach, cluster_by=["end_date"])
 
-    return StreamJob(table.spark, [merging(viewings.select("user_id", "view_date"), table, merge)], table.read)
+    return StreamJob(table.spark, merging(viewings.select("user_id", "view_date"), table, merge), table.read)

@@ -6,13 +6,18 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tallyhouse.session import build_session
-from tallyhouse.sources.stored_table import StoredTable
 from tests import made_up_tables
 from tests.helpers import settings
 
 SESSION_SETTINGS = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "2g"}
 
 
+def _tables(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], scale))
+
+
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
     session = build_session("local[*]", SESSION_SETTINGS)
@@ -22,12 +27,12 @@ def spark() -> SparkSession:
 
 @pytest.fixture(scope="session")
 def data_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return _tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def small_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return _tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
@@ -41,9 +46,8 @@ def empty_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) ->
 
 
 @pytest.fixture
-def as_if_large(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
-    """Make small tables take the paths of large ones: many partitions, no broadcasts and partial rewrites."""
-    monkeypatch.setattr(StoredTable, "SMALL_BYTES", 0)
+def as_if_large(spark: SparkSession) -> Iterator[None]:
+    """Make small tables take the paths of large ones: many partitions and no broadcasts."""
     changes = {
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.autoBroadcastJoinThreshold": -1,

@@ -2,6 +2,7 @@ from datetime import date
 from decimal import Decimal
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import Row
 from pyspark.sql import functions as F
 
@@ -9,7 +10,7 @@ from tallyhouse.functions.dates import month_start, parse_us_date, week_start
 from tallyhouse.functions.json_arrays import decode_array
 from tallyhouse.functions.labels import compact_label, count_label, percent_label
 from tallyhouse.functions.measures import direction, mean, relative_change, total
-from tallyhouse.functions.money import parse_money, round_to_cents
+from tallyhouse.functions.money import round_to_cents, with_money
 from tests.helpers import frame, rows, settings
 
 
@@ -49,15 +50,19 @@ def test_weeks_start_on_sunday(check):
     check(month_start, "date", {sunday: saturday, None: None})
 
 
-def test_money_is_a_plain_decimal_without_dollars_and_spaces(check):
+def test_money_is_a_plain_decimal_without_dollars_and_spaces(spark, check):
     readable = {"$12.45 ": Decimal("12.45"), "$ 1 000": Decimal(1000), "-$0.125": Decimal("-0.125")}
     unreadable = [None, "", "$", "ask staff", "$4,20 ", "1e3", "5.", ".5", "+5", "5\n"]
-    check(parse_money, "string", readable | dict.fromkeys(unreadable))
+    cases = readable | dict.fromkeys(unreadable)
+    prices = frame(spark, "text string, amount string", [(text, text) for text in cases])
+    assert dict(with_money(prices, ["amount"]).collect()) == cases
 
 
 def test_cents_round_half_up(check):
     cases = {1.005: Decimal("1.01"), -0.125: Decimal("-0.13"), float("inf"): None, float("nan"): None}
-    check(round_to_cents, "double", cases)
+    check(round_to_cents, "double", cases | {1e25: Decimal(10**25)})
+    with pytest.raises(SparkRuntimeException, match="the price 1.0E30 is too large"):
+        check(round_to_cents, "double", {1e30: None})
 
 
 def test_compact_labels(check):
@@ -92,6 +97,21 @@ def test_json_arrays_are_decoded_strictly(check):
     check(lambda text: decode_array(text, "struct<n: bigint>"), "string", readable | dict.fromkeys(malformed))
 
 
+def test_json_text_cannot_reach_beyond_its_array(check):
+    # Corrupt text, made up for the test.
+    tails = [',"x":1', ',"x":[]', ',"":[]', ',"elements":[{}]', ',"closed":true} junk', "}} junk", '},"x":{"":[]', ",[]"]
+    check(lambda text: decode_array(text, "struct<n: bigint>"), "string", {f'[{{"n": 1}}]{tail}': None for tail in tails})
+
+
+def test_json_strings_must_be_strings(check):
+    names = {'["a\\n", "17", "", null]': ["a\n", "17", "", None]}
+    others = ["[1]", '["a", {"a": 2}]', '[["x"]]', "[true]", '["Wifi"],"x":1']
+    check(lambda text: decode_array(text, "string"), "string", names | dict.fromkeys(others))
+    nested = {'[{"p": {"name": "a"}}, {"p": {"name": null}}, {}]': [(("a",),), ((None,),), (None,)]}
+    others = ['[{"p": {"name": 17}}]', '[{"p": {"name": {"k": 1}}}]', '[{"p": "a"}]']
+    check(lambda text: decode_array(text, "struct<p: struct<name: string>>"), "string", nested | dict.fromkeys(others))
+
+
 def test_the_total_of_nothing_is_zero_but_its_mean_is_null(spark):
     values = frame(spark, "key string, value int", [("a", None), ("b", 1), ("b", 2), ("b", None)])
     assert rows(values.groupBy("key").agg(total("value"), mean("value"))) == [("a", 0, None), ("b", 3, 1.5)]

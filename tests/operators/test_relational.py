@@ -10,7 +10,7 @@ from tallyhouse.operators.aggregates import count_values, first_per_group, gathe
 from tallyhouse.operators.filters import cross_filter, keep_chosen, keep_extremes, keep_latest_month
 from tallyhouse.operators.intervals import join_intervals, list_intervals
 from tallyhouse.operators.joins import lookup, require_unique
-from tallyhouse.operators.nested import explode_json, malformed_json, unnest
+from tallyhouse.operators.nested import decode_json, element_rows, malformed_rows, unnest
 from tests.helpers import assert_same_rows, day, frame, rows
 
 
@@ -49,7 +49,8 @@ def test_extremes_keep_ties(spark, prices, expected):
 def test_months_count_back_from_the_latest_present(spark):
     january, march = day(1), day(60)
     months = frame(spark, "month date", [(january,), (march,), (None,)])
-    assert [rows(keep_latest_month(months, "month", back)) for back in range(3)] == [[(march,)], [], [(january,)]]
+    kept = [rows(keep_latest_month(months, "month", back)) for back in range(3)]
+    assert kept == [[(march, 0)], [], [(january, 2)]]
 
 
 def test_lookup_keeps_unmatched_facts_and_renames_clashes(spark):
@@ -118,11 +119,12 @@ def test_shares(spark):
 def test_json_rows_and_malformed_rows_account_for_every_input(spark):
     # The last text is cut off, made up for the test.
     texts = frame(spark, "id int, json string", [(1, "[7, 7, null]"), (2, "[]"), (3, None), (4, "[7,")])
-    assert rows(explode_json(texts, "json", "int")) == [(1, None), (1, 7), (1, 7), (2, None), (3, None)]
-    assert rows(malformed_json(texts, "json", "int")) == [(4, "[7,")]
-    assert explode_json(texts.where("id < 4"), "json", "int", strict=True).count() == 5
+    decoded = decode_json(texts, "json", "int")
+    assert rows(element_rows(decoded, "json")) == [(1, None), (1, 7), (1, 7), (2, None), (3, None)]
+    assert rows(malformed_rows(decoded, "json")) == [(4, "[7,")]
+    assert element_rows(decoded.where("id < 4"), "json", strict=True).count() == 5
     with pytest.raises(SparkRuntimeException, match="malformed JSON in json"):
-        explode_json(texts, "json", "int", strict=True).count()
+        element_rows(decoded, "json", strict=True).count()
 
 
 def test_fields_take_the_place_of_their_struct(spark):

@@ -6,7 +6,7 @@ from tallyhouse.plans.retail import corrections
 from tallyhouse.sources import schemas
 from tallyhouse.sources.folders import Folder
 from tallyhouse.sources.stored_table import StoredTable
-from tests.helpers import frame, rows
+from tests.helpers import frame, rows, rows_read
 
 CUT = date(2025, 8, 1)
 JANUARY, FEBRUARY = date(2025, 1, 1), date(2025, 2, 1)
@@ -36,8 +36,7 @@ def maintain(spark, tmp_path):
 
 @pytest.mark.usefixtures("as_if_large")
 def test_loads_may_be_merged_backwards_and_twice(spark, tmp_path):
-    batches = [load for _, load in corrections.load_batches(frame(spark, schemas.STORE_SALES, LOADS), CUT)]
-    assert [load.count() for load in batches] == [2, 3, 2]
+    batches = [frame(spark, schemas.STORE_SALES, load) for load in (LOADS[:2], LOADS[2:5], LOADS[5:])]
     sales = StoredTable(spark, str(tmp_path))
     for load in [*reversed(batches), batches[1]]:
         corrections.merge_sales(sales, load)
@@ -50,6 +49,24 @@ def test_a_month_that_has_grown_is_merged_again_and_nothing_else(spark, tmp_path
     assert [StoredTable(spark, f"{tmp_path}/{name}").version() for name in ("sales", "summary")] == [4, 4]
 
 
+def test_different_loads_of_equal_size_both_land_and_a_replay_changes_nothing(spark, tmp_path, maintain):
+    next_night = datetime(2025, 8, 2)
+    first = [(1, JANUARY, 1, 1, 1, AUGUST), (2, JANUARY, 1, 1, 1, AUGUST)]
+    second = [(1, JANUARY, 1, 1, 2, next_night), (3, JANUARY, None, 1, 1, next_night)]
+    null_moved = [second[0], (3, JANUARY, 1, None, 1, next_night)]
+    assert rows(maintain(first)) == [(1, JANUARY, 2, 20)]
+    assert rows(maintain(second)) == rows(maintain(second)) == [(None, JANUARY, 1, 10), (1, JANUARY, 2, 30)]
+    assert StoredTable(spark, f"{tmp_path}/sales").version() == 2
+    assert rows(maintain(null_moved)) == [(1, JANUARY, 3, 30)]
+
+
+def test_the_loads_are_read_twice_however_many_batches_they_hold(spark, tmp_path):
+    copies = [(month, JANUARY, 1, 1, 1, datetime(2025, month, 1)) for month in range(7, 13)] * 1000
+    frame(spark, schemas.STORE_SALES, copies).write.parquet(f"{tmp_path}/loads")
+    loads = spark.read.parquet(f"{tmp_path}/loads")
+    assert rows_read(spark, lambda: corrections.maintain_sales(loads, str(tmp_path), CUT)) // len(copies) == 2
+
+
 def test_a_new_price_reaches_the_months_that_no_load_touches(maintain):
     maintain(LOADS[:5], price="$7")
     assert rows(maintain(LOADS)) == SUMMARY

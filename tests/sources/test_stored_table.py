@@ -1,13 +1,17 @@
 from pathlib import Path
 from unittest.mock import Mock
+from urllib.parse import unquote
 
 import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.aggregates import first_per_group
 from tallyhouse.sources import scratch
+from tallyhouse.sources.folders import Folder
 from tallyhouse.sources.stored_table import Batch, StoredTable
-from tests.helpers import frame, rows
+from tallyhouse.sources.tables import load
+from tests.helpers import frame, rows, rows_read
 
 
 @pytest.fixture
@@ -41,11 +45,13 @@ def test_a_writer_that_was_overtaken_is_refused(spark, table):
     assert rows(table.read()) == [(0,)]
 
 
-def test_an_upsert_rewrites_only_the_files_with_its_keys(spark, table):
-    schema = "key int, value string"
-    table.upsert(frame(spark, schema, [(key, "old") for key in [None, *range(400)]]), ["key"])
+def test_a_merge_rewrites_only_the_files_with_its_keys(spark, table):
+    def merge(changes):
+        table.merge(frame(spark, "key int, value string", changes), ["key"], lambda both: first_per_group(both, ["key"], []))
+
+    merge([(key, "old") for key in [None, *range(400)]])
     before = set(table.read().inputFiles())
-    table.upsert(frame(spark, schema, [(None, "new"), (399, "new"), (400, "new")]), ["key"])
+    merge([(None, "new"), (399, "new"), (400, "new")])
 
     assert len(before) == 8
     assert len(before - set(table.read().inputFiles())) == 2
@@ -54,6 +60,42 @@ def test_an_upsert_rewrites_only_the_files_with_its_keys(spark, table):
     assert rows(dropped.exceptAll(added)) == [(None, "old"), (399, "old")]
 
 
+def test_a_small_merge_reads_only_the_files_around_its_keys(spark, table):
+    table.merge(spark.range(8000), ["id"], lambda both: both)
+    read = rows_read(spark, lambda: table.merge(spark.range(7999, 8001), ["id"], lambda both: both))
+    # Of the eight files, one is searched, sampled up to twice for the new key ranges, and rewritten.
+    assert 0 < read // 1000 <= 4
+
+
+def test_upserts_touch_the_stored_rows_only_once_the_table_has_doubled(spark, table):
+    def upsert(keys, value):
+        table.upsert(keys.coalesce(1).withColumn("value", F.lit(value)), ["id"])
+
+    upsert(spark.range(8000), 0)
+    first = set(table.read().inputFiles())
+    assert rows_read(spark, lambda: upsert(spark.range(0, 8000, 1000), 1)) == 8
+    assert first < set(table.read().inputFiles())
+    assert rows(load(spark, table.path).groupBy("value").count()) == [(0, 7992), (1, 8)]
+
+    upsert(spark.range(1, 9000), 2)
+    upsert(spark.range(1, 2), 3)
+    assert spark.read.parquet(*map(unquote, table.read().inputFiles())).count() == 9000
+    assert rows(table.read().groupBy("value").count()) == [(1, 1), (2, 8998), (3, 1)]
+
+
+def test_tidying_deletes_only_what_the_same_writer_has_superseded(spark, table):
+    StoredTable(spark, table.path).replace(spark.range(1, numPartitions=1))
+    of_another_run = table.read()
+    for number in range(8):
+        recent = table.read()
+        table.replace(spark.range(number, number + 1, numPartitions=1))
+        table.tidy()
+    assert (rows(of_another_run), rows(recent), rows(table.read())) == ([(0,)], [(6,)], [(7,)])
+    assert len(list(Path(table.path, "data").iterdir())) == 1 + 5
+    with pytest.raises(PermissionError):
+        Folder(spark, table.path).remove_own("data")
+
+
 def test_a_batch_is_applied_once(spark, table):
     for batch in [Batch("a", 0), Batch("a", 0), Batch("b", 0), Batch("a", 0), Batch("a", 1)]:
         table.merge(spark.range(1), ["id"], lambda merged: merged, batch)

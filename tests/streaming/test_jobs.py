@@ -14,12 +14,12 @@ from tallyhouse.plans.prices.signals import SERIES_ORDER, closing_prices
 from tallyhouse.plans.retail.model import Star
 from tallyhouse.plans.viewing.queries import streak_summary
 from tallyhouse.plans.viewing.sql import PROGRESS
-from tallyhouse.plans.web_orders.items import flat_items, malformed_orders
+from tallyhouse.plans.web_orders.items import decode_orders, flat_items, malformed_orders
 from tallyhouse.sources import schemas
-from tallyhouse.sources.tables import read_table
+from tallyhouse.sources.tables import load, read_table
 from tallyhouse.streaming import flights, prices, sales, viewing
 from tallyhouse.streaming.jobs import read_feed
-from tests.helpers import assert_matches_sql, assert_same_rows, day, frame, rows, settings
+from tests.helpers import arrow_table, assert_matches_sql, assert_same_rows, day, frame, rows, settings
 
 
 @pytest.fixture
@@ -59,6 +59,17 @@ def test_each_flight_lands_once(run, table):
     assert_same(run("flights", flights.land_flights), with_status(table("flights")).distinct())
 
 
+def test_fifty_small_batches_leave_few_files(spark, tmp_path):
+    (tmp_path / "feed").mkdir()
+    for number in range(50):
+        reports = [{"flight_id": flight, "flight_date": day(flight)} for flight in (number // 2, number)]
+        pq.write_table(arrow_table(schemas.FLIGHTS, reports), tmp_path / "feed" / f"{number}.parquet")
+    landed = flights.land_flights(read_feed(spark, f"{tmp_path}/feed", "flights", 1), f"{tmp_path}/out").run()
+    assert rows(landed.select("flight_id")) == [(flight,) for flight in range(50)]
+    assert len(landed.inputFiles()) < 16 and len(list(tmp_path.glob("out/data/*/*.parquet"))) <= 16 + 5
+    assert len(list(tmp_path.glob("out/versions/*.json"))) == 5
+
+
 def test_daily_status(run, table):
     counts = count_flights(table("flights"), table("flight_codes"), ["flight_date", "airline_name"])
     result = run("flights", flights.track_daily_status, table("flight_codes"))
@@ -77,10 +88,11 @@ def test_order_items_and_their_quarantine(spark, run, table, tmp_path):
     def running_on(day):
         return sorted(p.promo_id for p in promotions if day and p.start_date <= day <= p.end_date)
 
-    items = flat_items(table("sales_orders")).drop("fulfillment", "product_price").collect()
+    decoded = decode_orders(table("sales_orders"))
+    items = flat_items(decoded).drop("fulfillment", "product_price").collect()
     result = run("sales_orders", sales.land_order_items, table("promotions"))
     assert_same_rows(result.collect(), [(*item, running_on(item.order_date)) for item in items])
-    assert_same(spark.read.parquet(f"{tmp_path}/out/quarantine"), malformed_orders(table("sales_orders")))
+    assert_same(load(spark, f"{tmp_path}/out/quarantine"), malformed_orders(decoded))
 
 
 def test_late_days_join_streaks(spark, run, awkward_dir):
