@@ -11,7 +11,7 @@ from tallyhouse.sources.tables import Source, load
 # Ticks may repeat, so the price itself is the last resort for ordering them.
 SERIES_ORDER = ("ts", "event_id", "close")
 
-_TICK_COLUMNS = "ts timestamp_ntz, value double"
+_TICK_COLUMNS = "event_id bigint, ts timestamp_ntz, value double"
 
 
 def closing_prices(ticks: DataFrame) -> DataFrame:
@@ -19,17 +19,18 @@ def closing_prices(ticks: DataFrame) -> DataFrame:
     return ticks.where(F.col("ts").isNotNull()).withColumn("close", round_to_cents(F.col("value"))).drop("value")
 
 
-def averaged_series(spark: SparkSession, ticks: Source, averages: Averages) -> DataFrame:
-    """All ticks as one series, with both moving averages and ``golden_cross``.
+def price_series(spark: SparkSession, ticks: Source) -> DataFrame:
+    """The `closing_prices` of ticks with a date or time ``ts`` and a ``value``. Daily prices need no ``event_id``."""
+    return closing_prices(load(spark, ticks, _TICK_COLUMNS, optional=["event_id"]))
+
 
-    Ticks have a date or time ``ts`` and a ``value``. A series of daily prices needs no ``event_id``.
-    """
+def averaged_series(spark: SparkSession, ticks: Source, averages: Averages) -> DataFrame:
+    """The `price_series` with both moving averages and ``golden_cross``."""
 
     def calculate(rows: DataFrame, window: WindowSpec) -> DataFrame:
         return with_crossovers(rows, window, "close", averages)
 
-    prices = closing_prices(load(spark, ticks, _TICK_COLUMNS, keep_others=True))
-    series = prices.select([name for name in map(str.lower, prices.columns) if name in SERIES_ORDER])
+    series = price_series(spark, ticks)
     order = [name for name in SERIES_ORDER if name in series.columns]
     return over_long_series(series, calculate, averages.slow, order)
 

@@ -1,10 +1,10 @@
 """CSV files with a header, in the common dialect: UTF-8, commas, and quotes escaped by doubling."""
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, IntegerType, LongType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, IntegerType, LongType, StringType, StructField, StructType
 
 from tallyhouse.functions.columns import column
 from tallyhouse.sources.layout import conform, declared_fields, renamed
@@ -32,9 +32,10 @@ def read_csv(
     schema: str | None = None,
     *,
     keep_others: bool = False,
+    optional: Collection[str] = (),
     renames: Mapping[str | int, str] | None = None,
     null_token: str = "",
-    multiline: bool = True,
+    multiline: bool | None = None,
 ) -> DataFrame:
     """Read a CSV file or folder. Byte-order marks are skipped, and empty fields are null.
 
@@ -46,28 +47,34 @@ def read_csv(
             columns are read, and an extra pass detects whole numbers (as ``bigint``), decimals, ISO
             dates and timestamps.
         keep_others: Also read the columns that ``schema`` leaves out, detecting their types.
+        optional: Columns of ``schema`` that the files may lack.
         renames: New column names by header or by zero-based position, applied before ``schema``.
         null_token: Text that also stands for null.
-        multiline: Whether quoted fields may hold line breaks. Each file is then read by one
-            task, so turn this off for very large files that have none.
+        multiline: Whether quoted fields hold line breaks, in which case each file is read by one task
+            instead of many. By default, files with text columns are searched for them first, in parallel.
     """
-    detect = keep_others or not schema
     options = {
         **_DIALECT,
-        "multiLine": multiline,
         "nullValue": null_token,
         "emptyValue": null_token,
         "enforceSchema": False,
         "mode": "FAILFAST",
     }
-    found = spark.read.options(**options, **_DETECTED_TIMES, inferSchema=detect).csv(path).schema
+    found = spark.read.options(**options, multiLine=True).csv(path).schema
     names = renamed(found.names, renames or {})
     declared = declared_fields(schema)
 
+    if multiline is None:
+        has_text = any(name not in declared or declared[name].dataType == StringType() for name in map(str.lower, names))
+        multiline = has_text and not _has_one_row_per_line(spark, path)
+    options["multiLine"] = multiline
+    if keep_others or not schema:
+        found = spark.read.options(**options, **_DETECTED_TIMES, inferSchema=True).csv(path).schema
+
     stored = StructType()
     for name, field in zip(names, found, strict=True):
         stored.add(field.name, declared[name.lower()].dataType if name.lower() in declared else _widened(field))
-    return conform(spark.read.options(**options).csv(path, stored).toDF(*names), schema, keep_others)
+    return conform(spark.read.options(**options).csv(path, stored).toDF(*names), schema, keep_others, optional)
 
 
 def write_csv(table: DataFrame, path: str, null_token: str = "") -> None:
@@ -77,6 +84,13 @@ def write_csv(table: DataFrame, path: str, null_token: str = "") -> None:
     flat.write.options(**_DIALECT, **_WRITTEN_TIMES, nullValue=null_token).csv(path)
 
 
+def _has_one_row_per_line(spark: SparkSession, path: str) -> bool:
+    """A line that ends inside a field has an odd number of quotes. Line by line, Spark also skips blank rows."""
+    line = F.col("value")
+    quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
+    return spark.read.text(path).where((quotes % 2 == 1) | line.rlike(r"\A[\x00-\x20]+\z")).isEmpty()
+
+
 def _widened(field: StructField) -> DataType:
     """Whole numbers get one type, however small those seen so far happen to be."""
     return LongType() if field.dataType == IntegerType() else field.dataType

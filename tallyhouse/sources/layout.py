@@ -1,6 +1,6 @@
 """Fitting the columns of an input to those that a job declares."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructField, StructType
@@ -20,10 +20,12 @@ def declared_fields(schema: str | None) -> dict[str, StructField]:
     return {field.name.lower(): field for field in StructType.fromDDL(schema)} if schema else {}
 
 
-def conform(table: DataFrame, schema: str | None, keep_others: bool = False) -> DataFrame:
+def conform(
+    table: DataFrame, schema: str | None, keep_others: bool = False, optional: Collection[str] = ()
+) -> DataFrame:
     """The declared columns with their declared names and types, alone or in their places among the others."""
-    declared = declared_fields(schema)
     present = {name.lower() for name in table.columns}
+    declared = {name: field for name, field in declared_fields(schema).items() if name in present or name not in optional}
     if missing := [field.name for name, field in declared.items() if name not in present]:
         raise ValueError(f"the input lacks {missing}: its columns are {table.columns}")
 

@@ -1,6 +1,6 @@
 """Binding the inputs of a job."""
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,12 +19,12 @@ class Files:
     Attributes:
         path: Taken for CSV if it ends in ``.csv`` or ``.csv.gz``, or is a folder of such files.
         renames: The job's names for columns that are called otherwise, by name or position.
-        multiline: Turn off to let several tasks share a CSV file whose fields hold no line breaks.
+        multiline: Whether fields of CSV files hold line breaks. By default, `read_csv` finds out.
     """
 
     path: str
     renames: Mapping[str | int, str] = field(default_factory=dict)
-    multiline: bool = True
+    multiline: bool | None = None
 
 
 # An input of a job. Plain text is the path of `Files`.
@@ -42,20 +42,22 @@ def load(
     schema: str | None = None,
     *,
     keep_others: bool = False,
+    optional: Collection[str] = (),
     null_token: str = "",
 ) -> DataFrame:
     """Return the columns that ``schema`` declares, in its types, or all columns without one.
 
-    A missing column is an error. See `read_csv` for the options; ``null_token`` applies to CSV only.
+    A missing column is an error unless it is ``optional``. See `read_csv` for the other options;
+    ``null_token`` applies to CSV only.
     """
     if isinstance(source, DataFrame):
-        return conform(source, schema, keep_others)
+        return conform(source, schema, keep_others, optional)
 
     files = Files(source) if isinstance(source, str) else source
     if files.path.endswith((".csv", ".csv.gz")) or Folder(spark, files.path).has("*.{csv,csv.gz}"):
         options = {"renames": files.renames, "multiline": files.multiline, "null_token": null_token}
-        return read_csv(spark, files.path, schema, keep_others=keep_others, **options)
+        return read_csv(spark, files.path, schema, keep_others=keep_others, optional=optional, **options)
 
     stored = StoredTable(spark, files.path)
     table = stored.read() if stored.version() else spark.read.parquet(files.path)
-    return conform(table.toDF(*renamed(table.columns, files.renames)), schema, keep_others)
+    return conform(table.toDF(*renamed(table.columns, files.renames)), schema, keep_others, optional)

@@ -8,7 +8,7 @@ from py4j.protocol import Py4JJavaError
 from tallyhouse.sources.csv_files import read_csv, write_csv
 from tallyhouse.sources.stored_table import StoredTable
 from tallyhouse.sources.tables import Files, load
-from tests.helpers import frame, rows
+from tests.helpers import frame, rows, settings
 from tests.made_up_tables import NAMES
 
 
@@ -22,7 +22,7 @@ def csv_folder(tmp_path):
     return write
 
 
-@pytest.mark.parametrize("multiline", [True, False])
+@pytest.mark.parametrize("multiline", [True, False, None])
 def test_marks_line_endings_and_null_tokens(spark, csv_folder, multiline):
     folder = csv_folder("\ufeffid,a b\r\n1,NULL\r\nNULL,\r\n3,null", '\ufeffid,a b\n4,""\n', "id,a b\n")
     table = read_csv(spark, folder, null_token="NULL", multiline=multiline)
@@ -35,13 +35,22 @@ def test_types_are_detected(spark, csv_folder):
     assert [kind for _, kind in table.dtypes] == ["bigint", "double", "date", "string", "string"]
 
 
-@pytest.mark.parametrize("multiline", [True, False])
+@pytest.mark.parametrize("multiline", [True, False, None])
 def test_columns_are_renamed_by_position_and_chosen_by_name(spark, csv_folder, multiline):
     folder = csv_folder("id,skipped,DAY\n7,x,2025-03-07\n")
     table = read_csv(spark, folder, "day date, user_id int", renames={0: "user_id"}, multiline=multiline)
     assert table.first().asDict() == {"day": date(2025, 3, 7), "user_id": 7}
 
 
+@pytest.mark.parametrize(("last", "is_split"), [('"a, ""b"""', True), ('"two\nlines"', False)])
+def test_a_large_file_is_shared_by_several_tasks_unless_fields_span_lines(spark, csv_folder, last, is_split):
+    folder = csv_folder("id,note\n" + "1,plain\n" * 5000 + f"2,{last}\n")
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 4096}):
+        table = load(spark, folder, "id int, note string")
+        assert (table.rdd.getNumPartitions() > 1) == is_split
+        assert rows(table) == [(1, "plain")] * 5000 + [(2, last[1:-1].replace('""', '"'))]
+
+
 def test_awkward_text_survives_a_round_trip(spark, tmp_path):
     texts = [*NAMES, "ends in \\", '\\"', '"', "a\r\nb", "a\rb", "\ttab", " x ", '""', "long" * 50_000]
     texts += map("".join, itertools.product('",\\\n\r\0 a', repeat=3))
