@@ -17,7 +17,6 @@ Centres = list[list[float]]
 
 _GRID_CELLS = 4096
 _RESTARTS = 40
-_MAX_STEPS = 100
 # Refining stops once a step lowers the total squared distance by less than this fraction.
 _TOLERANCE = 1e-4
 
@@ -41,14 +40,17 @@ def fit_centres(points: DataFrame, columns: Sequence[str], weight: str, k: int,
     cells = _condense(points, columns, weight)
     if len(cells) == 0:
         return [[0.0] * len(columns)] * k
+    if not np.isfinite(cells).all():
+        raise ValueError("cannot learn centres from points that are not finite")
 
     random = np.random.default_rng(seed)
     trials = [_trial(cells[:, :-1], cells[:, -1], k, random) for _ in range(_RESTARTS)]
     _, centres = min(trials)
-    for _ in range(_MAX_STEPS):
+    # Every step lowers the cost, so centres can only come back through rounding.
+    tried, settled = [], False
+    while not settled and centres not in tried:
+        tried.append(centres)
         centres, settled = _refine(points, columns, weight, centres)
-        if settled:
-            break
     return sorted(centres)
 
 
@@ -82,13 +84,12 @@ def _trial(cells: np.ndarray, weights: np.ndarray, k: int, random: np.random.Gen
         pick = random.choice(len(cells), p=odds / odds.sum()) if odds.any() else 0
         centres = np.vstack([centres, cells[pick]])
         odds = weights * distances(centres).min(axis=1)
-    for _ in range(_MAX_STEPS):
+    cost = np.inf
+    while (lowered := float(weights @ distances(centres).min(axis=1))) < cost:
         members = np.eye(k)[distances(centres).argmin(axis=1)].T * weights
         sizes = members.sum(axis=1, keepdims=True)
-        previous, centres = centres, np.divide(members @ cells, sizes, out=centres.copy(), where=sizes > 0)
-        if np.array_equal(previous, centres):
-            break
-    return float(weights @ distances(centres).min(axis=1)), centres.tolist()
+        cost, centres = lowered, np.divide(members @ cells, sizes, out=centres.copy(), where=sizes > 0)
+    return cost, centres.tolist()
 
 
 def _refine(points: DataFrame, columns: Sequence[str], weight: str, centres: Centres) -> tuple[Centres, bool]:

@@ -13,16 +13,15 @@ from pyspark.sql.types import DateType, NumericType
 from tallyhouse.functions.columns import quoted
 from tallyhouse.functions.measures import ratio, total
 from tallyhouse.functions.sketches import QUARTILES, distinct_sketch, estimated_quartiles
-from tallyhouse.operators.windows import with_running_total
 from tallyhouse.sources.scratch import checkpoint
 
 # Buckets per unit of the natural logarithm, which gives each whole number up to about 2,000 its own.
 _BUCKET_DENSITY = 2048
-# The most values of one bucket that a single task is given to sort.
-_ONE_TASK_VALUES = 500_000
+# Into how many parts a further scan cuts a bucket, and so the most rows that a task sorts for it.
+_PARTS = 65_536
 
 
-def describe(table: DataFrame, one_task_values: int = _ONE_TASK_VALUES) -> DataFrame:
+def describe(table: DataFrame, parts: int = _PARTS) -> DataFrame:
     """One row per column, with exact statistics.
 
     Numbers get ``mean``, ``stddev``, ``min_value``, the quartiles and ``max_value``. Dates get the
@@ -30,15 +29,15 @@ def describe(table: DataFrame, one_task_values: int = _ONE_TASK_VALUES) -> DataF
     ``max_text``.
 
     The table is never sorted. A first scan, which runs at once, counts the values in narrow
-    buckets and so finds the bucket of each quartile. Where that holds several different values, a
-    second scan counts just those.
+    buckets and so finds the bucket of each quartile. While that holds several different values,
+    another scan cuts it into ``parts`` between its own least and greatest value.
     """
     value = F.col("value")
     bucket = F.rint(F.signum(value) * F.log1p(F.abs(value)) * _BUCKET_DENSITY)
     buckets = _cells(table).groupBy("index", bucket).agg(F.count("*").alias("cells"), *_bucket_statistics(value))
     summary = checkpoint(_combine_buckets(buckets, ["index"], F.sum("cells").alias("cells")))
 
-    exact = summary.join(_quartiles_within_buckets(table, summary, one_task_values), "index", "left")
+    exact = summary.join(_quartiles_within_buckets(table, summary, parts), "index", "left")
     dates = [field.name for field in table.schema if isinstance(field.dataType, DateType)]
     numbers = _by_column_name(table, exact).select(
         "column_name",
@@ -47,7 +46,7 @@ def describe(table: DataFrame, one_task_values: int = _ONE_TASK_VALUES) -> DataF
         "mean",
         F.when(~F.col("column_name").isin(dates), F.col("stddev")).alias("stddev"),
         "min_value",
-        *(F.coalesce(f"{name}_within", f"{name}.least").alias(name) for name in QUARTILES),
+        *(F.col(f"{name}_within").alias(name) for name in QUARTILES),
         "max_value",
         *(F.lit(None).cast("string").alias(name) for name in ("min_text", "max_text")),
     )
@@ -175,26 +174,31 @@ def _combine_buckets(buckets: DataFrame, keys: Sequence[str], *measures: Column)
     )
 
 
-def _quartiles_within_buckets(table: DataFrame, summary: DataFrame, one_task_values: int) -> DataFrame:
-    """By column ``index``, ``<quartile>_within`` for each quartile whose bucket holds different values."""
-    value, count, target = F.col("value"), F.col("count"), ["index", "quartile", "offset"]
-    undecided = (
-        summary.unpivot("index", list(QUARTILES), "quartile", "bucket")
-        .select("index", "quartile", "bucket.*")
-        .where(F.col("least") < F.col("greatest"))
+def _quartiles_within_buckets(table: DataFrame, summary: DataFrame, parts: int) -> DataFrame:
+    """By column ``index``, the value of each quartile as ``<quartile>_within``."""
+    targets = summary.unpivot("index", list(QUARTILES), "quartile", "bucket").select(
+        "index", "quartile", "bucket.least", "bucket.greatest", "bucket.offset"
     )
+    is_open = F.col("least") < F.col("greatest")
     # There are at most three rows per column to collect and to broadcast.
-    sizes = undecided.select("index", "rows").collect()
+    while columns := {row["index"] for row in targets.where(is_open).collect()}:
+        narrowed = _narrow(_cells(table, only=columns), targets.where(is_open), parts)
+        targets = checkpoint(targets.where(~is_open).unionByName(narrowed))
+    picks = [F.min(F.when(F.col("quartile") == name, F.col("least"))).alias(f"{name}_within") for name in QUARTILES]
+    return targets.groupBy("index").agg(*picks)
+
+
+def _narrow(cells: DataFrame, targets: DataFrame, parts: int) -> DataFrame:
+    """Replace each quartile's bucket by the part of it that holds the quartile. A shared bucket is counted once."""
+    value, least, greatest, rows = map(F.col, ("value", "least", "greatest", "rows"))
+    bucket = ["index", "least", "greatest"]
     counts = (
-        _cells(table, only={row["index"] for row in sizes})
-        .join(F.broadcast(undecided), "index")
-        .where(value.between(F.col("least"), F.col("greatest")))
-        .groupBy(*target, value)
-        .count()
+        cells.join(F.broadcast(targets.select(*bucket).distinct()), "index")
+        .where(value.between(least, greatest))
+        .groupBy(*bucket, F.floor((value - least) / (greatest - least) * parts))
+        .agg(F.count("*").alias("rows"), F.min(value).alias("low"), F.max(value).alias("high"))
+        .withColumn("rows_before", F.sum(rows).over(Window.partitionBy(*bucket).orderBy("low")) - rows)
     )
-    if all(row["rows"] <= one_task_values for row in sizes):
-        counts = counts.withColumn("through", F.sum(count).over(Window.partitionBy(*target).orderBy(value)))
-    else:
-        counts = with_running_total(counts, "count", "through", ["value"], target)
-    picks = [F.min(F.when(F.col("quartile") == name, value)).alias(f"{name}_within") for name in QUARTILES]
-    return counts.where(F.col("through") > F.col("offset")).groupBy("index").agg(*picks)
+    offset = F.col("offset") - F.col("rows_before")
+    found = counts.join(F.broadcast(targets), bucket).where(offset.between(0, rows - 1))
+    return found.select("index", "quartile", "low", "high", offset).toDF(*targets.columns)

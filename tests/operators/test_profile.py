@@ -33,14 +33,15 @@ def test_a_table_of_text_alone(spark):
 
 
 @pytest.mark.usefixtures("as_if_large")
-@pytest.mark.parametrize("one_task_values", [10**9, 0])
-def test_bucketed_quartiles_equal_sorting(spark, one_task_values):
+@pytest.mark.parametrize("parts", [65_536, 64])
+def test_bucketed_quartiles_equal_sorting(spark, parts):
     rng, size = random.Random(4), 30_011
     columns = {
         "ascending": [float(n) for n in range(size)],
         "long_tail": [rng.paretovariate(0.5) for _ in range(size)],
         "hot_value": [rng.choice([0.0, rng.gauss(), rng.gauss()]) for _ in range(size)],
         "one_bucket": [1e12 + rng.random() for _ in range(size)],
+        "large_ids": [1e15 + n for n in range(size)],
         "around_zero": [rng.choice([0.0, -0.0, 1e-9, -1e-9]) * rng.random() for _ in range(size)],
         "negative": [-rng.paretovariate(0.05) for _ in range(size)],
         "infinite": [rng.choice([-math.inf, math.inf, rng.random()]) for _ in range(size)],
@@ -51,7 +52,7 @@ def test_bucketed_quartiles_equal_sorting(spark, one_task_values):
         },
     }
     table = frame(spark, ", ".join(f"{name} double" for name in columns), list(zip(*columns.values())))
-    profile = describe(table, one_task_values).select("column_name", *QUARTILES).collect()
+    profile = describe(table, parts).select("column_name", *QUARTILES).collect()
     assert {name: found for name, *found in profile} == {n: quartiles_by_hand(v) for n, v in columns.items()}
 
 
