@@ -1,5 +1,6 @@
 """The command line: one command per job, which shows or writes the tables that the job delivers."""
 
+import inspect
 from argparse import Action, ArgumentParser, Namespace, RawTextHelpFormatter
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import replace
@@ -15,15 +16,19 @@ from tallyhouse.plans.flights.model import FlightFilter, stack_code_lists
 from tallyhouse.plans.flights.report import flight_report
 from tallyhouse.plans.listings.report import ListingReport
 from tallyhouse.plans.org_chart import chart
+from tallyhouse.plans.prices.report import TrendReport
 from tallyhouse.plans.prices.signals import find_golden_crosses
 from tallyhouse.plans.restaurant import report as restaurant
 from tallyhouse.plans.retail import checks, corrections, trends
+from tallyhouse.plans.retail.loading import load_star
 from tallyhouse.plans.retail.model import SalesFilter, Star
 from tallyhouse.plans.retail.report import retail_report
+from tallyhouse.plans.viewing.report import LEADERS, LONGEST, StreakReport
 from tallyhouse.plans.viewing.streaks import leaderboard
 from tallyhouse.plans.viewing.viewers import summarise_viewers
 from tallyhouse.plans.web_orders.items import flatten_orders
 from tallyhouse.plans.web_orders.promotions import tag_orders
+from tallyhouse.plans.web_orders.report import PromotionReport
 from tallyhouse.session import build_session
 from tallyhouse.sources import schemas
 from tallyhouse.sources.csv_files import write_csv
@@ -57,11 +62,12 @@ _OPTIONAL_INPUT = {
     "help": "Parquet files, CSV files or a stored table, and any columns to rename",
 }
 _INPUT = {**_OPTIONAL_INPUT, "required": True}
-_SPLIT_CSV_HELP = "let several tasks share a CSV file; no field may then hold a line break"
+_SPLIT_CSV_HELP = "promise that no CSV field holds a line break, which saves the search for one"
 _QUERY_HELP = "\n".join(f"{name}: {query.__doc__}" for name, query in QUERIES.items())
 _NAMES = {"nargs": "+", "metavar": "NAME"}
 _DAYS = {"nargs": "+", "type": int, "choices": range(1, 8), "metavar": "DAY", "help": "1 is Monday"}
 _DATE = {"required": True, "type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
+_AVERAGES = {"fast": {"type": int, "default": Averages.fast}, "slow": {"type": int, "default": Averages.slow}}
 
 # Each streaming job, with the table that its feed carries and the fixed tables that it looks up.
 _STREAMS = {
@@ -80,7 +86,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     for name, value in vars(args).items():
         if isinstance(value, Files):
-            setattr(args, name, replace(value, multiline=not args.split_csv))
+            setattr(args, name, replace(value, multiline=False if args.split_csv else None))
 
     try:
         tables = args.command(build_session(), args)
@@ -154,6 +160,12 @@ def _retail_report(spark: SparkSession, args: Namespace) -> Tables:
     return retail_report(spark, args.sales, args.products, args.stores, chosen).tables()
 
 
+@_command("retail-load", sales=_INPUT, products=_INPUT, stores=_INPUT, calendar=_INPUT, into={"required": True})
+def _retail_load(spark: SparkSession, args: Namespace) -> Tables:
+    """Store the retail exports and their calendar as typed tables, and report on every column."""
+    return load_star(spark, args.sales, args.products, args.stores, args.calendar, args.into).tables()
+
+
 @_command("retail-checks", sales=_INPUT, products=_INPUT, stores=_INPUT)
 def _retail_checks(spark: SparkSession, args: Namespace) -> Tables:
     """Repeated keys, missing values, broken references and unreadable prices."""
@@ -218,6 +230,12 @@ def _tag_orders(spark: SparkSession, args: Namespace) -> Tables:
     return {"tagged_orders": tag_orders(spark, args.orders, args.promotions)}
 
 
+@_command("promotion-report", orders=_INPUT, promotions=_INPUT, channel={"required": True})
+def _promotion_report(spark: SparkSession, args: Namespace) -> Tables:
+    """Daily sales with and without promotions, one channel's total, and the unpromoted orders."""
+    return PromotionReport(spark, args.orders, args.promotions, args.channel).tables()
+
+
 @_command("viewer-summary", users=_INPUT, viewings=_INPUT, last_title={})
 def _viewer_summary(spark: SparkSession, args: Namespace) -> Tables:
     """Each user's first and last finished film, and their viewing counts."""
@@ -231,11 +249,24 @@ def _streak_leaderboard(spark: SparkSession, args: Namespace) -> Tables:
 
 
 @_command(
-    "golden-crosses",
-    prices=_INPUT,
-    fast={"type": int, "default": Averages.fast},
-    slow={"type": int, "default": Averages.slow},
+    "streak-report",
+    activity=_INPUT,
+    day=_DATE,
+    longest={"type": int, "default": LONGEST},
+    leaders={"type": int, "default": LEADERS},
 )
+def _streak_report(spark: SparkSession, args: Namespace) -> Tables:
+    """All streaks of one activity log with user names, the longest, the leaderboard and the active ones."""
+    return StreakReport(spark, args.activity, args.day, args.longest, args.leaders).tables()
+
+
+@_command("trend-report", prices=_INPUT, **_AVERAGES)
+def _trend_report(spark: SparkSession, args: Namespace) -> Tables:
+    """A whole price series with its moving averages, its golden crosses and the rise after each."""
+    return TrendReport(spark, args.prices, Averages(args.fast, args.slow)).tables()
+
+
+@_command("golden-crosses", prices=_INPUT, **_AVERAGES)
 def _golden_crosses(spark: SparkSession, args: Namespace) -> Tables:
     """Where the fast moving average of a price series rises above the slow one."""
     return {"golden_crosses": find_golden_crosses(spark, args.prices, Averages(args.fast, args.slow))}
@@ -278,7 +309,13 @@ def _stream(spark: SparkSession, args: Namespace) -> Tables:
     "query",
     name={"required": True, "choices": sorted(QUERIES), "metavar": "NAME", "help": _QUERY_HELP},
     data_dir={"required": True, "metavar": "FOLDER", "help": "holds the tables as NAME.parquet"},
+    into={"metavar": "FOLDER", "help": "keeps a query's table, model or quarantine; by default OUT/stored"},
 )
 def _query(spark: SparkSession, args: Namespace) -> Tables:
     """A ready-made query with its standard parameters."""
-    return {args.name: QUERIES[args.name](spark, args.data_dir)}
+    query = QUERIES[args.name]
+    if "path" in inspect.signature(query).parameters:
+        return {args.name: query(spark, args.data_dir, path=args.into or (args.out and f"{args.out}/stored"))}
+    if args.into:
+        raise ValueError(f"{args.name} stores nothing; use --out for its result")
+    return {args.name: query(spark, args.data_dir)}

@@ -29,12 +29,15 @@ class Averages:
         return fast_sum * self.slow > slow_sum * self.fast
 
 
-def with_crossovers(series: DataFrame, window: WindowSpec, value: str, averages: Averages) -> DataFrame:
+def with_crossovers(
+    series: DataFrame, window: WindowSpec, value: str, averages: Averages, state: str | None = None
+) -> DataFrame:
     """Add both moving averages of ``value`` along ``window``, and ``golden_cross``.
 
     A mean is null unless its whole span exists and is non-null. ``golden_cross`` is the fast mean
     where it is above the slow one and was not on the previous row, and null elsewhere. No row
-    depends on more than ``averages.slow`` earlier ones.
+    depends on more than ``averages.slow`` earlier ones. With ``state``, a column of that name tells
+    whether the fast mean is above the slow one.
 
     ``value`` should be a decimal or an integer. Each span's sum is the difference of two running
     sums, which costs the same for any length and is exact for those types.
@@ -53,5 +56,6 @@ def with_crossovers(series: DataFrame, window: WindowSpec, value: str, averages:
         .withColumns(averages.means(fast_sum, slow_sum))
         .withColumn("_above", averages.fast_is_above(fast_sum, slow_sum))
         .withColumn("golden_cross", F.when(crosses, F.col(f"ma_{averages.fast}")))
+        .withColumnRenamed("_above", state or "_above")
         .drop("_sum", "_count", "_fast_sum", "_slow_sum", "_above")
     )

@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.columns import same_keys
 from tallyhouse.operators.ordering import BLOCK, ROW_IN_BLOCK, SortKeys, number_rows, sort_into_blocks
 
+# Within `over_long_series`, a row's place in the whole table, from 1.
+POSITION = "_position"
+
 _MIN_CHUNK_ROWS = 16_384
 
 
@@ -70,10 +73,10 @@ def over_long_series(
     if chunk_rows < rows_back:
         raise ValueError(f"chunks of {chunk_rows} rows cannot supply {rows_back} rows of history")
 
-    index = F.col("_position") - 1
+    index = F.col(POSITION) - 1
     own_chunk = F.floor(index / chunk_rows)
     last_chunk = F.floor((index + rows_back) / chunk_rows)
-    numbered = number_rows(table, [*partition_by, *order_by], "_position")
+    numbered = number_rows(table, [*partition_by, *order_by], POSITION)
     chunked = numbered.withColumn("_chunk", F.explode(F.sequence(own_chunk, last_chunk)))
-    window = Window.partitionBy("_chunk", *partition_by).orderBy("_position")
-    return calculate(chunked, window).where(F.col("_chunk") == own_chunk).drop("_chunk", "_position")
+    window = Window.partitionBy("_chunk", *partition_by).orderBy(POSITION)
+    return calculate(chunked, window).where(F.col("_chunk") == own_chunk).drop("_chunk", POSITION)

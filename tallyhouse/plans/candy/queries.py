@@ -39,12 +39,12 @@ def candy_shortlist(spark: SparkSession, data_dir: str) -> DataFrame:
     return CandyReport(spark, _candies(spark, data_dir)).shortlist
 
 
-def candy_segment_scoring(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+def candy_segment_scoring(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Store a model of the rated sweets, by default in a scratch folder, and place all sweets with it."""
     candies = _candies(spark, data_dir)
-    model_path = model_path or scratch_folder(spark, "candy-model")
-    report.train_on_rated(candies, model_path)
-    return report.score(candies, model_path)
+    path = path or scratch_folder(spark, "candy-model")
+    report.train_on_rated(candies, path)
+    return report.score(candies, path)
 
 
 def jitter_columns(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:

@@ -5,8 +5,11 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.json_arrays import decode_array
 from tallyhouse.functions.measures import ratio
+from tallyhouse.operators.effects import fit_effects
 from tallyhouse.operators.partitioning import spread
 
+FACTORS = ("neighbourhood", "accommodates", "host_year")
+
 
 def prices_by(listings: DataFrame, *keys: Column | str) -> DataFrame:
     """The number of ``listings`` and their ``avg_price`` per group."""
@@ -53,3 +56,19 @@ def prices_by_amenity(listings: DataFrame) -> DataFrame:
         .withColumn("pct_of_city", ratio(F.col("listings"), F.col("count")))
         .drop("count")
     )
+
+
+def price_factors(listings: DataFrame) -> DataFrame:
+    """For each of the `FACTORS`, the share of the prices' variance explained by it, by the others and by all."""
+    effects = fit_effects(listings.withColumn("host_year", F.year("host_since")), "price", FACTORS)
+
+    def row(factor: str) -> Column:
+        models = {"share_alone": [factor], "share_without": set(FACTORS) - {factor}, "share_all": FACTORS}
+        return F.struct(
+            F.lit(factor).alias("factor"),
+            F.lit(effects.rows).cast("long").alias("listings"),
+            F.lit(effects.levels[factor]).cast("long").alias("levels"),
+            *(F.lit(effects.share(factors)).cast("double").alias(name) for name, factors in models.items()),
+        )
+
+    return listings.sparkSession.range(1, numPartitions=1).select(F.inline(F.array(*map(row, FACTORS))))

@@ -57,6 +57,11 @@ def listings_by_host_year(spark: SparkSession, data_dir: str, city: str = CITY)
     return _report(spark, data_dir, city).by_host_year.withColumnRenamed("listings", "new_hosts")
 
 
+def listing_price_factors(spark: SparkSession, data_dir: str, city: str = CITY) -> DataFrame:
+    """How much of a city's prices neighbourhood, capacity and the host's year explain, alone and together."""
+    return _report(spark, data_dir, city).price_factors
+
+
 def city_capacity_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every city's dearest neighbourhood and its mean price per number of guests."""
     return prices.capacities_of_dearest_neighbourhoods(_listings(spark, data_dir))
@@ -72,9 +77,11 @@ def host_growth_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
     return regulation.host_growth(_listings(spark, data_dir))
 
 
-def regulation_impact(spark: SparkSession, data_dir: str, city: str = CITY) -> DataFrame:
-    """The estimated effect of the 2015 rules on a city's new hosts and prices."""
-    return regulation.estimate_impact(_listings(spark, data_dir), city)
+def regulation_impact(
+    spark: SparkSession, data_dir: str, city: str = CITY, years: int = regulation.COMPARED_YEARS
+) -> DataFrame:
+    """The estimated effect of the 2015 rules on a city's new hosts and prices, over ``years`` to either side."""
+    return regulation.estimate_impact(_listings(spark, data_dir), city, years=years)
 
 
 def describe_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.measures import ratio, relative_change
 
 RULE_YEAR = 2015
+COMPARED_YEARS = 3
 
 # Standard errors to either side of a 95% confidence interval.
 _Z_95 = 1.96
@@ -32,7 +33,9 @@ def host_growth(listings: DataFrame, rule_year: int = RULE_YEAR) -> DataFrame:
     )
 
 
-def estimate_impact(listings: DataFrame, city: str, rule_year: int = RULE_YEAR, years: int = 3) -> DataFrame:
+def estimate_impact(
+    listings: DataFrame, city: str, rule_year: int = RULE_YEAR, years: int = COMPARED_YEARS
+) -> DataFrame:
     """Estimate what the rules did to ``new_hosts`` and ``price`` in ``city``, one row for each.
 
     Hosts who joined in the ``years`` before ``rule_year`` are compared with those of as many years
@@ -57,6 +60,8 @@ def estimate_impact(listings: DataFrame, city: str, rule_year: int = RULE_YEAR,
     margin = _Z_95 * F.sqrt(own("variance") + trend_variance)
     return changes.groupBy(F.lit(city).alias("city"), "metric").agg(
         F.lit(rule_year).alias("rule_year"),
+        F.lit(rule_year - years).alias("first_year"),
+        F.lit(rule_year + years - 1).alias("last_year"),
         F.round(F.exp(own("before")), 6).alias("before"),
         F.round(F.exp(own("after")), 6).alias("after"),
         F.expm1(own("after") - own("before")).alias("pct_change"),

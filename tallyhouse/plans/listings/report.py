@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.aggregates import count_values
 from tallyhouse.operators.ordering import head_and_tail
 from tallyhouse.operators.profile import describe
-from tallyhouse.plans.listings.prices import capacities_of_dearest_neighbourhoods, prices_by
+from tallyhouse.plans.listings.prices import capacities_of_dearest_neighbourhoods, price_factors, prices_by
 from tallyhouse.plans.report import Report
+from tallyhouse.sources.scratch import checkpoint
 from tallyhouse.sources.tables import Source, load
 
 _LISTING_COLUMNS = "host_since date, neighbourhood string, city string, accommodates int, price double"
@@ -30,6 +31,7 @@ class ListingReport(Report):
         "neighbourhood_ends",
         "by_capacity",
         "by_host_year",
+        "price_factors",
     )
 
     def __init__(self, spark: SparkSession, listings: Source, city: str, neighbourhood: str | None = None):
@@ -50,7 +52,8 @@ class ListingReport(Report):
 
     @cached_property
     def neighbourhood_ends(self) -> DataFrame:
-        return head_and_tail(self.by_neighbourhood.drop("listings"), _PREVIEW_ROWS, ["avg_price", "neighbourhood"])
+        neighbourhoods = checkpoint(prices_by(self.listings, "neighbourhood").drop("listings"))
+        return head_and_tail(neighbourhoods, _PREVIEW_ROWS, ["avg_price", "neighbourhood"])
 
     @cached_property
     def by_capacity(self) -> DataFrame:
@@ -60,6 +63,10 @@ class ListingReport(Report):
     def by_host_year(self) -> DataFrame:
         return self._host_years().orderBy("year")
 
+    @cached_property
+    def price_factors(self) -> DataFrame:
+        return price_factors(self.listings)
+
     def stacked_sections(self) -> DataFrame:
         """The three price tables in one, unsorted, by ``section`` and ``label``."""
         labelled = {

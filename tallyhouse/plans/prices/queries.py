@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.operators.aggregates import decimals_to_floats
 from tallyhouse.operators.crossovers import Averages
 from tallyhouse.plans.prices import signals
+from tallyhouse.plans.prices.report import TrendReport
 from tallyhouse.sources.tables import read_table
 
 
@@ -18,3 +19,8 @@ def golden_crosses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The prices at which the 50-row average rises above the 200-row average."""
     ticks = read_table(spark, data_dir, "events")
     return decimals_to_floats(signals.find_golden_crosses(spark, ticks, Averages()))
+
+
+def bull_phase_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each rise after a golden cross lasted, and how the price moved until it ended."""
+    return decimals_to_floats(TrendReport(spark, read_table(spark, data_dir, "events"), Averages()).bull_phases)

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators.aggregates import decimals_to_floats
-from tallyhouse.plans.restaurant import orders
-from tallyhouse.plans.restaurant.report import RestaurantReport
+from tallyhouse.plans.restaurant import menu, orders
+from tallyhouse.plans.restaurant.report import FEATURED_CATEGORY, RestaurantReport
 from tallyhouse.sources.tables import read_table
 
 
@@ -13,6 +13,11 @@ def restaurant_order_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return decimals_to_floats(_report(spark, data_dir).top_orders_spend)
 
 
+def menu_profile(spark: SparkSession, data_dir: str, category: str | None = FEATURED_CATEGORY) -> DataFrame:
+    """The missing values, range, mean and quartiles of the whole menu and of one category."""
+    return menu.profile(menu.menu_items(read_table(spark, data_dir, "products")), category)
+
+
 def menu_category_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of dishes and their mean price in each category."""
     return _report(spark, data_dir).category_summary
@@ -63,6 +68,11 @@ def category_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
     return _report(spark, data_dir).category_popularity
 
 
+def dishes_ordered_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every pair of dishes that share an order, with its support, confidence and lift."""
+    return _report(spark, data_dir).dishes_together
+
+
 def order_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every order with the aligned lists of its dishes and categories."""
     return orders.baskets(_report(spark, data_dir).dishes)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.filters import keep_chosen
 from tallyhouse.operators.profile import describe
 from tallyhouse.plans.report import Report
-from tallyhouse.plans.restaurant import menu, orders
+from tallyhouse.plans.restaurant import menu, orders, pairs
 from tallyhouse.sources.scratch import checkpoint
 from tallyhouse.sources.tables import Source, load
 
@@ -42,6 +42,7 @@ class RestaurantReport(Report):
         "large_orders",
         "item_popularity",
         "category_popularity",
+        "dishes_together",
         "top_orders",
         "top_order_lines",
         "top_order_spend",
@@ -58,13 +59,17 @@ class RestaurantReport(Report):
         top: int = TOP_ORDERS,
         order_ids: Sequence[int] = (),
     ):
-        self._menu = menu.menu_items(load(spark, products, _MENU_COLUMNS, null_token=orders.NULL_TOKEN))
+        self._products = load(spark, products, _MENU_COLUMNS, null_token=orders.NULL_TOKEN)
         self._lines = orders.load_lines(spark, lines).drop("bad_date")
         self._category = category
         self._large_above = large_above
         self._top = len(order_ids) or top
         self._order_ids = order_ids
 
+    @cached_property
+    def _menu(self) -> DataFrame:
+        return menu.menu_items(self._products)
+
     @cached_property
     def dishes(self) -> DataFrame:
         """Every line with its menu item."""
@@ -120,6 +125,10 @@ class RestaurantReport(Report):
     def category_popularity(self) -> DataFrame:
         return orders.category_popularity(self._lines, self._menu)
 
+    @cached_property
+    def dishes_together(self) -> DataFrame:
+        return pairs.dishes_together(self._lines, self._products)
+
     @cached_property
     def top_orders(self) -> DataFrame:
         return orders.top_baskets(self.top_lines)

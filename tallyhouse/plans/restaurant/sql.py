@@ -104,3 +104,21 @@ TOP_ORDERS_SPEND_WITH_TOTALS = f"""
     select order_id, spend_rank, category, {_SPEND} from ({_TOP_LINES}) group by all
     union all select null, null, * from ({TOP_ORDERS_SPEND})
 """
+
+MENU_PROFILE = " union all ".join(
+    f"select '{scope}' as scope, * from ({profile_sql(dishes, ['product_id', 'price'], [], ['item_name', 'category'])})"
+    for scope, dishes in {"all": MENU, "Italian": f"from ({MENU}) where category = 'Italian'"}.items()
+)
+
+DISH_PAIRS = """
+    with held as (
+        select *, count(*) over (partition by item_id) as holding, count(distinct order_id) over () as baskets
+        from (select distinct order_id, item_id, product_name from order_details join products on item_id = product_id)
+    )
+    select
+        a.item_id as item_a, b.item_id as item_b, a.product_name as name_a, b.product_name as name_b,
+        count(*) as orders, count(*) / a.baskets as support, count(*) / a.holding as confidence_a,
+        count(*) / b.holding as confidence_b, count(*) * a.baskets / (a.holding * b.holding) as lift
+    from held a join held b on a.order_id = b.order_id and a.item_id < b.item_id
+    group by 1, 2, 3, 4, a.baskets, a.holding, b.holding
+"""

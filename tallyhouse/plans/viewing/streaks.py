@@ -8,11 +8,17 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ordering import SortKeys, number_rows, top_k
 from tallyhouse.operators.streaks import summarise_streaks
+from tallyhouse.sources.scratch import checkpoint
 from tallyhouse.sources.tables import Source, load
 
 _STREAK_COLUMNS = ("streak", "streak_len", "start_date", "end_date")
 
 
+def longest_first() -> SortKeys:
+    """The order of all ranked lists of streaks."""
+    return [F.desc("streak_len"), "user_id", "start_date"]
+
+
 def active_days(activity: DataFrame) -> DataFrame:
     """One row per user and day with activity."""
     known = activity.where(F.col("user_id").isNotNull() & F.col("view_date").isNotNull())
@@ -24,24 +30,34 @@ def all_streaks(activity: DataFrame, users: DataFrame) -> DataFrame:
     return _with_names(_streaks(active_days(activity)), users)
 
 
+def named_streaks(log: DataFrame) -> DataFrame:
+    """Every streak in activity that carries its ``user_name``. Of several names in a streak, the greatest is shown."""
+    name = F.max("user_name").alias("user_name")
+    days = log.dropna(subset=["user_id", "view_date"]).groupBy("user_id", "view_date").agg(name)
+    return summarise_streaks(days, ["user_id"], "view_date", name).select("user_id", "user_name", *_STREAK_COLUMNS)
+
+
 def longest(activity: DataFrame, users: DataFrame, length: int) -> DataFrame:
     """The ``length`` longest streaks ever."""
-    return _with_names(top_k(_streaks(active_days(activity)), length, _longest_first()), users)
+    return _named_leaders(_streaks(active_days(activity)), length, users)
+
+
+def ending_on(activity: DataFrame, day: date) -> DataFrame:
+    """The streaks whose last day is exactly ``day``."""
+    return _streaks_of_users(activity, F.col("view_date") == day).where(F.col("end_date") == day)
 
 
 def leaderboard(spark: SparkSession, activity: Source, users: Source, day: date, length: int) -> DataFrame:
-    """The ``length`` longest streaks whose last day is exactly ``day``."""
-    activity = load(spark, activity, "user_id bigint, view_date date")
-    ending = _streaks_of_users(activity, F.col("view_date") == day).where(F.col("end_date") == day)
-    leaders = top_k(ending, length, _longest_first())
-    return _with_names(leaders, load(spark, users, "user_id bigint, user_name string"))
+    """The ``length`` longest streaks `ending_on` a day. ``users`` may repeat a user, so it can be the activity itself."""
+    ending = ending_on(load(spark, activity, "user_id bigint, view_date date"), day)
+    return _named_leaders(ending, length, load(spark, users, "user_id bigint, user_name string"))
 
 
 def still_active(activity: DataFrame, users: DataFrame, day: date) -> DataFrame:
     """All streaks that end on or after ``day``, ranked from the longest."""
     active = _streaks_of_users(activity, F.col("view_date") >= day).where(F.col("end_date") >= day)
     named = _with_names(active, users)
-    return number_rows(named, _longest_first()).select("position", *named.columns)
+    return number_rows(named, longest_first()).select("position", *named.columns)
 
 
 def _streaks(days: DataFrame) -> DataFrame:
@@ -54,8 +70,11 @@ def _streaks_of_users(activity: DataFrame, active_when: Column) -> DataFrame:
     return _streaks(active_days(activity).join(users, "user_id", "semi"))
 
 
-def _longest_first() -> SortKeys:
-    return [F.desc("streak_len"), "user_id", "start_date"]
+def _named_leaders(streaks: DataFrame, length: int, users: DataFrame) -> DataFrame:
+    """The leaders are found now, and pick their names out of the users, which are not shuffled."""
+    leaders = checkpoint(top_k(streaks, length, longest_first()))
+    theirs = users.join(F.broadcast(leaders), "user_id", "semi")
+    return _with_names(leaders, F.broadcast(theirs.groupBy("user_id").agg(F.max("user_name").alias("user_name"))))
 
 
 def _with_names(streaks: DataFrame, users: DataFrame) -> DataFrame:

@@ -2,27 +2,28 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.operators.aggregates import count_values, decimals_to_floats
+from tallyhouse.operators.aggregates import count_values
 from tallyhouse.plans.web_orders import items, promotions
+from tallyhouse.plans.web_orders.report import PromotionReport
 from tallyhouse.sources.scratch import scratch_folder
 from tallyhouse.sources.tables import read_table
 
 CHANNEL = "Online"
 
 
-def order_items_flat(spark: SparkSession, data_dir: str, quarantine: str | None = None) -> DataFrame:
-    """One row per line item. Malformed orders go to ``quarantine``, by default a scratch folder."""
-    return items.flatten_orders(spark, _orders(spark, data_dir), quarantine or scratch_folder(spark, "quarantine"))
+def order_items_flat(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """One row per line item. Malformed orders are stored at ``path``, by default in a scratch folder."""
+    return items.flatten_orders(spark, _orders(spark, data_dir), path or scratch_folder(spark, "quarantine"))
 
 
 def channel_sales_total(spark: SparkSession, data_dir: str, channel: str = CHANNEL) -> DataFrame:
     """The total sales of one fulfilment channel."""
-    return decimals_to_floats(items.channel_total(_orders(spark, data_dir), channel))
+    return items.channel_total(_orders(spark, data_dir), channel)
 
 
 def product_monthly_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's monthly quantity and sales, with the change in quantity."""
-    return decimals_to_floats(items.product_months(_orders(spark, data_dir)))
+    return items.product_months(_orders(spark, data_dir))
 
 
 def orders_with_promo(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,7 +38,12 @@ def orders_without_promo(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def promotion_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders and sales within each promotion, and their share of all sales."""
-    return decimals_to_floats(promotions.promotion_results(*_orders_and_promotions(spark, data_dir)))
+    return promotions.promotion_results(*_orders_and_promotions(spark, data_dir))
+
+
+def promotion_lift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each channel's daily sales on promotion days against all other days."""
+    return PromotionReport(spark, *_orders_and_promotions(spark, data_dir), CHANNEL).lift
 
 
 def _orders(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -46,13 +46,15 @@ UNPROMOTED_COUNTS = """
     from sales_orders where not exists (from promotions where order_date between start_date and end_date)
 """
 
+_AMOUNTS = f"""
+    select
+        order_date, fulfillment,
+        coalesce(list_sum([item.product.product_price * item.quantity for item in items]), 0) as amount
+    from ({_DECODED})
+"""
+
 PROMOTION_RESULTS = f"""
-    with amounts as (
-        select
-            order_date,
-            coalesce(list_sum([item.product.product_price * item.quantity for item in items]), 0) as amount
-        from ({_DECODED})
-    )
+    with amounts as ({_AMOUNTS})
     select
         promo_id, promo_name, count(*) as orders, fsum(amount) as sales,
         fsum(amount) / (end_date - start_date + 1) as daily_sales,
@@ -60,3 +62,22 @@ PROMOTION_RESULTS = f"""
     from amounts join promotions on order_date between start_date and end_date
     group by promo_id, promo_name, start_date, end_date
 """
+
+PROMOTION_LIFT = f"""
+    with dated as (from ({_AMOUNTS}) where order_date is not null),
+    calendar as (
+        select day, exists (from promotions where day between start_date and end_date) as promoted
+        from (select unnest(generate_series(min(order_date), max(order_date), interval 1 day))::date as day from dated)
+    ),
+    cells as (select fulfillment, unnest([true, false]) as promoted from (select distinct fulfillment from dated)),
+    sums as (
+        select
+            cells.fulfillment, cells.promoted, count(distinct day) as days, count(amount) as orders,
+            coalesce(fsum(amount), 0) as sales, sales / nullif(days, 0) as daily_sales
+        from cells left join calendar using (promoted)
+        left join dated on order_date = day and dated.fulfillment is not distinct from cells.fulfillment
+        group by cells.fulfillment, cells.promoted
+    )
+    select *, daily_sales / nullif(max(daily_sales) filter (not promoted) over (partition by fulfillment), 0) as lift
+    from sums
+"""

@@ -34,6 +34,7 @@ EXACT = {
     flights.airport_disruption_streaks: flights_sql.DISRUPTION_STREAKS,
     retail.retail_kpi_report: retail_sql.KPI_CARDS,
     retail.kpi_compared_sales: retail_sql.COMPARED_SALES,
+    retail.store_locations: retail_sql.LOCATIONS,
     retail.sales_model: retail_sql.SALES_MODEL,
     retail.sales_totals: retail_sql.TOTALS,
     retail.orders_by_category: retail_sql.ORDERS_BY_CATEGORY,
@@ -49,6 +50,7 @@ EXACT = {
     retail.sales_corrections_merge: retail_sql.CURRENT_SALES,
     retail.monthly_summary_refresh: retail_sql.CURRENT_MONTHLY_SUMMARY,
     restaurant.restaurant_order_report: restaurant_sql.TOP_ORDERS_SPEND_WITH_TOTALS,
+    restaurant.menu_profile: restaurant_sql.MENU_PROFILE,
     restaurant.menu_category_summary: restaurant_sql.CATEGORY_SUMMARY,
     restaurant.menu_price_extremes: restaurant_sql.PRICE_EXTREMES,
     restaurant.order_lines_profile: restaurant_sql.LINES_PROFILE,
@@ -59,6 +61,7 @@ EXACT = {
     restaurant.order_lines_enriched: restaurant_sql.ENRICHED_LINES,
     restaurant.item_popularity: restaurant_sql.ITEM_POPULARITY,
     restaurant.category_popularity: restaurant_sql.CATEGORY_POPULARITY,
+    restaurant.dishes_ordered_together: restaurant_sql.DISH_PAIRS,
     restaurant.order_baskets: restaurant_sql.BASKETS,
     restaurant.top_orders: restaurant_sql.TOP_ORDERS,
     restaurant.top_order_lines: restaurant_sql.TOP_ORDER_LINES,
@@ -82,6 +85,7 @@ EXACT = {
     web_orders.product_monthly_change: web_orders_sql.PRODUCT_MONTHS,
     web_orders.orders_with_promo: web_orders_sql.TAGGED_ORDERS,
     web_orders.orders_without_promo: web_orders_sql.UNPROMOTED_COUNTS,
+    web_orders.promotion_lift_report: web_orders_sql.PROMOTION_LIFT,
     web_orders.promotion_sales: web_orders_sql.PROMOTION_RESULTS,
     viewing.viewer_summary: viewing_sql.VIEWER_SUMMARY,
     viewing.viewers_by_last_title: viewing_sql.VIEWERS_OF_LAST_TITLE,
@@ -92,6 +96,7 @@ EXACT = {
     viewing.streak_leaderboard: viewing_sql.LEADERBOARD,
     viewing.active_streaks: viewing_sql.ACTIVE_STREAKS,
     prices.moving_averages: prices_sql.MOVING_AVERAGES,
+    prices.bull_phase_report: prices_sql.BULL_PHASES,
     prices.golden_crosses: prices_sql.GOLDEN_CROSSES,
     org_chart.org_reporting_chains: org_chart_sql.REPORTING_CHAINS,
     org_chart.org_report_counts: org_chart_sql.REPORT_COUNTS,
@@ -102,6 +107,7 @@ EXACT = {
 INEXACT = [
     flights.approx_delay_quartiles,
     listings.regulation_impact,
+    listings.listing_price_factors,
     listings.approx_table_profile,
     listings.listing_review_segments,
     viewing.approx_monthly_viewers,

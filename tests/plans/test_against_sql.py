@@ -33,5 +33,5 @@ def test_empty_tables(spark, empty_dir, query):
 
 @pytest.mark.parametrize("query", INEXACT)
 def test_estimates_and_models_cope_with_empty_tables(spark, empty_dir, query):
-    fixed_rows = {"approx_table_profile": 17, "candy_pca_variance": 2}
+    fixed_rows = {"approx_table_profile": 17, "candy_pca_variance": 2, "listing_price_factors": 3}
     assert len(query(spark, empty_dir).collect()) == fixed_rows.get(query.__name__, 0)

@@ -1,10 +1,14 @@
 """The properties of the plans that keep the jobs cheap on large tables."""
 
 import re
+from datetime import date
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tallyhouse.plans.catalog import QUERIES
+from tallyhouse.plans.viewing.streaks import ending_on
+from tallyhouse.sources.tables import read_table
 from tests.helpers import plan_of, settings
 
 
@@ -19,7 +23,7 @@ def plan(spark, small_dir):
     [
         ("listing_price_report", "EqualTo(city,Paris)"),
         ("channel_sales_total", "EqualTo(fulfillment,Online)"),
-        ("streak_leaderboard", "EqualTo(view_date,2025-09-28)"),
+        ("kpi_compared_sales", "And(GreaterThanOrEqual(sale_date,2024-09-01),LessThanOrEqual(sale_date,2024-09-30))"),
         ("sales_monthly_summary", "EqualTo(store_location,High Street)"),
         ("cancellation_reasons", "IsNotNull(cancellation_reason)"),
     ],
@@ -28,6 +32,18 @@ def test_filters_reach_the_scan(plan, name, pushed):
     assert any(pushed in filters for filters in re.findall(r"PushedFilters: \[(.*?)\]", plan(name)))
 
 
+@pytest.mark.usefixtures("plan")
+def test_the_day_of_a_leaderboard_reaches_the_scan(spark, small_dir):
+    ending = ending_on(read_table(spark, small_dir, "viewings"), date(2025, 9, 28))
+    assert "EqualTo(view_date,2025-09-28)" in plan_of(ending)
+
+
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("name", ["longest_streaks", "streak_leaderboard"])
+def test_leaders_pick_their_names_before_any_member_is_shuffled(plan, name):
+    assert re.search(r"BroadcastHashJoin .*LeftSemi.*\n(?:(?!.*Exchange).*\n)*?.*members.parquet", plan(name))
+
+
 @pytest.mark.parametrize(
     ("name", "scans"),
     [
@@ -46,8 +62,11 @@ def test_only_the_needed_tables_and_columns_are_read(plan, name, scans):
 @pytest.mark.parametrize(
     "name", ["order_items_flat", "channel_sales_total", "product_monthly_change", "amenity_prices"]
 )
-def test_json_is_parsed_once(plan, name):
-    assert len(re.findall("from_json|JsonToStructsEvaluator", plan(name))) == 1
+def test_json_is_parsed_once(plan, name, monkeypatch):
+    written, write = [], DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda to, path: (written.append(plan_of(to._df)), write(to, path)))
+    returned = plan(name)
+    assert len(re.findall("from_json|JsonToStructsEvaluator", "".join([returned, *written]))) == 1
 
 
 @pytest.mark.parametrize(

@@ -2,25 +2,32 @@
 
 from datetime import date
 
+import numpy as np
 import pytest
 from pyspark.errors import SparkRuntimeException
+from pyspark.sql import functions as F
 
 from tallyhouse.operators.aggregates import decimals_to_floats
+from tallyhouse.operators.crossovers import Averages
 from tallyhouse.plans.flights import queries as flights
 from tallyhouse.plans.flights import sql as flights_sql
 from tallyhouse.plans.flights.model import FlightFilter
 from tallyhouse.plans.flights.report import FlightReport
+from tallyhouse.plans.listings.prices import FACTORS
 from tallyhouse.plans.listings.report import ListingReport
+from tallyhouse.plans.prices.report import TrendReport
 from tallyhouse.plans.restaurant import sql as restaurant_sql
+from tallyhouse.plans.restaurant.orders import publish_lines
 from tallyhouse.plans.restaurant.report import RestaurantReport
 from tallyhouse.plans.retail import kpis, trends
+from tallyhouse.plans.retail import queries as retail
 from tallyhouse.plans.retail import sql as retail_sql
-from tallyhouse.plans.retail.model import SalesFilter, Star
+from tallyhouse.plans.retail.model import SalesFilter, Star, calendar_dimension
 from tallyhouse.plans.retail.report import RetailReport
 from tallyhouse.plans.sql_fragments import profile_sql
 from tallyhouse.plans.web_orders.items import flatten_orders
 from tallyhouse.sources.tables import load, read_table
-from tests.helpers import assert_matches_sql, frame, rows
+from tests.helpers import assert_matches_sql, assert_same_rows, day, frame, rows
 from tests.made_up_tables import CORRUPT_JSON
 
 
@@ -62,6 +69,58 @@ def test_empty_retail_choices_filter_nothing(star):
     assert rows(report.locations) == [(None,), ("High Street",), ("Mall",), ("mall",)]
 
 
+def test_the_compared_sales_add_up_to_the_cards(spark, data_dir):
+    sales, cards = retail.kpi_compared_sales(spark, data_dir).collect(), retail.retail_kpi_report(spark, data_dir)
+    for card in cards.collect():
+        for period in ("current", "past"):
+            amounts = [1 if card.metric == "orders" else row[card.metric] or 0 for row in sales if row.period == period]
+            assert sum(amounts) == pytest.approx(card[f"{period}_value"])
+
+
+def test_the_calendar(spark):
+    days = frame(spark, "date_text string", [("3/1/2025",), ("03/02/2025",), ("2/30/2025",)])
+    assert rows(calendar_dimension(days).drop("date_text")) == [
+        (None, None, None),
+        (date(2025, 3, 1), date(2025, 3, 1), date(2025, 2, 23)),
+        (date(2025, 3, 2), date(2025, 3, 1), date(2025, 3, 2)),
+    ]
+
+
+def test_published_order_lines_tell_bad_dates_from_missing_ones(spark, tmp_path):
+    lines = ["1,1,3/7/25,9:05:41 PM,4", "2,1,2/30/25,NULL,NULL", "3,1,NULL,,4"]
+    (tmp_path / "lines.csv").write_text("\n".join(["order_details_id,order_id,order_date,order_time,item_id", *lines]))
+    assert rows(publish_lines(spark, f"{tmp_path}/lines.csv", f"{tmp_path}/stored")) == [
+        (1, 1, date(2025, 3, 7), "9:05:41 PM", 4, False),
+        (2, 1, None, None, None, True),
+        (3, 1, None, None, 4, False),
+    ]
+
+
+def test_a_bull_phase_outlasts_a_gap_in_the_prices_and_may_stay_open(spark):
+    closes = [2.0, 1.0, 2.0, None, 3.0, 4.0, 3.0, 2.0, 5.0]
+    ticks = frame(spark, "ts date, value double", [(day(number), close) for number, close in enumerate(closes, 1)])
+    phases = TrendReport(spark, ticks, Averages(1, 2)).bull_phases.drop("start_ts", "end_ts")
+    assert rows(phases) == [(1, 2, 3, 5, 1.5), (2, 5, None, None, None)]
+
+
+@pytest.mark.parametrize("area", ["neighbourhood", "string(accommodates)"], ids=["free", "determined"])
+def test_price_factors_equal_least_squares(spark, table, area):
+    listings = table("listings").withColumn("neighbourhood", F.expr(area))
+    used = listings.where("city = 'Paris' and price is not null").withColumn("host_year", F.year("host_since")).collect()
+    prices = np.array([row.price for row in used])
+
+    def share(factors):
+        levels = {(name, row[name]) for name in factors for row in used}
+        design = np.array([[row[name] == level for name, level in levels] for row in used], float)
+        return 1 - np.var(prices - design @ np.linalg.lstsq(design, prices)[0]) / np.var(prices)
+
+    expected = [
+        (name, len(used), len({row[name] for row in used}), share([name]), share({*FACTORS} - {name}), share(FACTORS))
+        for name in FACTORS
+    ]
+    assert_same_rows(ListingReport(spark, listings, "Paris").price_factors.collect(), expected)
+
+
 def test_cards_for_flat_negative_and_missing_figures(spark):
     months = [(date(2025, 3, 1), 1250, 1930, -1500), (date(2024, 3, 1), 1250, 2000, 0), (None, 9, 9, 9)]
     cards = kpis.kpi_cards(frame(spark, "start_month date, orders int, revenue int, profit int", months))

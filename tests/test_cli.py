@@ -18,8 +18,9 @@ from tallyhouse.plans.viewing import sql as viewing
 from tallyhouse.plans.web_orders import sql as web_orders
 from tallyhouse.sources import schemas
 from tallyhouse.sources.csv_files import write_csv
+from tallyhouse.sources.stored_table import StoredTable
 from tallyhouse.sources.tables import load, read_table
-from tests.helpers import assert_matches_sql, rows
+from tests.helpers import assert_matches_sql, day, rows
 
 STAR = "--sales {csv}/store_sales --products {csv}/products --stores {csv}/stores"
 
@@ -44,6 +45,7 @@ CASES = {
         viewing.LEADERBOARD,
     ),
     "golden-crosses --prices {csv}/prices --split-csv": ("golden_crosses", prices.GOLDEN_CROSSES),
+    "trend-report --prices {csv}/prices": ("series", prices.MOVING_AVERAGES),
     "org-chart --chart {csv}/chart": ("report_counts", org_chart.REPORT_COUNTS),
     "describe --table {parquet}/listings.parquet": ("profile", listings.WHOLE_PROFILE),
     "query --name sales_totals --data-dir {parquet}": ("sales_totals", retail.TOTALS),
@@ -82,6 +84,40 @@ def test_tagging_orders(run, small_dir):
     assert_matches_sql(tagged.drop("line_items"), web_orders.TAGGED_ORDERS, small_dir)
 
 
+def test_the_promotion_report(spark, run, small_dir, tmp_path):
+    lift = run("promotion-report --orders {csv}/sales_orders --promotions {csv}/promotions --channel Online", "lift")
+    assert_matches_sql(lift, web_orders.PROMOTION_LIFT, small_dir)
+    assert_matches_sql(load(spark, f"{tmp_path}/out/channel_total"), web_orders.ONLINE_TOTAL, small_dir)
+    assert_matches_sql(load(spark, f"{tmp_path}/out/unpromoted_counts"), web_orders.UNPROMOTED_COUNTS, small_dir)
+
+
+@pytest.mark.parametrize("command", ["streak-report", "streak-leaderboard --users {log}"])
+def test_one_log_with_names_gives_one_row_per_streak(run, tmp_path, command):
+    days = [f"1,Ada,2025-01-0{number}" for number in (1, 3, 4, 4, 5)]
+    (log := tmp_path / "log.csv").write_text("\n".join(["user_id,user_name,view_date", *days, "2,,2025-01-05"]))
+    leaders = run(f"{command.format(log=log)} --activity {log} --day 2025-01-05", "leaderboard")
+    assert rows(leaders) == [(1, 1, "Ada", 2, 3, day(3), day(5)), (2, 2, None, 1, 1, day(5), day(5))]
+
+
+def test_loading_the_star_takes_periods_from_the_calendar_and_refuses_repeated_days(spark, run, tmp_path):
+    (calendar := tmp_path / "calendar.csv").write_text("\ufeffDate\n1/7/2025\n", encoding="utf-8")
+    command = f"retail-load {STAR} --calendar {calendar} --into {{tmp}}"
+    periods = run(command, "model").select("sale_date", "start_month", "start_week").dropna().distinct()
+    assert rows(periods) == rows(load(spark, f"{tmp_path}/kept/calendar")) == [(day(7), day(1), day(5))]
+    calendar.write_text("Date\n1/7/2025\n01/07/2025\n")
+    with pytest.raises(SystemExit, match="calendar_date must be unique"):
+        run(command, "model")
+
+
+@pytest.mark.parametrize("name", ["order_items_flat", "sales_model", "flight_filter_summary", "candy_segment_scoring"])
+def test_what_a_query_stores_lasts_and_is_replaced_by_a_second_run(spark, small_dir, tmp_path, name):
+    stored, counts = StoredTable(spark, str(tmp_path)), []
+    for _ in range(2):
+        main(["query", "--name", name, "--data-dir", small_dir, "--into", str(tmp_path)])
+        counts.append(stored.read().count())
+    assert stored.version() == 2 and counts[0] == counts[1] > 0
+
+
 def test_lists_are_written_to_csv_as_json(run):
     variance = run("candy-report --candies {csv}/candies --win-range 20 80 --format csv", "variance")
     assert [len(json.loads(row.loadings)) for row in variance.collect()] == [9, 9]
