@@ -40,7 +40,7 @@ def text_features(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _shapes(texts: Texts, words: Words, hashes: np.ndarray) -> np.ndarray:
-    """Per text: the share of each kind of character, its words, their spacing, and the share of repeated phrases."""
+    """Per text: the share of each kind of character, its words, their spacing, and how much they repeat."""
     rows, sizes, counts = len(texts.bounds) - 1, np.maximum(1, np.diff(texts.bounds)), np.diff(words.bounds)
     kind = _KIND_OF.take(texts.data)
     marked = np.flatnonzero(kind > 0)
@@ -49,7 +49,9 @@ def _shapes(texts: Texts, words: Words, hashes: np.ndarray) -> np.ndarray:
     starts, phrases = windows_within(words.bounds, 3)
     owner, _ = _distinct(np.repeat(np.arange(rows), phrases), window_hashes(hashes, 3)[starts], 40)
     repeated = (phrases - np.bincount(owner, minlength=rows)) / np.maximum(1, phrases)
-    return np.column_stack([*shares, counts, sizes / np.maximum(1, counts), repeated])
+    starts, _ = windows_within(words.bounds, 2)
+    stutters = np.diff(np.searchsorted(starts[hashes[starts] == hashes[starts + 1]], words.bounds))
+    return np.column_stack([*shares, counts, sizes / np.maximum(1, counts), repeated, stutters / np.maximum(1, counts)])
 
 
 def _distinct(owners: np.ndarray, hashes: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
