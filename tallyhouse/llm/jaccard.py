@@ -3,18 +3,17 @@
 1. Texts with the same set of n-grams collapse to one *representative*, the smallest ``doc_id``.
 2. Band hashes are shuffled, and the smallest id in each bucket is its *leader*. Near duplicates
    have few leaders between them, so a text travels once per leader and not once per band or pair.
-3. Among the followers of a leader, those that share a bucket are verified on their full sets. A pair
-   belongs to the smallest leader that it has in common, so it is verified exactly once.
-4. A large following is cut into blocks, and each pair of blocks is a *tile* for one call of bounded
-   size. Tiles report a count and one edge per document, so pairs need never be listed.
+3. A leader with more followers than one task should take has a *crowd*. Its close members are
+   proven similar from one comparison each (`circles`).
+4. All other followers that share a bucket are verified on their full sets (`tiles`). A pair belongs to
+   the smallest leader that it has in common, so it counts exactly once, and pairs need never be listed.
 
 A ``doc_id`` names one document. Rows without one are left out, and if several rows carry the same, the
 one whose text has the greatest hash stands for it. A null text is empty, and empty texts are copies.
 """
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -22,15 +21,13 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.llm.circles import find_circles
 from tallyhouse.llm.components import component_roots
 from tallyhouse.llm.documents import KEY, KEY_SCHEMA, keyed_texts, one_row_each
-from tallyhouse.llm.minhash import Similarity, band_hashes, jaccard_matrix, ngrams
+from tallyhouse.llm.minhash import Similarity, as_sets, band_hashes, ngrams
 from tallyhouse.llm.staging import Stage, keep, workspace
 from tallyhouse.llm.texts import in_portions
-
-# A block has about so many documents, or fewer if they would have more n-grams than this.
-BLOCK_DOCUMENTS = 1024
-BLOCK_NGRAMS = 2**20
+from tallyhouse.llm.tiles import blocks_for, verified_links, verified_pairs
 
 
 def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -40,12 +37,12 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
     smallest ``doc_id`` that a chain of links leads to, and ``representative_id`` the smallest one with
     the same set of n-grams.
     """
-    return _classes(docs, similarity).drop("variant")
+    return _classes(docs, similarity, count_links=True).drop("variant")
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One row of each of the `near_duplicate_classes`, unchanged: that with the smallest ``doc_id``."""
-    return one_row_each(docs, _classes(docs, similarity).where("doc_id = class_id"), "semi")
+    return one_row_each(docs, _classes(docs, similarity, count_links=False).where("doc_id = class_id"), "semi")
 
 
 def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> tuple[DataFrame, DataFrame]:
@@ -57,14 +54,15 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> tup
     """
     with workspace() as stage:
         members = _members(docs, similarity, stage)
-        pairs = _verify(docs, members, similarity, stage, _list_pairs, "doc_a long, doc_b long, jaccard double")
+        followers = _followers(members, similarity, stage).withColumn("circle", F.lit(None).cast("long"))
+        pairs = verified_pairs(followers, _texts_of(followers, docs), similarity, stage)
         return keep(pairs, "similar-pairs"), keep(members.select("doc_id", "representative_id"), "representatives")
 
 
-def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
+def _classes(docs: DataFrame, similarity: Similarity, count_links: bool) -> DataFrame:
     with workspace() as stage:
         members = _members(docs, similarity, stage)
-        linked = stage(_verify(docs, members, similarity, stage, _summarise, "node long, root long, links long"))
+        linked = stage(_links(docs, _followers(members, similarity, stage), similarity, count_links, stage))
         roots = component_roots(linked.select("node", "root"), stage)
         facts = linked.drop("root").unionByName(roots, allowMissingColumns=True)
         facts = stage(facts.groupBy("node").agg(F.sum("links").alias("links"), F.min("root").alias("root")))
@@ -74,7 +72,7 @@ def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
             (F.zeroifnull("links") + F.col("copies") - 1).alias("n_links"),
             "representative_id",
         )
-        return keep(classes, "near-duplicates")
+        return keep(classes if count_links else classes.drop("n_links"), "near-duplicates")
 
 
 def _members(docs: DataFrame, similarity: Similarity, stage: Stage) -> DataFrame:
@@ -90,10 +88,8 @@ def _members(docs: DataFrame, similarity: Similarity, stage: Stage) -> DataFrame
     return members.select(*KEY, "size", "bands", representative.alias("representative_id"), copies.alias("copies"))
 
 
-def _verify(
-    docs: DataFrame, members: DataFrame, similarity: Similarity, stage: Stage, report: Callable, schema: str
-) -> DataFrame:
-    """What ``report`` makes of the verified links of each tile."""
+def _followers(members: DataFrame, similarity: Similarity, stage: Stage) -> DataFrame:
+    """One row per representative and ``leader`` of a bucket that it shares, with its ``leaders`` in all bands."""
     banded = members.where("doc_id = representative_id").select(
         *KEY, "size", "copies", F.posexplode("bands").alias("band", "bucket")
     )
@@ -106,85 +102,40 @@ def _verify(
     bands = F.sequence(F.lit(0), F.lit(similarity.banding()[0] - 1))
     leaders = F.transform(bands, lambda band: F.coalesce(F.try_element_at("seats", band), F.col("doc_id")))
     leader = F.explode(F.array_distinct(F.map_values("seats")))
-    followers = stage(candidates.select(*KEY, "size", "copies", leaders.alias("leaders"), leader.alias("leader")))
+    return stage(candidates.select(*KEY, "size", "copies", leaders.alias("leaders"), leader.alias("leader")))
+
+
+def _texts_of(followers: DataFrame, docs: DataFrame) -> DataFrame:
+    return keyed_texts(docs).join(followers, list(KEY), "semi").dropDuplicates(list(KEY))
 
-    documents = F.count("*")
-    needed = F.least(documents, F.ceil(F.greatest(documents / BLOCK_DOCUMENTS, F.sum("size") / BLOCK_NGRAMS)))
-    large = stage(followers.groupBy("leader").agg(needed.alias("blocks")).where("blocks > 1"))
-    placed = followers.join(large, "leader", "left").fillna(1, ["blocks"])
-    placed = placed.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")))
-    tiles = placed.join(keyed_texts(docs).dropDuplicates(list(KEY)), list(KEY))
-    tiles = tiles.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    low, high = F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")
-    tiles = tiles.select("leader", low, high, "block", "doc_id", "copies", "leaders", "text")
 
-    def verify(tile: pa.Table) -> pa.Table:
-        batch = pa.concat_batches(tile.to_batches())
-        return report(batch, *_links(batch, similarity))
+def _links(docs: DataFrame, followers: DataFrame, similarity: Similarity, count_links: bool, stage: Stage) -> DataFrame:
+    """Edges from ``node`` to ``root`` that span the classes. A node's ``links`` add up to its links with other texts."""
+    texts = stage(_texts_of(followers, docs))
+    sizes = followers.groupBy("leader").agg(F.count("*").alias("documents"), F.sum("size").alias("ngrams"))
+    crowded = stage(sizes.where(blocks_for(F.col("documents"), F.col("ngrams")) > 1))
+    if crowded.isEmpty():
+        return verified_links(followers.withColumn("circle", F.lit(None).cast("long")), texts, similarity, stage)
 
-    return tiles.groupBy("leader", "low", "high").applyInArrow(verify, schema)
+    largest = F.max(F.struct("documents", "leader"))["leader"].alias("crowd")
+    crowds = stage(followers.join(crowded, "leader").groupBy(*KEY, "copies").agg(largest).join(texts, list(KEY)))
+    circles = find_circles(crowds, similarity, count_links, stage)
+    totals = stage(circles.groupBy("circle").agg(F.min("doc_id").alias("root"), F.sum("copies").alias("documents")))
+    within = circles.join(totals, "circle").select("doc_id", "root", F.col("documents") - F.col("copies"))
+    followers = followers.join(circles.select("doc_id", "circle"), "doc_id", "left")
+    return verified_links(followers, texts, similarity, stage).union(within)
 
 
 def _sign(batches: Iterable[pa.RecordBatch], similarity: Similarity) -> Iterator[pa.RecordBatch]:
     bands, rows = similarity.banding()
     for batch in in_portions(batches):
         hashes, bounds = ngrams(batch["text"], similarity.n)
-        ordered = (np.sort(hashes[first:end]) for first, end in pairwise(bounds.tolist()))
-        digests = [xxhash.xxh3_128_digest(grams[np.append(True, grams[1:] != grams[:-1])]) for grams in ordered]
         buckets = band_hashes(hashes, bounds, bands, rows).ravel()
         yield pa.record_batch(
             {
                 **{name: batch[name] for name in KEY},
-                "digest": pa.array(digests, pa.binary()),
+                "digest": pa.array(map(xxhash.xxh3_128_digest, as_sets(hashes, bounds)), pa.binary()),
                 "size": np.diff(bounds),
                 "bands": pa.ListArray.from_arrays(np.arange(len(batch) + 1, dtype=np.int32) * bands, buckets),
             }
         )
-
-
-def _links(tile: pa.RecordBatch, similarity: Similarity) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The row numbers of the similar pairs that belong to this tile, and their similarity."""
-    leader, low, high = (tile[name][0].as_py() for name in ("leader", "low", "high"))
-    left, right = (np.flatnonzero(tile["block"].to_numpy() == block) for block in (low, high))
-    leaders = tile["leaders"].flatten().to_numpy().reshape(len(tile), -1)
-
-    is_candidate = left[:, None] < right if low == high else np.ones((len(left), len(right)), bool)
-    for first in range(0, len(left), 64):
-        own = leaders[left[first : first + 64], None]
-        shared = own == leaders[right]
-        is_candidate[first : first + 64] &= (shared & (own == leader)).any(2) & ~(shared & (own < leader)).any(2)
-
-    rows, columns = np.flatnonzero(is_candidate.any(1)), np.flatnonzero(is_candidate.any(0))
-    if not len(rows):
-        return rows, columns, np.zeros(0)
-    left, right = left[rows], right[columns]
-    needed = np.union1d(left, right)
-    sets = ngrams(tile["text"].take(needed), similarity.n)
-    jaccard = jaccard_matrix(*sets, np.searchsorted(needed, left), np.searchsorted(needed, right))
-    a, b = np.nonzero(is_candidate[np.ix_(rows, columns)] & (jaccard >= similarity.threshold))
-    return left[a], right[b], jaccard[a, b]
-
-
-def _list_pairs(tile: pa.RecordBatch, a: np.ndarray, b: np.ndarray, jaccard: np.ndarray) -> pa.Table:
-    ids = tile["doc_id"].to_numpy()
-    return pa.table({"doc_a": np.minimum(ids[a], ids[b]), "doc_b": np.maximum(ids[a], ids[b]), "jaccard": jaccard})
-
-
-def _summarise(tile: pa.RecordBatch, a: np.ndarray, b: np.ndarray, _jaccard: np.ndarray) -> pa.Table:
-    """Each linked document with its number of links here, and the smallest id that they connect it to."""
-    ids, copies = tile["doc_id"].to_numpy(), tile["copies"].to_numpy()
-    links = np.bincount(a, copies[b], len(tile)) + np.bincount(b, copies[a], len(tile))
-
-    order = np.argsort(ids)
-    rank = np.argsort(order)
-    parent, a, b = np.arange(len(tile)), rank[a], rank[b]
-    while len(a):
-        np.minimum.at(parent, np.maximum(a, b), np.minimum(a, b))
-        while (parent != parent[parent]).any():
-            parent = parent[parent]
-        apart = parent[a] != parent[b]
-        a, b = parent[a[apart]], parent[b[apart]]
-
-    linked = np.flatnonzero(links)
-    roots = ids[order[parent[rank[linked]]]]
-    return pa.table({"node": ids[linked], "root": roots, "links": links[linked].astype(np.int64)})

@@ -2,6 +2,7 @@
 
 import math
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -56,6 +57,12 @@ def ngrams(column: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
     return mix(window_hashes(hashes, n)[ragged.positions_in(padded[:-1], counts)]), ragged.bounds_of(counts)
 
 
+def as_sets(hashes: np.ndarray, bounds: np.ndarray) -> list[np.ndarray]:
+    """Each list of `ngrams`, sorted and without repeats."""
+    ordered = (np.sort(hashes[first:end]) for first, end in pairwise(bounds.tolist()))
+    return [grams[np.append(True, grams[1:] != grams[:-1])] for grams in ordered]
+
+
 def band_hashes(hashes: np.ndarray, bounds: np.ndarray, bands: int, rows: int) -> np.ndarray:
     """One row per set and one column per band. Different bands have different hashes."""
     seeds = mix(np.arange(1, bands * rows + 1, dtype=np.uint64)).reshape(bands, rows)

@@ -3,7 +3,8 @@ import random
 import numpy as np
 import pytest
 
-from tallyhouse.llm import jaccard, queries, ragged
+from tallyhouse.llm import jaccard, queries, ragged, tiles
+from tallyhouse.llm.circles import find_circles
 from tallyhouse.llm.components import component_roots
 from tallyhouse.llm.minhash import Similarity, band_hashes
 from tallyhouse.llm.staging import workspace
@@ -44,12 +45,29 @@ def test_the_threshold_itself_is_similar_enough(spark):
 
 @pytest.mark.parametrize("block", [1024, 7])
 def test_every_link_counts_once_however_groups_are_tiled(spark, as_if_large, monkeypatch, block):
-    monkeypatch.setattr(jaccard, "BLOCK_DOCUMENTS", block)
+    monkeypatch.setattr(tiles, "BLOCK_DOCUMENTS", block)
     docs = drifting_copies()
     found = jaccard.near_duplicate_classes(corpora.table(spark, docs))
     assert classes(found) == brute_force.near_duplicate_classes(docs)
 
 
+def test_one_document_of_each_class_stays_also_in_crowds(spark, monkeypatch):
+    monkeypatch.setattr(tiles, "BLOCK_DOCUMENTS", 7)
+    docs = drifting_copies()
+    firsts = {root for _, root, _ in brute_force.near_duplicate_classes(docs)}
+    assert rows(jaccard.drop_near_duplicates(corpora.table(spark, docs))) == [doc for doc in docs if doc[0] in firsts]
+
+
+@pytest.mark.parametrize(("tight", "most_added"), [(True, 12), (False, 25)])
+def test_a_circle_takes_in_the_close_members_of_a_crowd(spark, tight, most_added):
+    # The article has 100 n-grams, and each added word makes one more.
+    article = corpora.prose(1, 104)
+    crowd = [(added, f"{article} {corpora.prose(100 + added, added)}", 0) for added in range(40)]
+    with workspace() as stage:
+        circle = find_circles(frame(spark, "doc_id long, text string, crowd long", crowd), Similarity(), tight, stage)
+        assert rows(circle.select("doc_id")) == [(added,) for added in range(most_added + 1)]
+
+
 def test_pairs_and_membership_imply_every_link(spark):
     docs = drifting_copies()
     pairs, members = jaccard.similar_pairs(corpora.table(spark, docs))
