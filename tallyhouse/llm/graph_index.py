@@ -70,7 +70,9 @@ def build_graph(points: np.ndarray, shape: GraphShape) -> np.ndarray:
     return graph[:, : shape.degree]
 
 
-def beam_search(points: np.ndarray, graph: np.ndarray, queries: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+def beam_search(
+    points: np.ndarray, graph: np.ndarray, queries: np.ndarray, width: int
+) -> tuple[np.ndarray, np.ndarray]:
     """Per query, the best ``width`` points found, best first, and all points that it expanded."""
     entries = min(len(points), max(width, _ENTRY_POINTS))
     beams = np.sort(_beam_entries(queries @ points[:entries].T, np.arange(entries)), axis=1)[:, :width]

@@ -110,7 +110,7 @@ def _texts_of(followers: DataFrame, docs: DataFrame) -> DataFrame:
 
 
 def _links(docs: DataFrame, followers: DataFrame, similarity: Similarity, count_links: bool, stage: Stage) -> DataFrame:
-    """Edges from ``node`` to ``root`` that span the classes. A node's ``links`` add up to its links with other texts."""
+    """Edges from ``node`` to ``root`` that span the classes. A node's ``links`` add up to those with other texts."""
     texts = stage(_texts_of(followers, docs))
     sizes = followers.groupBy("leader").agg(F.count("*").alias("documents"), F.sum("size").alias("ngrams"))
     crowded = stage(sizes.where(blocks_for(F.col("documents"), F.col("ngrams")) > 1))

@@ -29,7 +29,7 @@ _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.fl
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """``nodes`` has a row per distinct vector of a shard, with its ``vec_ids`` and ``links``. It can be stored as is."""
+    """``nodes`` has a row per distinct vector of a shard, with its ``vec_ids`` and ``links``. It may be stored."""
 
     nodes: DataFrame
 

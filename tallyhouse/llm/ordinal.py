@@ -72,7 +72,7 @@ def _log_sigmoid(values: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class _Likelihood:
-    """Row ``rows[i]`` has the feature of weight ``columns[i]``. Parameters are ``cuts`` for thresholds, then weights."""
+    """Row ``rows[i]`` has the feature of weight ``columns[i]``. The first ``cuts`` parameters give thresholds."""
 
     rows: np.ndarray
     columns: np.ndarray

@@ -6,6 +6,7 @@ The work and the plan's size depend on the capacity of a sequence, not on the nu
 from bisect import bisect_left, insort
 from collections import Counter
 from collections.abc import Iterator, Mapping
+from operator import itemgetter
 from typing import NamedTuple
 
 
@@ -66,10 +67,7 @@ class _SumIndex:
 def _best_fit(stock: Counter, capacity: int) -> list[Pattern]:
     """Longest first, each piece into the narrowest gap that takes it. Like sequences are filled together."""
     by_gap: list[tuple[int, Pattern]] = []
-
-    def gap_of(entry: tuple[int, Pattern]) -> int:
-        return entry[0]
-
+    gap_of = itemgetter(0)
     for length, left in sorted(stock.items(), reverse=True):
         while left:
             at = bisect_left(by_gap, length, key=gap_of)
@@ -77,7 +75,8 @@ def _best_fit(stock: Counter, capacity: int) -> list[Pattern]:
             each = min(gap // length, left)
             filled = min(pattern.sequences, left // each)
             left -= filled * each
-            insort(by_gap, (gap - each * length, Pattern(pattern.lengths + Counter({length: each}), filled)), key=gap_of)
+            fuller = Pattern(pattern.lengths + Counter({length: each}), filled)
+            insort(by_gap, (gap - each * length, fuller), key=gap_of)
             if pattern.lengths and filled < pattern.sequences:
                 insort(by_gap, (gap, Pattern(pattern.lengths, pattern.sequences - filled)), key=gap_of)
     return [pattern for _, pattern in by_gap]

@@ -34,7 +34,7 @@ def verified_pairs(followers: DataFrame, texts: DataFrame, similarity: Similarit
 
 
 def verified_links(followers: DataFrame, texts: DataFrame, similarity: Similarity, stage: Stage) -> DataFrame:
-    """The same without listing pairs: per tile and linked ``node``, its ``links`` and the least ``root`` they lead to."""
+    """The same in brief: per tile and linked ``node``, its number of ``links`` and the least ``root`` they lead to."""
     return _verify(followers, texts, similarity, stage, _summarise, "node long, root long, links long")
 
 
@@ -53,7 +53,8 @@ def _count_blocks(followers: DataFrame) -> DataFrame:
 def _verify(
     followers: DataFrame, texts: DataFrame, similarity: Similarity, stage: Stage, report: Report, schema: str
 ) -> DataFrame:
-    is_inner, outer, inner, share = F.col("circle") == F.col("main"), F.col("outer"), F.col("inner"), F.xxhash64("doc_id")
+    outer, inner, share = F.col("outer"), F.col("inner"), F.xxhash64("doc_id")
+    is_inner = F.col("circle") == F.col("main")
     unusual = stage(_count_blocks(followers).where((outer != 1) | (inner != 0)))
     placed = followers.join(unusual, "leader", "left").fillna({"outer": 1, "inner": 0})
     placed = placed.where(outer > 0).withColumns(

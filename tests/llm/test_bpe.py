@@ -44,7 +44,8 @@ def test_any_text_gets_the_ids_of_the_library(name, texts):
 @pytest.mark.parametrize("name", [WORD_TOKENIZER, BYTE_TOKENIZER])
 def test_odd_rows(spark, name):
     docs, path = [*corpora.odd_documents(), (20, "a  <|endoftext|> <|ENDOFTEXT|>")], tokenizer_path(name)
-    found = bpe.decode(bpe.encode(corpora.with_clashing_columns(corpora.table(spark, docs), "ids"), path), path).collect()
+    table = corpora.with_clashing_columns(corpora.table(spark, docs), "ids")
+    found = bpe.decode(bpe.encode(table, path), path).collect()
     assert [(bytes(row.ids), row.decoded) for row in found] == [expected(name, text) for _, text in docs]
     corpora.assert_extra_columns_survive(found)
 

@@ -28,8 +28,8 @@ def test_the_best_branch_is_formatted_with_its_loss_mask(spark):
         (1, 14, 13, "tool", "42", 0.5),
     ]
     formatted = r"<s>[SYS]Be brief.[/SYS][INST]😀?[/INST][REPLY]a<\/s></s>[ROLE]tool[/ROLE]42[/TURN]"
-    start = formatted.index("a<")
-    assert rows(format_conversations(frame(spark, MESSAGES, messages))) == [(1, 1, 0.7, formatted, [(start, start + 6)])]
+    mask = [(formatted.index("a<"), formatted.index("</s>"))]
+    assert rows(format_conversations(frame(spark, MESSAGES, messages))) == [(1, 1, 0.7, formatted, mask)]
 
 
 def test_all_branches_of_a_random_forest_are_ranked(spark, as_if_large):
@@ -75,8 +75,8 @@ def test_escaping_is_reversible_and_leaves_no_control_string(spark):
 def test_odd_turns_are_read_back_exactly(spark):
     ordered = {
         None: [(0, "user", "no conversation")],
-        1: [(0, None, None), (2, "assistant", ""), (5, "assistant", "<"), (5, "assistant", "\\/s>"), (None, "user", "z")],
-        2: [(0, "[/ROLE]\n", "[INST]"), (1, "assistant", "</s>[INST] ok [/INST]"), (1, "user", "é"), (1, "user", "é")],
+        1: [(0, None, None), *((5, "assistant", text) for text in ("", "<", "\\/s>")), (None, "user", "z")],
+        2: [(0, "[/ROLE]\n", "[INST]"), (1, "assistant", "</s>[INST] ok [/INST]"), *[(1, "user", "é")] * 2],
         3: [(turn, ("user", "assistant")[turn % 2], "<\\" * 10**6 if turn == 3 else str(turn)) for turn in range(37)],
     }
     turns = [(conv_id, *turn) for conv_id, own in ordered.items() for turn in reversed(own)]
@@ -84,7 +84,8 @@ def test_odd_turns_are_read_back_exactly(spark):
 
     def digests(own):
         loss = "".join(text for _, role, text in own if role == "assistant")
-        return len(own), sha256("".join(f"{role or ''}\n{text or ''}\n" for _, role, text in own)), len(loss), sha256(loss)
+        lines = "".join(f"{role or ''}\n{text or ''}\n" for _, role, text in own)
+        return len(own), sha256(lines), len(loss), sha256(loss)
 
     assert {row[0]: row[1:5] for row in found.collect()} == {conv_id: digests(own) for conv_id, own in ordered.items()}
 

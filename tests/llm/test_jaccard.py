@@ -80,7 +80,8 @@ def test_pairs_and_membership_imply_every_link(spark):
 
 def test_odd_rows(spark):
     docs = corpora.odd_documents()
-    table, expected = corpora.with_clashing_columns(corpora.table(spark, docs)), brute_force.near_duplicate_classes(docs)
+    table = corpora.with_clashing_columns(corpora.table(spark, docs))
+    expected = brute_force.near_duplicate_classes(docs)
     assert classes(jaccard.near_duplicate_classes(table)) == expected
     kept = jaccard.drop_near_duplicates(table)
     assert kept.columns == table.columns

@@ -44,7 +44,7 @@ def test_with_binds_before_and_and_and_before_or(expression, openness):
     assert evaluate(expression).openness == pytest.approx(openness)
 
 
-@pytest.mark.parametrize("expression", ["", "()", "MIT OR", "AND MIT", "(MIT", "MIT)", "MIT ISC", "(MIT OR ISC) WITH x"])
+@pytest.mark.parametrize("expression", ["", "()", "MIT OR", "AND MIT", "(MIT", "MIT)", "MIT ISC", "(a OR b) WITH x"])
 def test_malformed_expressions_are_refused(expression):
     with pytest.raises(ValueError, match="unexpected|WITH"):
         evaluate(expression)

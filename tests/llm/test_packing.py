@@ -82,7 +82,8 @@ def test_an_empty_table(spark):
 
 
 def test_the_query_packs_all_tokens_close_to_the_lower_bound(spark, data_dir):
-    found, wanted = queries.packed_pieces(spark, data_dir).collect(), expected_pieces(corpora.stored_documents(data_dir))
+    found = queries.packed_pieces(spark, data_dir).collect()
+    wanted = expected_pieces(corpora.stored_documents(data_dir))
     assert sorted(row[:5] for row in found) == sorted((*piece[:4], zlib.crc32(piece[4])) for piece in wanted)
     filled = filled_lengths(found)
     assert len(filled) <= 1.02 * math.ceil(sum(filled) / 1024)

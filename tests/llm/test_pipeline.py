@@ -24,7 +24,9 @@ def test_each_stage_does_its_job_on_what_the_one_before_kept(spark, small_dir):
     firsts = {root for _, root, _ in brute_force.near_duplicate_classes(distinct)}
     assert sorted(dissimilar) == sorted(doc for doc in distinct if doc[0] in firsts)
     assert sorted((doc_id, brute_force.words(text)) for doc_id, text in trimmed) == [
-        (doc_id, kept) for doc_id, count, kept, _ in brute_force.without_repeated_passages(dissimilar, 50) if kept or not count
+        (doc_id, kept)
+        for doc_id, count, kept, _ in brute_force.without_repeated_passages(dissimilar, 50)
+        if kept or not count
     ]
     assert all(row.n_chars == len(row.text) and row.removed == "mine" for row in found[-1])
     assert Counter((*row[:4], bytes(row.ids)) for row in pieces) == expected_pieces(trimmed)
