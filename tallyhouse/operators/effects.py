@@ -65,7 +65,9 @@ def fit_effects(table: DataFrame, value: str, factors: Sequence[str]) -> Effects
     """Scan the rows whose ``value`` is not null, once. Null is a level like any other."""
     moments = {"rows": F.count, "mean": F.avg, "variance": F.var_pop, "least": F.min, "greatest": F.max}
     cell = F.struct(*(moment(column(value)).alias(name) for name, moment in moments.items()))
-    labels = [F.struct(F.lit(name).alias("factor"), F.to_json(F.array(column(name))).alias("level")) for name in factors]
+    labels = [
+        F.struct(F.lit(name).alias("factor"), F.to_json(F.array(column(name))).alias("level")) for name in factors
+    ]
     cells = table.where(column(value).isNotNull()).groupBy(*map(column, factors)).agg(cell.alias("_cell"))
     cells = checkpoint(cells.select(F.array(*labels).alias("labels"), "_cell.*"))
 

@@ -10,7 +10,7 @@ the others, usually most, ask their parent once at the end.
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup, require_unique
@@ -123,12 +123,15 @@ def _climb(parents: DataFrame) -> _Climb:
     )
     keeps_climbing = F.col("end").isNull() | (F.col("end") == LOOP)
     everyone, stopped, jumps = latest, latest.limit(0), []
-    while not latest.where(F.col("end").isNull()).isEmpty():
+    any_open = not latest.where(F.col("end").isNull()).isEmpty()
+    while any_open:
         climbing = latest.where(keeps_climbing)
         stopped = stopped.union(latest.where(~keeps_climbing))
         jumps.append(climbing.select("node", "above"))
-        latest = write_out(_double_reach(climbing, everyone), "hierarchy")
-        everyone = stopped.union(latest)
+        written = Observation()
+        reached = _double_reach(climbing, everyone).observe(written, F.count_if(F.col("end").isNull()).alias("open"))
+        latest = write_out(reached, "hierarchy")
+        everyone, any_open = stopped.union(latest), written.get["open"] > 0
     return _Climb(everyone, jumps)
 
 

@@ -16,33 +16,32 @@ def prices_by(listings: DataFrame, *keys: Column | str) -> DataFrame:
     return listings.groupBy(*keys).agg(F.count("*").alias("listings"), F.avg("price").alias("avg_price"))
 
 
-def capacities_of_dearest_neighbourhoods(listings: DataFrame) -> DataFrame:
-    """Per city, the prices by capacity in the neighbourhood with the highest mean, ties to the first by name.
-
-    One scan gives a cell per neighbourhood and capacity; the choice is made among those cells.
-    """
-    cells = (
-        listings.where(F.col("city").isNotNull() & F.col("neighbourhood").isNotNull())
-        .groupBy("city", "neighbourhood", "accommodates")
-        .agg(F.count("*").alias("listings"), F.sum("price").alias("sum"), F.count("price").alias("priced"))
+def price_cells(listings: DataFrame, *keys: Column | str) -> DataFrame:
+    """One scan gives the additive figures per city, neighbourhood, capacity and any further ``keys``."""
+    return listings.groupBy("city", "neighbourhood", "accommodates", *keys).agg(
+        F.count("*").alias("listings"), F.sum("price").alias("sum"), F.count("price").alias("priced")
     )
+
+
+def cell_prices_by(cells: DataFrame, *keys: str) -> DataFrame:
+    """`prices_by`, from `price_cells`."""
+    mean = ratio(F.sum("sum"), F.sum("priced"))
+    return cells.groupBy(*keys).agg(F.sum("listings").alias("listings"), mean.alias("avg_price"))
+
+
+def capacities_of_dearest_neighbourhoods(cells: DataFrame) -> DataFrame:
+    """Per city, the prices by capacity in the neighbourhood with the highest mean, ties to the first by name."""
     area = Window.partitionBy("city", "neighbourhood")
     area_price = ratio(F.sum("sum").over(area), F.sum("priced").over(area))
     dearest_first = Window.partitionBy("city").orderBy(F.desc("neighbourhood_avg_price"), "neighbourhood")
-    return (
-        cells.withColumn("neighbourhood_avg_price", area_price)
+    dearest = (
+        cells.where(F.col("city").isNotNull() & F.col("neighbourhood").isNotNull())
+        .withColumn("neighbourhood_avg_price", area_price)
         .where(F.col("neighbourhood_avg_price").isNotNull())
         .withColumn("rank", F.rank().over(dearest_first))
         .where(F.col("rank") == 1)
-        .select(
-            "city",
-            "neighbourhood",
-            "neighbourhood_avg_price",
-            "accommodates",
-            "listings",
-            ratio(F.col("sum"), F.col("priced")).alias("avg_price"),
-        )
     )
+    return cell_prices_by(dearest, "city", "neighbourhood", "neighbourhood_avg_price", "accommodates")
 
 
 def prices_by_amenity(listings: DataFrame) -> DataFrame:

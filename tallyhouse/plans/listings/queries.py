@@ -64,7 +64,7 @@ def listing_price_factors(spark: SparkSession, data_dir: str, city: str = CITY)
 
 def city_capacity_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every city's dearest neighbourhood and its mean price per number of guests."""
-    return prices.capacities_of_dearest_neighbourhoods(_listings(spark, data_dir))
+    return prices.capacities_of_dearest_neighbourhoods(prices.price_cells(_listings(spark, data_dir)))
 
 
 def amenity_prices(spark: SparkSession, data_dir: str) -> DataFrame:

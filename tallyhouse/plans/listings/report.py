@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.aggregates import count_values
 from tallyhouse.operators.ordering import head_and_tail
 from tallyhouse.operators.profile import describe
-from tallyhouse.plans.listings.prices import capacities_of_dearest_neighbourhoods, price_factors, prices_by
+from tallyhouse.plans.listings import prices
 from tallyhouse.plans.report import Report
 from tallyhouse.sources.scratch import checkpoint
 from tallyhouse.sources.tables import Source, load
@@ -38,6 +38,11 @@ class ListingReport(Report):
         self.listings = load(spark, listings, _LISTING_COLUMNS).where(F.col("city") == city)
         self._neighbourhood = neighbourhood
 
+    @cached_property
+    def cells(self) -> DataFrame:
+        """The figures behind all tables of mean prices, from one scan."""
+        return checkpoint(prices.price_cells(self.listings, F.year("host_since").alias("year")))
+
     @cached_property
     def profile(self) -> DataFrame:
         return describe(self.listings)
@@ -48,11 +53,11 @@ class ListingReport(Report):
 
     @cached_property
     def by_neighbourhood(self) -> DataFrame:
-        return prices_by(self.listings, "neighbourhood").orderBy("avg_price", "neighbourhood")
+        return prices.cell_prices_by(self.cells, "neighbourhood").orderBy("avg_price", "neighbourhood")
 
     @cached_property
     def neighbourhood_ends(self) -> DataFrame:
-        neighbourhoods = checkpoint(prices_by(self.listings, "neighbourhood").drop("listings"))
+        neighbourhoods = prices.cell_prices_by(self.cells, "neighbourhood").drop("listings")
         return head_and_tail(neighbourhoods, _PREVIEW_ROWS, ["avg_price", "neighbourhood"])
 
     @cached_property
@@ -65,12 +70,12 @@ class ListingReport(Report):
 
     @cached_property
     def price_factors(self) -> DataFrame:
-        return price_factors(self.listings)
+        return prices.price_factors(self.listings)
 
     def stacked_sections(self) -> DataFrame:
         """The three price tables in one, unsorted, by ``section`` and ``label``."""
         labelled = {
-            "neighbourhood": (prices_by(self.listings, "neighbourhood"), "neighbourhood"),
+            "neighbourhood": (prices.cell_prices_by(self.cells, "neighbourhood"), "neighbourhood"),
             "capacity": (self._capacities(), "accommodates"),
             "host_year": (self._host_years(), "year"),
         }
@@ -81,10 +86,10 @@ class ListingReport(Report):
         return reduce(DataFrame.union, parts)
 
     def _capacities(self) -> DataFrame:
-        listings = self.listings
-        if self._neighbourhood is not None:
-            return prices_by(listings.where(F.col("neighbourhood") == self._neighbourhood), "accommodates")
-        return capacities_of_dearest_neighbourhoods(listings).select("accommodates", "listings", "avg_price")
+        if self._neighbourhood is None:
+            dearest = prices.capacities_of_dearest_neighbourhoods(self.cells)
+            return dearest.select("accommodates", "listings", "avg_price")
+        return prices.cell_prices_by(self.cells.where(F.col("neighbourhood") == self._neighbourhood), "accommodates")
 
     def _host_years(self) -> DataFrame:
-        return prices_by(self.listings.where(F.col("host_since").isNotNull()), F.year("host_since").alias("year"))
+        return prices.cell_prices_by(self.cells.where(F.col("year").isNotNull()), "year")

@@ -13,8 +13,10 @@ MOVING_AVERAGES = crossovers_sql(SERIES, "event_id, ts, cents::double as close",
 
 GOLDEN_CROSSES = f"from ({MOVING_AVERAGES}) where golden_cross is not null"
 
+_TREND = crossovers_sql(SERIES, "step, ts, cents::double as close, 4 * fast_sum > slow_sum as up", "cents")
+
 BULL_PHASES = f"""
-    with trend as ({crossovers_sql(SERIES, "step, ts, cents::double as close, 4 * fast_sum > slow_sum as up", "cents")}),
+    with trend as ({_TREND}),
     starts as (
         select *, min(step) filter (not up) over (order by step desc) as end_step from trend
         qualify golden_cross is not null

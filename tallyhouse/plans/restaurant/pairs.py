@@ -18,8 +18,8 @@ def dishes_together(lines: DataFrame, products: DataFrame) -> DataFrame:
     all_baskets = baskets.agg(F.sum("orders")).scalar()
 
     firsts = baskets.select("*", F.posexplode("items").alias("place", "item_a"))
-    later = F.slice("items", F.col("place") + 2, F.size("items"))
-    pairs = firsts.withColumn("item_b", F.explode(later)).groupBy("item_a", "item_b").agg(F.sum("orders").alias("orders"))
+    later = F.explode(F.slice("items", F.col("place") + 2, F.size("items")))
+    pairs = firsts.withColumn("item_b", later).groupBy("item_a", "item_b").agg(F.sum("orders").alias("orders"))
     singles = firsts.groupBy(F.col("item_a").alias("product_id")).agg(F.sum("orders").alias("holding"))
     singles = singles.join(products.select("product_id", "product_name"), "product_id")
     for side in "ab":

@@ -57,17 +57,15 @@ class LoadedStar(Report):
     @cached_property
     def columns(self) -> DataFrame:
         """Per table and column: its gaps, distinct values and range, and for references the ``unmatched`` rows."""
-        profiles = [
-            self._profile(name, field) for name, table in self._typed.items() for field in table.schema.fields
-        ]
+        profiles = [self._profile(name, field) for name, table in self._typed.items() for field in table.schema]
         return reduce(DataFrame.union, profiles)
 
     @cached_property
     def model(self) -> DataFrame:
         """The sales model with month and week from the calendar, so they are null for days that it lacks."""
         computed = Star(*(self._typed[name] for name in ("store_sales", "products", "stores"))).model()
-        periods = lookup(computed.drop("start_month", "start_week"), self._typed["calendar"], "sale_date", "calendar_date")
-        return periods.select(computed.columns)
+        sales = computed.drop("start_month", "start_week")
+        return lookup(sales, self._typed["calendar"], "sale_date", "calendar_date").select(computed.columns)
 
     def _profile(self, table: str, field: StructField) -> DataFrame:
         """Each column is read by itself and counted by value, so a hot value meets its dimension as one row."""

@@ -53,8 +53,9 @@ class StreakReport(Report):
     def positions(self) -> DataFrame:
         """Every streak with its position in each of the three lists, null where it is not in it."""
         key, streaks = ["user_id", "streak"], self.streaks
-        # The first two lists are no longer than was asked for.
-        lists = {"longest": F.broadcast(self.longest), "leaderboard": F.broadcast(self.leaderboard), "active": self.active}
+        # These two lists are no longer than was asked for.
+        lists = {"longest": F.broadcast(self.longest), "leaderboard": F.broadcast(self.leaderboard)}
+        lists["active"] = self.active
         for name, ranked in lists.items():
             streaks = streaks.join(ranked.select(*key, F.col("position").alias(f"{name}_position")), key, "left")
         return streaks.select(*self.streaks.columns, *(f"{name}_position" for name in lists))

@@ -48,7 +48,7 @@ def ending_on(activity: DataFrame, day: date) -> DataFrame:
 
 
 def leaderboard(spark: SparkSession, activity: Source, users: Source, day: date, length: int) -> DataFrame:
-    """The ``length`` longest streaks `ending_on` a day. ``users`` may repeat a user, so it can be the activity itself."""
+    """The ``length`` longest streaks `ending_on` a day. Users may repeat, so they can come from the activity."""
     ending = ending_on(load(spark, activity, "user_id bigint, view_date date"), day)
     return _named_leaders(ending, length, load(spark, users, "user_id bigint, user_name string"))
 

@@ -72,7 +72,7 @@ def product_months(orders: DataFrame) -> DataFrame:
 
 
 def daily_sales(orders: DataFrame, *keys: str) -> DataFrame:
-    """Per ``order_date`` and any further ``keys``: the ``orders``, malformed ones too, and the parts of their amount."""
+    """Per ``order_date`` and further ``keys``: the ``orders``, malformed ones too, and the parts of their amount."""
     items = F.posexplode_outer(decode_array(F.col("line_items"), LINE_ITEM)).alias("place", "item")
     return (
         spread(orders)

@@ -65,8 +65,8 @@ def read_csv(
     declared = declared_fields(schema)
 
     if multiline is None:
-        has_text = any(name not in declared or declared[name].dataType == StringType() for name in map(str.lower, names))
-        multiline = has_text and not _has_one_row_per_line(spark, path)
+        not_text = {name for name, field in declared.items() if field.dataType != StringType()}
+        multiline = not not_text.issuperset(map(str.lower, names)) and not _has_one_row_per_line(spark, path)
     options["multiLine"] = multiline
     if keep_others or not schema:
         found = spark.read.options(**options, **_DETECTED_TIMES, inferSchema=True).csv(path).schema

@@ -25,7 +25,8 @@ def conform(
 ) -> DataFrame:
     """The declared columns with their declared names and types, alone or in their places among the others."""
     present = {name.lower() for name in table.columns}
-    declared = {name: field for name, field in declared_fields(schema).items() if name in present or name not in optional}
+    left_out = set(optional) - present
+    declared = {name: field for name, field in declared_fields(schema).items() if name not in left_out}
     if missing := [field.name for name, field in declared.items() if name not in present]:
         raise ValueError(f"the input lacks {missing}: its columns are {table.columns}")
 

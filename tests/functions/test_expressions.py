@@ -99,8 +99,9 @@ def test_json_arrays_are_decoded_strictly(check):
 
 def test_json_text_cannot_reach_beyond_its_array(check):
     # Corrupt text, made up for the test.
-    tails = [',"x":1', ',"x":[]', ',"":[]', ',"elements":[{}]', ',"closed":true} junk', "}} junk", '},"x":{"":[]', ",[]"]
-    check(lambda text: decode_array(text, "struct<n: bigint>"), "string", {f'[{{"n": 1}}]{tail}': None for tail in tails})
+    tails = [',"x":1', ',"x":[]', ',"":[]', ',"elements":[{}]', ',"closed":true} junk', "}} junk", ",[]"]
+    texts = ['[{"n": 1}]' + tail for tail in [*tails, '},"x":{"":[]']]
+    check(lambda text: decode_array(text, "struct<n: bigint>"), "string", dict.fromkeys(texts))
 
 
 def test_json_strings_must_be_strings(check):

@@ -1,17 +1,24 @@
 """The properties of the plans that keep the jobs cheap on large tables."""
 
 import re
-from datetime import date
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql.classic.dataframe import DataFrame
 
 from tallyhouse.plans.catalog import QUERIES
-from tallyhouse.plans.viewing.streaks import ending_on
-from tallyhouse.sources.tables import read_table
 from tests.helpers import plan_of, settings
 
 
+@pytest.fixture
+def earlier_plans(monkeypatch):
+    """The plans of whatever a query checkpoints or writes before it returns."""
+    plans, write, checkpoint = [], DataFrameWriter.parquet, DataFrame.checkpoint
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda to, path: plans.append(plan_of(to._df)) or write(to, path))
+    monkeypatch.setattr(DataFrame, "checkpoint", lambda table: plans.append(plan_of(table)) or checkpoint(table))
+    return plans
+
+
 @pytest.fixture
 def plan(spark, small_dir):
     with settings(spark, {"spark.sql.maxMetadataStringLength": 1000}):
@@ -23,19 +30,20 @@ def plan(spark, small_dir):
     [
         ("listing_price_report", "EqualTo(city,Paris)"),
         ("channel_sales_total", "EqualTo(fulfillment,Online)"),
+        ("streak_leaderboard", "EqualTo(view_date,2025-09-28)"),
         ("kpi_compared_sales", "And(GreaterThanOrEqual(sale_date,2024-09-01),LessThanOrEqual(sale_date,2024-09-30))"),
         ("sales_monthly_summary", "EqualTo(store_location,High Street)"),
         ("cancellation_reasons", "IsNotNull(cancellation_reason)"),
     ],
 )
-def test_filters_reach_the_scan(plan, name, pushed):
-    assert any(pushed in filters for filters in re.findall(r"PushedFilters: \[(.*?)\]", plan(name)))
+def test_filters_reach_the_scan(plan, earlier_plans, name, pushed):
+    all_plans = plan(name) + "".join(earlier_plans)
+    assert any(pushed in filters for filters in re.findall(r"PushedFilters: \[(.*?)\]", all_plans))
 
 
-@pytest.mark.usefixtures("plan")
-def test_the_day_of_a_leaderboard_reaches_the_scan(spark, small_dir):
-    ending = ending_on(read_table(spark, small_dir, "viewings"), date(2025, 9, 28))
-    assert "EqualTo(view_date,2025-09-28)" in plan_of(ending)
+@pytest.mark.parametrize("name", ["listing_price_report", "neighbourhood_price_ends", "listing_price_factors"])
+def test_the_listings_are_scanned_once(plan, earlier_plans, name):
+    assert (plan(name) + "".join(earlier_plans)).count("FileScan parquet") == 1
 
 
 @pytest.mark.usefixtures("as_if_large")
@@ -62,11 +70,8 @@ def test_only_the_needed_tables_and_columns_are_read(plan, name, scans):
 @pytest.mark.parametrize(
     "name", ["order_items_flat", "channel_sales_total", "product_monthly_change", "amenity_prices"]
 )
-def test_json_is_parsed_once(plan, name, monkeypatch):
-    written, write = [], DataFrameWriter.parquet
-    monkeypatch.setattr(DataFrameWriter, "parquet", lambda to, path: (written.append(plan_of(to._df)), write(to, path)))
-    returned = plan(name)
-    assert len(re.findall("from_json|JsonToStructsEvaluator", "".join([returned, *written]))) == 1
+def test_json_is_parsed_once(plan, earlier_plans, name):
+    assert len(re.findall("from_json|JsonToStructsEvaluator", plan(name) + "".join(earlier_plans))) == 1
 
 
 @pytest.mark.parametrize(

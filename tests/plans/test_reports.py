@@ -106,7 +106,8 @@ def test_a_bull_phase_outlasts_a_gap_in_the_prices_and_may_stay_open(spark):
 @pytest.mark.parametrize("area", ["neighbourhood", "string(accommodates)"], ids=["free", "determined"])
 def test_price_factors_equal_least_squares(spark, table, area):
     listings = table("listings").withColumn("neighbourhood", F.expr(area))
-    used = listings.where("city = 'Paris' and price is not null").withColumn("host_year", F.year("host_since")).collect()
+    priced = listings.where("city = 'Paris' and price is not null")
+    used = priced.withColumn("host_year", F.year("host_since")).collect()
     prices = np.array([row.price for row in used])
 
     def share(factors):

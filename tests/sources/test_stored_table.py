@@ -47,7 +47,8 @@ def test_a_writer_that_was_overtaken_is_refused(spark, table):
 
 def test_a_merge_rewrites_only_the_files_with_its_keys(spark, table):
     def merge(changes):
-        table.merge(frame(spark, "key int, value string", changes), ["key"], lambda both: first_per_group(both, ["key"], []))
+        arrived = frame(spark, "key int, value string", changes)
+        table.merge(arrived, ["key"], lambda both: first_per_group(both, ["key"], []))
 
     merge([(key, "old") for key in [None, *range(400)]])
     before = set(table.read().inputFiles())
