@@ -44,7 +44,8 @@ class Texts:
 
     def excerpts(self, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
         """The given runs of bytes, which may overlap, as a binary column."""
-        data = memoryview(self.data)
+        # Slices of a memoryview would save a copy, but Arrow never releases those.
+        data = self.data.tobytes()
         return pa.array([data[start:end] for start, end in zip(starts.tolist(), ends.tolist())], pa.binary())
 
     def without(self, starts: np.ndarray, ends: np.ndarray) -> "Texts":
