@@ -22,7 +22,16 @@ from pyspark.sql import functions as F
 from tallyhouse.llm import ragged
 from tallyhouse.llm.documents import in_small_batches, text
 from tallyhouse.llm.texts import Texts, map_portions
-from tallyhouse.llm.tokens import ENCODING_BYTES, TOKEN, WordCache, id_column, joined, load_tokenizer, read_definition
+from tallyhouse.llm.tokens import (
+    ENCODING_BYTES,
+    TOKEN,
+    WordCache,
+    id_column,
+    joined,
+    load_tokenizer,
+    per_worker,
+    read_definition,
+)
 
 _GONE = -1
 
@@ -33,13 +42,11 @@ def encode(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     No special tokens are added, but those written out in a text get their ids. A null or empty text
     has no ids. Each row is encoded by itself, so repeated rows and null ids pass through.
     """
-    definition = docs.sparkSession.sparkContext.broadcast(_read_bpe(tokenizer_file))
+    cache = per_worker(docs.sparkSession, _read_bpe(tokenizer_file), lambda definition: Encoder(definition).cached())
 
     @F.arrow_udf("binary")
-    def bpe_encode(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        cache = WordCache(Encoder(definition.value).encode)
-        for column in columns:
-            yield map_portions(cache.encode, column, size=ENCODING_BYTES)
+    def bpe_encode(column: pa.Array) -> pa.Array:
+        return map_portions(cache().encode, column, size=ENCODING_BYTES)
 
     return in_small_batches(docs).withColumn("ids", bpe_encode.asNondeterministic()(text()))
 
@@ -85,6 +92,10 @@ class Encoder:
         self._ranks = np.argsort(pairs)
         self._pairs = np.append(pairs[self._ranks], np.iinfo(np.int64).max)
 
+    def cached(self) -> WordCache:
+        """The same encoder, which remembers the words that it has seen."""
+        return WordCache(self.encode, self._added)
+
     def encode(self, parts: list[str]) -> pa.Array:
         """The ids of each string. An added token is looked up by its id, and a word by its spelling."""
         entries: dict[int | str, int] = {number: entry for entry, number in enumerate(self._added.values())}

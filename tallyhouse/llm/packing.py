@@ -21,7 +21,15 @@ from tallyhouse.llm.documents import in_small_batches, text
 from tallyhouse.llm.packing_plan import Pattern, plan_sequences
 from tallyhouse.llm.staging import keep, shuffle_partitions
 from tallyhouse.llm.texts import Texts, portions_of
-from tallyhouse.llm.tokens import ENCODING_BYTES, TOKEN, WordCache, id_column, load_tokenizer, read_definition
+from tallyhouse.llm.tokens import (
+    ENCODING_BYTES,
+    TOKEN,
+    WordCache,
+    id_column,
+    load_tokenizer,
+    per_worker,
+    read_definition,
+)
 
 _WORDS_PER_CALL = 256
 
@@ -35,13 +43,12 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, *, end_id: int, capacity: i
     """
     if capacity < 1:
         raise ValueError("capacity must be positive")
-    definition = docs.sparkSession.sparkContext.broadcast(read_definition(tokenizer_file))
+    cache = per_worker(docs.sparkSession, read_definition(tokenizer_file), _cached_tokenizer)
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cache = WordCache(partial(_encode_parts, load_tokenizer(definition.value)))
         for batch in batches:
             for rows in portions_of(batch["text"], ENCODING_BYTES):
-                yield _pieces(batch["doc_id"][rows], cache.encode(batch["text"][rows]), end_id, capacity)
+                yield _pieces(batch["doc_id"][rows], cache().encode(batch["text"][rows]), end_id, capacity)
 
     texts = in_small_batches(docs).select(F.col("doc_id").cast("long"), text().alias("text"))
     return keep(texts.mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary"), "pieces")
@@ -97,6 +104,12 @@ def _slots(spark: SparkSession, patterns: list[Pattern]) -> DataFrame:
     return spark.createDataFrame(pa.table(list(np.array(slots, np.int64).reshape(-1, len(names)).T), names))
 
 
+def _cached_tokenizer(definition: str) -> WordCache:
+    tokenizer = load_tokenizer(definition)
+    added_tokens = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+    return WordCache(partial(_encode_parts, tokenizer), added_tokens)
+
+
 def _encode_parts(tokenizer: Tokenizer, parts: list[str]) -> pa.Array:
     ids, counts = [], [np.zeros(0, np.int64)]
     for first in range(0, len(parts), _WORDS_PER_CALL):

@@ -1,15 +1,18 @@
-"""Tokenizer files, and encoding each distinct word of a task only once.
+"""Tokenizer files, and encoding each distinct word only once per Python worker.
 
 Token ids are held in binary columns as little-endian unsigned 32-bit integers, ready to be mapped by a trainer.
 """
 
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from functools import reduce
+from operator import or_
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from tallyhouse.llm.texts import Texts
@@ -19,12 +22,14 @@ TOKEN = np.dtype("<u4")
 # Larger portions than usual, because each pays once for its distinct words.
 ENCODING_BYTES = 2**23
 
-_REMEMBERED_BYTES = 2**25
+_REMEMBERED_BYTES = 2**26
 
 # In UTF-8, the last byte but one of every white space character beyond ASCII is among these.
 _BEFORE_WIDE_SPACE = (0x80, 0x81, 0x9A, 0xC2)
+# This byte opens the accented letters of Latin-1, and with these two also its multiplication and division signs.
+_ACCENTED, _NOT_LETTERS = 0xC3, (0x97, 0xB7)
 
-_PROBE = "It's  a\ttest, isn't it?\n\n 12 345 Café -- of the  \n end. "
+_PROBE = "It's  a\ttest, isn't it?\n\n 12 345 Café. Of e.g. the,the site.com.\nAnd...  \n end. "
 
 
 def tokenizer_path(name: str) -> str:
@@ -33,18 +38,8 @@ def tokenizer_path(name: str) -> str:
 
 
 def read_definition(path: str) -> str:
-    """The JSON of a ``tokenizers`` file. Only the submitting machine needs the file.
-
-    Raises:
-        ValueError: If the tokenizer gives other tokens for a text than for its `split_at_spaces` parts.
-    """
-    definition = Path(path).read_text(encoding="utf-8")
-    tokenizer = load_tokenizer(definition)
-    parts = split_at_spaces(Texts.of(pa.array([_PROBE])))[0].to_pylist()
-    whole, *each = (tokenizer.encode(part, add_special_tokens=False).ids for part in [_PROBE, *parts])
-    if whole != [token for ids in each for token in ids]:
-        raise ValueError(f"{path} does not encode words independently of each other")
-    return definition
+    """The JSON of a ``tokenizers`` file. Only the submitting machine needs the file."""
+    return Path(path).read_text(encoding="utf-8")
 
 
 def load_tokenizer(definition: str) -> Tokenizer:
@@ -55,13 +50,20 @@ def load_tokenizer(definition: str) -> Tokenizer:
     return tokenizer
 
 
-def split_at_spaces(texts: Texts) -> tuple[pa.Array, np.ndarray]:
-    """Cut before each space that surely follows no white space. Gives all parts, and each text's bounds among them."""
+def split_at_word_ends(column: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The parts of all texts, and each text's bounds among them.
+
+    Cuts fall before a space or line feed that surely follows no white space, and before a comma or
+    full stop that surely follows a letter.
+    """
+    texts = Texts.of(column)
     data = texts.data
-    spaces = np.flatnonzero(data[1:] == 32) + 1
-    last = data[spaces - 1]
+    at = np.flatnonzero(_is_among(data[1:], b" \n,.")) + 1
+    last, before = data[at - 1], data[at - 2]
+    is_solid = (last > 32) & ~((last > 127) & _is_among(before, _BEFORE_WIDE_SPACE))
+    is_letter = ((last | 32) - np.uint8(ord("a")) < 26) | ((before == _ACCENTED) & ~_is_among(last, _NOT_LETTERS))
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[spaces] = (last > 32) & ~((last > 127) & np.isin(data[spaces - 2], _BEFORE_WIDE_SPACE))
+    is_cut[at] = np.where(data[at] <= 32, is_solid, is_letter)
     is_cut[texts.bounds] = True
     cuts = np.flatnonzero(is_cut)
     return Texts(data, cuts).to_arrow().view(pa.string()), np.searchsorted(cuts, texts.bounds)
@@ -79,24 +81,54 @@ def joined(parts: pa.Array, bounds: np.ndarray) -> pa.Array:
 
 
 class WordCache:
-    """Encodes texts, given a function that encodes a list of their parts. Its memory is bounded."""
+    """Encodes texts word by word, given a function that encodes a list of strings. Its memory is bounded.
 
-    def __init__(self, encode_parts: Callable[[list[str]], pa.Array]):
+    If a trial shows that the tokenizer's words or ``added_tokens`` reach across the cuts, it gets whole texts.
+    """
+
+    def __init__(self, encode_parts: Callable[[list[str]], pa.Array], added_tokens: Iterable[str]):
         self._encode_parts = encode_parts
         self._forget()
+        trials = [_PROBE, *(f"a  {token}  b" for token in added_tokens)]
+        self._splits = self._encode_by_words(pa.array(trials)) == encode_parts(trials)
 
     def encode(self, column: pa.Array) -> pa.Array:
         """The ids of each text."""
+        return self._encode_by_words(column) if self._splits else self._encode_parts(column.to_pylist())
+
+    def _encode_by_words(self, column: pa.Array) -> pa.Array:
         if self._parts.nbytes + self._ids.nbytes > _REMEMBERED_BYTES:
             self._forget()
-        parts, bounds = split_at_spaces(Texts.of(column))
+        parts, bounds = split_at_word_ends(column)
         coded = parts.dictionary_encode()
-        place = pc.index_in(coded.dictionary, self._parts).fill_null(-1).to_numpy().copy()
+        # Arrow hashes the second argument, which should be the smaller.
+        recurs_as = pc.index_in(self._parts, coded.dictionary).fill_null(-1).to_numpy()
+        place = np.full(len(coded.dictionary), -1)
+        place[recurs_as[recurs_as >= 0]] = np.flatnonzero(recurs_as >= 0)
         new = coded.dictionary.filter(place < 0)
         place[place < 0] = len(self._parts) + np.arange(len(new))
-        self._parts = pa.concat_arrays([self._parts, new])
-        self._ids = pa.concat_arrays([self._ids, self._encode_parts(new.to_pylist())])
+        ids = self._encode_parts(new.to_pylist())
+        self._parts, self._ids = pa.concat_arrays([self._parts, new]), pa.concat_arrays([self._ids, ids])
         return joined(self._ids.take(place[coded.indices.to_numpy()]), bounds)
 
     def _forget(self) -> None:
         self._parts, self._ids = pa.array([], pa.string()), pa.array([], pa.binary())
+
+
+def per_worker(spark: SparkSession, definition: str, build: Callable[[str], WordCache]) -> Callable[[], WordCache]:
+    """Broadcast a tokenizer file, and give tasks a function that gets their Python worker's cache for it.
+
+    The cache is kept in the worker's copy of the broadcast, which Spark drops once a task comes that does not use it.
+    """
+    shared = spark.sparkContext.broadcast({"definition": definition})
+
+    def cache() -> WordCache:
+        if "cache" not in shared.value:
+            shared.value["cache"] = build(shared.value["definition"])
+        return shared.value["cache"]
+
+    return cache
+
+
+def _is_among(data: np.ndarray, values: Iterable[int]) -> np.ndarray:
+    return reduce(or_, (data == value for value in values))

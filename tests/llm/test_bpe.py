@@ -12,11 +12,12 @@ from tokenizers import Tokenizer
 
 from tallyhouse.llm import bpe, queries
 from tallyhouse.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER
-from tallyhouse.llm.tokens import TOKEN, WordCache, read_definition, tokenizer_path
+from tallyhouse.llm.tokens import TOKEN, read_definition, tokenizer_path
 from tests.helpers import frame
 from tests.llm import corpora
 
-FRAGMENTS = [*" \n\t\xa0 　\x85\x1c'aes1!İΣ́", "  ", "'ll", "aaaaa", "<|endoftext|>", "<|startoftext|>"]
+CHARACTERS = " \n\t\xa0\u2003\u3000\x85\x1c'aes1!.,é×İΣ\u0301"
+FRAGMENTS = [*CHARACTERS, "  ", "'ll", "aaaaa", "<|endoftext|>", "<|startoftext|>"]
 
 
 @cache
@@ -26,7 +27,7 @@ def library(name):
 
 @cache
 def encoder(name):
-    return WordCache(bpe.Encoder(read_definition(tokenizer_path(name))).encode)
+    return bpe.Encoder(read_definition(tokenizer_path(name))).cached()
 
 
 def expected(name, text):
@@ -57,6 +58,14 @@ def test_decoding_skips_unknown_ids_and_replaces_broken_characters(spark):
     assert [row.decoded for row in found] == [library(BYTE_TOKENIZER).decode(ids), ""]
 
 
+def test_a_tokenizer_whose_words_reach_across_the_cuts_gets_whole_texts():
+    spec = json.loads(read_definition(tokenizer_path(BYTE_TOKENIZER)))
+    spec["pre_tokenizer"]["add_prefix_space"] = True
+    text, definition = "One, two.\nThree", json.dumps(spec)
+    ids = bpe.Encoder(definition).cached().encode(pa.array([text]))[0].as_py()
+    assert np.frombuffer(ids, TOKEN).tolist() == Tokenizer.from_str(definition).encode(text).ids
+
+
 def test_an_unsupported_option_is_refused(spark, tmp_path):
     spec = json.loads(Path(tokenizer_path(BYTE_TOKENIZER)).read_text())
     spec["model"]["ignore_merges"] = True
