@@ -6,7 +6,7 @@ The work and the plan's size depend on the capacity of a sequence, not on the nu
 from bisect import bisect_left, insort
 from collections import Counter
 from collections.abc import Iterator, Mapping
-from operator import itemgetter
+from itertools import product
 from typing import NamedTuple
 
 
@@ -20,63 +20,81 @@ class Pattern(NamedTuple):
 def plan_sequences(counts: Mapping[int, int], capacity: int) -> list[Pattern]:
     """Patterns that use up exactly ``counts[n]`` pieces of each length ``n``.
 
-    From the longest piece down, the gap that it leaves is filled exactly by one, two or three others,
-    as often as their counts allow. What finds no exact complement is placed by best fit.
+    The gap that a piece leaves is filled exactly by one, two or three others, as often as their counts
+    allow, and what finds no exact complement is placed by best fit. Pieces over half the capacity need
+    a sequence each anyway, so their gaps are served in both ways before short pieces open any sequence.
+    Where short pieces are scarce, it pays to spend fewer of them on each such gap, so all three ways are planned.
     """
     if any(not 0 < length <= capacity for length in counts):
         raise ValueError(f"lengths must be from 1 to {capacity}")
-    stock = Counter(counts)
-    sums, patterns = _SumIndex(stock), []
-    for length in sorted(counts, reverse=True):
-        for complement in sums.complements(capacity - length):
-            if not stock[length]:
-                break
-            lengths = Counter((length, *complement))
-            sequences = min(stock[part] // times for part, times in lengths.items())
-            if sequences:
-                stock.subtract({part: times * sequences for part, times in lengths.items()})
-                patterns.append(Pattern(lengths, sequences))
-    return patterns + _best_fit(+stock, capacity)
+    plans = (_plan(Counter(counts), capacity, parts) for parts in (3, 2, 1))
+    return min(plans, key=lambda patterns: sum(pattern.sequences for pattern in patterns))
+
+
+def _plan(stock: Counter, capacity: int, parts: int) -> list[Pattern]:
+    sums = _SumIndex(stock)
+    long = sorted((length for length in stock if 2 * length > capacity), reverse=True)
+    patterns = [*_exact_fills(long, sums, capacity, parts)]
+    opened = [Pattern(Counter([length]), stock.pop(length)) for length in long if stock[length]]
+    opened = _best_fit(stock, opened, capacity, may_open=False)
+    patterns += _exact_fills(sorted(stock, reverse=True), sums, capacity, 3)
+    return patterns + _best_fit(stock, opened, capacity, may_open=True)
 
 
 class _SumIndex:
-    """The lengths still in stock, and their pairs and triples, by sum. Entries go as their lengths run out."""
+    """The lengths still in ``stock``, and their pairs and triples, by sum. Entries go as their lengths run out."""
 
     def __init__(self, stock: Counter):
-        self._singles = stock
+        self.stock = stock
         self._pairs: dict[int, list[int]] = {}
 
-    def complements(self, gap: int) -> Iterator[tuple[int, ...]]:
-        """Fewest parts first, and even parts before uneven ones, which saves short pieces for narrow gaps."""
-        yield (gap,) if gap else ()
-        for least in self._pairs_of(gap):
-            yield least, gap - least
-        for least in range(gap // 3, 0, -1):
-            for middle in self._pairs_of(gap - least) if self._singles[least] else ():
-                if middle < least or not self._singles[least]:
-                    break
-                yield least, middle, gap - least - middle
+    def singles(self, total: int) -> Iterator[tuple[int, ...]]:
+        yield (total,) if total else ()
 
-    def _pairs_of(self, total: int) -> list[int]:
-        """The shorter part of each pair with this sum."""
+    def pairs(self, total: int) -> Iterator[tuple[int, ...]]:
+        """Even parts come before uneven ones, which saves short pieces for narrow gaps."""
         shorter = self._pairs.get(total, range(total // 2, 0, -1))
-        self._pairs[total] = [part for part in shorter if self._singles[part] and self._singles[total - part]]
-        return self._pairs[total]
+        self._pairs[total] = [part for part in shorter if self.stock[part] and self.stock[total - part]]
+        return ((part, total - part) for part in self._pairs[total])
+
+    def triples(self, total: int) -> Iterator[tuple[int, ...]]:
+        for least in range(total // 3, 0, -1):
+            for middle, most in self.pairs(total - least) if self.stock[least] else ():
+                if middle < least or not self.stock[least]:
+                    break
+                yield least, middle, most
 
 
-def _best_fit(stock: Counter, capacity: int) -> list[Pattern]:
-    """Longest first, each piece into the narrowest gap that takes it. Like sequences are filled together."""
-    by_gap: list[tuple[int, Pattern]] = []
-    gap_of = itemgetter(0)
-    for length, left in sorted(stock.items(), reverse=True):
-        while left:
+def _exact_fills(firsts: list[int], sums: _SumIndex, capacity: int, parts: int) -> Iterator[Pattern]:
+    """Take full sequences of one of these lengths and up to ``parts`` others out of the stock, fewest first."""
+    for combinations, first in product([sums.singles, sums.pairs, sums.triples][:parts], firsts):
+        for complement in combinations(capacity - first) if sums.stock[first] else ():
+            lengths = Counter((first, *complement))
+            sequences = min(sums.stock[part] // times for part, times in lengths.items())
+            if sequences:
+                sums.stock.subtract({part: times * sequences for part, times in lengths.items()})
+                yield Pattern(lengths, sequences)
+            if not sums.stock[first]:
+                break
+
+
+def _best_fit(stock: Counter, opened: list[Pattern], capacity: int, may_open: bool) -> list[Pattern]:
+    """Longest first, move each piece into the narrowest gap that takes it. Like sequences are filled together."""
+
+    def gap_of(pattern: Pattern) -> int:
+        return capacity - sum(length * each for length, each in pattern.lengths.items())
+
+    by_gap = sorted(opened, key=gap_of)
+    for length in sorted(stock, reverse=True):
+        while left := stock[length]:
             at = bisect_left(by_gap, length, key=gap_of)
-            gap, pattern = by_gap.pop(at) if at < len(by_gap) else (capacity, Pattern(Counter(), left))
-            each = min(gap // length, left)
+            if at == len(by_gap) and not may_open:
+                break
+            pattern = by_gap.pop(at) if at < len(by_gap) else Pattern(Counter(), left)
+            each = min(gap_of(pattern) // length, left)
             filled = min(pattern.sequences, left // each)
-            left -= filled * each
-            fuller = Pattern(pattern.lengths + Counter({length: each}), filled)
-            insort(by_gap, (gap - each * length, fuller), key=gap_of)
+            stock[length] -= filled * each
+            insort(by_gap, Pattern(pattern.lengths + Counter({length: each}), filled), key=gap_of)
             if pattern.lengths and filled < pattern.sequences:
-                insort(by_gap, (gap, Pattern(pattern.lengths, pattern.sequences - filled)), key=gap_of)
-    return [pattern for _, pattern in by_gap]
+                insort(by_gap, Pattern(pattern.lengths, pattern.sequences - filled), key=gap_of)
+    return by_gap

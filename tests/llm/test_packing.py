@@ -53,6 +53,10 @@ def test_what_has_no_complement_goes_to_the_narrowest_gap():
     assert sequences_of({80: 1, 60: 1, 15: 1, 1: 2}, 100) == [[1, 1, 15, 80], [60]]
 
 
+def test_short_pieces_fill_long_ones_before_they_complete_each_other():
+    assert sequences_of({7: 5, 2: 5}, 10) == [[2, 7]] * 5
+
+
 @settings(deadline=None, database=None)
 @given(st.dictionaries(st.integers(1, 40), st.integers(1, 9) | st.integers(1, 10**12)))
 def test_a_plan_uses_every_piece_once_and_stays_small(counts):
@@ -86,4 +90,4 @@ def test_the_query_packs_all_tokens_close_to_the_lower_bound(spark, data_dir):
     wanted = expected_pieces(corpora.stored_documents(data_dir))
     assert sorted(row[:5] for row in found) == sorted((*piece[:4], zlib.crc32(piece[4])) for piece in wanted)
     filled = filled_lengths(found)
-    assert len(filled) <= 1.02 * math.ceil(sum(filled) / 1024)
+    assert len(filled) <= 1.005 * math.ceil(sum(filled) / 1024)
