@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import ragged
-from tallyhouse.llm.documents import in_small_batches, text
+from tallyhouse.llm.documents import in_small_batches, valid_text
 from tallyhouse.llm.texts import Texts, map_portions
 from tallyhouse.llm.tokens import (
     ENCODING_BYTES,
@@ -48,7 +48,7 @@ def encode(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     def bpe_encode(column: pa.Array) -> pa.Array:
         return map_portions(cache().encode, column, size=ENCODING_BYTES)
 
-    return in_small_batches(docs).withColumn("ids", bpe_encode.asNondeterministic()(text()))
+    return in_small_batches(docs).withColumn("ids", bpe_encode.asNondeterministic()(valid_text()))
 
 
 def decode(table: DataFrame, tokenizer_file: str) -> DataFrame:

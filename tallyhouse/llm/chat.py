@@ -109,7 +109,7 @@ def _root_to_leaf_paths(nodes: DataFrame, stage: Stage) -> DataFrame:
     while True:
         jumps, paths = links.where("distance IS NULL"), links.where("distance IS NOT NULL")
         before, unfinished = unfinished, jumps.count()
-        # Each round ends some jumps at their roots. Those that outlast such rounds go round a loop.
+        # Each pass ends some jumps at their roots. Once none ends any more, the rest circle a loop.
         if unfinished in (0, before):
             rooted = paths.join(jumps, ["tree", "origin"], "anti") if unfinished else paths
             return rooted.withColumnRenamed("origin", "leaf")

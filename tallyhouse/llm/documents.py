@@ -35,6 +35,11 @@ def text() -> Column:
     return F.coalesce(F.col("text"), F.lit(""))
 
 
+def valid_text() -> Column:
+    """`text` for operators that read characters: bytes that are not UTF-8 become U+FFFD."""
+    return F.make_valid_utf8(text())
+
+
 def variant() -> Column:
     """The second part of `KEY`."""
     return F.hash(text())

@@ -56,12 +56,12 @@ def mark_exact_copies(docs: DataFrame, chunking: Chunking = Chunking()) -> DataF
     ``doc_id`` are left out.
     """
 
-    def verdict(found: Column) -> Column:
+    def marks(found: Column) -> Column:
         keep_id = F.coalesce(found["keep_id"], F.col("doc_id"))
         size = F.coalesce(found["group_size"], F.lit(1))
         return F.struct(keep_id.alias("keep_id"), size.alias("group_size"), (keep_id == F.col("doc_id")).alias("kept"))
 
-    return with_findings(docs, _copies(docs, chunking), verdict)
+    return with_findings(docs, _copies(docs, chunking), marks)
 
 
 def drop_exact_copies(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:

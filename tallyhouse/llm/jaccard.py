@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.circles import find_circles
 from tallyhouse.llm.components import component_roots
-from tallyhouse.llm.documents import KEY, KEY_SCHEMA, keyed_texts, one_row_each
+from tallyhouse.llm.documents import KEY, KEY_SCHEMA, keyed_texts, one_row_each, valid_text
 from tallyhouse.llm.minhash import Similarity, as_sets, band_hashes, ngrams
 from tallyhouse.llm.staging import Stage, keep, workspace
 from tallyhouse.llm.texts import in_portions
@@ -77,7 +77,7 @@ def _classes(docs: DataFrame, similarity: Similarity, count_links: bool) -> Data
 
 def _members(docs: DataFrame, similarity: Similarity, stage: Stage) -> DataFrame:
     """Each document's `KEY`, ``size``, ``bands``, ``representative_id`` and number of ``copies``, itself included."""
-    signed = keyed_texts(docs).mapInArrow(
+    signed = _texts(docs).mapInArrow(
         partial(_sign, similarity=similarity), f"{KEY_SCHEMA}, digest binary, size long, bands array<long>"
     )
     signature = F.max(F.struct("variant", "digest", "size", "bands")).alias("signature")
@@ -105,8 +105,12 @@ def _followers(members: DataFrame, similarity: Similarity, stage: Stage) -> Data
     return stage(candidates.select(*KEY, "size", "copies", leaders.alias("leaders"), leader.alias("leader")))
 
 
+def _texts(docs: DataFrame) -> DataFrame:
+    return keyed_texts(docs).withColumn("text", valid_text())
+
+
 def _texts_of(followers: DataFrame, docs: DataFrame) -> DataFrame:
-    return keyed_texts(docs).join(followers, list(KEY), "semi").dropDuplicates(list(KEY))
+    return _texts(docs).join(followers, list(KEY), "semi").dropDuplicates(list(KEY))
 
 
 def _links(docs: DataFrame, followers: DataFrame, similarity: Similarity, count_links: bool, stage: Stage) -> DataFrame:

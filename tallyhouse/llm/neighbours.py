@@ -68,8 +68,9 @@ class VectorIndex:
 
         asked = keep(_usable(queries), "queries")
         blocks = max(1, math.ceil(asked.count() / QUERIES_PER_BLOCK))
-        shards = self.nodes.where("node = 0").select(*(F.col(name).alias(name) for name in _SHARD))
-        asked = asked.withColumn("block", _share(F.lit(blocks)).cast("int")).join(shards, "dimension")
+        scales = self.nodes.groupBy("dimension", "scale").agg(F.max("part")).toDF("dimension", "scale", "last_part")
+        asked = asked.withColumn("block", _share(F.lit(blocks)).cast("int")).join(scales, "dimension")
+        asked = asked.withColumn("part", F.explode(F.sequence(F.lit(0), "last_part")))
         nodes = self.nodes.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
         pairs = nodes.groupBy(*_SHARD, "block").cogroup(asked.groupBy(*_SHARD, "block"))
         found = pairs.applyInArrow(search_shard, "query_id long, vec_id long, score double")
@@ -113,7 +114,7 @@ def _build_nodes(rows: pa.Table, shape: GraphShape) -> dict[str, pa.Array]:
 
 
 def _search_nodes(nodes: pa.Table, block: pa.Table, k: int, beam: int, skip_own: bool) -> pa.Table:
-    if not len(block):
+    if not len(nodes) or not len(block):
         return _FOUND.empty_table()
     vectors, graph, members = _matrix(nodes["vector"]), _matrix(nodes["links"]), nodes["vec_ids"].combine_chunks()
     points, copies = onto_sphere(vectors), members.value_lengths().to_numpy()

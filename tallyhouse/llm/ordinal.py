@@ -8,9 +8,9 @@ import numpy as np
 
 from tallyhouse.llm import ragged
 
-# Features join the model in rounds, the most telling first, while their score test exceeds this.
+# Features join the model a few at a time, the most telling first, while their score test exceeds this.
 _MIN_EVIDENCE = 2.0
-_FEATURES_PER_ROUND = 32
+_FEATURES_PER_PASS = 32
 
 Objective = Callable[[np.ndarray], tuple[float, np.ndarray]]
 
@@ -52,7 +52,7 @@ def fit_ordinal(
         evidence /= np.sqrt(np.bincount(features, np.square(slope, out=slope)) + ridge)
         evidence[chosen] = 0
         telling = np.flatnonzero(evidence > _MIN_EVIDENCE)
-        room = min(_FEATURES_PER_ROUND, max_features - len(chosen))
+        room = min(_FEATURES_PER_PASS, max_features - len(chosen))
         new = telling[np.argsort(-evidence[telling], kind="stable")[:room]]
         if not len(new):
             break

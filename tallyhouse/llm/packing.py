@@ -17,7 +17,7 @@ from tokenizers import Tokenizer
 
 from tallyhouse.functions.columns import column
 from tallyhouse.llm import ragged
-from tallyhouse.llm.documents import in_small_batches, text
+from tallyhouse.llm.documents import in_small_batches, valid_text
 from tallyhouse.llm.packing_plan import Pattern, plan_sequences
 from tallyhouse.llm.staging import keep, shuffle_partitions
 from tallyhouse.llm.texts import Texts, portions_of
@@ -50,7 +50,7 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, *, end_id: int, capacity: i
             for rows in portions_of(batch["text"], ENCODING_BYTES):
                 yield _pieces(batch["doc_id"][rows], cache().encode(batch["text"][rows]), end_id, capacity)
 
-    texts = in_small_batches(docs).select(F.col("doc_id").cast("long"), text().alias("text"))
+    texts = in_small_batches(docs).select(F.col("doc_id").cast("long"), valid_text().alias("text"))
     return keep(texts.mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary"), "pieces")
 
 

@@ -81,8 +81,8 @@ def grade_documents(
     """
     score, grades = F.col("score"), model.grades.tolist()
     steps = zip(np.diff(model.grades).tolist(), grades[1:])
-    expected = sum((step * _tail(model, score, grade) for step, grade in steps), F.lit(grades[0] if grades else None))
-    tail = _tail(model, score, min_grade)
+    expected = sum((step * tail_probability(model, score, grade) for step, grade in steps), F.lit(grades[0] if grades else None))
+    tail = tail_probability(model, score, min_grade)
     return in_small_batches(docs).withColumn("score", _score(model)).withColumns(
         {"expected_grade": expected.cast("double"), "tail_probability": tail, "keep": _passes(tail, min_probability)}
     )
@@ -93,10 +93,18 @@ def keep_good_documents(
 ) -> DataFrame:
     """The rows that `grade_documents` keeps, unchanged."""
     score = free_name(docs, "score")
-    keep = _passes(_tail(model, F.col(score), min_grade), min_probability)
+    keep = _passes(tail_probability(model, F.col(score), min_grade), min_probability)
     return in_small_batches(docs).withColumn(score, _score(model)).where(keep).drop(score)
 
 
+def tail_probability(model: OrdinalModel, score: Column, grade: float) -> Column:
+    """The probability that a document with this score has at least this grade."""
+    if not len(model.grades):
+        return F.lit(None).cast("double")
+    edges = [-np.inf, *model.thresholds.tolist(), np.inf]
+    return 1 / (1 + F.exp(edges[np.searchsorted(model.grades, grade)] - score))
+
+
 def _score(model: OrdinalModel) -> Column:
     @F.arrow_udf("double")
     def quality_score(column: pa.Array) -> pa.Array:
@@ -105,14 +113,6 @@ def _score(model: OrdinalModel) -> Column:
     return quality_score.asNondeterministic()(text())
 
 
-def _tail(model: OrdinalModel, score: Column, grade: float) -> Column:
-    """The probability of at least this grade."""
-    if not len(model.grades):
-        return F.lit(None).cast("double")
-    edges = [-np.inf, *model.thresholds.tolist(), np.inf]
-    return 1 / (1 + F.exp(edges[np.searchsorted(model.grades, grade)] - score))
-
-
 def _passes(tail: Column, min_probability: float) -> Column:
     return F.coalesce(tail >= min_probability, F.lit(True))
 

@@ -58,6 +58,11 @@ def test_decoding_skips_unknown_ids_and_replaces_broken_characters(spark):
     assert [row.decoded for row in found] == [library(BYTE_TOKENIZER).decode(ids), ""]
 
 
+def test_a_text_cut_inside_a_character_is_encoded_with_a_replacement(spark):
+    found = bpe.encode(spark.sql("select string(x'61C3') as text"), tokenizer_path(BYTE_TOKENIZER)).select("ids")
+    assert found.first().ids == expected(BYTE_TOKENIZER, "a\ufffd")[0]
+
+
 def test_a_tokenizer_whose_words_reach_across_the_cuts_gets_whole_texts():
     spec = json.loads(read_definition(tokenizer_path(BYTE_TOKENIZER)))
     spec["pre_tokenizer"]["add_prefix_space"] = True

@@ -1,6 +1,7 @@
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tallyhouse.llm import queries, ragged
@@ -14,6 +15,7 @@ from tallyhouse.llm.quality import (
     keep_good_documents,
     ratings_from_labels,
 )
+from tallyhouse.llm.text_features import text_features
 from tests.helpers import frame, rows
 from tests.llm import corpora
 
@@ -63,14 +65,24 @@ def test_odd_rows_and_ratings(spark):
     assert [(row.doc_id, row.score) for row in kept] == [(row.doc_id, "mine") for row in found if row.keep]
 
 
-@pytest.mark.parametrize(("grades", "verdict"), [([], (None, None, True)), ([(1, JUNK)], (0.0, 0.0, False))])
-def test_fewer_than_two_grades(spark, grades, verdict):
+@pytest.mark.parametrize(("grades", "outcome"), [([], (None, None, True)), ([(1, JUNK)], (0.0, 0.0, False))])
+def test_fewer_than_two_grades(spark, grades, outcome):
     docs = corpora.table(spark, [(1, "some words")])
     graded = grade_documents(docs, fit_quality_model(docs, frame(spark, RATINGS, grades)))
-    assert rows(graded.select("expected_grade", "tail_probability", "keep")) == [verdict]
+    assert rows(graded.select("expected_grade", "tail_probability", "keep")) == [outcome]
 
 
-@pytest.mark.parametrize("bound", [{"max_examples": 3}, {"max_example_bytes": 420}])
+@pytest.mark.parametrize("bound", ["max_examples", "max_example_bytes"])
 def test_the_sample_is_bounded(spark, bound):
-    docs, ratings = [(i, "word") for i in range(50)], [(i, i) for i in range(50)]
-    assert len(fit_quality_model(corpora.table(spark, docs), frame(spark, RATINGS, ratings), **bound).grades) == 3
+    docs = corpora.table(spark, [(i, "word") for i in range(50)])
+    three = 3 if bound == "max_examples" else 3 * text_features(pa.array(["word"]))[0].nbytes
+    model = fit_quality_model(docs, frame(spark, RATINGS, [(i, i) for i in range(50)]), **{bound: three})
+    assert len(model.grades) == 3
+
+
+def test_the_query_grades_every_document_with_ordered_tails(spark, small_dir):
+    found = queries.quality_grades(spark, small_dir).collect()
+    assert sorted(row.doc_id for row in found) == sorted(doc_id for doc_id, _ in corpora.stored_documents(small_dir))
+    for row in found:
+        assert 0 <= row.tail_probability <= row.not_junk_probability <= 1
+        assert row.expected_grade == pytest.approx(row.tail_probability + row.not_junk_probability)
