@@ -69,7 +69,7 @@ def refresh_summary(summary: StoredTable, sales: StoredTable, products: DataFram
     is built afresh.
     """
     version, reflected = Batch("sales", sales.version()), summary.mark("sales")
-    prices = Batch("prices", products.agg(_fingerprint(["product_id", "product_price"])).first()[0])
+    prices = Batch("prices", products.agg(_fingerprint(["product_id", "product_cost", "product_price"])).first()[0])
 
     def add_up(rows: DataFrame) -> DataFrame:
         return roll_up(rows, _SUMMARY_KEYS, _SUMMARY_MEASURES)

@@ -18,9 +18,9 @@ from tallyhouse.sources.folders import Folder
 
 _WRITTEN_IN = "_written_in"
 
-# Once a table has this many files under half the target size, `tidy` joins them.
+# Once a table has this many files under a quarter of the target size, `tidy` joins them.
 _SMALL_FILES = 16
-_TARGET_BYTES = 128 * 2**20
+_TARGET_BYTES = 32 * 2**20
 # How many of its versions `tidy` leaves readable, for those who are still reading.
 _KEPT_VERSIONS = 5
 
@@ -55,6 +55,7 @@ class StoredTable:
         self._versions, self._data = (Folder(spark, f"{self.path}/{name}") for name in ("versions", "data"))
         self._own_versions: list[_Version] = []
         self._own_files: dict[str, set[str]] = {}
+        self._cut_by: list[str] = []
 
     def version(self) -> int:
         """The number of changes made so far; 0 if nothing has been stored."""
@@ -131,9 +132,9 @@ class StoredTable:
             names = {row.file_name for row in hits.select("file_name").distinct().collect()}
             touched = {file for file in current.file_sizes if file.rpartition("/")[2] in names}
         rows = changes.unionByName(self._read(current, touched)) if touched else changes
-        combined = combine(rows.repartitionByRange(*keys))
+        combined, self._cut_by = combine(rows.repartitionByRange(*keys)), [*cluster_by, *keys]
         if cluster_by:
-            combined = combined.repartitionByRange(*cluster_by, *keys)
+            combined = combined.repartitionByRange(*self._cut_by)
         self._commit(current, combined, touched, [batch] if batch else [])
 
     def upsert(self, changes: DataFrame, keys: Sequence[str]) -> None:
@@ -153,10 +154,13 @@ class StoredTable:
     def tidy(self) -> None:
         """Join small files, and delete the files and old versions that this very object wrote and has superseded."""
         current = self._current()
-        small = {file: size for file, size in current.file_sizes.items() if size < _TARGET_BYTES // 2}
+        small = {file: size for file, size in current.file_sizes.items() if size < _TARGET_BYTES // 4}
         if len(small) >= _SMALL_FILES:
-            files = math.ceil(sum(small.values()) / _TARGET_BYTES)
-            self._commit(current, self._read(current, small).coalesce(files), small)
+            rows, count = self._read(current, small), math.ceil(sum(small.values()) / _TARGET_BYTES)
+            if current.upsert_keys:
+                rows = _latest(rows, current.upsert_keys)
+            joined = rows.repartitionByRange(count, *self._cut_by) if self._cut_by else rows.coalesce(count)
+            self._commit(current, joined, small)
 
         while len(self._own_versions) > _KEPT_VERSIONS:
             self._versions.remove_own(_list_name(self._own_versions.pop(0).number))

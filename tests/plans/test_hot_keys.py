@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.hierarchy import broken_chains, paths_from_root
+from tallyhouse.operators.hierarchy import _double_reach, broken_chains, paths_from_root
 from tallyhouse.operators.partitioning import spread
 from tallyhouse.plans.retail.checks import failing_sales
 from tallyhouse.plans.retail.model import Star
@@ -70,3 +70,8 @@ def test_only_small_tables_are_spread(spark):
     cores = spark.sparkContext.defaultParallelism
     assert spread(spark.range(99, numPartitions=1)).rdd.getNumPartitions() == cores
     assert "Exchange" not in plan_of(spread(spark.range(10**12)))
+
+
+def test_half_of_all_climbers_reach_the_same_ancestor(numbers):
+    climbing = checkpoint(numbers.selectExpr("id as node", "key as above", "id as least", "string(null) as end"))
+    assert_split_on("above", _double_reach(climbing, climbing), SIZE)
