@@ -86,7 +86,8 @@ def rows_read(spark: SparkSession, action: Callable[[], object]) -> int:
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker, metrics = context.statusTracker(), context._jsc.sc().statusStore()
     stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
-    return sum(metrics.lastStageAttempt(stage).inputRecords() for stage in stages)
+    # In a long session, Spark forgets skipped stages at once.
+    return sum(metrics.lastStageAttempt(stage).inputRecords() for stage in stages if tracker.getStageInfo(stage))
 
 
 @contextmanager
