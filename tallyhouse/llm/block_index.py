@@ -33,13 +33,15 @@ def build_index(texts: DataFrame, size: int) -> DataFrame:
     """One row per distinct block of ``size`` words, by ``hash``, with its earliest place.
 
     ``source`` is the smallest ``doc_id`` that has the block, and ``block`` its number there. The block
-    is ``contested`` if it also stands between other neighbours.
+    is ``contested`` if any of its ``copies`` stands between other neighbours.
     """
     blocks = texts.mapInArrow(partial(_list_blocks, size=size), "hash long, source long, block int, setting long")
     index = blocks.groupBy("hash").agg(
-        F.min(F.struct("source", "block")).alias("place"), (F.min("setting") != F.max("setting")).alias("contested")
+        F.min(F.struct("source", "block")).alias("place"),
+        (F.min("setting") != F.max("setting")).alias("contested"),
+        F.count("*").alias("copies"),
     )
-    return index.select("hash", "place.*", "contested")
+    return index.select("hash", "place.*", "contested", "copies")
 
 
 def probe_index(texts: DataFrame, index: DataFrame, size: int) -> DataFrame:
@@ -57,6 +59,13 @@ def probe_index(texts: DataFrame, index: DataFrame, size: int) -> DataFrame:
     return dealt.mapInArrow(_look_up, "doc_id long, source long, block int, contested boolean")
 
 
+def rolling_probes(batch: pa.RecordBatch, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of every window, and how many windows each row has."""
+    words = Words.of(Texts.of(batch["text"]))
+    starts, counts = windows_within(words.bounds, size)
+    return window_hashes(words.hashes(), size)[starts], counts
+
+
 @dataclass(frozen=True)
 class _Lanes:
     """Bucket ``i`` has the lanes from ``bounds[i]`` to just before ``bounds[i + 1]``."""
@@ -77,7 +86,7 @@ def _plan_lanes(texts: DataFrame, index: DataFrame, size: int) -> _Lanes:
 
     def count_probes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_portions(batches):
-            bucket, probes = np.unique(even.of(_probes(batch, size)[0])[0], return_counts=True)
+            bucket, probes = np.unique(even.of(rolling_probes(batch, size)[0])[0], return_counts=True)
             yield pa.record_batch({"bucket": bucket, "probes": probes})
 
     share = min(1.0, buckets * _SAMPLED_PROBES_PER_BUCKET / max(1, blocks * size))
@@ -112,13 +121,6 @@ def _list_blocks(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.Re
         )
 
 
-def _probes(batch: pa.RecordBatch, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """The hash of every window, and how many windows each row has."""
-    words = Words.of(Texts.of(batch["text"]))
-    starts, counts = windows_within(words.bounds, size)
-    return window_hashes(words.hashes(), size)[starts], counts
-
-
 def _blobs(records: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return Texts(records.view(np.uint8), bounds * records.itemsize).to_arrow()
 
@@ -141,7 +143,7 @@ def _pack_entries(batches: Iterable[pa.RecordBatch], lanes: _Lanes) -> Iterator[
 
 def _pack_probes(batches: Iterable[pa.RecordBatch], lanes: _Lanes, size: int) -> Iterator[pa.RecordBatch]:
     for batch in in_portions(batches):
-        hashes, counts = _probes(batch, size)
+        hashes, counts = rolling_probes(batch, size)
         doc_ids = batch["doc_id"].to_numpy()
         lane, copies = lanes.of(hashes)
         hot = np.flatnonzero(copies > 1)

@@ -9,6 +9,9 @@ Every *window* of 50 words covers one whole block of 25 in the document that has
    extended word by word in both directions. Extensions overlap into the maximal exact repeats.
 3. A contested block also stands elsewhere between other words. Windows around it that the extension
    did not reach stay *open*, in every document that has them, and are settled among those by digest.
+
+Boilerplate is indexed at every alignment, so each of its words is a hit. A bounded number of the most
+popular blocks is therefore broadcast, and probed and extended where the documents are read.
 """
 
 from collections.abc import Iterable, Iterator
@@ -22,14 +25,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import ragged
-from tallyhouse.llm.block_index import build_index, probe_index
+from tallyhouse.llm.block_index import build_index, probe_index, rolling_probes
 from tallyhouse.llm.documents import KEY, KEY_SCHEMA, free_name, keyed_texts, text, with_findings
-from tallyhouse.llm.staging import keep, workspace
+from tallyhouse.llm.staging import Stage, keep, workspace
 from tallyhouse.llm.texts import Texts, Words, in_portions, map_portions, mix, window_hashes, windows_within
 
 # Why a document needs a block. Where several reasons apply, the greatest counts.
 _NEIGHBOUR, _HIT, _CONTESTED_HIT = range(3)
 
+# A popular block has at least so many copies. The other two bound the broadcast to 16 MiB.
+POPULAR_COPIES, POPULAR_BLOCKS, _POPULAR_BYTES = 16, 4096, 4096
+
 
 def remove_repeated_passages(docs: DataFrame, *, min_words: int = 50) -> DataFrame:
     """Remove each word covered by ``min_words`` consecutive words that a document with a smaller id also has.
@@ -68,11 +74,15 @@ def _find_repeats(docs: DataFrame, min_words: int) -> DataFrame:
         raise ValueError("min_words must be positive")
     texts, size = keyed_texts(docs), (min_words + 1) // 2
     with workspace() as stage:
-        needs = stage(_blocks_needed(probe_index(texts, stage(build_index(texts, size)), size)))
-        extended = texts.join(_excerpts(texts, needs, size), "doc_id").mapInArrow(
-            partial(_extend_hits, size=size, width=min_words), f"{KEY_SCHEMA}, run long, digest binary"
-        )
-        runs = stage(extended)
+        index = stage(build_index(texts, size))
+        popular = stage(_popular_blocks(texts, index, size, stage))
+        others = index.join(F.broadcast(popular.select("hash")), "hash", "anti")
+        needs = stage(_blocks_needed(probe_index(texts, others, size)))
+
+        everywhere = docs.sparkSession.sparkContext.broadcast(popular.toArrow().sort_by("hash"))
+        extend, schema = partial(_extend_hits, size=size, width=min_words), f"{KEY_SCHEMA}, run long, digest binary"
+        on_the_spot = texts.mapInArrow(lambda batches: extend(_probe_popular(batches, everywhere.value, size)), schema)
+        runs = stage(texts.join(_excerpts(texts, needs, size), "doc_id").mapInArrow(extend, schema).union(on_the_spot))
 
         still_open = runs.where(F.col("digest").isNotNull())
         holders = still_open.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
@@ -89,6 +99,28 @@ def _blocks_needed(hits: DataFrame) -> DataFrame:
     return around.groupBy("doc_id", "source", block).agg(F.max(role).alias("role")).where("block >= 0")
 
 
+def _popular_blocks(texts: DataFrame, index: DataFrame, size: int, stage: Stage) -> DataFrame:
+    """The ``hash`` and ``excerpts`` of each popular block, fetched as if the hash were a document that had hit it."""
+    top = index.where(F.col("copies") >= POPULAR_COPIES).orderBy(F.desc("copies"), "hash").limit(POPULAR_BLOCKS)
+    needs = stage(_blocks_needed(top.withColumnRenamed("hash", "doc_id")))
+    fetched = _excerpts(texts.join(F.broadcast(needs), F.col("source") == texts["doc_id"], "semi"), needs, size)
+    length = F.aggregate("excerpts.words", F.lit(0), lambda so_far, words: so_far + F.length(words))
+    return fetched.where(length <= _POPULAR_BYTES).withColumnRenamed("doc_id", "hash")
+
+
+def _probe_popular(batches: Iterable[pa.RecordBatch], popular: pa.Table, size: int) -> Iterator[pa.RecordBatch]:
+    """The rows in which some window hits a popular block, with the ``excerpts`` of those blocks."""
+    known, excerpts = popular["hash"].to_numpy(), popular["excerpts"].combine_chunks()
+    for batch in in_portions(batches):
+        hashes, counts = rolling_probes(batch, size)
+        found = pc.index_in(hashes.view(np.int64), pa.array(known)).fill_null(-1).to_numpy()
+        hits = np.flatnonzero(found >= 0)
+        pairs = np.unique(ragged.owner_at(ragged.bounds_of(counts), hits) << 32 | found[hits])
+        rows, lists = ragged.group_bounds(pairs >> 32), excerpts.take(pairs & 0xFFFFFFFF)
+        of_rows = pa.ListArray.from_arrays(lists.offsets.take(rows), lists.values)
+        yield batch.take(pairs[rows[:-1]] >> 32).append_column("excerpts", of_rows)
+
+
 def _excerpts(texts: DataFrame, needs: DataFrame, size: int) -> DataFrame:
     """Per ``doc_id``, its needed blocks with their words, in order. There are at most three for each of its words."""
     wanted = needs.groupBy(F.col("source").alias("doc_id")).agg(F.collect_set("block").alias("blocks"))

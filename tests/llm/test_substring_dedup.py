@@ -1,6 +1,6 @@
 import pytest
 
-from tallyhouse.llm import block_index, queries, sql
+from tallyhouse.llm import block_index, queries, sql, substring_dedup
 from tallyhouse.llm.documents import keyed_texts
 from tallyhouse.llm.substring_dedup import remove_repeated_passages
 from tests.helpers import assert_matches_sql
@@ -32,8 +32,10 @@ def test_odd_rows(spark):
     corpora.assert_extra_columns_survive(found)
 
 
-@pytest.mark.parametrize("width", [1, 8, 11, 12])
-def test_tangled_texts(spark, as_if_large, width):
+@pytest.mark.parametrize(("width", "popular"), [(1, 1), (8, 1000), (11, 0), (12, 30)])
+def test_tangled_texts_however_many_blocks_are_broadcast(spark, as_if_large, monkeypatch, width, popular):
+    monkeypatch.setattr(substring_dedup, "POPULAR_COPIES", 1)
+    monkeypatch.setattr(substring_dedup, "POPULAR_BLOCKS", popular)
     docs = corpora.tangled_documents(width, ["a", "b" * 40], " ")
     found = remove_repeated_passages(corpora.table(spark, docs), min_words=width).collect()
     assert outcome(found) == brute_force.without_repeated_passages(docs, width)
