@@ -39,26 +39,43 @@ def fit_ordinal(
     Leaving out what tells nothing keeps the thousands of words of a long text from adding up to noise.
     """
     grades, level = np.unique(ratings, return_inverse=True)
-    owners, cuts = ragged.owners_of(bounds).astype(np.int32), max(0, len(grades) - 1)
+    cuts = max(0, len(grades) - 1)
+    candidates, parts = _frequent_features(features, bounds)
     chosen, parameters = np.zeros(0, np.int64), np.zeros(cuts)
     while cuts:
-        used = np.flatnonzero(np.isin(features, chosen, kind="table"))
-        order = np.argsort(chosen)
-        problem = _Likelihood(owners[used], order[np.searchsorted(chosen[order], features[used])], level, cuts, ridge)
+        column_of = np.full(len(candidates), -1)
+        column_of[chosen] = np.arange(len(chosen))
+        rows, used = np.hstack([part[:, column_of[part[1]] >= 0] for part in parts])
+        problem = _Likelihood(rows, column_of[used], level, cuts, ridge)
         parameters = minimise(problem.objective, parameters)
 
-        slope = problem.slopes(parameters)[owners]
-        evidence = np.abs(np.bincount(features, slope))
-        evidence /= np.sqrt(np.bincount(features, np.square(slope, out=slope)) + ridge)
-        evidence[chosen] = 0
-        telling = np.flatnonzero(evidence > _MIN_EVIDENCE)
+        slopes = problem.slopes(parameters)
+        pull, spread = (
+            sum(np.bincount(part[1], values[part[0]], len(candidates)) for part in parts)
+            for values in (slopes, slopes**2)
+        )
+        evidence = np.abs(pull) / np.sqrt(spread + ridge)
+        telling = np.flatnonzero((evidence > _MIN_EVIDENCE) & (column_of < 0))
         room = min(_FEATURES_PER_PASS, max_features - len(chosen))
         new = telling[np.argsort(-evidence[telling], kind="stable")[:room]]
         if not len(new):
             break
         chosen, parameters = np.append(chosen, new), np.append(parameters, np.zeros(len(new)))
     order = np.argsort(chosen)
-    return OrdinalModel(grades, _thresholds(parameters[:cuts]), chosen[order], parameters[cuts:][order])
+    return OrdinalModel(grades, _thresholds(parameters[:cuts]), candidates[chosen[order]], parameters[cuts:][order])
+
+
+def _frequent_features(features: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The features in enough rows to pass the score test, and in small parts each row and which of them it has."""
+    holders = np.zeros(features.max(initial=0) + 1, np.int32)
+    np.add.at(holders, features, np.int32(1))
+    is_frequent = holders > _MIN_EVIDENCE**2
+    number, parts = np.cumsum(is_frequent, out=holders), []
+    for rows in ragged.portions(bounds, 2**18):
+        first, end = bounds[rows.start], bounds[rows.stop]
+        at = first + np.flatnonzero(is_frequent[features[first:end]])
+        parts.append(np.array([ragged.owner_at(bounds, at), number[features[at]] - 1], np.int32))
+    return np.flatnonzero(is_frequent), parts
 
 
 def _thresholds(parameters: np.ndarray) -> np.ndarray:
