@@ -110,7 +110,7 @@ def _texts(docs: DataFrame) -> DataFrame:
 
 
 def _texts_of(followers: DataFrame, docs: DataFrame) -> DataFrame:
-    return _texts(docs).join(followers, list(KEY), "semi").dropDuplicates(list(KEY))
+    return _texts(docs).dropDuplicates(list(KEY)).join(followers.select(*KEY).distinct(), list(KEY))
 
 
 def _links(docs: DataFrame, followers: DataFrame, similarity: Similarity, count_links: bool, stage: Stage) -> DataFrame:
