@@ -34,6 +34,8 @@ from tallyhouse.llm.tokens import (
 )
 
 _GONE = -1
+# Modest, because a task that also decodes runs two Python workers.
+_REMEMBERED_BYTES = 24 * 2**20
 
 
 def encode(docs: DataFrame, tokenizer_file: str) -> DataFrame:
@@ -94,7 +96,7 @@ class Encoder:
 
     def cached(self) -> WordCache:
         """The same encoder, which remembers the words that it has seen."""
-        return WordCache(self.encode, self._added)
+        return WordCache(self.encode, self._added, _REMEMBERED_BYTES)
 
     def encode(self, parts: list[str]) -> pa.Array:
         """The ids of each string. An added token is looked up by its id, and a word by its spelling."""

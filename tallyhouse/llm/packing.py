@@ -32,6 +32,7 @@ from tallyhouse.llm.tokens import (
 )
 
 _WORDS_PER_CALL = 256
+_REMEMBERED_BYTES = 64 * 2**20
 
 
 def cut_pieces(docs: DataFrame, tokenizer_file: str, *, end_id: int, capacity: int = 1024) -> DataFrame:
@@ -107,7 +108,7 @@ def _slots(spark: SparkSession, patterns: list[Pattern]) -> DataFrame:
 def _cached_tokenizer(definition: str) -> WordCache:
     tokenizer = load_tokenizer(definition)
     added_tokens = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
-    return WordCache(partial(_encode_parts, tokenizer), added_tokens)
+    return WordCache(partial(_encode_parts, tokenizer), added_tokens, _REMEMBERED_BYTES)
 
 
 def _encode_parts(tokenizer: Tokenizer, parts: list[str]) -> pa.Array:

@@ -135,12 +135,18 @@ def in_portions(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iter
     for batch in batches:
         for rows in portions_of(batch[column]):
             yield batch[rows]
-    # Python workers outlive their tasks, and idle ones should not hold on to their peak.
-    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
-        pool.release_unused()
+    _release_memory()
 
 
 def map_portions(function: Callable[..., pa.Array], *columns: pa.Array, size: int = PORTION_BYTES) -> pa.Array:
     """Apply a row-wise function to `portions_of` the first column, and the same rows of the others."""
     portions = list(portions_of(columns[0], size)) or [slice(0, 0)]
-    return pa.concat_arrays([function(*(column[rows] for column in columns)) for rows in portions])
+    result = pa.concat_arrays([function(*(column[rows] for column in columns)) for rows in portions])
+    _release_memory()
+    return result
+
+
+def _release_memory() -> None:
+    """A Python worker that waits for its next batch or task should not hold on to its peak."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()

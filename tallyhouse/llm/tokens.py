@@ -22,8 +22,6 @@ TOKEN = np.dtype("<u4")
 # Larger portions than usual, because each pays once for its distinct words.
 ENCODING_BYTES = 2**23
 
-_REMEMBERED_BYTES = 2**26
-
 # In UTF-8, the last byte but one of every white space character beyond ASCII is among these.
 _BEFORE_WIDE_SPACE = (0x80, 0x81, 0x9A, 0xC2)
 # This byte opens the accented letters of Latin-1, and with these two also its multiplication and division signs.
@@ -81,12 +79,13 @@ def joined(parts: pa.Array, bounds: np.ndarray) -> pa.Array:
 
 
 class WordCache:
-    """Encodes texts word by word, given a function that encodes a list of strings. Its memory is bounded.
+    """Encodes texts word by word, given a function that encodes a list of strings. It remembers ``max_bytes``.
 
     If a trial shows that the tokenizer's words or ``added_tokens`` reach across the cuts, it gets whole texts.
     """
 
-    def __init__(self, encode_parts: Callable[[list[str]], pa.Array], added_tokens: Iterable[str]):
+    def __init__(self, encode_parts: Callable[[list[str]], pa.Array], added_tokens: Iterable[str], max_bytes: int):
+        self._max_bytes = max_bytes
         self._encode_parts = encode_parts
         self._forget()
         trials = [_PROBE, *(f"a  {token}  b" for token in added_tokens)]
@@ -97,7 +96,7 @@ class WordCache:
         return self._encode_by_words(column) if self._splits else self._encode_parts(column.to_pylist())
 
     def _encode_by_words(self, column: pa.Array) -> pa.Array:
-        if self._parts.nbytes + self._ids.nbytes > _REMEMBERED_BYTES:
+        if self._parts.nbytes + self._ids.nbytes > self._max_bytes:
             self._forget()
         parts, bounds = split_at_word_ends(column)
         coded = parts.dictionary_encode()
