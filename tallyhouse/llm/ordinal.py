@@ -8,9 +8,12 @@ import numpy as np
 
 from tallyhouse.llm import ragged
 
-# Features join the model a few at a time, the most telling first, while their score test exceeds this.
-_MIN_EVIDENCE = 2.0
+# Features join the model a few at a time, the most telling first, while one of the trial weights
+# raises the log-likelihood by more than this.
+_MIN_GAIN = 3.0
+_TRIAL_WEIGHTS = (-5.0, -2.0, -0.5, 0.5, 2.0, 5.0)
 _FEATURES_PER_PASS = 32
+_MIN_HOLDERS = 3
 
 Objective = Callable[[np.ndarray], tuple[float, np.ndarray]]
 
@@ -49,15 +52,14 @@ def fit_ordinal(
         problem = _Likelihood(rows, column_of[used], level, cuts, ridge)
         parameters = minimise(problem.objective, parameters)
 
-        slopes = problem.slopes(parameters)
-        pull, spread = (
-            sum(np.bincount(part[1], values[part[0]], len(candidates)) for part in parts)
-            for values in (slopes, slopes**2)
-        )
-        evidence = np.abs(pull) / np.sqrt(spread + ridge)
-        telling = np.flatnonzero((evidence > _MIN_EVIDENCE) & (column_of < 0))
+        gain = np.zeros(len(candidates))
+        for weight in _TRIAL_WEIGHTS:
+            by_row = problem.gains(parameters, weight)
+            by_feature = sum(np.bincount(part[1], by_row[part[0]], len(candidates)) for part in parts)
+            gain = np.maximum(gain, by_feature - ridge * weight**2 / 2)
+        telling = np.flatnonzero((gain > _MIN_GAIN) & (column_of < 0))
         room = min(_FEATURES_PER_PASS, max_features - len(chosen))
-        new = telling[np.argsort(-evidence[telling], kind="stable")[:room]]
+        new = telling[np.argsort(-gain[telling], kind="stable")[:room]]
         if not len(new):
             break
         chosen, parameters = np.append(chosen, new), np.append(parameters, np.zeros(len(new)))
@@ -66,10 +68,10 @@ def fit_ordinal(
 
 
 def _frequent_features(features: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
-    """The features in enough rows to pass the score test, and in small parts each row and which of them it has."""
+    """The features in enough rows to be telling, and in small parts each row and which of them it has."""
     holders = np.zeros(features.max(initial=0) + 1, np.int32)
     np.add.at(holders, features, np.int32(1))
-    is_frequent = holders > _MIN_EVIDENCE**2
+    is_frequent = holders >= _MIN_HOLDERS
     number, parts = np.cumsum(is_frequent, out=holders), []
     for rows in ragged.portions(bounds, 2**18):
         first, end = bounds[rows.start], bounds[rows.stop]
@@ -99,26 +101,25 @@ class _Likelihood:
 
     def objective(self, parameters: np.ndarray) -> tuple[float, np.ndarray]:
         weights = parameters[self.cuts :]
-        loss, by_lower, by_upper = self._terms(parameters)
+        losses, by_lower, by_upper = self._terms(parameters)
         by_threshold = np.bincount(self.level, by_lower)[1:] + np.bincount(self.level, by_upper)[:-1]
         by_step = np.cumsum(by_threshold[::-1])[::-1] * np.append(1, np.exp(_log_sigmoid(parameters[1 : self.cuts])))
         by_weight = self.ridge * weights - np.bincount(self.columns, (by_lower + by_upper)[self.rows], len(weights))
-        return loss + self.ridge * (weights @ weights) / 2, np.append(by_step, by_weight)
+        return losses.sum() + self.ridge * (weights @ weights) / 2, np.append(by_step, by_weight)
 
-    def slopes(self, parameters: np.ndarray) -> np.ndarray:
-        """How each row's loss changes with its score."""
-        _, by_lower, by_upper = self._terms(parameters)
-        return -(by_lower + by_upper)
+    def gains(self, parameters: np.ndarray, shift: float) -> np.ndarray:
+        """How much each row's loss falls if ``shift`` is added to its score."""
+        return self._terms(parameters)[0] - self._terms(parameters, shift)[0]
 
-    def _terms(self, parameters: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
-        """The negative log-likelihood, and its derivatives by the thresholds below and above each row."""
-        score = np.bincount(self.rows, parameters[self.cuts :][self.columns], len(self.level))
+    def _terms(self, parameters: np.ndarray, shift: float = 0.0) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each row's negative log-likelihood, and its derivatives by the thresholds below and above the row."""
+        score = shift + np.bincount(self.rows, parameters[self.cuts :][self.columns], len(self.level))
         edges = np.concatenate([[-np.inf], _thresholds(parameters[: self.cuts]), [np.inf]])
         # sigmoid(upper) - sigmoid(lower), as a product of three factors that cannot cancel.
         above, below = _log_sigmoid(score - edges[self.level]), _log_sigmoid(edges[self.level + 1] - score)
         gap = np.maximum(-np.expm1(-np.diff(edges)), np.finfo(float).eps)[self.level]
         crowding = (1 - gap) / gap
-        return -(above + below + np.log(gap)).sum(), crowding - np.expm1(above), np.expm1(below) - crowding
+        return -(above + below + np.log(gap)), crowding - np.expm1(above), np.expm1(below) - crowding
 
 
 def minimise(objective: Objective, point: np.ndarray, tolerance: float = 1e-5) -> np.ndarray:

@@ -15,18 +15,19 @@ from tallyhouse.llm.staging import workspace
 from tallyhouse.llm.text_features import text_features
 from tallyhouse.llm.texts import Texts, map_portions
 
-JUNK, TOXIC, CLEAN = range(3)
+# Toxic is lowest, because each further toxic word lowers the score, which an inner grade could not follow.
+TOXIC, JUNK, CLEAN = range(3)
 
 _FEATURE = np.dtype("<i4")
 
 
 def ratings_from_labels(labels: DataFrame) -> DataFrame:
-    """``doc_id`` and ``grade`` from 0/1 ``quality`` and ``toxic`` labels: `JUNK`, well written but `TOXIC`, or `CLEAN`.
+    """``doc_id`` and ``grade`` from 0/1 ``quality`` and ``toxic`` labels: `TOXIC`, harmless `JUNK`, or `CLEAN`.
 
-    Without ``quality`` there is no grade, and a null ``toxic`` counts as 0.
+    A null ``toxic`` counts as 0. A row that is not toxic and has no ``quality`` has no grade.
     """
-    good = F.when(F.col("toxic") > 0, TOXIC).otherwise(CLEAN)
-    return labels.select("doc_id", F.when(F.col("quality") > 0, good).when(F.col("quality") <= 0, JUNK).alias("grade"))
+    grade = F.when(F.col("toxic") > 0, TOXIC).when(F.col("quality") <= 0, JUNK).when(F.col("quality") > 0, CLEAN)
+    return labels.select("doc_id", grade.alias("grade"))
 
 
 def fit_quality_model(
@@ -36,7 +37,7 @@ def fit_quality_model(
     max_examples: int = 20_000,
     max_example_bytes: int = 2**25,
     max_features: int = 512,
-    ridge: float = 0.3,
+    ridge: float = 0.03,
 ) -> OrdinalModel:
     """Learn from the documents that have a numeric ``grade`` in ``ratings``. Of several grades, the lowest counts.
 
@@ -81,7 +82,8 @@ def grade_documents(
     """
     score, grades = F.col("score"), model.grades.tolist()
     steps = zip(np.diff(model.grades).tolist(), grades[1:])
-    expected = sum((step * tail_probability(model, score, grade) for step, grade in steps), F.lit(grades[0] if grades else None))
+    lowest = F.lit(grades[0] if grades else None)
+    expected = sum((step * tail_probability(model, score, grade) for step, grade in steps), lowest)
     tail = tail_probability(model, score, min_grade)
     return in_small_batches(docs).withColumn("score", _score(model)).withColumns(
         {"expected_grade": expected.cast("double"), "tail_probability": tail, "keep": _passes(tail, min_probability)}

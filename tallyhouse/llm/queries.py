@@ -14,7 +14,7 @@ from tallyhouse.llm.jaccard import near_duplicate_classes
 from tallyhouse.llm.licenses import scan_licenses
 from tallyhouse.llm.neighbours import VectorIndex
 from tallyhouse.llm.packing import cut_pieces, place_pieces
-from tallyhouse.llm.quality import TOXIC, fit_quality_model, grade_documents, ratings_from_labels, tail_probability
+from tallyhouse.llm.quality import JUNK, fit_quality_model, grade_documents, ratings_from_labels, tail_probability
 from tallyhouse.llm.substring_dedup import remove_repeated_passages
 from tallyhouse.llm.suffix_dedup import remove_repeated_bytes
 from tallyhouse.llm.tokens import tokenizer_path
@@ -61,13 +61,13 @@ def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's expected grade and probability of being clean, learnt from ``labels``.
 
-    ``not_junk_probability`` is the wider tail, which also takes in what is well written but toxic.
+    ``not_toxic_probability`` is the wider tail, which also takes in harmless junk.
     """
     docs = read(spark, data_dir, "documents")
     model = fit_quality_model(docs, ratings_from_labels(read(spark, data_dir, "labels")))
-    not_junk = tail_probability(model, F.col("score"), TOXIC).alias("not_junk_probability")
+    not_toxic = tail_probability(model, F.col("score"), JUNK).alias("not_toxic_probability")
     graded = grade_documents(docs, model)
-    return graded.select("doc_id", "keep", "score", "expected_grade", "tail_probability", not_junk)
+    return graded.select("doc_id", "keep", "score", "expected_grade", "tail_probability", not_toxic)
 
 
 def license_report(spark: SparkSession, data_dir: str) -> DataFrame:

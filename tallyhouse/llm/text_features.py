@@ -1,12 +1,13 @@
-"""Hashed yes-or-no features of whole texts: which words they use, and what shape they have."""
+"""Hashed yes-or-no features of whole texts: which words and stems they use, and what shape they have."""
 
 import string
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 
 from tallyhouse.llm import ragged
-from tallyhouse.llm.texts import FOLD, Texts, Words, mix, window_hashes, windows_within
+from tallyhouse.llm.texts import FOLD, Texts, Words, eight_bytes, mix, window_hashes, windows_within
 
 FEATURE_BITS = 22
 
@@ -21,6 +22,9 @@ _KINDS = (
 )
 _KIND_OF = np.uint8([sum(n for n, kind in enumerate(_KINDS, 1) if chr(byte) in kind) for byte in range(256)])
 
+# A word's first so many bytes are its stems, which carry a weight over to forms that no example has.
+_STEM_BYTES = range(4, 8)
+
 # Each measure of shape is binned at these widths, in powers of two.
 _BIN_WIDTHS = (0.5, 1.0, 2.0, 3.0)
 
@@ -34,11 +38,20 @@ def text_features(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     bins = np.hstack([np.floor(shapes / width) for width in _BIN_WIDTHS]).astype(np.int64)
     shape_hashes = mix((bins + (np.arange(1, bins.shape[1] + 1) << 32)).view(np.uint64)).ravel()
 
-    owners = np.append(ragged.owners_of(words.bounds), np.repeat(np.arange(rows), bins.shape[1]))
-    owner, feature = _distinct(owners, np.append(hashes, shape_hashes), FEATURE_BITS)
+    kinds = [(ragged.owners_of(words.bounds), hashes), (np.repeat(np.arange(rows), bins.shape[1]), shape_hashes)]
+    owners, values = zip(*kinds, *_stems(words))
+    owner, feature = _distinct(np.concatenate(owners), np.concatenate(values), FEATURE_BITS)
     return feature.astype(np.int32), np.searchsorted(owner, np.arange(rows + 1))
 
 
+def _stems(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Per size of stem: the text of each word that is long enough, and the hash of its stem."""
+    owners, heads = ragged.owners_of(words.bounds), eight_bytes(words.data)[words.starts]
+    for size in _STEM_BYTES:
+        has_stem = words.ends - words.starts >= size
+        yield owners[has_stem], mix(heads[has_stem] << np.uint64(64 - 8 * size))
+
+
 def _shapes(texts: Texts, words: Words, hashes: np.ndarray) -> np.ndarray:
     """Per text: the share of each kind of character, its words, their spacing, and how much they repeat."""
     rows, sizes, counts = len(texts.bounds) - 1, np.maximum(1, np.diff(texts.bounds)), np.diff(words.bounds)

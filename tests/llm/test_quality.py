@@ -42,8 +42,25 @@ def test_held_out_accuracy(spark, data_dir):
     def mean(name, grade):
         return np.mean([row[name] for row in held_out if row.grade == grade])
 
-    assert mean("keep", CLEAN) >= 0.99 and mean("keep", JUNK) <= 0.03 and mean("keep", TOXIC) <= 0.5
-    assert mean("expected_grade", JUNK) < 0.1 < mean("expected_grade", TOXIC) < 1.9 < mean("expected_grade", CLEAN)
+    assert mean("keep", CLEAN) >= 0.99 and mean("keep", JUNK) <= 0.03 and mean("keep", TOXIC) <= 0.1
+    for grade, tolerance in {TOXIC: 0.25, JUNK: 0.1, CLEAN: 0.1}.items():
+        assert mean("expected_grade", grade) == pytest.approx(grade, abs=tolerance)
+
+
+def test_labels_become_grades(spark):
+    flags = [(1, 0), (1, None), (0, 0), (1, 1), (0, 1), (None, 1), (None, 0)]
+    labels = frame(spark, "doc_id long, quality int, toxic int", [(i, *pair) for i, pair in enumerate(flags)])
+    grades = [row.grade for row in ratings_from_labels(labels).collect()]
+    assert grades == [CLEAN, CLEAN, JUNK, TOXIC, TOXIC, TOXIC, None]
+
+
+def test_a_stem_condemns_forms_that_no_example_has():
+    # The insult is made up for the test, and no two examples spell it alike.
+    texts = [f"{corpora.prose(i, 40)} {'snarf' if i % 2 else 'plumb'}{i}" for i in range(200)]
+    ratings = np.array([CLEAN, TOXIC] * 100)
+    model = fit_ordinal(*text_features(pa.array(texts)), ratings, max_features=64, ridge=0.1)
+    toxic, clean = model.scores(*text_features(pa.array(["so snarfish", "so plumbish"])))
+    assert toxic < model.thresholds[0] < clean
 
 
 def test_odd_rows_and_ratings(spark):
@@ -59,13 +76,13 @@ def test_odd_rows_and_ratings(spark):
     assert model.grades.tolist() == [JUNK, CLEAN]
     assert [row.doc_id for row in found] == [doc_id for doc_id, _ in docs]
     assert [row.keep for row in found[:60]] == [grade == CLEAN for _, grade in grades]
-    assert [row.expected_grade for row in found] == pytest.approx([2 * row.tail_probability for row in found])
+    assert [row.expected_grade for row in found] == pytest.approx([JUNK + row.tail_probability for row in found])
     corpora.assert_extra_columns_survive(found)
     kept = keep_good_documents(table, model).collect()
     assert [(row.doc_id, row.score) for row in kept] == [(row.doc_id, "mine") for row in found if row.keep]
 
 
-@pytest.mark.parametrize(("grades", "outcome"), [([], (None, None, True)), ([(1, JUNK)], (0.0, 0.0, False))])
+@pytest.mark.parametrize(("grades", "outcome"), [([], (None, None, True)), ([(1, JUNK)], (JUNK, 0.0, False))])
 def test_fewer_than_two_grades(spark, grades, outcome):
     docs = corpora.table(spark, [(1, "some words")])
     graded = grade_documents(docs, fit_quality_model(docs, frame(spark, RATINGS, grades)))
@@ -84,5 +101,5 @@ def test_the_query_grades_every_document_with_ordered_tails(spark, small_dir):
     found = queries.quality_grades(spark, small_dir).collect()
     assert sorted(row.doc_id for row in found) == sorted(doc_id for doc_id, _ in corpora.stored_documents(small_dir))
     for row in found:
-        assert 0 <= row.tail_probability <= row.not_junk_probability <= 1
-        assert row.expected_grade == pytest.approx(row.tail_probability + row.not_junk_probability)
+        assert 0 <= row.tail_probability <= row.not_toxic_probability <= 1
+        assert row.expected_grade == pytest.approx(row.tail_probability + row.not_toxic_probability)
