@@ -18,6 +18,9 @@ KEY_SCHEMA = "doc_id long, variant int"
 
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
+# The most 64-bit words in a filter of ids. With three million ids, about one other document in a hundred passes.
+_FILTER_WORDS = 2**19
+
 
 def in_small_batches(docs: DataFrame) -> DataFrame:
     """The same table, whose session now hands Python 4 MiB at a time, unless it has a limit of its own.
@@ -56,6 +59,22 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
     return rows.select(F.col("doc_id").cast("long"), variant().alias("variant"), text().alias("text"))
 
 
+def possibly_among(docs: DataFrame, ids: DataFrame, words: int = _FILTER_WORDS) -> DataFrame:
+    """All documents whose ``doc_id`` is in ``ids``, and by chance some others, without shuffling a text.
+
+    Only a Bloom filter of at most so many ``words`` is broadcast. The more ids it holds, the more others pass.
+    """
+    doc_id = F.col("doc_id").cast("long")
+    word = F.pmod(F.xxhash64(doc_id), F.lit(words))
+    bits = F.lit(0)
+    for seed in range(3):
+        place = F.pmod(F.hash(doc_id, F.lit(seed)), F.lit(64))
+        bits = bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), place))
+    number, taken = free_name(docs, "word"), free_name(docs, "bits")
+    bloom = ids.groupBy(word.alias(number)).agg(F.bit_or(bits).alias(taken))
+    return docs.join(F.broadcast(bloom), (word == F.col(number)) & (bits.bitwiseAND(F.col(taken)) == bits), "semi")
+
+
 def free_name(table: DataFrame, name: str) -> str:
     """A column name like ``name`` that the table does not use."""
     taken = {used.lower() for used in table.columns}

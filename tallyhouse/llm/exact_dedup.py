@@ -1,12 +1,14 @@
 """Find identical texts by comparing *recipes*: the ordered identifiers of their content-defined chunks.
 
 Texts are cut where their content says so, which gives copies and shared passages the same chunks.
-Each task sends its distinct chunks through one shuffle, which compares the bytes behind every hash.
+Chunks are hashed where they are read. A text whose list of hashes is unique has no copy, so its bytes stay there.
+Of the other texts, each task sends its distinct chunks through one shuffle, which compares the bytes behind every hash.
 A chunk's identifier is its hash, plus its number among different chunks that turn out to share it.
 From then on only identifiers move, and equal recipes prove equal texts.
 """
 
-from collections.abc import Callable, Iterable, Iterator
+from bisect import bisect_left
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
@@ -16,9 +18,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.documents import KEY, KEY_SCHEMA, keyed_texts, one_row_each, with_findings
-from tallyhouse.llm.staging import keep, workspace
-from tallyhouse.llm.texts import BASE, Texts, eight_bytes, in_portions
+from tallyhouse.llm.documents import KEY, keyed_texts, one_row_each, possibly_among, with_findings
+from tallyhouse.llm.staging import Stage, keep, workspace
+from tallyhouse.llm.texts import BASE, Texts, map_portions
 
 # A cut depends on the bytes just before it. Only a last chunk is shorter, so they belong to the same text.
 _WINDOW_BYTES = 16
@@ -31,7 +33,7 @@ class Chunking:
 
     Attributes:
         usual_bytes: The mean distance between possible cuts. Chunks have from a quarter to eight times as many.
-        hash: Hashes a binary column.
+        hash: Hashes a binary column with Spark's built-in functions.
     """
 
     usual_bytes: int = 2048
@@ -43,9 +45,31 @@ class Chunking:
 
     def chunks(self, docs: DataFrame) -> DataFrame:
         """One row per ``chunk``, with its ``number`` in the document and its ``hash``. An empty text has one chunk."""
-        cut = partial(_cut, usual_bytes=self.usual_bytes)
-        chunks = keyed_texts(docs).mapInArrow(cut, f"{KEY_SCHEMA}, number long, chunk binary")
-        return chunks.withColumn("hash", self.hash(F.col("chunk")))
+        numbered = F.posexplode(self._map_chunks(lambda chunk: chunk)).alias("number", "chunk")
+        chunks = keyed_texts(docs).select(*KEY, numbered)
+        return chunks.withColumns({"number": F.col("number").cast("long"), "hash": self.hash(F.col("chunk"))})
+
+    def recipes(self, docs: DataFrame) -> DataFrame:
+        """One row per document, with the hashes of its chunks as its ``recipe``. Different texts may share one."""
+        return keyed_texts(docs).select(*KEY, self._map_chunks(self.hash).alias("recipe"))
+
+    def _map_chunks(self, function: Callable[[Column], Column]) -> Column:
+        """The list of what ``function`` makes of each chunk of ``text``.
+
+        Python only says where to cut. A worker that sends texts back while more arrive can fill its
+        connection in both directions, and the task then waits forever.
+        """
+        spans_of = partial(_spans, usual_bytes=self.usual_bytes)
+
+        @F.arrow_udf("array<struct<start: int, length: int>>")
+        def chunk_spans(texts: pa.Array) -> pa.Array:
+            return map_portions(spans_of, texts)
+
+        def cut(data: Column, spans: Column) -> Column:
+            return F.transform(spans, lambda span: function(F.substring(data, span["start"] + 1, span["length"])))
+
+        # As the argument of a lambda, a text is turned into bytes once instead of once for each chunk.
+        return F.zip_with(F.array(F.col("text").cast("binary")), F.array(chunk_spans("text")), cut)[0]
 
 
 def mark_exact_copies(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
@@ -71,48 +95,68 @@ def drop_exact_copies(docs: DataFrame, chunking: Chunking = Chunking()) -> DataF
 
 def _copies(docs: DataFrame, chunking: Chunking) -> DataFrame:
     """``keep_id`` and ``group_size`` by `KEY`, for the texts that occur more than once."""
-    chunks = chunking.chunks(docs)
     with workspace() as stage:
+        proposed = keep(_repeated(chunking.recipes(docs).withColumn("rows", F.lit(1)), stage), "exact-copies")
+        chunks = chunking.chunks(possibly_among(docs, proposed))
         contents = chunks.groupBy("hash").agg(F.sort_array(F.collect_set("chunk")).alias("rivals"))
         collisions = stage(contents.where(F.size("rivals") > 1))
-        rival = F.coalesce(F.array_position("rivals", F.col("chunk")), F.lit(0))
-        step = F.struct("number", F.struct("hash", rival.alias("rival")).alias("identifier"))
-        recipes = stage(
-            chunks.join(collisions, "hash", "left")
-            .groupBy(*KEY)
-            .agg(
-                F.sort_array(F.collect_set(step))["identifier"].alias("recipe"),
-                F.count_if(F.col("number") == 0).alias("rows"),
-            )
+        if collisions.isEmpty():
+            return proposed
+        return keep(_repeated(_verified_recipes(chunks, collisions), stage), "exact-copies")
+
+
+def _verified_recipes(chunks: DataFrame, collisions: DataFrame) -> DataFrame:
+    """By `KEY`, the number of ``rows`` and a ``recipe`` that tells apart the ``rivals`` for one hash."""
+    rival = F.coalesce(F.array_position("rivals", F.col("chunk")), F.lit(0))
+    step = F.struct("number", F.struct("hash", rival.alias("rival")).alias("identifier"))
+    return (
+        chunks.join(collisions, "hash", "left")
+        .groupBy(*KEY)
+        .agg(
+            F.sort_array(F.collect_set(step))["identifier"].alias("recipe"),
+            F.count_if(F.col("number") == 0).alias("rows"),
         )
-        groups = recipes.groupBy("recipe").agg(F.max("doc_id").alias("keep_id"), F.sum("rows").alias("group_size"))
-        copies = recipes.join(stage(groups.where("group_size > 1")), "recipe")
-        return keep(copies.select(*KEY, "keep_id", "group_size"), "exact-copies")
+    )
 
 
-def _possible_cuts(data: np.ndarray, usual_bytes: int) -> np.ndarray:
-    """The positions at which the preceding bytes hash to a small number, and the end of the data."""
-    octets, factor, cuts = eight_bytes(data), np.uint64(BASE), []
-    for origin in range(0, len(data) - _WINDOW_BYTES, _STRIDE):
-        halves = octets[origin : origin + _STRIDE + 8] * factor
-        hashes = (halves[:-8] ^ (halves[:-8] >> np.uint64(32)) ^ halves[8:]) * factor
-        cuts.append(np.flatnonzero(hashes < np.uint64(2**64 // usual_bytes)) + origin + _WINDOW_BYTES)
-    return np.minimum(np.concatenate([*cuts, [len(data)]]), len(data))
+def _repeated(recipes: DataFrame, stage: Stage) -> DataFrame:
+    """``keep_id`` and ``group_size`` by `KEY`, for the recipes that have more than one row."""
+    # Spark sorts numbers much faster than lists, so one leads the join key.
+    recipes, same = stage(recipes.withColumn("lead", F.hash("recipe"))), ["lead", "recipe"]
+    groups = recipes.groupBy(same).agg(F.max("doc_id").alias("keep_id"), F.sum("rows").alias("group_size"))
+    copies = recipes.join(stage(groups.where("group_size > 1")), same)
+    return copies.select(*KEY, "keep_id", "group_size").dropDuplicates(list(KEY))
 
 
-def _cut(batches: Iterable[pa.RecordBatch], usual_bytes: int) -> Iterator[pa.RecordBatch]:
+def _possible_cuts(data: np.ndarray, usual_bytes: int) -> list[int]:
+    """The positions at which the rolling hash of the preceding bytes is small, and the end of the data."""
+    cuts = []
+    for origin in range(0, len(data) - _WINDOW_BYTES, _STRIDE):
+        # Unlike 64-bit numbers, these are multiplied several at a time on all common processors.
+        hashes, size = data[origin : origin + _STRIDE + _WINDOW_BYTES - 1].astype(np.uint32), 1
+        while size < _WINDOW_BYTES:
+            doubled = hashes[:-size] * np.uint32(pow(BASE, size, 2**32))
+            doubled += hashes[size:]
+            hashes, size = doubled, size * 2
+        hashes *= np.uint32(BASE % 2**32)
+        cuts += (np.flatnonzero(hashes < 2**32 // usual_bytes) + origin + _WINDOW_BYTES).tolist()
+    return [*cuts, len(data)]
+
+
+def _spans(column: pa.Array, usual_bytes: int) -> pa.Array:
+    """For each text, the ``start`` and ``length`` of its chunks in bytes."""
     shortest, longest = usual_bytes // 4, usual_bytes * 8
-    for batch in in_portions(batches):
-        texts = Texts.of(batch["text"])
-        possible = _possible_cuts(texts.data, usual_bytes)
-        chunks = []
-        for row, (position, end) in enumerate(pairwise(texts.bounds.tolist())):
-            number = 0
-            while position < end or number == 0:
-                wanted = possible[possible.searchsorted(min(position + shortest, end))]
-                position = min(int(wanted), position + longest, end)
-                chunks.append((row, number, position))
-                number += 1
-        rows, numbers, ends = np.array(chunks).T
-        keys = {name: batch[name].take(rows) for name in KEY}
-        yield pa.record_batch({**keys, "number": numbers, "chunk": Texts(texts.data, np.append(0, ends)).to_arrow()})
+    texts = Texts.of(column)
+    possible = _possible_cuts(texts.data, usual_bytes)
+    edges, bounds = [0], [0]
+    for position, end in pairwise(texts.bounds.tolist()):
+        if position == end:
+            edges.append(end)
+        while position < end:
+            wanted = possible[bisect_left(possible, min(position + shortest, end))]
+            position = min(wanted, position + longest, end)
+            edges.append(position)
+        bounds.append(len(edges) - 1)
+    starts = edges[:-1] - np.repeat(texts.bounds[:-1], np.diff(bounds))
+    spans = pa.StructArray.from_arrays([starts.astype(np.int32), np.diff(edges).astype(np.int32)], ["start", "length"])
+    return pa.ListArray.from_arrays(bounds, spans)

@@ -75,8 +75,27 @@ def plan_of(table: DataFrame) -> str:
     return table._jdf.queryExecution().executedPlan().toString()
 
 
+def bytes_from_python(table: DataFrame) -> int:
+    """How many bytes Python workers returned for a collected table whose plan has no join or shuffle."""
+    node, total = table._jdf.queryExecution().executedPlan(), 0
+    while node.children().nonEmpty():
+        received = node.metrics().get("pythonDataReceived")
+        total += received.get().value() if received.isDefined() else 0
+        node = node.children().head()
+    return total
+
+
 def rows_read(spark: SparkSession, action: Callable[[], object]) -> int:
     """How many rows the jobs of ``action`` read from files."""
+    return sum(stage.inputRecords() for stage in _stages_of(spark, action))
+
+
+def bytes_shuffled(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many bytes the jobs of ``action`` wrote to shuffles."""
+    return sum(stage.shuffleWriteBytes() for stage in _stages_of(spark, action))
+
+
+def _stages_of(spark: SparkSession, action: Callable[[], object]) -> list:
     context, group = spark.sparkContext, uuid.uuid4().hex
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -87,7 +106,7 @@ def rows_read(spark: SparkSession, action: Callable[[], object]) -> int:
     tracker, metrics = context.statusTracker(), context._jsc.sc().statusStore()
     stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
     # In a long session, Spark forgets skipped stages at once.
-    return sum(metrics.lastStageAttempt(stage).inputRecords() for stage in stages if tracker.getStageInfo(stage))
+    return [metrics.lastStageAttempt(stage) for stage in stages if tracker.getStageInfo(stage)]
 
 
 @contextmanager

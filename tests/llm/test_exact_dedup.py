@@ -2,8 +2,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import queries, sql
+from tallyhouse.llm.documents import possibly_among
 from tallyhouse.llm.exact_dedup import Chunking, drop_exact_copies, mark_exact_copies
-from tests.helpers import assert_matches_sql, frame, rows
+from tests.helpers import assert_matches_sql, bytes_from_python, bytes_shuffled, frame, rows
 from tests.llm import brute_force, corpora
 
 COLLIDING = Chunking(64, lambda chunk: F.length(chunk) % 2)
@@ -32,6 +33,43 @@ def test_colliding_hashes_do_not_merge_different_texts(spark, as_if_large):
     assert marks(mark_exact_copies(corpora.table(spark, docs), COLLIDING).collect()) == expected_marks(docs)
 
 
+def test_python_does_not_send_the_texts_back(spark):
+    docs = [(doc_id, corpora.prose(doc_id, 10_000)) for doc_id in range(10)]
+    chunks = Chunking().chunks(corpora.table(spark, docs))
+    size = sum(len(row.chunk) for row in chunks.collect())
+    assert size == sum(len(text.encode()) for _, text in docs)
+    assert 0 < bytes_from_python(chunks) < size / 20
+
+
+def test_texts_without_a_copy_are_not_shuffled(spark, as_if_large):
+    docs = [(doc_id, corpora.prose(doc_id % 97, 3000)) for doc_id in range(100)]
+    table, found = corpora.table(spark, docs), []
+    moved = bytes_shuffled(spark, lambda: found.extend(mark_exact_copies(table).drop("text").collect()))
+    assert marks(found) == expected_marks(docs)
+    assert 0 < moved < sum(len(text.encode()) for _, text in docs) / 5
+
+
+def test_collisions_are_settled_among_unique_texts_and_repeated_rows(spark, as_if_large):
+    docs = [(1, "ab"), (1, "ab"), (2, "ba"), (3, "ab"), (3, "alone"), (4, "cde"), (5, "edc"), (6, None), (7, "")]
+    found = mark_exact_copies(corpora.table(spark, docs), Chunking(hash=F.length)).collect()
+    assert marks(found) == expected_marks(docs)
+
+
+def test_the_filter_loses_no_id_however_full_it_is(spark):
+    docs = spark.range(-1000, 1000).selectExpr("int(id) doc_id", "'mine' word", "'mine' bits")
+    ids = spark.range(-1000, 1000, 10).toDF("doc_id")
+    wanted = rows(docs.where("doc_id % 10 = 0"))
+    assert rows(possibly_among(docs, ids)) == wanted
+    assert set(rows(possibly_among(docs, ids, words=4))) > set(wanted)
+
+
+def test_cuts_do_not_depend_on_the_texts_read_before(spark):
+    article = corpora.prose(1, 25_000)
+    docs = corpora.table(spark, [(1, article), (2, "odd"), (3, article), (4, ""), (5, article)]).coalesce(1)
+    recipes = {row.doc_id: row.recipe for row in Chunking(64).recipes(docs).collect()}
+    assert recipes[1] == recipes[3] == recipes[5] and len(recipes[1]) > 1000
+
+
 def test_chunks_rebuild_the_text_and_survive_an_insertion(spark):
     article = corpora.prose(1, 3000)
     found = Chunking(256).chunks(corpora.table(spark, [(1, article), (2, "new " + article)])).sort("number").collect()
